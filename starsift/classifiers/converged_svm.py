@@ -1,0 +1,230 @@
+"""Training the linear SVM until it is provably close to its optimum.
+
+``LinearSVC`` crawls on the kink of the hinge loss, cannot say how far from the optimum it stopped, and
+shows no intermediate weights. This trainer minimizes the same objective by L-BFGS on a smoothed hinge
+that it sharpens step by step (Nesterov, 2005). The slopes of that loss are a solution of the dual
+problem, so every pass also raises a lower bound on the optimum. Training ends when the objective
+is within ``tolerance`` of the bound.
+
+A pass is one aggregation over the cached sparse rows and returns one sum per label and bucket. Each
+starts from the same cache, so plans and lineage do not grow with the iterations.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections import deque
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starsift.classifiers.svm import SvmModel, constant_svm, has_both_labels
+from starsift.operators.counts import EVERY_ROW, ClassCounts, held_buckets
+from starsift.operators.features import DEFAULT_WIDTH, hashed, with_linear_score
+from starsift.session import cached
+
+log = logging.getLogger(__name__)
+
+_REMEMBERED_STEPS = 10
+_STEP_LENGTHS = [0.4**trial for trial in range(20)]
+_SUFFICIENT_DECREASE = 1e-4
+_SHARPENING = 0.3
+
+
+@dataclass(frozen=True)
+class ConvergedSvm:
+    """Unless ``max_iter`` ends training first, the objective exceeds its minimum by at most ``tolerance``."""
+
+    width: int = DEFAULT_WIDTH
+    max_iter: int = 300
+    reg_param: float = 0.1
+    tolerance: float = 0.01
+
+    def __post_init__(self):
+        if min(self.max_iter, self.reg_param, self.tolerance) <= 0:
+            raise ValueError("max_iter, reg_param and tolerance must be positive")
+
+    def fit(self, examples: DataFrame) -> SvmModel:
+        (model,) = deque(self.iterate(examples), maxlen=1)
+        log.info("%s: stopped after %d iterations (%s)", self, model.iterations, model.stop_reason)
+        return model
+
+    def iterate(self, examples: DataFrame) -> Iterator[SvmModel]:
+        """The model after each iteration. The last one has a ``stop_reason``."""
+        with cached(hashed(examples, self.width, "label")) as rows:
+            problem = _Problem(rows, self.width, self.reg_param)
+            if not has_both_labels(problem.counts):
+                yield constant_svm(problem.counts, self.max_iter, self.reg_param)
+                return
+
+            point = problem.evaluate(np.zeros(self.width + 1), smoothing=1.0)
+            steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+            for iteration in range(1, self.max_iter + 1):
+                if self._smoothing_is_the_obstacle(point):
+                    point = problem.evaluate(point.position, point.smoothing * _SHARPENING)
+                better = _line_search(problem, point, _direction(point.gradient, steps))
+                if better:
+                    steps.append((better.position - point.position, better.gradient - point.gradient))
+                    point = better
+                model = self._model(problem, point, iteration, stuck=better is None)
+                yield model
+                if model.stop_reason:
+                    return
+
+    def _smoothing_is_the_obstacle(self, point: _Point) -> bool:
+        """The gap has a part that more steps would close, and a part that only a sharper loss can."""
+        closable = point.gradient @ point.gradient / (2 * self.reg_param)
+        return point.smoothing_error > max(self.tolerance, closable) / 2
+
+    def _model(self, problem: _Problem, point: _Point, iteration: int, stuck: bool) -> SvmModel:
+        gap = point.objective - problem.lower_bound
+        reasons = {
+            "within tolerance of the optimum": gap <= self.tolerance,
+            "no further descent": stuck,
+            "iteration limit": iteration == self.max_iter,
+        }
+        log.info("Iteration %d: objective %.6f, at most %.6f above the optimum", iteration, point.objective, gap)
+        return SvmModel(
+            *problem.unscaled(point.position),
+            max_iter=self.max_iter,
+            reg_param=self.reg_param,
+            idf=problem.idf,
+            n_train=problem.n_rows,
+            objective=point.objective,
+            optimality_gap=gap,
+            iterations=iteration,
+            stop_reason=next((reason for reason, applies in reasons.items() if applies), None),
+        )
+
+
+class _Point(NamedTuple):
+    """What one pass finds at a position: the weights of the standardized features, then the intercept."""
+
+    position: np.ndarray
+    smoothing: float
+    objective: float
+    smoothed_objective: float
+    smoothing_error: float
+    gradient: np.ndarray
+
+
+class _Problem:
+    """The objective over cached rows. Standardizing is applied to the weights, so the rows stay sparse."""
+
+    def __init__(self, rows: DataFrame, width: int, reg_param: float):
+        self.rows, self.width, self.reg_param = rows, width, reg_param
+        tf = F.col("tf")
+        moments = (
+            held_buckets(rows, [width], "label")
+            .groupBy("label", "bucket")
+            .agg(F.count("*").alias("doc_freq"), F.sum(tf).alias("term_freq"), F.sum(tf * (tf / 1)).alias("squares"))
+            .toArrow()
+        )
+        self.counts = ClassCounts.from_arrow(moments, width)
+        self.idf, self.n_rows = self.counts.idf(), int(self.counts.n_rows.sum())
+
+        n = max(self.n_rows, 2)
+        sums = self.counts.term_freq.sum(axis=0)
+        squares = np.bincount(moments["bucket"].to_numpy() + 1, moments["squares"].to_numpy(), width + 1)[1:]
+        deviation = self.idf * np.sqrt(np.maximum(squares - sums * (sums / n), 0) / (n - 1))
+        self.mean = self.idf * sums / n
+        self.scale = np.divide(1, deviation, out=np.zeros(width), where=deviation > 0)
+        self._dual_sum, self._dual_weights = 0.0, np.zeros(width)
+
+    @property
+    def lower_bound(self) -> float:
+        return self._dual_sum - self._dual_weights @ self._dual_weights / (2 * self.reg_param)
+
+    def unscaled(self, position: np.ndarray) -> tuple[np.ndarray, float]:
+        coefficients = position[:-1] * self.scale
+        return coefficients, position[-1] - coefficients @ self.mean
+
+    def evaluate(self, position: np.ndarray, smoothing: float) -> _Point:
+        means = self._mean_losses(position, smoothing)
+        pull, pulled = means["pull"][:, EVERY_ROW], means["pulled_tf"][:, :EVERY_ROW] * self.idf
+        self._raise_lower_bound(pull, pulled)
+
+        weights, net_pull = position[:-1], pull[1] - pull[0]
+        penalty = self.reg_param / 2 * weights @ weights
+        hinge, pull_squared = (means[name][:, EVERY_ROW].sum() for name in ("slack", "pull_squared"))
+        error = smoothing * (pull.sum() - pull_squared)
+        gradient = self.reg_param * weights - self.scale * (pulled[1] - pulled[0] - self.mean * net_pull)
+        return _Point(
+            position,
+            smoothing,
+            objective=penalty + hinge,
+            smoothed_objective=penalty + hinge - error - smoothing * pull_squared / 2,
+            smoothing_error=error,
+            gradient=np.append(gradient, -net_pull),
+        )
+
+    def _mean_losses(self, position: np.ndarray, smoothing: float) -> dict[str, np.ndarray]:
+        """The pass over the rows: sums by label and bucket, divided by the number of rows.
+
+        A row's ``slack`` is its hinge loss. Its ``pull`` is the slope of the smoothed loss, which rises
+        from 0 to 1 while the slack grows to ``smoothing``.
+        """
+
+        def losses(margin: Column) -> Column:
+            slack = 1 - (2 * F.col("label") - 1) * margin
+            return F.struct(slack.alias("slack"), F.least(slack / smoothing, F.lit(1.0)).alias("pull"))
+
+        coefficients, intercept = self.unscaled(position)
+        scored = with_linear_score(self.rows, self.idf * coefficients, intercept, "margin")
+        # Inside a lambda, the smoothing stays out of the generated code, which all passes can then share.
+        violating = scored.select(*self.rows.columns, F.inline(F.transform(F.array("margin"), losses))).where("slack > 0")
+        terms = {"slack": "slack", "pull": "pull", "pull_squared": "pull * pull", "pulled_tf": "pull * tf"}
+        sums = (
+            held_buckets(violating, [self.width], "label", "slack", "pull")
+            .groupBy("label", "bucket")
+            .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
+            .toArrow()
+        )
+        cells = (sums["label"].to_numpy().astype(int), sums["bucket"].to_numpy())
+        means = {name: np.zeros((2, self.width + 1)) for name in terms}
+        for name, matrix in means.items():
+            matrix[cells] = sums[name].to_numpy() / self.n_rows
+        return means
+
+    def _raise_lower_bound(self, pull: np.ndarray, pulled: np.ndarray) -> None:
+        """Blend a pass's dual solution into the best so far, in the proportion that gives the highest bound."""
+        if pull.min() == 0:
+            return
+        # A free intercept requires both labels to pull equally, so the stronger one is scaled down.
+        balance = pull.min() / pull
+        gain = 2 * pull.min() - self._dual_sum
+        change = self.scale * (balance[1] * pulled[1] - balance[0] * pulled[0]) - self._dual_weights
+        slope, curvature = self.reg_param * gain - self._dual_weights @ change, change @ change
+        if slope > 0:
+            share = slope / max(slope, curvature)
+            self._dual_sum += share * gain
+            self._dual_weights += share * change
+
+
+def _direction(gradient: np.ndarray, steps: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The L-BFGS direction from recent changes of position and gradient (Nocedal, 1980)."""
+    curved = [(moved, turned) for moved, turned in steps if moved @ turned > 0]
+    direction, shares = -gradient, []
+    for moved, turned in reversed(curved):
+        shares.insert(0, moved @ direction / (moved @ turned))
+        direction = direction - shares[0] * turned
+    if curved:
+        moved, turned = curved[-1]
+        direction = direction * (moved @ turned) / (turned @ turned)
+    for (moved, turned), share in zip(curved, shares):
+        direction = direction + (share - turned @ direction / (moved @ turned)) * moved
+    return direction
+
+
+def _line_search(problem: _Problem, start: _Point, direction: np.ndarray) -> _Point | None:
+    """The first of ever shorter steps that lowers the smoothed objective enough. It is mostly the first."""
+    promised = _SUFFICIENT_DECREASE * (start.gradient @ direction)
+    for length in _STEP_LENGTHS:
+        point = problem.evaluate(start.position + length * direction, start.smoothing)
+        if point.smoothed_objective <= start.smoothed_objective + length * promised:
+            return point
+    return None

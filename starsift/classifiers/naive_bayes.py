@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.stats import logistic
@@ -21,6 +21,9 @@ from starsift.operators.labels import BINARY_LABELS
 from starsift.operators.selection import best_buckets, chi_square
 from starsift.session import cached, staged
 
+# Each label's unnormalized log score, and the posterior of label 1.
+DETAIL_COLUMNS = frozenset({"score_0", "score_1", "probability_1"})
+
 
 @dataclass(frozen=True, eq=False)
 class NaiveBayesModel:
@@ -49,26 +52,37 @@ class NaiveBayesModel:
         return set(self.labels) <= set(BINARY_LABELS)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, the label with the highest log score, ``best_score``. Ties go to the first.
+        """Add ``prediction``, the label with the highest log score. Ties go to the first label.
 
-        Models of labels 0 and 1 also add ``score_0``, ``score_1``, their difference ``margin`` and
-        ``probability_1``. Whatever needs a label that training lacked is null.
+        Models of labels 0 and 1 also add ``margin``, the score of 1 minus that of 0. It is null if
+        training lacked a label.
         """
-        scored, scores = rows, {}
-        for index, label in enumerate(self.labels):
-            weights = self.idf * self.log_weights[index]
-            scored = with_linear_score(scored, weights, self.log_priors[index], f"_score_{index}")
-            scores[label] = F.col(f"_score_{index}")
-
-        unknown = F.lit(None).cast("double")
-        best = F.array_max(F.array(unknown, *scores.values()))
-        winners = [F.when(score == best, F.lit(label)) for label, score in scores.items()]
-        added = {"best_score": best, "prediction": F.coalesce(*winners or [unknown])}
-        if self.has_margin:
-            score_0, score_1 = (scores.get(label, unknown) for label in BINARY_LABELS)
-            margin = score_1 - score_0
-            added |= {"score_0": score_0, "score_1": score_1, "margin": margin, "probability_1": logistic(margin)}
-        return scored.select(*rows.columns, *(column.alias(name) for name, column in added.items()))
+        if self.labels != BINARY_LABELS:
+            scored = self.with_best_class(rows).drop("best_score")
+            return scored.withColumn("margin", _unknown()) if self.has_margin else scored
+        weights, offset = (values[1] - values[0] for values in (self.log_weights, self.log_priors))
+        scored = with_linear_score(rows, self.idf * weights, offset, "margin")
+        return scored.withColumn("prediction", (F.col("margin") > 0).cast("double"))
+
+    def predict_in_detail(self, rows: DataFrame) -> DataFrame:
+        """For labels 0 and 1: ``predict``, and also the ``DETAIL_COLUMNS``."""
+        rows = self.predict(rows).withColumn("probability_1", logistic(F.col("margin")))
+        for label, name in zip(BINARY_LABELS, ("score_0", "score_1")):
+            rows = self._with_score(rows, label, name) if label in self.labels else rows.withColumn(name, _unknown())
+        return rows
+
+    def with_best_class(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction`` and its log score, ``best_score``, for any number of labels."""
+        scored, names = rows, {label: f"_score_{index}" for index, label in enumerate(self.labels)}
+        for label, name in names.items():
+            scored = self._with_score(scored, label, name)
+        best = F.array_max(F.array(_unknown(), *names.values()))
+        winners = [F.when(F.col(name) == best, F.lit(label)) for label, name in names.items()] or [_unknown()]
+        return scored.select(*rows.columns, best.alias("best_score"), F.coalesce(*winners).alias("prediction"))
+
+    def _with_score(self, rows: DataFrame, label, output: str) -> DataFrame:
+        index = self.labels.index(label)
+        return with_linear_score(rows, self.idf * self.log_weights[index], self.log_priors[index], output)
 
 
 @dataclass(frozen=True)
@@ -145,8 +159,12 @@ def count_and_select(examples: DataFrame, width: int, k: int) -> tuple[ClassCoun
         return counts, best_buckets(chi_square(histogram, sizes, width), k)
 
 
+def _unknown() -> Column:
+    return F.lit(None).cast("double")
+
+
 def _challenge_leader(rows: DataFrame, model: NaiveBayesModel) -> DataFrame:
     """Replace each row's best class so far where one of the model's classes scores higher."""
     leader = F.when(F.col("best_score") > F.col("lead"), F.col("prediction")).otherwise(F.col("leader"))
-    challenged = model.predict(rows).withColumns({"leader": leader, "lead": F.greatest("best_score", "lead")})
+    challenged = model.with_best_class(rows).withColumns({"leader": leader, "lead": F.greatest("best_score", "lead")})
     return challenged.select(*rows.columns)

@@ -23,9 +23,6 @@ from starsift.session import cached, concurrently
 
 log = logging.getLogger(__name__)
 
-# The solver judges progress over this many iterations.
-_PROGRESS_WINDOW = 20
-
 
 @dataclass(frozen=True, eq=False)
 class SvmModel:
@@ -41,6 +38,7 @@ class SvmModel:
     idf: np.ndarray | None = None
     n_train: int | None = None
     objective: float | None = None
+    optimality_gap: float | None = None
     iterations: int | None = None
     stop_reason: str | None = None
 
@@ -56,57 +54,64 @@ class SvmModel:
 
 @dataclass(frozen=True)
 class LinearSvm:
-    """Training ends after ``max_iter`` iterations, or once twenty in a row gain less than ``tolerance``."""
+    """Training within a small budget of iterations, which is usually enough for a good classifier."""
 
     width: int = DEFAULT_WIDTH
     max_iter: int = 5
     reg_param: float = 0.1
-    tolerance: float = 1e-6
 
     def fit(self, examples: DataFrame) -> SvmModel:
         return fit_svms(examples, [self])[0]
 
-    def _solve(self, examples: DataFrame, counts: ClassCounts) -> SvmModel:
-        if len(counts.labels) < 2:
-            coefficients, intercept = np.zeros(self.width), float(sum(2 * label - 1 for label in counts.labels))
-            history, stop_reason = [0.0], "fewer than two labels"
-        else:
-            solver = LinearSVC(maxIter=self.max_iter, regParam=self.reg_param, tol=self.tolerance)
-            solved = solver.fit(examples)
-            coefficients, intercept = solved.coefficients.toArray(), solved.intercept
-            history = solved.summary().objectiveHistory
-            stop_reason = self._stop_reason(history)
-        log.info("%s: objective %.6f after %d iterations (%s)", self, history[-1], len(history) - 1, stop_reason)
-        return SvmModel(
-            coefficients=coefficients,
-            intercept=intercept,
-            max_iter=self.max_iter,
-            reg_param=self.reg_param,
-            idf=counts.idf(),
-            n_train=int(counts.n_rows.sum()),
-            objective=history[-1],
-            iterations=len(history) - 1,
-            stop_reason=stop_reason,
-        )
-
-    def _stop_reason(self, history: Sequence[float]) -> str:
-        if len(history) > self.max_iter:
-            return "iteration limit"
-        if max(history[-_PROGRESS_WINDOW:]) - history[-1] <= self.tolerance:
-            return "objective converged"
-        return "no further descent"
-
-
-# Settings that train close to the optimum instead of stopping after a few iterations.
-UNTIL_CONVERGED = LinearSvm(max_iter=500, tolerance=2e-3)
-
 
 def fit_svms(examples: DataFrame, settings: Sequence[LinearSvm]) -> list[SvmModel]:
     """Fit several settings of one width side by side, on features that are hashed and cached once."""
-    (width,) = {setting.width for setting in settings}
-    with cached(hashed(examples, width, "label")) as rows:
-        counts = ClassCounts.of(rows, width)
-        if not set(counts.labels) <= set(BINARY_LABELS):
-            raise ValueError(f"The SVM needs the labels 0 and 1, not {counts.labels}")
+    widths = {setting.width for setting in settings}
+    if len(widths) != 1:
+        raise ValueError(f"The settings must share one width, not {sorted(widths)}")
+    with cached(hashed(examples, *widths, "label")) as rows:
+        counts = ClassCounts.of(rows, *widths)
+        if not has_both_labels(counts):
+            return [constant_svm(counts, setting.max_iter, setting.reg_param) for setting in settings]
         weighted = with_weighted(rows, counts.idf()).select("label", "features")
-        return concurrently(examples.sparkSession, lambda setting: setting._solve(weighted, counts), settings)
+        return concurrently(examples.sparkSession, lambda setting: _solve(weighted, counts, setting), settings)
+
+
+def has_both_labels(counts: ClassCounts) -> bool:
+    if not set(counts.labels) <= set(BINARY_LABELS):
+        raise ValueError(f"The SVM needs the labels 0 and 1, not {counts.labels}")
+    return counts.labels == BINARY_LABELS
+
+
+def constant_svm(counts: ClassCounts, max_iter: int, reg_param: float) -> SvmModel:
+    """The best model for rows of a single label: an intercept that gives each of them no loss."""
+    return SvmModel(
+        coefficients=np.zeros(counts.width),
+        intercept=1.0 if 1 in counts.labels else -1.0,
+        max_iter=max_iter,
+        reg_param=reg_param,
+        idf=counts.idf(),
+        n_train=int(counts.n_rows.sum()),
+        objective=0.0,
+        optimality_gap=0.0,
+        iterations=0,
+        stop_reason="fewer than two labels",
+    )
+
+
+def _solve(examples: DataFrame, counts: ClassCounts, setting: LinearSvm) -> SvmModel:
+    solved = LinearSVC(maxIter=setting.max_iter, regParam=setting.reg_param).fit(examples)
+    history = solved.summary().objectiveHistory
+    iterations = len(history) - 1
+    log.info("%s: objective %.6f after %d iterations", setting, history[-1], iterations)
+    return SvmModel(
+        coefficients=solved.coefficients.toArray(),
+        intercept=solved.intercept,
+        max_iter=setting.max_iter,
+        reg_param=setting.reg_param,
+        idf=counts.idf(),
+        n_train=int(counts.n_rows.sum()),
+        objective=history[-1],
+        iterations=iterations,
+        stop_reason="iteration limit" if iterations >= setting.max_iter else "no further descent",
+    )

@@ -17,15 +17,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.vectors import lookup, value_at
+from starsift.functions.evaluation import constant_array
+from starsift.functions.vectors import value_at
 from starsift.operators.counts import ClassCounts
 from starsift.operators.features import DEFAULT_WIDTH, entries, hashed, require_tf, tf_column
 from starsift.session import cached
 
 ROOT = 1
 
-# A level's splits travel with the tasks as lists of up to 2^depth numbers.
-MAX_DEPTH = 16
+# Node numbers double with every level and must fit an INT.
+MAX_DEPTH = 30
 
 
 class Node(NamedTuple):
@@ -66,7 +67,7 @@ class TreeModel:
 
     def majority(self, number: int):
         """The commonest training label in a node; ties go to the smallest."""
-        return self.labels[np.argmax(self.nodes[number].class_counts)] if self.labels else None
+        return self.labels[np.argmax(self.nodes[number].class_counts)] if self.labels else 0.0
 
     def rule(self, number: int) -> str:
         """The conditions that lead from the root to a node."""
@@ -83,25 +84,26 @@ class TreeModel:
         return TreeModel(self.labels, nodes, self.idf)
 
     def route(self, rows: DataFrame) -> DataFrame:
-        """Add ``leaf``, the number of the node where each row ends. Every level is one lookup."""
+        """Add ``_place``, the position in ``nodes`` of the leaf where each row ends."""
+        places = {number: place for place, number in enumerate(self.nodes)}
+        buckets = constant_array((node.bucket for node in self.nodes.values()), "INT")
+        limits = constant_array(map(self._token_limit, self.nodes.values()), "DOUBLE")
+        children = constant_array(([places.get(2 * k), places.get(2 * k + 1)] for k in places), "ARRAY<INT>")
         counts = require_tf(rows, self.width)
-        leaf = F.col("leaf")
-        rows = rows.withColumn("leaf", F.lit(ROOT))
-        for depth in range(_depth(max(self.nodes))):
-            level = [self.nodes.get(number, Node(())) for number in range(1 << depth, 2 << depth)]
-            bucket = lookup((node.bucket for node in level), "INT", leaf - (1 << depth))
-            limit = lookup(map(self._token_limit, level), "DOUBLE", leaf - (1 << depth))
-            child = 2 * leaf + (value_at(counts, bucket) > limit).cast("int")
-            rows = rows.withColumn("leaf", F.coalesce(child, leaf))
-        return rows
+
+        def descend(place: Column, _level: Column) -> Column:
+            side = (value_at(counts, buckets[place]) > limits[place]).cast("int")
+            return F.coalesce(children[place][side], place)
+
+        levels = F.array_repeat(F.lit(0), _depth(max(self.nodes)))
+        return rows.withColumn("_place", F.aggregate(levels, F.lit(places[ROOT]), descend))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``leaf`` and ``prediction``, the leaf's commonest training label."""
-        winners = [
-            F.when(F.col("leaf").isin([leaf for leaf in self.leaves() if self.majority(leaf) == label]), F.lit(label))
-            for label in self.labels
-        ]
-        return self.route(rows).withColumn("prediction", F.coalesce(*winners or [F.lit(None).cast("double")]))
+        """Add ``leaf``, a node number, and ``prediction``, the leaf's commonest training label."""
+        label_type = "STRING" if isinstance(self.majority(ROOT), str) else "DOUBLE"
+        leaf = constant_array(self.nodes, "INT")[F.col("_place")]
+        prediction = constant_array(map(self.majority, self.nodes), label_type)[F.col("_place")]
+        return self.route(rows).select(*rows.columns, leaf.alias("leaf"), prediction.alias("prediction"))
 
     def _token_limit(self, node: Node) -> float | None:
         """A node's threshold as a number of tokens."""
@@ -137,29 +139,28 @@ class DecisionTree:
         return tree
 
     def _best_splits(self, rows: DataFrame, tree: TreeModel, depth: int) -> list[Row]:
-        """For each impure leaf at ``depth``: the best ``bucket``, ``min_tf`` and ``right`` class counts."""
-        level = [tree.nodes.get(number, Node((0,) * len(tree.labels))) for number in range(1 << depth, 2 << depth)]
-        impure = [np.count_nonzero(node.class_counts) > 1 for node in level]
-        if not any(impure):
+        """For each leaf, unless those at ``depth`` are pure: the best ``bucket``, ``min_tf`` and ``right`` class counts."""
+        deepest = (node for number, node in tree.nodes.items() if _depth(number) == depth)
+        if all(np.count_nonzero(node.class_counts) < 2 for node in deepest):
             return []
 
-        place = F.col("leaf") - (1 << depth)
         names = [f"n_{index}" for index in range(len(tree.labels))]
         bins = (
-            entries(tree.route(rows), tf_column(self.width), "tf", "leaf", "label")
-            .groupBy("leaf", "bucket", F.least(F.col("tf").cast("int"), F.lit(self.max_bins - 1)).alias("min_tf"))
+            entries(tree.route(rows), tf_column(self.width), "tf", "_place", "label")
+            .groupBy("_place", "bucket", F.least(F.col("tf").cast("int"), F.lit(self.max_bins - 1)).alias("min_tf"))
             .agg(*(F.count_if(F.col("label") == label).alias(name) for name, label in zip(names, tree.labels)))
         )
         if self.max_bins > 2:
-            from_the_top = Window.partitionBy("leaf", "bucket").orderBy(F.desc("min_tf"))
+            from_the_top = Window.partitionBy("_place", "bucket").orderBy(F.desc("min_tf"))
             bins = bins.withColumns({name: F.sum(name).over(from_the_top) for name in names})
 
+        totals = constant_array((node.class_counts for node in tree.nodes.values()), "ARRAY<BIGINT>")[F.col("_place")]
         right = [F.col(name) for name in names]
-        totals = zip(*(node.class_counts for node in level))
-        left = [lookup(total, "BIGINT", place) - n for total, n in zip(totals, right)]
+        left = [totals[index] - n for index, n in enumerate(right)]
         impurity = (_weighted_gini(left) + _weighted_gini(right)).alias("impurity")
         best = F.min(F.struct(impurity, "bucket", "min_tf", F.array(*right).alias("right"))).alias("best")
-        return bins.groupBy("leaf").agg(best).select("leaf", "best.*").collect()
+        leaf = constant_array(tree.nodes, "INT")[F.col("_place")].alias("leaf")
+        return bins.groupBy(leaf).agg(best).select("leaf", "best.*").collect()
 
 
 def _depth(number: int) -> int:
@@ -177,7 +178,7 @@ def _apply_split(tree: TreeModel, split: Row, categorical: bool) -> dict[int, No
     parent, right = tree.nodes[split.leaf].class_counts, tuple(split.right)
     left = tuple(total - n for total, n in zip(parent, right))
     # The impurity falls exactly if the children differ in their label shares. Integers decide that safely.
-    if split.impurity is None or all(a * sum(right) == b * sum(left) for a, b in zip(left, right)):
+    if all(a * sum(right) == b * sum(left) for a, b in zip(left, right)):
         return {}
     threshold = float(tree.idf[split.bucket]) * ((1 if categorical else split.min_tf) - 0.5)
     return {

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,10 +21,5 @@ def value_at(vector: Column | str, index: Column) -> Column:
     return F.coalesce(F.get(values(vector), place - 1), F.lit(0.0))
 
 
-def array_sum(array: Column | str) -> Column:
-    return F.aggregate(array, F.lit(0.0), lambda total, value: total + value)
-
-
-def lookup(table: Iterable, element_type: str, index: Column) -> Column:
-    """Element ``index``, from 0, of a short constant list; null outside it."""
-    return F.get(F.from_json(F.lit(json.dumps(list(table))), f"ARRAY<{element_type}>"), index)
+def array_sum(array: Column | str, start: float = 0.0) -> Column:
+    return F.aggregate(array, F.lit(float(start)), lambda total, value: total + value)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import vectors
+from starsift.functions.evaluation import once
 from starsift.functions.text import comment_text, comment_tokens, prose_tokens
 
 DEFAULT_WIDTH = 10_000
@@ -53,7 +54,10 @@ def hash_tokens(comments: DataFrame, *widths: int) -> DataFrame:
 
 def hashed(comments: DataFrame, width: int, *keep: str) -> DataFrame:
     """Only the token counts and the columns to keep: the narrow form in which comments are cached."""
-    return hash_tokens(comments, width).select(*keep, tf_column(width))
+    counts = tf_column(width)
+    if counts in comments.columns:
+        return comments.select(*keep, counts)
+    return hash_tokens(comments, width).select(*keep, once(F.col(counts)).alias(counts))
 
 
 def tf_column(width: int) -> str:
@@ -78,7 +82,7 @@ def with_weighted(frame: DataFrame, weights: np.ndarray, output: str = "features
 
 def with_linear_score(frame: DataFrame, weights: np.ndarray, offset: float, output: str) -> DataFrame:
     """Add ``offset`` plus the sum of token counts times ``weights``."""
-    score = vectors.array_sum(vectors.values("_products")) + float(offset)
+    score = vectors.array_sum(vectors.values("_products"), offset)
     return with_weighted(frame, weights, "_products").select(*frame.columns, score.alias(output))
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.evaluation import constant_array
+
 # Scores that agree to this many decimals are tied.
 SCORE_DECIMALS = 6
 
-# Running totals are taken within blocks of 2^21 neighbouring scores; three levels span a BIGINT.
+# Running totals are taken within blocks of 2^21 neighbouring scores, and then over the blocks.
 _BLOCK_BITS = 21
-_BLOCK_LEVELS = 3
 # Each class is represented by this many quantiles, each off by at most 1/_QUANTILE_ACCURACY in rank.
 _QUANTILES = 1_000
 _QUANTILE_ACCURACY = 2_000
@@ -29,25 +30,28 @@ def accuracy(predictions: DataFrame, *by: str) -> DataFrame:
     return totals.withColumn("test_error", 1 - F.col("accuracy"))
 
 
-def confusion_matrix(predictions: DataFrame, *by: str | Column) -> DataFrame:
-    return predictions.groupBy(*by, "label", "prediction").agg(F.count("*").alias("n"))
+def confusion_matrix(predictions: DataFrame) -> DataFrame:
+    return predictions.groupBy("label", "prediction").agg(F.count("*").alias("n"))
 
 
-def per_class(confusion: DataFrame, *by: str) -> DataFrame:
+def per_class(predictions: DataFrame, *by: str) -> DataFrame:
     """Counts, precision and recall of each ``label`` that is true or predicted. A zero divisor gives 0."""
-    roles = confusion.select(
+    roles = predictions.select(*by, "label", "prediction").select(
         *by,
-        "n",
         (F.col("label") == F.col("prediction")).alias("hit"),
-        F.posexplode(F.array("label", "prediction")).alias("role", "label"),
+        F.posexplode(F.array("label", "prediction")).alias("role", "class"),
     )
     is_truth = F.col("role") == 0
-    counts = roles.groupBy(*by, "label").agg(
-        _rows_where(is_truth).alias("n_true"),
-        _rows_where(~is_truth).alias("n_predicted"),
-        _rows_where(is_truth & F.col("hit")).alias("n_correct"),
+    counts = (
+        roles.where(F.col("class").isNotNull())
+        .groupBy(*by, F.col("class").alias("label"))
+        .agg(
+            F.count_if(is_truth).alias("n_true"),
+            F.count_if(~is_truth).alias("n_predicted"),
+            F.count_if(is_truth & F.col("hit")).alias("n_correct"),
+        )
     )
-    return counts.where(F.col("label").isNotNull()).withColumns(
+    return counts.withColumns(
         {
             "class_precision": F.coalesce(F.try_divide("n_correct", "n_predicted"), F.lit(0.0)),
             "class_recall": F.coalesce(F.try_divide("n_correct", "n_true"), F.lit(0.0)),
@@ -55,12 +59,12 @@ def per_class(confusion: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def overall(confusion: DataFrame, *by: str) -> DataFrame:
+def summary(predictions: DataFrame, *by: str) -> DataFrame:
     """``n_test``, ``accuracy`` and ``weighted_precision`` (class precisions weighted by true shares)."""
     n_test = F.sum("n_true")
     n_judged = F.when(F.sum("n_predicted") > 0, n_test)
     return (
-        per_class(confusion, *by)
+        per_class(predictions, *by)
         .groupBy(*by)
         .agg(
             F.coalesce(n_test, F.lit(0)).alias("n_test"),
@@ -70,14 +74,6 @@ def overall(confusion: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def summary(predictions: DataFrame, score: str | None = None) -> DataFrame:
-    """One row of the ``overall`` measures and, given a score for label 1, ``auc``. One pass serves both."""
-    if score is None:
-        return overall(confusion_matrix(predictions))
-    cells = confusion_matrix(predictions, _score_step(score).alias("step"))
-    return overall(cells).withColumn("auc", _area(cells).select("auc").scalar())
-
-
 def area_under_roc(scored: DataFrame, score: str, *by: str) -> DataFrame:
     """``n_positive``, ``n_negative`` and the exact ``auc`` within each group of ``by``.
 
@@ -91,7 +87,7 @@ def estimate_area_under_roc(scored: DataFrame, score: str, *by: str) -> DataFram
 
     Evenly spaced quantiles stand in for each class's scores, so only the sketches are shuffled.
     """
-    levels = F.from_json(F.lit(str([(k + 0.5) / _QUANTILES for k in range(_QUANTILES)])), "ARRAY<DOUBLE>")
+    levels = constant_array(((k + 0.5) / _QUANTILES for k in range(_QUANTILES)), "DOUBLE")
     sketches = scored.groupBy(*by, "label").agg(
         F.count("*").alias("n"),
         F.percentile_approx(_score_step(score), levels, _QUANTILE_ACCURACY).alias("steps"),
@@ -159,30 +155,27 @@ def _rows_where(condition: Column) -> Column:
 def _area(cells: DataFrame, *by: str) -> DataFrame:
     """The ROC area of ``n`` rows per ``label`` and score ``step``, without a global sort.
 
-    A block of neighbouring steps is summed up by its positives, its negatives and the pairs won inside
-    it. Blocks combine into larger blocks in the same way, so no task sees more than 2^21 rows of one.
+    Equal scores are summed up before any shuffle. Pairs are then counted within blocks of at most 2^21
+    steps, and last between blocks, whose number follows from the range of the scores and not from the
+    number of rows. Pair counts are doubles because they outgrow a BIGINT.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
-    blocks = (
-        cells.groupBy(*by, (F.col("step") + (1 << 62)).alias("place"))
-        .agg(
-            _rows_where(F.col("label") == 1).alias("positives"),
-            _rows_where(F.col("label") == 0).alias("negatives"),
-        )
-        .withColumn("won", F.when(F.col("place").isNotNull(), positives * (negatives / 2)))
+
+    def merge(parts: DataFrame, order: str, *keys: str) -> DataFrame:
+        """Add up consecutive parts, and the pairs that each part's positives win against lower parts."""
+        so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        beaten = (F.sum(negatives).over(so_far) - negatives).cast("double")
+        sums = (F.sum(name).alias(name) for name in ("positives", "negatives", "won"))
+        return parts.withColumn("won", F.col("won") + positives * beaten).groupBy(*keys).agg(*sums)
+
+    steps = cells.groupBy(*by, "step").agg(
+        _rows_where(F.col("label") == 1).alias("positives"), _rows_where(F.col("label") == 0).alias("negatives")
     )
-    for _ in range(_BLOCK_LEVELS):
-        lower = Window.partitionBy(*by, "block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-        beaten = (F.sum(negatives).over(lower) - negatives).cast("double")
-        blocks = (
-            blocks.withColumn("block", F.shiftright("place", _BLOCK_BITS))
-            .withColumn("won", F.col("won") + positives * beaten)
-            .groupBy(*by, F.col("block").alias("place"))
-            .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "won")))
-        )
-    n_positive, n_negative = F.coalesce(F.sum(positives), F.lit(0)), F.coalesce(F.sum(negatives), F.lit(0))
-    return blocks.groupBy(*by).agg(
-        n_positive.alias("n_positive"),
-        n_negative.alias("n_negative"),
-        F.try_divide(F.sum("won"), n_positive.cast("double") * n_negative).alias("auc"),
+    tied = F.when(F.col("step").isNotNull(), positives * (negatives / 2))
+    blocks = merge(steps.withColumns({"won": tied, "block": F.shiftright("step", _BLOCK_BITS)}), "step", *by, "block")
+    return merge(blocks, "block", *by).select(
+        *by,
+        F.coalesce(positives, F.lit(0)).alias("n_positive"),
+        F.coalesce(negatives, F.lit(0)).alias("n_negative"),
+        F.try_divide("won", positives.cast("double") * negatives).alias("auc"),
     )

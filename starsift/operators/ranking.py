@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.vectors import lookup
+from starsift.functions.evaluation import constant_array
 from starsift.session import staged
 
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
@@ -48,7 +48,7 @@ def rank_all(frame: DataFrame, order: Sequence[Column], rank: str) -> DataFrame:
     place = F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    return placed.withColumn(rank, lookup(starts, "BIGINT", partition) + place).drop("_id")
+    return placed.withColumn(rank, constant_array(starts, "BIGINT")[partition] + place).drop("_id")
 
 
 def latest(frame: DataFrame, key: str, version: Sequence[str]) -> DataFrame:

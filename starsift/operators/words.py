@@ -60,9 +60,11 @@ def estimate_top_words(comments: DataFrame, k: int = DEFAULT_REPORT_SIZE) -> Dat
     """
     words = explode_words(comments)
     merger = F.spark_partition_id() % _SKETCH_MERGERS
+    # The last merge has a constant key because, without one, Spark fails on partitions with no sketch.
     estimates = staged(
         words.groupBy(merger)
         .agg(F.expr(f"approx_top_k_accumulate(word, {_SKETCH_WORDS})").alias("sketch"))
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {_SKETCH_WORDS})").alias("sketch"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(k)})")))
         .toDF("word", "n")

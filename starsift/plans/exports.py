@@ -15,6 +15,7 @@ from starsift.sources.tables import Table
 
 # Zeros compress so well that a row group of the usual size would expand to gigabytes in a reader.
 _DENSE_VALUES_PER_ROW_GROUP = 1_000_000
+_DENSE_VALUES_PER_TASK = 1_000_000_000
 
 
 def write_word_report(
@@ -36,11 +37,20 @@ def write_examples(examples: DataFrame, output: str, width: int = DEFAULT_WIDTH,
 
     The features are a sparse MLlib vector or, for consumers that cannot read one, a ``dense`` array.
     """
-    options = {"parquet.block.row.count.limit": str(1 + _DENSE_VALUES_PER_ROW_GROUP // width)} if dense else {}
+    spark = examples.sparkSession
     with cached(features.hashed(examples, width, "doc_id", "label")) as rows:
         weighted = features.with_weighted(rows, fit_idf(rows, width)).select("doc_id", "label", "features")
-        table = Table(examples.sparkSession, output, write_options=options)
-        return table.replace(features.densify(weighted) if dense else weighted)
+        if not dense:
+            return Table(spark, output).replace(weighted)
+        # Rows grow some 500 times, so they are dealt out by their dense size while they are still sparse.
+        tasks = max(spark.sparkContext.defaultParallelism, rows.count() * width // _DENSE_VALUES_PER_TASK)
+        options = {
+            "parquet.block.row.count.limit": str(1 + _DENSE_VALUES_PER_ROW_GROUP // width),
+            "parquet.column.statistics.enabled#features.list.element": "false",
+            "parquet.size.statistics.enabled": "false",
+        }
+        arrays = features.densify(weighted.repartition(tasks, "doc_id"))
+        return Table(spark, output, write_options=options).replace(arrays)
 
 
 def describe_arrays(exported: DataFrame) -> DataFrame:

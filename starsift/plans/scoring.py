@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import reduce
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.classifiers import Model
+from starsift.classifiers import Model, NaiveBayesModel
+from starsift.classifiers.naive_bayes import DETAIL_COLUMNS
 from starsift.operators.counts import fit_idf, fit_idfs
 from starsift.operators.features import hash_tokens, hashed, tf_column, tokenize
 from starsift.operators.ranking import latest
@@ -47,11 +46,12 @@ def score(
     before the cache is released: by ``store``, or else to the shared folder.
     """
     rows = hashed(comments, model.width, *(name for name in columns if name in comments.columns))
+    predict = type(model).predict if DETAIL_COLUMNS.isdisjoint(columns) else NaiveBayesModel.predict_in_detail
     if model.idf is not None and not batch_idf:
-        scored = model.predict(rows).select(*columns)
+        scored = predict(model, rows).select(*columns)
         return store(scored) if store else scored
     with cached(rows):
-        return (store or staged)(with_idf_of(model, rows).predict(rows).select(*columns))
+        return (store or staged)(predict(with_idf_of(model, rows), rows).select(*columns))
 
 
 def margins_side_by_side(comments: DataFrame, models: dict[str, Model], *keep: str) -> DataFrame:
@@ -65,26 +65,6 @@ def margins_side_by_side(comments: DataFrame, models: dict[str, Model], *keep: s
         return staged(rows.select(*keep, *models))
 
 
-def margins_by_model(
-    comments: DataFrame, models: Iterable[tuple[str, Model]], *keep: str, models_per_pass: int = 16
-) -> DataFrame:
-    """One row per comment and named model, with ``kind``, ``model_name`` and ``margin``.
-
-    ``models_per_pass`` bounds the weights that are held and sent out at a time.
-    """
-    remaining, passes = iter(models), []
-    while group := list(islice(remaining, models_per_pass)):
-        wide = margins_side_by_side(comments, {f"m{i}": model for i, (_, model) in enumerate(group)}, *keep)
-        named = [
-            F.struct(F.lit(model.kind).alias("kind"), F.lit(name).alias("model_name"), F.col(f"m{i}").alias("margin"))
-            for i, (name, model) in enumerate(group)
-        ]
-        passes.append(wide.select(*keep, F.inline(F.array(*named))))
-    if not passes:
-        raise ValueError("There are no models to score with.")
-    return reduce(DataFrame.unionByName, passes)
-
-
 def score_collection(
     spark: SparkSession,
     source: Source,

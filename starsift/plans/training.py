@@ -103,10 +103,12 @@ def _report(
     classifier: Classifier, model: Model, predictions: DataFrame, output: str, auc_score: str | None = None
 ) -> DataFrame:
     """Store the test metrics together with the settings that they were reached with."""
-    measures = metrics.summary(predictions, auc_score).select(
+    measures = metrics.summary(predictions).select(
         F.lit(repr(classifier)).alias("settings"),
         F.lit(model.n_train).cast("long").alias("n_train"),
         "*",
         (1 - F.col("accuracy")).alias("test_error"),
     )
+    if auc_score:
+        measures = measures.withColumn("auc", metrics.area_under_roc(predictions, auc_score).select("auc").scalar())
     return Table(predictions.sparkSession, files.join(output, "metrics")).replace(measures)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.classifiers import DecisionTree, LinearSvm, Model, NaiveBayes
+from starsift.classifiers import ConvergedSvm, DecisionTree, LinearSvm, Model, NaiveBayes
 from starsift.classifiers.naive_bayes import count_and_select
 from starsift.classifiers.svm import fit_svms
 from starsift.operators import metrics, sampling
@@ -59,7 +59,7 @@ def cross_validate(examples: DataFrame, classifier: NaiveBayes = NaiveBayes(), n
     ]
     own = F.coalesce(*(F.when(F.col("fold") == fold, F.col(f"prediction_{fold}")) for fold in range(n_folds)))
     predictions = _with_predictions(rows, models, "fold", "label").withColumn("prediction", own)
-    results = metrics.overall(metrics.confusion_matrix(predictions, "fold"), "fold")
+    results = metrics.summary(predictions, "fold")
     sizes = ((fold, model.n_train) for fold, model in enumerate(models))
     folds = small_frame(examples.sparkSession, sizes, "fold INT, n_train BIGINT")
     return folds.join(results, "fold", "left").fillna(0, "n_test")
@@ -97,12 +97,15 @@ def svm_sweep(sides: Split, output: str, settings: Sequence[LinearSvm] = SVM_SET
     return judge(sides.test, models, descriptions, "max_iter INT, reg_param DOUBLE, n_train BIGINT")
 
 
-def svm_trace(sides: Split, classifier: LinearSvm = LinearSvm(max_iter=10)) -> DataFrame:
-    """The training objective and test accuracy after each ``iteration``, to choose an iteration budget."""
-    budgets = [replace(classifier, max_iter=budget) for budget in range(classifier.max_iter, 0, -1)]
-    models = fit_svms(sides.train, budgets)
-    descriptions = [(model.max_iter, model.objective, model.n_train) for model in models]
-    return judge(sides.test, models, descriptions, "iteration INT, objective DOUBLE, n_train BIGINT")
+def svm_trace(sides: Split, classifier: ConvergedSvm = ConvergedSvm(max_iter=10)) -> DataFrame:
+    """The objective and test accuracy after each ``iteration`` of one run, to choose an iteration budget.
+
+    ``optimality_gap`` is the most that further iterations could still take off the objective.
+    """
+    models = list(classifier.iterate(sides.train))
+    descriptions = [(model.iterations, model.objective, model.optimality_gap, model.n_train) for model in models]
+    schema = "iteration INT, objective DOUBLE, optimality_gap DOUBLE, n_train BIGINT"
+    return judge(sides.test, models, descriptions, schema)
 
 
 def tree_depth_sweep(sides: Split, classifier: DecisionTree = DecisionTree(max_depth=8)) -> DataFrame:
@@ -117,7 +120,7 @@ def tree_depth_sweep(sides: Split, classifier: DecisionTree = DecisionTree(max_d
             ancestor = leaf >> max(0, leaf.bit_length() - 1 - depth)
             verdicts.append((leaf, depth, tree.n_train, train_accuracy, tree.majority(ancestor)))
     schema = "leaf INT, max_depth INT, n_train BIGINT, train_accuracy DOUBLE, prediction DOUBLE"
-    tested = tree.route(hashed(sides.test, tree.width, "label")).groupBy("leaf", "label").count()
+    tested = tree.predict(hashed(sides.test, tree.width, "label")).groupBy("leaf", "label").count()
     hits = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("count")).otherwise(0))
     return (
         small_frame(sides.test.sparkSession, verdicts, schema)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +12,11 @@ from pyspark.sql import functions as F
 from starsift.classifiers import Model, NaiveBayesModel
 from starsift.operators import metrics
 from starsift.operators.ranking import top_per_group
-from starsift.plans.scoring import margins_by_model, margins_side_by_side, score
+from starsift.plans.scoring import margins_side_by_side, score
+from starsift.session import small_frame
+
+# The weights of at most this many models are held and sent out at a time.
+MODELS_PER_PASS = 16
 
 # The Naive Bayes outputs that comments can be ranked by, under the names they are reported with.
 RANKING_SCORES = {"raw": "score_1", "margin": "margin", "probability": "probability_1"}
@@ -22,29 +28,30 @@ def auc_by_score(examples: DataFrame, model: NaiveBayesModel) -> DataFrame:
     The raw score mostly measures a comment's length, and probabilities saturate into ties.
     """
     scored = score(examples, model, ["label", *RANKING_SCORES.values()]).toDF("label", *RANKING_SCORES)
-    return metrics.area_under_roc(scored.unpivot("label", None, "score_name", "score"), "score", "score_name")
+    areas = metrics.area_under_roc(scored.unpivot("label", None, "score_name", "score"), "score", "score_name")
+    names = small_frame(examples.sparkSession, zip(RANKING_SCORES), "score_name STRING")
+    return names.join(areas, "score_name", "left").fillna(0, ["n_positive", "n_negative"])
 
 
 def rank_models(examples: DataFrame, models: Iterable[tuple[str, Model]]) -> DataFrame:
     """Each named model's confusion counts, accuracy and ``model_rank``. Equally good models share a rank."""
+    names, margins = _margins_by_model(examples, models)
     predicted, actual = F.col("margin") > 0, F.col("label") == 1
-    correct = F.col("tp") + F.col("tn")
-    return (
-        margins_by_model(examples, models, "label")
-        .groupBy("kind", "model_name")
-        .agg(
-            F.count_if(predicted & actual).alias("tp"),
-            F.count_if(predicted & ~actual).alias("fp"),
-            F.count_if(~predicted & ~actual).alias("tn"),
-            F.count_if(~predicted & actual).alias("fn"),
-            F.avg((predicted == actual).cast("double")).alias("accuracy"),
-        )
-        .withColumn("model_rank", F.rank().over(Window.orderBy(correct.desc())))
+    cells = {"tp": predicted & actual, "fp": predicted & ~actual, "tn": ~predicted & ~actual, "fn": ~predicted & actual}
+    results = margins.groupBy("model").agg(
+        *(F.count_if(cell).alias(name) for name, cell in cells.items()),
+        F.avg((predicted == actual).cast("double")).alias("accuracy"),
     )
+    best_first = Window.orderBy((F.col("tp") + F.col("tn")).desc())
+    named = names.join(results, "model", "left").drop("model").fillna(0, list(cells))
+    return named.withColumn("model_rank", F.rank().over(best_first))
 
 
 def estimate_aucs(examples: DataFrame, models: Iterable[tuple[str, Model]]) -> DataFrame:
-    return metrics.estimate_area_under_roc(margins_by_model(examples, models, "label"), "margin", "model_name")
+    """Each named model's ROC area, estimated without ranking its scores."""
+    names, margins = _margins_by_model(examples, models)
+    areas = metrics.estimate_area_under_roc(margins, "margin", "model")
+    return names.join(areas, "model", "left").drop("model").fillna(0, ["n_positive", "n_negative"])
 
 
 def disagreements(comments: DataFrame, models: dict[str, Model]) -> DataFrame:
@@ -60,3 +67,17 @@ def worst_errors(examples: DataFrame, model: Model, k: int = 100) -> DataFrame:
     gaps = errors.select("doc_id", "label", F.abs("margin").alias("score_gap"))
     order = [F.round("score_gap", metrics.SCORE_DECIMALS).desc(), F.col("doc_id")]
     return top_per_group(gaps, "label", order, k, "error_rank")
+
+
+def _margins_by_model(examples: DataFrame, models: Iterable[tuple[str, Model]]) -> tuple[DataFrame, DataFrame]:
+    """Each ``model`` with its kind and name, and one row of ``label`` and ``margin`` per comment and model."""
+    keyed = ((f"model_{index}", name, model) for index, (name, model) in enumerate(models))
+    names, passes = [], []
+    while group := list(islice(keyed, MODELS_PER_PASS)):
+        names += [(key, model.kind, name) for key, name, model in group]
+        margins = margins_side_by_side(examples, {key: model for key, _, model in group}, "label")
+        passes.append(margins.unpivot("label", None, "model", "margin"))
+    if not passes:
+        raise ValueError("There are no models to judge.")
+    schema = "model STRING, kind STRING, model_name STRING"
+    return small_frame(examples.sparkSession, names, schema), reduce(DataFrame.unionByName, passes)

@@ -95,8 +95,7 @@ def nb_star_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = sampling.split(labels.labelled_by_stars(inputs.comments(spark, data_dir, RATED)))
     predictions = score(sides.test, NaiveBayes().fit(sides.train), ["label", "prediction"])
     ratings = small_frame(spark, ((int(stars), stars) for stars in labels.STAR_RATINGS), "rating INT, label DOUBLE")
-    per_class = metrics.per_class(metrics.confusion_matrix(predictions))
-    return ratings.join(per_class, "label", "left").drop("label").fillna(0)
+    return ratings.join(metrics.per_class(predictions), "label", "left").drop("label").fillna(0)
 
 
 def nb_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

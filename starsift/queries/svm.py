@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.classifiers import LinearSvm
-from starsift.classifiers.svm import UNTIL_CONVERGED
+from starsift.classifiers import ConvergedSvm, LinearSvm
 from starsift.operators import labels, metrics
 from starsift.operators.features import hashed
 from starsift.plans import training, tuning
@@ -53,8 +52,8 @@ def svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_converged_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train close to the optimum. The saved model records its iterations and why they ended."""
-    return _fit_and_save(spark, data_dir, UNTIL_CONVERGED)
+    """Train to within 0.01 of the optimum. The saved model records its iterations and why they ended."""
+    return _fit_and_save(spark, data_dir, ConvergedSvm())
 
 
 def svm_train_save_score(spark: SparkSession, data_dir: str) -> DataFrame:

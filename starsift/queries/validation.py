@@ -39,7 +39,7 @@ def auc_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved SVM's ROC area, estimated from quantile sketches instead of a full ranking."""
     models = load_models(spark, inputs.location(data_dir, SVM_MODELS))
-    return validation.estimate_aucs(inputs.examples(spark, data_dir, TEST), models)
+    return validation.estimate_aucs(inputs.examples(spark, data_dir, TEST), models).drop("kind")
 
 
 def svm_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ COMMENT_SCHEMA = (
 FEED_SCHEMA = "doc_id BIGINT, revision INT, product_id BIGINT, posted_at TIMESTAMP_NTZ, words ARRAY<STRING>"
 
 # Stored bytes per core: below the first a task is not worth starting, above the second a scan fills the cores.
-_MIN_TASK_BYTES = 256 << 10
+_MIN_TASK_BYTES = 128 << 10
 _FULL_TASK_BYTES = 128 << 20
 # Spark cuts no file split smaller than this by default.
 _MIN_SPLIT_BYTES = 4 << 20
@@ -63,7 +63,7 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    if tasks < 2 or size > cores * _FULL_TASK_BYTES:
+    if tasks < 4 or size > cores * _FULL_TASK_BYTES:
         return scan
     if 2 * size > tasks * _MIN_SPLIT_BYTES:
         splits_with_rows = scan.select(F.spark_partition_id()).distinct().count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.evaluation import once
 from starsift.functions.text import WHITESPACE
 from starsift.operators.ranking import rank_all
 from starsift.sources.comments import Source, spread
@@ -45,8 +46,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     seal = F.xxhash64(line)
     listed = F.concat(F.lit("["), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
     values = F.from_json(listed, "ARRAY<STRUCT<_seal: BIGINT>>", _STRICT_JSON)
-    # Filters are not pushed through a generator, so each line is parsed once however it is filtered.
-    parsed = lines.select("*", F.inline(F.array(F.struct(fields.alias("fields"), values.alias("values")))))
+    parsed = lines.withColumn("fields", once(fields)).withColumn("values", once(values))
 
     first, second = F.get("values", 0), F.get("values", 1)
     one_object = first.isNotNull() & second["_seal"].eqNullSafe(seal)

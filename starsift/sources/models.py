@@ -48,6 +48,7 @@ _COLUMN_TYPES = {
     "reg_param": pa.float64(),
     "n_train": pa.int64(),
     "objective": pa.float64(),
+    "optimality_gap": pa.float64(),
     "iterations": pa.int32(),
     "stop_reason": pa.string(),
     "nodes": pa.list_(_NODE),
