@@ -10,8 +10,9 @@ DEFAULT_SEED = 42
 
 def digest(key: Column | str, seed: int = DEFAULT_SEED) -> Column:
     """The hexadecimal MD5 of ``"<seed>:<key>"``, which puts rows in a random order."""
-    key = F.col(key) if isinstance(key, str) else key
-    return F.md5(F.concat_ws(":", F.lit(str(seed)), key.cast("string")))
+    key = (F.col(key) if isinstance(key, str) else key).cast("string")
+    key = F.coalesce(key, F.raise_error("Rows without an id cannot be split or balanced repeatably."))
+    return F.md5(F.concat(F.lit(f"{seed}:"), key))
 
 
 def draw(key: Column | str, outcomes: int, seed: int = DEFAULT_SEED) -> Column:

@@ -38,7 +38,7 @@ def split(
     key: Column | str = "doc_id",
     seed: int = DEFAULT_SEED,
 ) -> Split:
-    """Two disjoint sides that repeat from run to run. With ``key="words"``, equal texts stay together."""
+    """Two disjoint sides that repeat from run to run. Keyed by their text, copies stay together."""
     in_training = is_training_row(train_share, key, seed)
     return Split(frame.where(in_training), frame.where(~in_training))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -23,8 +24,8 @@ log = logging.getLogger(__name__)
 
 PREDICTION_SCHEMA = "doc_id BIGINT, revision INT, product_id BIGINT, margin DOUBLE, prediction DOUBLE"
 PREDICTION_COLUMNS = ("doc_id", "revision", "product_id", "margin", "prediction")
-MONTHLY_SCHEMA = "doc_id BIGINT, margin DOUBLE, prediction DOUBLE, posted_month STRING"
 UNKNOWN_MONTH = "unknown"
+MONTHS_PER_JOB = 6
 
 
 def with_idf_of(model: Model, comments: DataFrame) -> Model:
@@ -78,9 +79,14 @@ def score_collection(
     Stops if the model is missing or, where ``width`` is given, was made for another width.
     """
     model = load_model(spark, model_location, model_name, width)
-    comments = tokenize(read_comments(spark, source)).withColumn("token_text", F.concat_ws(" ", "tokens"))
-    columns = ["doc_id", "token_text", *(["margin"] if model.has_margin else []), "prediction"]
-    return score(comments, model, columns, store=Table(spark, output).replace)
+    return write_predictions(read_comments(spark, source), model, output)
+
+
+def write_predictions(comments: DataFrame, model: Model, output: str) -> DataFrame:
+    """Replace the table at ``output`` with each comment's tokens, as ``token_text``, and its prediction."""
+    readable = tokenize(comments).withColumn("token_text", F.concat_ws(" ", "tokens"))
+    columns = ["doc_id", "token_text", *verdict_columns(model)]
+    return score(readable, model, columns, store=Table(comments.sparkSession, output).replace)
 
 
 def product_opinion(predictions: DataFrame) -> DataFrame:
@@ -111,9 +117,12 @@ class CurrentPredictions:
         """Replace the table with the predictions for a collection, whose rows count as revision 0."""
         self.table.replace(self._score(comments.withColumn("revision", F.lit(0)), from_feed=False))
 
-    def merge(self, feed: DataFrame, batch: str) -> None:
-        """Update rewritten comments and insert unknown ones. At equal revisions the feed wins."""
-        self.table.upsert(self.table.merge(self._score(feed, from_feed=True)), batch)
+    def merge(self, feed: DataFrame) -> None:
+        """Update rewritten comments and insert unknown ones. At equal revisions the feed wins.
+
+        Only revisions decide, so feeds can be merged in any order and any number of times.
+        """
+        self.table.upsert(self.table.merge(self._score(feed, from_feed=True)), batch=uuid.uuid4().hex)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*PREDICTION_COLUMNS)
@@ -122,21 +131,20 @@ class CurrentPredictions:
         return score(comments, self.model, PREDICTION_COLUMNS).withColumn("from_feed", F.lit(from_feed))
 
 
-def backfill(comments: DataFrame, model: Model, output: str, months_per_job: int = 6) -> DataFrame:
+def backfill(comments: DataFrame, model: Model, output: str, months_per_job: int = MONTHS_PER_JOB) -> DataFrame:
     """Score an archive into one folder per ``posted_month``, and return all predictions as stored.
 
     Months are committed in groups of ``months_per_job``, which is the most work that a stop can cost.
     A restart keeps the finished months and scores only the others.
     """
-    require_idf(model)
-    table = Table(comments.sparkSession, output, MONTHLY_SCHEMA, partition_by="posted_month")
     dated = comments.withColumn("posted_month", _month(F.col("posted_at")))
+    predictions = score(dated, require_idf(model), ["doc_id", *verdict_columns(model), "posted_month"])
+    table = Table(comments.sparkSession, output, predictions.schema, partition_by="posted_month")
     months = {row.posted_month for row in dated.select("posted_month").distinct().collect()}
     pending = sorted(months - table.partitions())
     for start in range(0, len(pending), months_per_job):
         group = pending[start : start + months_per_job]
-        due = dated.where(F.col("posted_month").isin(group))
-        table.append(score(due, model, ["doc_id", "margin", "prediction", "posted_month"]), batch=group[0])
+        table.append(predictions.where(F.col("posted_month").isin(group)), batch=group[0])
         log.info("Scored the months %s", ", ".join(group))
     return table.read()
 
@@ -149,6 +157,10 @@ def monthly_totals(predictions: DataFrame) -> DataFrame:
     )
 
 
+def verdict_columns(model: Model) -> list[str]:
+    return ["margin", "prediction"] if model.has_margin else ["prediction"]
+
+
 def require_idf(model: Model) -> Model:
     if model.idf is None:
         raise ValueError("This job scores in batches and needs a model with fixed IDF weights; see with_idf_of().")

@@ -56,7 +56,7 @@ def prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.with_training_idf(spark, data_dir, inputs.nb_model(spark, data_dir, "nb_plain"))
     table = scoring.CurrentPredictions(spark, work_folder(spark, "predictions"), model)
     table.start_from(inputs.comments(spark, data_dir, NEW))
-    table.merge(read_comments(spark, inputs.source(data_dir, FEED), FEED_SCHEMA), batch=FEED)
+    table.merge(read_comments(spark, inputs.source(data_dir, FEED), FEED_SCHEMA))
     return table.read()
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starsift.sources import files
+from starsift.sources.tables import Table
 
 # Whole-number labels widen to DOUBLE in the reader, so one schema serves ratings and 0/1 labels.
 COMMENT_SCHEMA = (
@@ -27,18 +29,26 @@ _MIN_SPLIT_BYTES = 4 << 20
 class Source:
     """Where a collection lies. ``options`` go to the Spark reader and override session defaults.
 
-    Connectors that are addressed by options alone need no location::
+    ``id_field`` and ``label_field`` name the stored fields to use as ``doc_id`` and ``classify``. An id
+    of another name is read as text. Connectors that are addressed by options need no location::
 
-        Source(format="mongodb", options={"database": "shop", "collection": "comments"})
+        Source(format="mongodb", options={"database": "shop", "collection": "comments"}, id_field="_id")
     """
 
     location: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    id_field: str = "doc_id"
+    label_field: str = "classify"
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """Read as a batch, with the stored schema if none is declared."""
-        return spark.read.load(self.location, format=self.format, schema=schema, **self.options)
+        """Read as a batch, with the stored schema if none is declared. Result tables can be read too."""
+        location = self.location
+        if location and self.format == "parquet" and (folders := Table(spark, location).folders()):
+            if not folders[-1].endswith("-full"):
+                raise ValueError(f"The table at {location} holds unmerged batches; compact it first.")
+            location = folders[-1]
+        return self._load(spark.read, location, schema)
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """Read as a stream. Bound its batches with an option such as ``maxBytesPerTrigger``."""
@@ -47,7 +57,15 @@ class Source:
             # File streams take a folder or a pattern, so a lone file is given as a pattern.
             folder, slash, name = location.rpartition("/")
             location = f"{folder}{slash}{{{name}}}"
-        return spark.readStream.load(location, format=self.format, schema=schema, **self.options)
+        return self._load(spark.readStream, location, schema)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, location: str | None, schema: str | None) -> DataFrame:
+        if schema and self.id_field != "doc_id":
+            schema = schema.replace("doc_id BIGINT", f"`{self.id_field}` STRING")
+        if schema:
+            schema = schema.replace("classify DOUBLE", f"`{self.label_field}` DOUBLE")
+        stored = reader.load(location, format=self.format, schema=schema, **self.options)
+        return stored.withColumnsRenamed({self.id_field: "doc_id", self.label_field: "classify"})
 
 
 def read_comments(spark: SparkSession, source: Source, schema: str = COMMENT_SCHEMA) -> DataFrame:

@@ -11,6 +11,8 @@ from starsift.operators.ranking import rank_all
 from starsift.sources.comments import Source, spread
 
 LINE_SCHEMA = "line_id BIGINT, json_line STRING"
+LOADED_SCHEMA = "doc_id BIGINT, line_id BIGINT, words ARRAY<STRING>, label DOUBLE"
+REJECTED_SCHEMA = "line_id BIGINT, reason STRING, json_line STRING"
 
 # Keys under which Extended JSON wraps a number that it writes as a string.
 NUMBER_WRAPPERS = ("$numberInt", "$numberLong", "$numberDouble")

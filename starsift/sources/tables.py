@@ -85,7 +85,7 @@ class Table:
         return reader.parquet(*folders)
 
     def _folder_names(self) -> list[re.Match]:
-        return list(filter(None, map(_FOLDER_NAME.fullmatch, files.matching(self.spark, self.location, "*"))))
+        return list(filter(None, map(_FOLDER_NAME.fullmatch, files.matching(self.spark, self.location, "????????-*"))))
 
     def _write(self, rows: DataFrame, suffix: str) -> str:
         number = 1 + max((int(name["number"]) for name in self._folder_names()), default=0)
@@ -116,7 +116,11 @@ class MergedTable(Table):
     def upsert(self, rows: DataFrame, batch: str) -> None:
         self.append(rows, batch)
         if len(self.folders()) > self.max_parts:
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Store the merged rows as one ``full`` folder, which any Parquet reader can use."""
+        self.replace(self.read())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The merged rows: all of them, or those of ``keys``, which are picked before merging."""

@@ -2,34 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.plans.ingest import last_lines
 from starsift.session import cached
 from starsift.sources import export
-from starsift.sources.tables import MergedTable
+from starsift.sources.comments import Source, spread
+from starsift.sources.tables import MergedTable, Table
 from starsift.streaming.job import StreamingJob
 
 
 class ExportLoader(StreamingJob):
     """Upserts good lines into ``comments`` by ``doc_id``, and puts each bad line into ``quarantine`` once."""
 
+    def __init__(self, spark: SparkSession, source: Source, output: str):
+        super().__init__(spark, source, output)
+        self.comments = MergedTable(spark, self.folder("comments"), export.LOADED_SCHEMA, merge=last_lines)
+        self.quarantine = Table(spark, self.folder("quarantine"), export.REJECTED_SCHEMA)
+
     def writer(self) -> DataStreamWriter:
         return self.source.stream(self.spark, export.LINE_SCHEMA).writeStream.foreachBatch(self.load_batch)
 
     def load_batch(self, lines: DataFrame, batch_id: int) -> None:
-        with cached(export.parse_lines(lines)) as parsed:
-            self.quarantine().upsert(export.rejected(parsed), str(batch_id))
-            self.comments().upsert(export.loadable(parsed), str(batch_id))
+        with cached(export.parse_lines(spread(lines, "line_id"))) as parsed:
+            self.quarantine.append(export.rejected(parsed), str(batch_id))
+            self.comments.upsert(export.loadable(parsed), str(batch_id))
 
     def result(self) -> DataFrame:
-        return self.comments().read()
-
-    def comments(self) -> MergedTable:
-        schema = "doc_id BIGINT, line_id BIGINT, words ARRAY<STRING>, label DOUBLE"
-        return MergedTable(self.spark, self.folder("comments"), schema, merge=last_lines)
-
-    def quarantine(self) -> MergedTable:
-        schema = "line_id BIGINT, reason STRING, json_line STRING"
-        return MergedTable(self.spark, self.folder("quarantine"), schema, merge=lambda lines: lines.distinct())
+        return self.comments.read()

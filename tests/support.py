@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -63,5 +64,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
     assert_same_rows(map(tuple, result.collect()), expected.fetchall())
 
 
+@contextmanager
+def settings(spark, overrides: dict[str, str]):
+    """Change session settings, which must not have been set before, for the length of a block."""
+    for key, value in overrides.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in overrides:
+            spark.conf.unset(key)
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
