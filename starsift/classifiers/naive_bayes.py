@@ -51,6 +51,12 @@ class NaiveBayesModel:
     def has_margin(self) -> bool:
         return set(self.labels) <= set(BINARY_LABELS)
 
+    @property
+    def coefficients(self) -> np.ndarray:
+        """For two labels: what a unit of each feature adds to the second label's lead."""
+        first, second = self.log_weights
+        return second - first
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the label with the highest log score. Ties go to the first label.
 
@@ -60,8 +66,8 @@ class NaiveBayesModel:
         if self.labels != BINARY_LABELS:
             scored = self.with_best_class(rows).drop("best_score")
             return scored.withColumn("margin", _unknown()) if self.has_margin else scored
-        weights, offset = (values[1] - values[0] for values in (self.log_weights, self.log_priors))
-        scored = with_linear_score(rows, self.idf * weights, offset, "margin")
+        prior_odds = self.log_priors[1] - self.log_priors[0]
+        scored = with_linear_score(rows, self.idf * self.coefficients, prior_odds, "margin")
         return scored.withColumn("prediction", (F.col("margin") > 0).cast("double"))
 
     def predict_in_detail(self, rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.classifiers import NaiveBayesModel, TreeModel
+from starsift.classifiers import NaiveBayesModel, SvmModel, TreeModel
 from starsift.operators.counts import idf_table
 from starsift.operators.features import all_buckets, vocabulary
 from starsift.operators.ranking import top
@@ -48,14 +48,13 @@ def tree_rules(tree: TreeModel, predictions: DataFrame) -> DataFrame:
     return joined.select("rule_text", "n_train", "n_test", "prediction", "n_errors")
 
 
-def telling_tokens(model: NaiveBayesModel, comments: DataFrame, k: int = 50) -> DataFrame:
-    """The ``k`` buckets that speak most for each of two labels, and the tokens of ``comments`` in them.
+def telling_tokens(model: NaiveBayesModel | SvmModel, comments: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` buckets that speak most for label 0 and for label 1, and the tokens of ``comments`` in them.
 
-    A bucket's ``advantage`` for a label is that label's log weight minus the other's.
+    A bucket's ``advantage`` for a label is how far a unit of its feature moves the margin towards it.
     """
     telling = []
-    for label, own, other in zip(model.labels, model.log_weights, model.log_weights[::-1]):
-        advantage = own - other
+    for label, advantage in [(0.0, -model.coefficients), (1.0, model.coefficients)]:
         best = np.argsort(-advantage.round(9), kind="stable")[:k]
         telling += [(label, bucket, rank, advantage[bucket]) for rank, bucket in enumerate(best.tolist(), 1)]
     buckets = small_frame(comments.sparkSession, telling, "label DOUBLE, bucket INT, bucket_rank INT, advantage DOUBLE")

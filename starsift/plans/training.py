@@ -77,6 +77,11 @@ def train_and_test(
     return Outcome(model, predictions, _report(classifier, model, predictions, output, auc_score))
 
 
+def measure(classifier: Classifier, sides: Split) -> DataFrame:
+    """Fit and give the test metrics, without storing anything."""
+    return metrics.summary(score(sides.test, classifier.fit(sides.train), ["label", "prediction"]))
+
+
 def train_indexed_tree(sides: Split, output: str, tree: DecisionTree = INDEXED_TREE) -> Outcome:
     """Train a tree on indexed labels and features, and decode its classes to the original labels.
 

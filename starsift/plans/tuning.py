@@ -14,10 +14,10 @@ from starsift.classifiers import ConvergedSvm, DecisionTree, LinearSvm, Model, N
 from starsift.classifiers.naive_bayes import count_and_select
 from starsift.classifiers.svm import fit_svms
 from starsift.operators import metrics, sampling
-from starsift.operators.counts import ClassCounts, bucket_totals
+from starsift.operators.counts import ClassCounts, bucket_totals, fit_idf
 from starsift.operators.features import DEFAULT_WIDTH, WIDE_WIDTH, hash_tokens, hashed, tf_column
 from starsift.operators.sampling import Split
-from starsift.session import cached, concurrently, small_frame
+from starsift.session import cached, concurrently, small_frame, staged
 from starsift.sources import files
 from starsift.sources.models import save_model
 
@@ -133,15 +133,28 @@ def tree_depth_sweep(sides: Split, classifier: DecisionTree = DecisionTree(max_d
 
 def compare_classifiers(sides: Split, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Naive Bayes, the SVM and the tree against a majority guess, all on one set of cached features."""
-    classifiers = {"nb": NaiveBayes(width), "svm": LinearSvm(width), "tree": DecisionTree(width)}
-    with cached(hashed(sides.train, width, "label")) as rows:
-        fitted = concurrently(rows.sparkSession, lambda classifier: classifier.fit(rows), classifiers.values())
-    models = dict(zip(classifiers, fitted))
+    models = _fit_each_kind(sides.train, width)
     models["majority"] = models["tree"].cut(0)
     results = judge(sides.test, list(models.values()), [(name,) for name in models], "classifier STRING")
     return results.withColumn("test_error", 1 - F.col("accuracy"))
 
 
+def compare_idf_scopes(sides: Split, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Each classifier with the test rows weighted by the ``training`` IDF, and by that of their own ``batch``."""
+    models = {(name, "training"): model for name, model in _fit_each_kind(sides.train, width).items()}
+    with cached(hashed(sides.test, width, "label")) as test:
+        batch_idf = fit_idf(test, width)
+        models |= {(name, "batch"): replace(model, idf=batch_idf) for (name, _), model in models.items()}
+        return staged(judge(test, list(models.values()), list(models), "classifier STRING, idf_scope STRING"))
+
+
+def _fit_each_kind(examples: DataFrame, width: int) -> dict[str, Model]:
+    classifiers = (NaiveBayes(width), LinearSvm(width), DecisionTree(width))
+    with cached(hashed(examples, width, "label")) as rows:
+        models = concurrently(rows.sparkSession, lambda classifier: classifier.fit(rows), classifiers)
+    return {model.kind: model for model in models}
+
+
 def _with_predictions(comments: DataFrame, models: Sequence[Model], *keep: str) -> DataFrame:
     """The columns to keep and ``prediction_0``, ``prediction_1`` and so on, one for each model."""
     widths = sorted({model.width for model in models})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.classifiers import Model
 from starsift.operators import labels, sampling
-from starsift.operators.features import DEFAULT_WIDTH
+from starsift.operators.features import DEFAULT_WIDTH, tokenize_prose
 from starsift.plans.scoring import with_idf_of
 from starsift.sources import files
 from starsift.sources.comments import COMMENT_SCHEMA, Source, read_comments
@@ -56,6 +56,13 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_comments(spark, source(data_dir, "documents"), schema)
 
 
+def document_holdout(spark: SparkSession, data_dir: str) -> sampling.Split:
+    """The 70/30 split of the documents that have a quality of 0 or 1 in the separate label table."""
+    quality = source(data_dir, "labels").read(spark, "doc_id BIGINT, quality INT")
+    labelled = labels.labelled(quality.withColumnRenamed("quality", "classify"))
+    return sampling.split(tokenize_prose(documents(spark, data_dir).join(labelled, "doc_id")))
+
+
 def nb_model(spark: SparkSession, data_dir: str, name: str) -> Model:
     return load_model(spark, location(data_dir, NB_MODELS), name, DEFAULT_WIDTH)
 

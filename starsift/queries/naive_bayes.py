@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.classifiers import NaiveBayes, NaiveBayesModel
+from starsift.functions.text import comment_text
 from starsift.operators import labels, metrics, sampling
 from starsift.operators.features import tokenize_prose
 from starsift.operators.selection import DEFAULT_SELECTED
@@ -31,6 +32,11 @@ def nb_holdout_batch_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, TRAIN, batch_idf=True, auc_score="score_1").metrics.select(*MEASURES, "auc")
 
 
+def nb_holdout_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout split by text instead of id, so that no test comment has a copy among the training rows."""
+    return training.measure(NaiveBayes(), sampling.split(inputs.examples(spark, data_dir), key=comment_text("words")))
+
+
 def nb_external_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the whole training collection and measure on the later validation collection."""
     return _train(spark, data_dir, TRAIN, test_source=inputs.source(data_dir, TEST)).metrics.select(*MEASURES)
@@ -115,10 +121,7 @@ def selector_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_holdout_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout on plain-text documents, whose quality labels lie in a table of their own."""
-    quality = inputs.source(data_dir, "labels").read(spark, "doc_id BIGINT, quality INT")
-    labelled = labels.labelled(quality.withColumnRenamed("quality", "classify"))
-    sides = sampling.split(tokenize_prose(inputs.documents(spark, data_dir).join(labelled, "doc_id")))
-    return metrics.summary(score(sides.test, NaiveBayes().fit(sides.train), ["label", "prediction"]))
+    return training.measure(NaiveBayes(), inputs.document_holdout(spark, data_dir))
 
 
 def nb_text_labels(spark: SparkSession, data_dir: str) -> DataFrame:

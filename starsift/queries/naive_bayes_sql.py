@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from starsift.queries.sql_parts import (
     CHI_SQUARE,
+    COMMENT_TEXT,
     COMMENT_TOKENS,
     DRAW,
     FIVE_STARS_OR_FEWER,
@@ -63,6 +64,11 @@ NB_HOLDOUT = _tested(_HOLDOUT, f"SELECT *, {auc('margin')} AS auc FROM measures"
 
 NB_HOLDOUT_BATCH_IDF = _tested(_HOLDOUT, f"SELECT *, {auc('score_1')} AS auc FROM measures", test_idf="test")
 
+NB_HOLDOUT_BY_TEXT = _tested(
+    split(f"SELECT id, words, label, {COMMENT_TEXT} AS doc_id FROM ({_LABELLED})"),
+    "SELECT n_test, accuracy, weighted_precision FROM measures",
+)
+
 NB_EXTERNAL_TEST = _tested(f"train AS ({_LABELLED}), test AS ({binary('test_comments')})", "SELECT * FROM measures")
 
 NB_BALANCED_HOLDOUT = _tested(_BALANCED_HOLDOUT, "SELECT * FROM measures")

@@ -38,6 +38,13 @@ def model_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.disagreements(inputs.comments(spark, data_dir, NEW), models)
 
 
+def idf_scope_flips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new comments whose class under ``nb_balanced`` depends on where the IDF weights come from."""
+    model = inputs.nb_model(spark, data_dir, "nb_balanced")
+    models = {"batch_margin": model, "training_margin": inputs.with_training_idf(spark, data_dir, model)}
+    return validation.disagreements(inputs.comments(spark, data_dir, NEW), models)
+
+
 def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each product's new comments that ``nb_balanced`` finds positive."""
     comments, model = inputs.comments(spark, data_dir, NEW), inputs.nb_model(spark, data_dir, "nb_balanced")

@@ -23,6 +23,13 @@ MODEL_DISAGREEMENTS = statement(
     "SELECT * FROM nb JOIN svm USING (doc_id) WHERE (nb_margin > 0) <> (svm_margin > 0)",
 )
 
+IDF_SCOPE_FLIPS = statement(
+    f"own AS ({statement(_NB_BALANCED, 'SELECT doc_id, margin AS batch_margin FROM scored')})",
+    scored_by("nb_balanced", _NEW, training_idf=True),
+    """SELECT doc_id, batch_margin, margin AS training_margin
+    FROM own JOIN scored USING (doc_id) WHERE (batch_margin > 0) <> (margin > 0)""",
+)
+
 PRODUCT_SENTIMENT = statement(
     _NB_BALANCED,
     f"SELECT product_id, {_TOTALS}, n_positive / n_comments AS positive_share FROM scored GROUP BY product_id",

@@ -36,6 +36,11 @@ def svm_balanced_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, sizes, "label DOUBLE, n_train BIGINT").join(tested, "label", "left").fillna(0)
 
 
+def svm_holdout_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SVM's holdout metrics on the long plain-text documents."""
+    return training.measure(LinearSvm(), inputs.document_holdout(spark, data_dir))
+
+
 def svm_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of three settings of iterations and regularization. Each model is saved."""
     return tuning.svm_sweep(inputs.holdout(spark, data_dir), work_folder(spark, "svm"))

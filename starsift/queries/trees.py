@@ -9,8 +9,9 @@ from starsift.classifiers import DecisionTree
 from starsift.plans import explain, training, tuning
 from starsift.plans.scoring import score
 from starsift.queries import inputs
-from starsift.queries.inputs import TRAIN
+from starsift.queries.inputs import NEW, TRAIN
 from starsift.session import work_folder
+from starsift.sources.models import load_model, save_model
 
 
 def tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,18 @@ def tree_indexed_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.predictions.select("doc_id", "label", "label_index", F.col("prediction").alias("predicted_label"))
 
 
+def tree_holdout_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-bin tree's holdout metrics on the long plain-text documents."""
+    return training.measure(DecisionTree(), inputs.document_holdout(spark, data_dir))
+
+
+def tree_train_save_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the tree, reload it, and give every new comment its prediction and the leaf that explains it."""
+    location = work_folder(spark, "tree")
+    save_model(spark, DecisionTree().fit(inputs.examples(spark, data_dir)), location)
+    return score(inputs.comments(spark, data_dir, NEW), load_model(spark, location), ["doc_id", "leaf", "prediction"])
+
+
 def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the two-bin tree grown on all labelled comments."""
     return explain.tree_nodes(spark, DecisionTree().fit(inputs.examples(spark, data_dir)))
@@ -46,3 +59,8 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of Naive Bayes, the SVM, the tree and a majority guess."""
     results = tuning.compare_classifiers(inputs.holdout(spark, data_dir))
     return results.select("classifier", "n_test", "accuracy", "test_error")
+
+
+def idf_scope_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's holdout accuracy with the training IDF and with IDF refitted on the test comments."""
+    return tuning.compare_idf_scopes(inputs.holdout(spark, data_dir))

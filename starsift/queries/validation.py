@@ -7,6 +7,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import labels, metrics
+from starsift.operators.features import WIDE_WIDTH
 from starsift.plans import explain, validation
 from starsift.plans.scoring import score
 from starsift.queries import inputs
@@ -66,6 +67,12 @@ def nb_telling_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.telling_tokens(model, inputs.comments(spark, data_dir, TRAIN))
 
 
+def svm_telling_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 buckets of ``svm_wide`` that speak most for each label, with their commonest token."""
+    model = inputs.svm_model(spark, data_dir, "svm_wide", WIDE_WIDTH)
+    return explain.telling_tokens(model, inputs.comments(spark, data_dir, TRAIN))
+
+
 def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily accuracy of ``nb_plain``, with the training IDF, as the validation comments stream in."""
     model = inputs.with_training_idf(spark, data_dir, inputs.nb_model(spark, data_dir, "nb_plain"))

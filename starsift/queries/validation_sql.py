@@ -61,20 +61,29 @@ NB_WORST_ERRORS = statement(
     FROM scored WHERE prediction <> label QUALIFY error_rank <= 100""",
 )
 
-NB_TELLING_TOKENS = statement(
-    f"train AS ({every('train_comments')})",
-    term_counts("train"),
-    saved_nb("nb_plain"),
-    """telling AS (
-        SELECT a.label, a.bucket::INT AS bucket, a.log_weight - b.log_weight AS advantage,
-            (row_number() OVER (PARTITION BY a.label ORDER BY round(advantage, 9) DESC, a.bucket))::INT AS bucket_rank
-        FROM weights a JOIN weights b ON a.bucket = b.bucket AND a.label <> b.label QUALIFY bucket_rank <= 50)""",
-    """occurrences AS (
-        SELECT bucket, token, count(*) AS n FROM train_tokens JOIN train_buckets USING (token) GROUP BY ALL)""",
-    """SELECT label, bucket, bucket_rank, advantage, count(token) AS n_tokens,
-        first(token ORDER BY n DESC, token) AS top_token
-    FROM telling LEFT JOIN occurrences USING (bucket) GROUP BY ALL""",
-)
+
+def _telling_tokens(table: str, name: str, width: int, coefficient: str) -> str:
+    return statement(
+        f"train AS ({every('train_comments')})",
+        term_counts("train", width),
+        f"""coefficients AS (
+            SELECT unnest(range({width}))::INT AS bucket, {coefficient} AS coefficient
+            FROM {table} WHERE model_name = '{name}')""",
+        """telling AS (
+            SELECT label::DOUBLE AS label, bucket, (2 * label - 1) * coefficient AS advantage,
+                (row_number() OVER (PARTITION BY label ORDER BY round(advantage, 9) DESC, bucket))::INT AS bucket_rank
+            FROM coefficients, range(2) r(label) QUALIFY bucket_rank <= 50)""",
+        """occurrences AS (
+            SELECT bucket, token, count(*) AS n FROM train_tokens JOIN train_buckets USING (token) GROUP BY ALL)""",
+        """SELECT label, bucket, bucket_rank, advantage, count(token) AS n_tokens,
+            first(token ORDER BY n DESC, token) AS top_token
+        FROM telling LEFT JOIN occurrences USING (bucket) GROUP BY ALL""",
+    )
+
+
+NB_TELLING_TOKENS = _telling_tokens("nb_models", "nb_plain", 10_000, "unnest(log_weights_1) - unnest(log_weights_0)")
+
+SVM_TELLING_TOKENS = _telling_tokens("svm_models", "svm_wide", 100_000, "unnest(coefficients)")
 
 STREAM_DAILY_ACCURACY = statement(
     scored_by("nb_plain", f"{_LABELLED} AND posted_at IS NOT NULL", training_idf=True),

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 GOOD_WORDS = ["好", "不错", "good", "GOOD", "Fast", "👍", "Жук"]
 BAD_WORDS = ["差", "坏了", "bad", "Slow", "😡", "ＢＡＤ"]
-AWKWARD_WORDS = [None, "", " ", "a b", "a\tb\n", "\x0b", "x　y", "\xa0", "​", "é", "é", "𠮷", "～"]
+AWKWARD_WORDS = [None, "", " ", "a b", "a\tb\n", "\x0b", "x\u3000y", "\xa0", "\u200b", "é", "e\u0301", "𠮷", "～"]
 AWKWARD_LISTS = [None, [], [None], [""], ["", ""], [" ", "\t"], ["", "好"], ["好", ""], ["差"] * 3000, ["长" * 2000]]
 
 _COMMON = [("product_id", pa.int64()), ("posted_at", pa.timestamp("us")), ("words", pa.list_(pa.string()))]

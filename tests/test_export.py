@@ -29,7 +29,7 @@ BAD_LINES = {
         "null",
         '""',
         "7",
-        "　",
+        "\u3000",
     ],
     "bad_id": [
         "{}",

@@ -30,8 +30,8 @@ TOKEN_CASES = [
     ([None], [""]),
     (["", ""], []),
     (["\n"], []),
-    (["好　评\xa0"], ["好　评\xa0"]),
-    (["ЖУК", "ＡＢ", "ΟΔΟΣ", "İ"], ["жук", "ａｂ", "οδος", "i̇"]),
+    (["好\u3000评\xa0"], ["好\u3000评\xa0"]),
+    (["ЖУК", "ＡＢ", "ΟΔΟΣ", "İ"], ["жук", "ａｂ", "οδος", "i\u0307"]),
 ]
 
 
@@ -55,7 +55,7 @@ def test_known_buckets(spark):
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.none() | st.lists(st.none() | st.text("aBé好𠮷 \t\n　", max_size=6), max_size=6), min_size=15))
+@given(st.lists(st.none() | st.lists(st.none() | st.text("aBé好𠮷 \t\n\u3000", max_size=6), max_size=6), min_size=15))
 def test_term_frequencies_match_brute_force(spark, word_lists):
     comments = examples(spark, [(words, 0) for words in word_lists], first_id=0)
     cells = Counter(

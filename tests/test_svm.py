@@ -70,6 +70,10 @@ def test_holdout_and_sweep_keep_up_with_naive_bayes(spark, shop_data):
     assert svm.svm_holdout(spark, shop_data).where("label = prediction").count() == sweep[5, 0.1].n_correct
 
 
+def test_known_result_on_long_documents(spark, shop_data):
+    assert svm.svm_holdout_documents(spark, shop_data).first()[:2] == (127, 118 / 127)
+
+
 def test_sweep_saves_every_setting(spark, odd_data, tmp_path):
     tuning.svm_sweep(inputs.holdout(spark, odd_data), tmp_path)
     models = [load_model(spark, folder) for folder in tmp_path.iterdir()]

@@ -5,11 +5,11 @@ import re
 import numpy as np
 import pytest
 
-from starsift.classifiers import DecisionTree
+from starsift.classifiers import DecisionTree, LinearSvm
 from starsift.operators.sampling import Split
 from starsift.plans import explain, training
 from starsift.plans.scoring import score
-from starsift.queries import trees
+from starsift.queries import inputs, trees
 from starsift.sources.tables import Table
 from tests import brute_force
 from tests.brute_force import Features, presence_tree_accuracy
@@ -105,6 +105,37 @@ def test_no_split_without_gain(spark, one_label_data):
     assert (lone_root.rule_text, lone_root.prediction, lone_root.n_errors) == ("", 1.0, 0)
 
 
+def test_reloaded_tree_sends_new_comments_to_their_leaf(spark, odd_data):
+    idf = Features.of(brute_force.labelled(odd_data)).idf
+    new = Features.of(brute_force.read(odd_data, "new_comments"), idf=idf)
+    nodes = {node.node_id: node for node in trees.tree_fit(spark, odd_data).collect()}
+    leaves = np.ones(len(new.ids), int)
+    for number, node in sorted(nodes.items()):
+        if node.bucket is not None:
+            leaves = np.where(leaves == number, 2 * number + (new.column(node.bucket) > node.threshold), leaves)
+    expected = [(doc_id, leaf, nodes[leaf].prediction) for doc_id, leaf in zip(new.ids, leaves.tolist())]
+    assert_same_rows(rows_of(trees.tree_train_save_score(spark, odd_data)), expected)
+
+
+def test_long_documents_are_told_apart_better_than_by_guessing(spark, shop_data):
+    result = trees.tree_holdout_documents(spark, shop_data).first()
+    assert result.n_test == 127 and result.accuracy > 107 / 127
+
+
+def test_idf_scope_comparison(spark, odd_data):
+    train, test = brute_force.holdout(odd_data)
+    own_idf = Features.of(brute_force.split(brute_force.labelled(odd_data))[1])
+    svm = LinearSvm().fit(inputs.holdout(spark, odd_data).train)
+    expected = {}
+    for scope, side in [("training", test), ("batch", own_idf)]:
+        expected["nb", scope] = brute_force.naive_bayes_accuracy(train, side)
+        expected["svm", scope] = np.mean((side.times(svm.coefficients) + svm.intercept > 0) == side.labels)
+        rules = trees.tree_rules(spark, odd_data).collect()
+        expected["tree", scope] = np.mean(sum(meeting(r.rule_text, side) * r.prediction for r in rules) == side.labels)
+    rows = trees.idf_scope_comparison(spark, odd_data).collect()
+    assert {(row.classifier, row.idf_scope): row.accuracy for row in rows} == pytest.approx(expected)
+
+
 def test_classifier_comparison(spark, shop_data):
     train, test = brute_force.holdout(shop_data)
     accuracy = {row.classifier: row.accuracy for row in trees.classifier_comparison(spark, shop_data).collect()}
