@@ -19,10 +19,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.classifiers.svm import SvmModel, constant_svm, has_both_labels
+from starsift.functions.evaluation import once
 from starsift.operators.counts import EVERY_ROW, ClassCounts, held_buckets
 from starsift.operators.features import DEFAULT_WIDTH, hashed, with_linear_score
 from starsift.session import cached
@@ -168,15 +169,13 @@ class _Problem:
         A row's ``slack`` is its hinge loss. Its ``pull`` is the slope of the smoothed loss, which rises
         from 0 to 1 while the slack grows to ``smoothing``.
         """
-
-        def losses(margin: Column) -> Column:
-            slack = 1 - (2 * F.col("label") - 1) * margin
-            return F.struct(slack.alias("slack"), F.least(slack / smoothing, F.lit(1.0)).alias("pull"))
-
         coefficients, intercept = self.unscaled(position)
-        scored = with_linear_score(self.rows, self.idf * coefficients, intercept, "margin")
-        # Inside a lambda, the smoothing stays out of the generated code, which all passes can then share.
-        violating = scored.select(*self.rows.columns, F.inline(F.transform(F.array("margin"), losses))).where("slack > 0")
+        violating = (
+            with_linear_score(self.rows, self.idf * coefficients, intercept, "margin")
+            .withColumn("slack", once(F.expr("1 - (2 * label - 1) * margin")))
+            .where("slack > 0")
+            .withColumn("pull", F.least(F.col("slack") / smoothing, F.lit(1.0)))
+        )
         terms = {"slack": "slack", "pull": "pull", "pull_squared": "pull * pull", "pulled_tf": "pull * tf"}
         sums = (
             held_buckets(violating, [self.width], "label", "slack", "pull")

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starsift.functions.evaluation import constant_array
+from starsift.functions.evaluation import constant_array, once
 from starsift.functions.vectors import value_at
 from starsift.operators.counts import ClassCounts
 from starsift.operators.features import DEFAULT_WIDTH, entries, hashed, require_tf, tf_column
@@ -37,6 +37,9 @@ class Node(NamedTuple):
     threshold: float | None = None
     categorical: bool = False
 
+    def is_mixed(self) -> bool:
+        return sum(n > 0 for n in self.class_counts) > 1
+
     def condition(self, right: bool) -> str:
         if self.categorical:
             return f"b{self.bucket} {'not in' if right else 'in'} {{0}}"
@@ -89,14 +92,13 @@ class TreeModel:
         buckets = constant_array((node.bucket for node in self.nodes.values()), "INT")
         limits = constant_array(map(self._token_limit, self.nodes.values()), "DOUBLE")
         children = constant_array(([places.get(2 * k), places.get(2 * k + 1)] for k in places), "ARRAY<INT>")
-        counts = require_tf(rows, self.width)
-
-        def descend(place: Column, _level: Column) -> Column:
-            side = (value_at(counts, buckets[place]) > limits[place]).cast("int")
-            return F.coalesce(children[place][side], place)
-
-        levels = F.array_repeat(F.lit(0), _depth(max(self.nodes)))
-        return rows.withColumn("_place", F.aggregate(levels, F.lit(places[ROOT]), descend))
+        place = F.col("_place")
+        side = (value_at(require_tf(rows, self.width), buckets[place]) > limits[place]).cast("int")
+        one_level_down = F.coalesce(children[place][side], place)
+        rows = rows.withColumn("_place", F.lit(places[ROOT]))
+        for _ in range(_depth(max(self.nodes))):
+            rows = rows.withColumn("_place", one_level_down)
+        return rows.withColumn("_place", once(place))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``leaf``, a node number, and ``prediction``, the leaf's commonest training label."""
@@ -132,35 +134,36 @@ class DecisionTree:
             counts = ClassCounts.of(rows, self.width)
             tree = TreeModel(counts.labels, {ROOT: Node(tuple(counts.n_rows.tolist()))}, counts.idf())
             for depth in range(self.max_depth):
+                growing = [_depth(number) == depth and node.is_mixed() for number, node in tree.nodes.items()]
+                if not any(growing):
+                    break
                 nodes = dict(tree.nodes)
-                for split in self._best_splits(rows, tree, depth):
+                for split in _best_splits(self._candidate_splits(rows, tree, growing), tree):
                     nodes |= _apply_split(tree, split, split.bucket in categorical)
                 tree = TreeModel(tree.labels, nodes, tree.idf)
         return tree
 
-    def _best_splits(self, rows: DataFrame, tree: TreeModel, depth: int) -> list[Row]:
-        """For each leaf, unless those at ``depth`` are pure: the best ``bucket``, ``min_tf`` and ``right`` class counts."""
-        deepest = (node for number, node in tree.nodes.items() if _depth(number) == depth)
-        if all(np.count_nonzero(node.class_counts) < 2 for node in deepest):
-            return []
-
-        names = [f"n_{index}" for index in range(len(tree.labels))]
-        bins = (
-            entries(tree.route(rows), tf_column(self.width), "tf", "_place", "label")
-            .groupBy("_place", "bucket", F.least(F.col("tf").cast("int"), F.lit(self.max_bins - 1)).alias("min_tf"))
-            .agg(*(F.count_if(F.col("label") == label).alias(name) for name, label in zip(names, tree.labels)))
+    def _candidate_splits(self, rows: DataFrame, tree: TreeModel, growing: list[bool]) -> DataFrame:
+        """Per growing leaf, ``bucket`` and ``min_tf``: ``right``, the rows of each label with that many tokens."""
+        active = tree.route(rows).where(constant_array(growing, "BOOLEAN")[F.col("_place")])
+        held = entries(active, tf_column(self.width), "tf", "_place", "label")
+        reached = F.sequence(F.lit(1), F.least(F.col("tf").cast("int"), F.lit(self.max_bins - 1)))
+        return (
+            held.withColumn("min_tf", F.lit(1) if self.max_bins == 2 else F.explode(reached))
+            .groupBy("_place", "bucket", "min_tf")
+            .agg(F.array(*(F.count_if(F.col("label") == label) for label in tree.labels)).alias("right"))
         )
-        if self.max_bins > 2:
-            from_the_top = Window.partitionBy("_place", "bucket").orderBy(F.desc("min_tf"))
-            bins = bins.withColumns({name: F.sum(name).over(from_the_top) for name in names})
-
-        totals = constant_array((node.class_counts for node in tree.nodes.values()), "ARRAY<BIGINT>")[F.col("_place")]
-        right = [F.col(name) for name in names]
-        left = [totals[index] - n for index, n in enumerate(right)]
-        impurity = (_weighted_gini(left) + _weighted_gini(right)).alias("impurity")
-        best = F.min(F.struct(impurity, "bucket", "min_tf", F.array(*right).alias("right"))).alias("best")
-        leaf = constant_array(tree.nodes, "INT")[F.col("_place")].alias("leaf")
-        return bins.groupBy(leaf).agg(best).select("leaf", "best.*").collect()
+
+
+def _best_splits(candidates: DataFrame, tree: TreeModel) -> list[Row]:
+    """Each leaf's candidate with the purest children; ties go to the smaller bucket."""
+    place = F.col("_place")
+    totals = constant_array((node.class_counts for node in tree.nodes.values()), "ARRAY<BIGINT>")[place]
+    right = [F.col("right")[index] for index in range(len(tree.labels))]
+    left = [totals[index] - n for index, n in enumerate(right)]
+    best = F.min(F.struct(_weighted_gini(left) + _weighted_gini(right), "bucket", "min_tf", "right")).alias("best")
+    leaf = constant_array(tree.nodes, "INT")[place].alias("leaf")
+    return candidates.groupBy(leaf).agg(best).select("leaf", "best.*").collect()
 
 
 def _depth(number: int) -> int:

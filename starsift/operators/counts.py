@@ -16,21 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions import vectors
 from starsift.functions.stats import inverse_document_frequency
-from starsift.operators.features import all_buckets, hash_tokens, tf_column
+from starsift.operators.features import all_buckets, entries, hash_tokens, term_frequencies, tf_column
 
 # A made-up bucket that every comment holds, so that rows are counted in the same pass as buckets.
 EVERY_ROW = -1
 
+# The most labels times buckets that one model may hold, which is 128 MB of weights.
+MAX_MODEL_CELLS = 1 << 24
+
 
 def held_buckets(comments: DataFrame, widths: Sequence[int], *keep: str) -> DataFrame:
     """One row per comment, ``width`` and ``bucket`` that it holds, ``EVERY_ROW`` included, with ``tf``."""
-    by_width = [F.struct(F.lit(w).alias("width"), F.col(tf_column(w)).alias("counts")) for w in widths]
-    stacked = hash_tokens(comments, *widths).select(*keep, F.inline(F.array(*by_width)))
-    pairs = F.arrays_zip(F.array_append(vectors.indices("counts"), EVERY_ROW), vectors.values("counts"))
-    exploded = stacked.select(*keep, "width", F.inline_outer(pairs).alias("bucket", "tf"))
-    return exploded.withColumn("tf", F.coalesce(F.col("tf").cast("long"), F.lit(0)))
+    by_width = ", ".join(f"struct({width} AS width, {tf_column(width)} AS counts)" for width in widths)
+    stacked = hash_tokens(comments, *widths).select(*keep, F.expr(f"inline(array({by_width}))"))
+    held = entries(stacked, "counts", "tf", *keep, "width", extra_bucket=EVERY_ROW)
+    return held.withColumn("tf", F.expr("coalesce(bigint(tf), 0)"))
 
 
 def bucket_totals(comments: DataFrame, widths: Sequence[int], *by: str) -> DataFrame:
@@ -49,15 +50,12 @@ def count_histogram(examples: DataFrame, width: int) -> DataFrame:
 
 def idf_table(comments: DataFrame, width: int) -> DataFrame:
     """``df`` and ``idf`` of every bucket, unused ones included."""
-    counts = hash_tokens(comments, width).select(tf_column(width))
-    held = counts.select(F.explode_outer(vectors.indices(tf_column(width))).alias("bucket"), F.lit(1).alias("df"))
-    unused = all_buckets(comments.sparkSession, width).withColumn("df", F.lit(0))
     n_rows = comments.agg(F.count("*")).scalar()
     return (
-        held.where(F.col("bucket").isNotNull())
-        .unionByName(unused)
+        term_frequencies(comments, width)
+        .unionByName(all_buckets(comments.sparkSession, width), allowMissingColumns=True)
         .groupBy("bucket")
-        .agg(F.sum("df").alias("df"))
+        .agg(F.count("tf").alias("df"))
         .withColumn("idf", inverse_document_frequency(F.col("df"), n_rows))
     )
 
@@ -108,6 +106,8 @@ class ClassCounts:
         """From collected ``bucket_totals``. Repeated cells add up, and rows without a label are left out."""
         totals = totals.filter(pc.field("label").is_valid())
         labels, classes = np.unique(totals["label"].to_numpy(), return_inverse=True)
+        if len(labels) * width > MAX_MODEL_CELLS:
+            raise ValueError(f"{len(labels)} labels are too many for one model; see NaiveBayes.classify_among_many.")
         # EVERY_ROW, as a negative index, lands in the extra last column.
         doc_freq, term_freq = np.zeros((2, len(labels), width + 1), dtype=np.int64)
         cells = (classes, totals["bucket"].to_numpy())

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ DEFAULT_WIDTH = 10_000
 WIDE_WIDTH = 100_000
 MAX_WIDTH = 1 << 20
 
+_LINEAR_MODEL_CLASS = "org.apache.spark.ml.regression.LinearRegressionModel"
+
 
 class WidthMismatchError(ValueError):
     """Features and weights were made for different numbers of buckets."""
@@ -41,6 +44,13 @@ def tokenize_prose(documents: DataFrame, text: str = "text") -> DataFrame:
     return documents.withColumn("tokens", prose_tokens(F.col(text))).drop(text)
 
 
+def explode_tokens(comments: DataFrame, *keep: str) -> DataFrame:
+    """One row per ``token``, with ``token_pos``, its place in the comment from 0."""
+    # An inner explode would make Spark infer a filter that tokenizes twice more.
+    tokens = tokenize(comments).select(*keep, F.posexplode_outer("tokens").alias("token_pos", "token"))
+    return tokens.where(F.col("token").isNotNull())
+
+
 def hash_tokens(comments: DataFrame, *widths: int) -> DataFrame:
     """Add a vector of token counts for each of the widths that the rows do not have yet."""
     for width in widths:
@@ -81,17 +91,30 @@ def with_weighted(frame: DataFrame, weights: np.ndarray, output: str = "features
 
 
 def with_linear_score(frame: DataFrame, weights: np.ndarray, offset: float, output: str) -> DataFrame:
-    """Add ``offset`` plus the sum of token counts times ``weights``."""
-    score = vectors.array_sum(vectors.values("_products"), offset)
-    return with_weighted(frame, weights, "_products").select(*frame.columns, score.alias(output))
+    """Add ``offset`` plus the sum of token counts times ``weights``.
+
+    This is what MLlib's linear model predicts, inside generated code and four times as fast as a sum
+    by SQL lambda. PySpark cannot build that model from given weights, so it is built in the JVM.
+    """
+    counts = require_tf(frame, len(weights))
+    model = JavaWrapper._new_java_obj(_LINEAR_MODEL_CLASS, output, DenseVector(weights), float(offset))
+    return DataFrame(model.setFeaturesCol(counts).setPredictionCol(output).transform(frame._jdf), frame.sparkSession)
+
 
+def entries(frame: DataFrame, vector: str, value: str, *keep: str, extra_bucket: int | None = None) -> DataFrame:
+    """A sparse vector in long form: one row per stored ``bucket`` and value, stored zeros included.
 
-def entries(frame: DataFrame, vector: str, value: str, *keep: str) -> DataFrame:
-    """A sparse vector in long form: one row per stored ``bucket`` and value, stored zeros included."""
-    pairs = F.arrays_zip(vectors.indices(vector), vectors.values(vector))
-    # An inner explode would make Spark infer a filter that computes the vector twice more.
-    exploded = frame.select(*keep, vector).select(*keep, F.inline_outer(pairs).alias("bucket", value))
-    return exploded.where(F.col("bucket").isNotNull())
+    An ``extra_bucket`` is added to every vector, with a null value.
+    """
+    buckets = vectors.indices(vector)
+    if extra_bucket is not None:
+        buckets = F.array_append(buckets, extra_bucket)
+    return (
+        frame.select(*keep, buckets.alias("_buckets"), vectors.values(vector).alias("_values"))
+        .selectExpr("*", "posexplode_outer(_buckets) AS (_entry, bucket)")
+        .where("bucket IS NOT NULL")
+        .select(*keep, "bucket", F.expr("get(_values, _entry)").alias(value))
+    )
 
 
 def term_frequencies(comments: DataFrame, width: int, *keep: str) -> DataFrame:
@@ -111,8 +134,7 @@ def all_buckets(spark: SparkSession, width: int) -> DataFrame:
 
 def vocabulary(comments: DataFrame, *widths: int) -> DataFrame:
     """Each distinct ``token`` with ``n``, its occurrences, and its ``bucket`` at each ``width``."""
-    occurrences = tokenize(comments).select(F.explode_outer("tokens").alias("token"))
-    counts = occurrences.where(F.col("token").isNotNull()).groupBy("token").agg(F.count("*").alias("n"))
+    counts = explode_tokens(comments).groupBy("token").agg(F.count("*").alias("n"))
     places = [
         F.struct(F.lit(width).alias("width"), vectors.indices(tf_column(width))[0].alias("bucket"))
         for width in widths

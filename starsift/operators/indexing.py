@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.stats import inverse_document_frequency
 from starsift.operators.features import all_buckets, term_frequencies
-from starsift.operators.ranking import rank_all
 from starsift.operators.sampling import class_sizes
 
 
 def fit_label_index(examples: DataFrame) -> DataFrame:
     """Each ``label`` with its ``label_index``: from 0, most frequent first, ties by the smaller label."""
-    ranked = rank_all(class_sizes(examples), [F.desc("n"), F.asc("label")], "rank")
-    return ranked.select("label", (F.col("rank") - 1).cast("int").alias("label_index"))
+    place = F.row_number().over(Window.orderBy(F.desc("n"), "label"))
+    return class_sizes(examples).select("label", (place - 1).alias("label_index"))
 
 
 def index_labels(examples: DataFrame, label_index: DataFrame) -> DataFrame:

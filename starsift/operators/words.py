@@ -8,14 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.features import tokenize
+from starsift.operators.features import explode_tokens
 from starsift.operators.ranking import rank_all, top, top_per_group
-from starsift.session import staged
+from starsift.session import small_frame, staged
 
 DEFAULT_REPORT_SIZE = 100
 
-# A frequent-items sketch of this size miscounts a word by under 1/18,000 of all occurrences.
-_SKETCH_WORDS = 49_152
+# A frequent-items sketch of this size miscounts a word by under 1/37,000 of all occurrences.
+_SKETCH_WORDS = 98_304
 # Sketches are merged in this many groups first, so that no task receives one from every other.
 _SKETCH_MERGERS = 256
 # 2^15 HyperLogLog registers give a standard error of about 0.6%.
@@ -59,10 +59,9 @@ def estimate_top_words(comments: DataFrame, k: int = DEFAULT_REPORT_SIZE) -> Dat
     rare enough to stand in for each other, and any of them fill the report with a count of 1.
     """
     words = explode_words(comments)
-    merger = F.spark_partition_id() % _SKETCH_MERGERS
     # The last merge has a constant key because, without one, Spark fails on partitions with no sketch.
     estimates = staged(
-        words.groupBy(merger)
+        words.groupBy(_merger())
         .agg(F.expr(f"approx_top_k_accumulate(word, {_SKETCH_WORDS})").alias("sketch"))
         .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {_SKETCH_WORDS})").alias("sketch"))
@@ -82,15 +81,17 @@ def estimate_vocabulary(collections: Mapping[str, DataFrame]) -> DataFrame:
     """
     # The sketch skips empty strings, so it is fed hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("token"), _REGISTER_BITS)
-    sketches = (
-        tokenize(comments)
-        .select(F.explode_outer("tokens").alias("token"))
-        .where(F.col("token").isNotNull())
-        .agg(F.lit(name).alias("table_name"), F.count("*").alias("n_tokens"), sketch.alias("sketch"))
+    sketches = [
+        explode_tokens(comments)
+        .groupBy(_merger())
+        .agg(F.count("*").alias("n_tokens"), sketch.alias("sketch"))
+        .select(F.lit(name).alias("table_name"), "n_tokens", "sketch")
         for name, comments in collections.items()
-    )
+    ]
+    nothing_yet = ((name, 0, None) for name in collections)
+    schema = "table_name STRING, n_tokens BIGINT, sketch BINARY"
     return (
-        reduce(DataFrame.unionByName, sketches)
+        reduce(DataFrame.unionByName, sketches, small_frame(sketches[0].sparkSession, nothing_yet, schema))
         .rollup("table_name")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
@@ -100,5 +101,9 @@ def estimate_vocabulary(collections: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _merger() -> Column:
+    return F.spark_partition_id() % _SKETCH_MERGERS
+
+
 def _most_frequent_first() -> list[Column]:
     return [F.desc("n"), F.asc("word")]

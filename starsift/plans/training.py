@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import replace
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from starsift.sources.comments import Source, read_comments
 from starsift.sources.models import save_model
 from starsift.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 INDEXED_TREE = DecisionTree(max_bins=32)
 
 
@@ -116,4 +119,7 @@ def _report(
     )
     if auc_score:
         measures = measures.withColumn("auc", metrics.area_under_roc(predictions, auc_score).select("auc").scalar())
-    return Table(predictions.sparkSession, files.join(output, "metrics")).replace(measures)
+    stored = Table(predictions.sparkSession, files.join(output, "metrics")).replace(measures)
+    if log.isEnabledFor(logging.INFO):
+        log.info("Test result: %s", stored.first().asDict())
+    return stored

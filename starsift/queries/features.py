@@ -17,9 +17,7 @@ from starsift.session import cached, staged, work_folder
 
 def tokenize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowercased tokens of every new comment, in order, as the classifiers see them."""
-    tokenized = features.tokenize(inputs.comments(spark, data_dir, NEW))
-    tokens = tokenized.select("doc_id", F.posexplode_outer("tokens").alias("token_pos", "token"))
-    return tokens.where(F.col("token_pos").isNotNull())
+    return features.explode_tokens(inputs.comments(spark, data_dir, NEW), "doc_id")
 
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

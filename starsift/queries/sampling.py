@@ -12,6 +12,7 @@ from starsift.plans import exports
 from starsift.queries import inputs
 from starsift.queries.inputs import RATED, TRAIN
 from starsift.session import work_folder
+from starsift.sources.tables import Table
 
 
 def rating_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,6 @@ def approx_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the star ratings by frequency, and decode the numbers again from the stored mapping."""
     rated = labels.labelled_by_stars(inputs.scan(spark, data_dir, RATED))
-    label_index = indexing.fit_label_index(rated)
+    label_index = Table(spark, work_folder(spark, "labels")).replace(indexing.fit_label_index(rated))
     indexed = indexing.index_labels(rated, label_index).select("doc_id", "label_index")
     return indexing.decode_labels(indexed, label_index, "label_index", "decoded_label")

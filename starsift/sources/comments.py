@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starsift.sources import files
 from starsift.sources.tables import Table
@@ -23,6 +24,7 @@ _MIN_TASK_BYTES = 128 << 10
 _FULL_TASK_BYTES = 128 << 20
 # Spark cuts no file split smaller than this by default.
 _MIN_SPLIT_BYTES = 4 << 20
+_TASKS_PER_CORE_AND_BATCH = 4
 
 
 @dataclass(frozen=True)
@@ -51,29 +53,34 @@ class Source:
         return self._load(spark.read, location, schema)
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Read as a stream. Bound its batches with an option such as ``maxBytesPerTrigger``."""
-        location = self.location
+        """Read as a stream. A backlog of files is taken in bounded batches, unless the options say otherwise."""
+        reader, location = spark.readStream, self.location
+        if location and "maxfilespertrigger" not in map(str.lower, self.options):
+            batch_bytes = _TASKS_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism * _FULL_TASK_BYTES
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         if location and files.is_file(spark, location):
             # File streams take a folder or a pattern, so a lone file is given as a pattern.
             folder, slash, name = location.rpartition("/")
             location = f"{folder}{slash}{{{name}}}"
-        return self._load(spark.readStream, location, schema)
+        return self._load(reader, location, schema)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, location: str | None, schema: str | None) -> DataFrame:
-        if schema and self.id_field != "doc_id":
-            schema = schema.replace("doc_id BIGINT", f"`{self.id_field}` STRING")
-        if schema:
-            schema = schema.replace("classify DOUBLE", f"`{self.label_field}` DOUBLE")
-        stored = reader.load(location, format=self.format, schema=schema, **self.options)
+        declared = schema and StructType([self._as_stored(column) for column in StructType.fromDDL(schema)])
+        stored = reader.load(location, format=self.format, schema=declared, **self.options)
         return stored.withColumnsRenamed({self.id_field: "doc_id", self.label_field: "classify"})
 
+    def _as_stored(self, column: StructField) -> StructField:
+        if column.name == "doc_id" and self.id_field != "doc_id":
+            return StructField(self.id_field, StringType())
+        return StructField(self.label_field, column.dataType) if column.name == "classify" else column
+
 
 def read_comments(spark: SparkSession, source: Source, schema: str = COMMENT_SCHEMA) -> DataFrame:
     """Read a collection for tokenizing and hashing, which cost several times as much as the scan."""
-    return spread(source.read(spark, schema), "doc_id")
+    return spread(source.read(spark, schema))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Repartition a scan that would leave most cores idle, such as one file with one row group.
 
     Large inputs, and inputs of unknown size, are never shuffled.
@@ -87,4 +94,4 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
         splits_with_rows = scan.select(F.spark_partition_id()).distinct().count()
         if 2 * splits_with_rows > tasks:
             return scan
-    return scan.repartition(tasks, key)
+    return scan.repartition(tasks)

@@ -24,7 +24,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Read ``line_id`` and ``json_line``. Text files are numbered from 1 in path, then line order."""
     if source.format != "text":
-        return spread(source.read(spark, LINE_SCHEMA), "line_id")
+        return spread(source.read(spark, LINE_SCHEMA))
     lines = source.read(spark, "json_line STRING").select(
         "json_line",
         "_metadata.file_path",

@@ -16,6 +16,7 @@ from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.sources import files
@@ -122,7 +123,13 @@ class MergedTable(Table):
         """Store the merged rows as one ``full`` folder, which any Parquet reader can use."""
         self.replace(self.read())
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The merged rows: all of them, or those of ``keys``, which are picked before merging."""
+    def read(self) -> DataFrame:
+        return self.merge(super().read())
+
+    def look_up(self, batch: DataFrame, key: str) -> DataFrame:
+        """The merged rows for the keys of a batch. Row groups outside the range of those keys are skipped."""
         rows = super().read()
-        return self.merge(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+        if not self.folders():
+            return rows.limit(0)
+        lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+        return self.merge(rows.where(F.col(key).between(lowest, highest)).join(batch.select(key), key, "left_semi"))

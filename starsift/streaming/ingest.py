@@ -25,7 +25,7 @@ class ExportLoader(StreamingJob):
         return self.source.stream(self.spark, export.LINE_SCHEMA).writeStream.foreachBatch(self.load_batch)
 
     def load_batch(self, lines: DataFrame, batch_id: int) -> None:
-        with cached(export.parse_lines(spread(lines, "line_id"))) as parsed:
+        with cached(export.parse_lines(spread(lines))) as parsed:
             self.quarantine.append(export.rejected(parsed), str(batch_id))
             self.comments.upsert(export.loadable(parsed), str(batch_id))
 

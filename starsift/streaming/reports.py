@@ -55,7 +55,7 @@ class DailyAccuracy(StreamingJob):
         return days.writeStream.outputMode("complete").foreachBatch(self.refresh)
 
     def refresh(self, days: DataFrame, batch_id: int) -> None:
-        self.days.replace(days.hint("rebalance"))
+        self.days.replace(days)
 
     def result(self) -> DataFrame:
         return self.days.read()

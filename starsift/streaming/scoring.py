@@ -11,7 +11,7 @@ from starsift.operators.ranking import latest
 from starsift.plans.scoring import PREDICTION_COLUMNS, PREDICTION_SCHEMA, require_idf, score
 from starsift.session import cached
 from starsift.sources.comments import FEED_SCHEMA, Source, spread
-from starsift.sources.tables import MergedTable
+from starsift.sources.tables import MergedTable, Table
 from starsift.streaming.job import StreamingJob
 
 # Margins are summed as decimals, so that taking one back out leaves no floating-point residue.
@@ -21,23 +21,41 @@ _EXACT_SUM = "DECIMAL(38, 18)"
 class RevisionScorer(StreamingJob):
     """Appends one row to ``predictions`` for each revision of each comment.
 
-    Rows are scored where they are read, so only ids and scores are shuffled to the state store that
-    recognises repeated deliveries. Spark's file sink commits each batch exactly once.
+    Repeated deliveries are recognised by a running aggregate instead of ``dropDuplicates``, because an
+    aggregate merges copies before the shuffle. It notes the batches in which a revision was first and
+    last seen, and the revision is passed on only while these are the same.
     """
 
     def __init__(self, spark: SparkSession, source: Source, output: str, model: Model):
         super().__init__(spark, source, output)
         self.model = require_idf(model)
+        schema = "doc_id BIGINT, revision INT, margin DOUBLE, prediction DOUBLE"
+        self.predictions = Table(spark, self.folder("predictions"), schema)
 
     def writer(self) -> DataStreamWriter:
         feed = self.source.stream(self.spark, FEED_SCHEMA)
-        scored = score(feed, self.model, ["doc_id", "revision", "margin", "prediction"])
-        distinct = scored.dropDuplicates(["doc_id", "revision"])
-        return distinct.writeStream.format("parquet").option("path", self.folder("predictions"))
+        # In a stream this is the batch's start, which Spark records and uses again in a replay.
+        batch_time = F.current_timestamp()
+        revisions = (
+            score(feed, self.model, ["doc_id", "revision", "margin", "prediction"])
+            .groupBy("doc_id", "revision")
+            .agg(
+                F.any_value("margin").alias("margin"),
+                F.any_value("prediction").alias("prediction"),
+                (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
+            )
+        )
+        return revisions.where("is_new").drop("is_new").writeStream.outputMode("update").foreachBatch(self.append)
+
+    def append(self, new_revisions: DataFrame, batch_id: int) -> None:
+        if self.predictions.has_batch(str(batch_id)):
+            # A replayed batch must still be computed, or its revisions would be missing from the state.
+            new_revisions.count()
+        else:
+            self.predictions.append(new_revisions, str(batch_id))
 
     def result(self) -> DataFrame:
-        schema = "doc_id BIGINT, revision INT, margin DOUBLE, prediction DOUBLE"
-        return self.spark.read.schema(schema).parquet(self.folder("predictions"))
+        return self.predictions.read()
 
 
 class ProductTracker(StreamingJob):
@@ -58,9 +76,9 @@ class ProductTracker(StreamingJob):
         return self.source.stream(self.spark, FEED_SCHEMA).writeStream.foreachBatch(self.upsert)
 
     def upsert(self, feed: DataFrame, batch_id: int) -> None:
-        scored = score(spread(feed, "doc_id"), self.model, PREDICTION_COLUMNS)
+        scored = score(spread(feed), self.model, PREDICTION_COLUMNS)
         with cached(_newest(scored)) as arrived:
-            known = self.predictions.read(keys=arrived.select("doc_id"))
+            known = self.predictions.look_up(arrived, "doc_id")
             paired = _packed(arrived, "new").join(_packed(known, "old"), "doc_id", "left")
             newer = F.col("old").isNull() | (F.col("new.revision") > F.col("old.revision"))
             with cached(paired.where(newer)) as changes:

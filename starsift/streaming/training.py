@@ -27,7 +27,7 @@ class NaiveBayesTrainer(StreamingJob):
         return self.source.stream(self.spark, COMMENT_SCHEMA).writeStream.foreachBatch(self.learn)
 
     def learn(self, comments: DataFrame, batch_id: int) -> None:
-        examples = labels.labelled(spread(comments, "doc_id"))
+        examples = labels.labelled(spread(comments))
         merge_batch(examples, str(batch_id), self.folder("model"), self.classifier)
 
     def result(self) -> DataFrame:

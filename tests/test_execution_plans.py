@@ -74,6 +74,6 @@ def test_only_scans_that_leave_cores_idle_are_spread(spark, tmp_path):
     if spark.sparkContext.defaultParallelism < 4:
         pytest.skip("needs at least four cores")
     spark.range(400_000, numPartitions=1).withColumn("noise", F.rand(1)).write.parquet(str(tmp_path / "one"))
-    assert "Exchange" in physical_plan(spread(spark.read.parquet(str(tmp_path / "one")), "id"))
-    assert "Exchange" not in physical_plan(spread(spark.range(10**12), "id"))
-    assert "Exchange" not in physical_plan(spread(spark.range(10), "id"))
+    assert "Exchange" in physical_plan(spread(spark.read.parquet(str(tmp_path / "one"))))
+    assert "Exchange" not in physical_plan(spread(spark.range(10**12)))
+    assert "Exchange" not in physical_plan(spread(spark.range(10)))

@@ -51,7 +51,8 @@ def test_merged_table_compacts_without_changing_rows(spark, tmp_path):
         table.upsert(frame(spark, rows, schema), str(batch))
     assert [Path(folder).name for folder in table.folders()] == ["00000004-full", "00000005-part-3"]
     assert rows_of(table.read()) == [(1, 5), (2, 2), (3, 1)]
-    assert rows_of(table.read(keys=frame(spark, [(3,), (4,)], "key INT"))) == [(3, 1)]
+    assert rows_of(table.look_up(frame(spark, [(3,), (4,)], "key INT"), "key")) == [(3, 1)]
+    assert rows_of(table.look_up(frame(spark, [], "key INT"), "key")) == []
 
     with pytest.raises(ValueError, match="compact"):
         Source(str(tmp_path)).read(spark)
