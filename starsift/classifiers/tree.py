@@ -138,54 +138,50 @@ class DecisionTree:
                 if not any(growing):
                     break
                 nodes = dict(tree.nodes)
-                for split in _best_splits(self._candidate_splits(rows, tree, growing), tree):
-                    nodes |= _apply_split(tree, split, split.bucket in categorical)
-                tree = TreeModel(tree.labels, nodes, tree.idf)
+                for leaf, split in _best_splits(self._candidate_splits(rows, tree, growing), tree).items():
+                    nodes |= _apply_split(tree, leaf, split, split.bucket in categorical)
+                tree = TreeModel(tree.labels, dict(sorted(nodes.items())), tree.idf)
         return tree
 
     def _candidate_splits(self, rows: DataFrame, tree: TreeModel, growing: list[bool]) -> DataFrame:
         """Per growing leaf, ``bucket`` and ``min_tf``: ``right``, the rows of each label with that many tokens."""
         active = tree.route(rows).where(constant_array(growing, "BOOLEAN")[F.col("_place")])
         held = entries(active, tf_column(self.width), "tf", "_place", "label")
-        reached = F.sequence(F.lit(1), F.least(F.col("tf").cast("int"), F.lit(self.max_bins - 1)))
+        reached = "1" if self.max_bins == 2 else f"explode(sequence(1, least(int(tf), {self.max_bins - 1})))"
         return (
-            held.withColumn("min_tf", F.lit(1) if self.max_bins == 2 else F.explode(reached))
+            held.withColumn("min_tf", F.expr(reached))
             .groupBy("_place", "bucket", "min_tf")
             .agg(F.array(*(F.count_if(F.col("label") == label) for label in tree.labels)).alias("right"))
         )
 
 
-def _best_splits(candidates: DataFrame, tree: TreeModel) -> list[Row]:
-    """Each leaf's candidate with the purest children; ties go to the smaller bucket."""
-    place = F.col("_place")
-    totals = constant_array((node.class_counts for node in tree.nodes.values()), "ARRAY<BIGINT>")[place]
-    right = [F.col("right")[index] for index in range(len(tree.labels))]
-    left = [totals[index] - n for index, n in enumerate(right)]
-    best = F.min(F.struct(_weighted_gini(left) + _weighted_gini(right), "bucket", "min_tf", "right")).alias("best")
-    leaf = constant_array(tree.nodes, "INT")[place].alias("leaf")
-    return candidates.groupBy(leaf).agg(best).select("leaf", "best.*").collect()
+def _best_splits(candidates: DataFrame, tree: TreeModel) -> dict[int, Row]:
+    """By node number, the candidate with the purest children; ties go to the smaller bucket."""
+    totals = constant_array((node.class_counts for node in tree.nodes.values()), "ARRAY<BIGINT>")
+    right = [f"right[{index}]" for index in range(len(tree.labels))]
+    left = [f"(totals[{index}] - {n})" for index, n in enumerate(right)]
+    best = F.expr(f"min(struct({_weighted_gini(left)} + {_weighted_gini(right)}, bucket, min_tf, right))")
+    found = candidates.withColumn("totals", totals[F.col("_place")]).groupBy("_place").agg(best)
+    numbers = list(tree.nodes)
+    return {numbers[place]: split for place, split in found.collect()}
 
 
 def _depth(number: int) -> int:
     return number.bit_length() - 1
 
 
-def _weighted_gini(class_counts: list[Column]) -> Column:
-    """Gini impurity times the number of rows."""
-    n = sum(class_counts[1:], class_counts[0])
-    return n - sum((count**2 for count in class_counts), F.lit(0)) / F.greatest(n, F.lit(1))
+def _weighted_gini(class_counts: list[str]) -> str:
+    """SQL for the Gini impurity times the number of rows."""
+    n, squares = " + ".join(class_counts), " + ".join(f"double({count}) * {count}" for count in class_counts)
+    return f"({n} - ({squares}) / greatest({n}, 1))"
 
 
-def _apply_split(tree: TreeModel, split: Row, categorical: bool) -> dict[int, Node]:
+def _apply_split(tree: TreeModel, leaf: int, split: Row, categorical: bool) -> dict[int, Node]:
     """The nodes that a split changes and adds; none if it does not lower the impurity."""
-    parent, right = tree.nodes[split.leaf].class_counts, tuple(split.right)
+    parent, right = tree.nodes[leaf].class_counts, tuple(split.right)
     left = tuple(total - n for total, n in zip(parent, right))
     # The impurity falls exactly if the children differ in their label shares. Integers decide that safely.
     if all(a * sum(right) == b * sum(left) for a, b in zip(left, right)):
         return {}
     threshold = float(tree.idf[split.bucket]) * ((1 if categorical else split.min_tf) - 0.5)
-    return {
-        split.leaf: Node(parent, split.bucket, threshold, categorical),
-        2 * split.leaf: Node(left),
-        2 * split.leaf + 1: Node(right),
-    }
+    return {leaf: Node(parent, split.bucket, threshold, categorical), 2 * leaf: Node(left), 2 * leaf + 1: Node(right)}

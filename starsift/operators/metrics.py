@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,67 +12,56 @@ from starsift.functions.evaluation import constant_array
 # Scores that agree to this many decimals are tied.
 SCORE_DECIMALS = 6
 
-# Running totals are taken within blocks of 2^21 neighbouring scores, and then over the blocks.
-_BLOCK_BITS = 21
+# Running totals are taken within blocks of 2^18 neighbouring scores, and then over the blocks.
+_BLOCK_BITS = 18
 # Each class is represented by this many quantiles, each off by at most 1/_QUANTILE_ACCURACY in rank.
 _QUANTILES = 1_000
 _QUANTILE_ACCURACY = 2_000
 
 
-def n_correct(prediction: str = "prediction") -> Column:
-    return F.count_if(F.col("label") == F.col(prediction))
-
-
 def accuracy(predictions: DataFrame, *by: str) -> DataFrame:
     """``n_test``, ``n_correct``, ``accuracy`` and ``test_error`` within each group of ``by``."""
-    hit = (F.col("label") == F.col("prediction")).cast("double")
-    totals = predictions.groupBy(*by).agg(
-        F.count("*").alias("n_test"), n_correct().alias("n_correct"), F.avg(hit).alias("accuracy")
+    return _aggregate(
+        predictions,
+        by,
+        n_test="count(*)",
+        n_correct="count_if(label = prediction)",
+        accuracy="avg(double(label = prediction))",
+        test_error="1 - avg(double(label = prediction))",
     )
-    return totals.withColumn("test_error", 1 - F.col("accuracy"))
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
-    return predictions.groupBy("label", "prediction").agg(F.count("*").alias("n"))
+    return _aggregate(predictions, ["label", "prediction"], n="count(*)")
 
 
 def per_class(predictions: DataFrame, *by: str) -> DataFrame:
     """Counts, precision and recall of each ``label`` that is true or predicted. A zero divisor gives 0."""
-    roles = predictions.select(*by, "label", "prediction").select(
-        *by,
-        (F.col("label") == F.col("prediction")).alias("hit"),
-        F.posexplode(F.array("label", "prediction")).alias("role", "class"),
+    roles = predictions.selectExpr(
+        *by, "label = prediction AS hit", "posexplode(array(prediction, label)) AS (is_truth, class)"
     )
-    is_truth = F.col("role") == 0
-    counts = (
-        roles.where(F.col("class").isNotNull())
-        .groupBy(*by, F.col("class").alias("label"))
-        .agg(
-            F.count_if(is_truth).alias("n_true"),
-            F.count_if(~is_truth).alias("n_predicted"),
-            F.count_if(is_truth & F.col("hit")).alias("n_correct"),
-        )
+    counts = _aggregate(
+        roles.where("class IS NOT NULL").withColumnRenamed("class", "label"),
+        [*by, "label"],
+        n_true="count_if(is_truth = 1)",
+        n_predicted="count_if(is_truth = 0)",
+        n_correct="count_if(is_truth = 1 AND hit)",
     )
-    return counts.withColumns(
-        {
-            "class_precision": F.coalesce(F.try_divide("n_correct", "n_predicted"), F.lit(0.0)),
-            "class_recall": F.coalesce(F.try_divide("n_correct", "n_true"), F.lit(0.0)),
-        }
+    return counts.selectExpr(
+        "*",
+        "n_correct / greatest(n_predicted, 1) AS class_precision",
+        "n_correct / greatest(n_true, 1) AS class_recall",
     )
 
 
 def summary(predictions: DataFrame, *by: str) -> DataFrame:
     """``n_test``, ``accuracy`` and ``weighted_precision`` (class precisions weighted by true shares)."""
-    n_test = F.sum("n_true")
-    n_judged = F.when(F.sum("n_predicted") > 0, n_test)
-    return (
-        per_class(predictions, *by)
-        .groupBy(*by)
-        .agg(
-            F.coalesce(n_test, F.lit(0)).alias("n_test"),
-            (F.sum("n_correct") / n_judged).alias("accuracy"),
-            (F.sum(F.col("n_true") * F.col("class_precision")) / n_judged).alias("weighted_precision"),
-        )
+    return _aggregate(
+        per_class(predictions, *by),
+        by,
+        n_test="coalesce(sum(n_true), 0)",
+        accuracy="try_divide(sum(n_correct), sum(n_predicted))",
+        weighted_precision="try_divide(sum(n_true * class_precision), sum(n_predicted))",
     )
 
 
@@ -79,7 +70,7 @@ def area_under_roc(scored: DataFrame, score: str, *by: str) -> DataFrame:
 
     The area is the share of positive-negative pairs whose positive scores higher, ties counting half.
     """
-    return _area(scored.select(*by, "label", _score_step(score).alias("step"), F.lit(1).alias("n")), *by)
+    return _area(scored.select(*by, "label", _score_step(score).alias("step"), F.lit(1).alias("n")), by)
 
 
 def estimate_area_under_roc(scored: DataFrame, score: str, *by: str) -> DataFrame:
@@ -93,54 +84,50 @@ def estimate_area_under_roc(scored: DataFrame, score: str, *by: str) -> DataFram
         F.percentile_approx(_score_step(score), levels, _QUANTILE_ACCURACY).alias("steps"),
     )
     # Every quantile carries the weight of its whole class, which cancels out of the area.
-    area = _area(sketches.select(*by, "label", "n", F.explode("steps").alias("step")), *by)
-    sizes = [F.expr(f"{name} div {_QUANTILES}").alias(name) for name in ("n_positive", "n_negative")]
-    return area.select(*by, *sizes, F.col("auc").alias("auc_estimate"))
+    area = _area(sketches.selectExpr(*by, "label", "n", "explode(steps) AS step"), by)
+    sizes = (f"{name} div {_QUANTILES} AS {name}" for name in ("n_positive", "n_negative"))
+    return area.selectExpr(*by, *sizes, "auc AS auc_estimate")
 
 
 def roc_curve(scored: DataFrame, score: str, cutoffs_per_unit: int = 100) -> DataFrame:
     """Hits, false alarms and their rates if all rows at or above a ``cutoff`` were called positive.
 
-    A row's cutoff is ``floor(score * cutoffs_per_unit)``. Totals run within blocks of cutoffs first,
-    and then over the blocks.
+    A row's cutoff is ``floor(score * cutoffs_per_unit)``. Totals run within blocks of cutoffs, on top of
+    the totals of all higher blocks.
     """
-    cutoffs = (
-        scored.groupBy(F.floor(F.col(score) * cutoffs_per_unit).alias("cutoff"))
-        .agg(F.count_if(F.col("label") == 1).alias("tp"), F.count_if(F.col("label") == 0).alias("fp"))
-        .withColumn("block", F.shiftright("cutoff", _BLOCK_BITS))
-    )
-    downwards = Window.orderBy(F.desc("block"))
-    higher = downwards.rowsBetween(Window.unboundedPreceding, -1)
-    whole = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = (
-        cutoffs.groupBy("block")
-        .agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"))
-        .select(
-            "block",
-            *(F.coalesce(F.sum(name).over(higher), F.lit(0)).alias(f"higher_{name}") for name in ("tp", "fp")),
-            *(F.sum(name).over(whole).alias(f"all_{name}") for name in ("tp", "fp")),
-        )
+    cut = scored.withColumn("cutoff", F.floor(F.col(score) * cutoffs_per_unit))
+    cutoffs = _aggregate(cut, ["cutoff"], tp="count_if(label = 1)", fp="count_if(label = 0)")
+    cutoffs = cutoffs.withColumn("block", F.shiftright("cutoff", _BLOCK_BITS))
+    blocks = _aggregate(cutoffs, ["block"], tp="sum(tp)", fp="sum(fp)").selectExpr(
+        "block",
+        *(f"sum({name}) OVER (ORDER BY block DESC) - {name} AS higher_{name}" for name in ("tp", "fp")),
+        *(f"sum({name}) OVER () AS all_{name}" for name in ("tp", "fp")),
     )
     within_block = Window.partitionBy("block").orderBy(F.desc("cutoff"))
-    tp, fp = (F.sum(name).over(within_block) + F.col(f"higher_{name}") for name in ("tp", "fp"))
-    return cutoffs.join(blocks, "block", "left").select(
+    totals = cutoffs.join(blocks, "block", "left").withColumns(
+        {name: F.sum(name).over(within_block) + F.col(f"higher_{name}") for name in ("tp", "fp")}
+    )
+    return totals.selectExpr(
         "cutoff",
-        tp.alias("tp"),
-        fp.alias("fp"),
-        F.try_divide(tp, "all_tp").alias("tpr"),
-        F.try_divide(fp, "all_fp").alias("fpr"),
-        F.try_divide(tp, tp + fp).alias("cut_precision"),
+        "tp",
+        "fp",
+        "try_divide(tp, all_tp) AS tpr",
+        "try_divide(fp, all_fp) AS fpr",
+        "try_divide(tp, tp + fp) AS cut_precision",
     )
 
 
-def score_quantiles(scored: DataFrame, score: str, by: str, percents: tuple[int, ...] = (10, 50, 90)) -> DataFrame:
+def score_quantiles(scored: DataFrame, score: str, by: str, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """Each group's size ``n`` and its estimated score quantiles ``p10``, ``p50`` and so on."""
     levels = [percent / 100 for percent in percents]
     sketches = scored.groupBy(by).agg(
         F.count("*").alias("n"), F.percentile_approx(score, levels, _QUANTILE_ACCURACY).alias("quantiles")
     )
-    named = (F.col("quantiles")[place].alias(f"p{percent}") for place, percent in enumerate(percents))
-    return sketches.select(by, "n", *named)
+    return sketches.selectExpr(by, "n", *(f"quantiles[{i}] AS p{percent}" for i, percent in enumerate(percents)))
+
+
+def _aggregate(frame: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
+    return frame.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
 
 
 def _score_step(score: str) -> Column:
@@ -148,34 +135,29 @@ def _score_step(score: str) -> Column:
     return F.rint(F.col(score) * 10**SCORE_DECIMALS).cast("long")
 
 
-def _rows_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("n")).otherwise(0))
-
-
-def _area(cells: DataFrame, *by: str) -> DataFrame:
+def _area(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ROC area of ``n`` rows per ``label`` and score ``step``, without a global sort.
 
-    Equal scores are summed up before any shuffle. Pairs are then counted within blocks of at most 2^21
+    Equal scores are summed up before any shuffle. Pairs are then counted within blocks of neighbouring
     steps, and last between blocks, whose number follows from the range of the scores and not from the
     number of rows. Pair counts are doubles because they outgrow a BIGINT.
     """
-    positives, negatives = F.col("positives"), F.col("negatives")
-
-    def merge(parts: DataFrame, order: str, *keys: str) -> DataFrame:
-        """Add up consecutive parts, and the pairs that each part's positives win against lower parts."""
-        so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        beaten = (F.sum(negatives).over(so_far) - negatives).cast("double")
-        sums = (F.sum(name).alias(name) for name in ("positives", "negatives", "won"))
-        return parts.withColumn("won", F.col("won") + positives * beaten).groupBy(*keys).agg(*sums)
-
-    steps = cells.groupBy(*by, "step").agg(
-        _rows_where(F.col("label") == 1).alias("positives"), _rows_where(F.col("label") == 0).alias("negatives")
+    steps = _aggregate(cells, [*by, "step"], positives="sum(if(label = 1, n, 0))", negatives="sum(if(label = 0, n, 0))")
+    steps = steps.selectExpr(
+        "*",
+        f"shiftright(step, {_BLOCK_BITS}) AS block",
+        "CASE WHEN step IS NOT NULL THEN positives * (negatives / 2) END AS won",
     )
-    tied = F.when(F.col("step").isNotNull(), positives * (negatives / 2))
-    blocks = merge(steps.withColumns({"won": tied, "block": F.shiftright("step", _BLOCK_BITS)}), "step", *by, "block")
-    return merge(blocks, "block", *by).select(
+    return _join_up(_join_up(steps, [*by, "block"], order="step"), by, order="block").selectExpr(
         *by,
-        F.coalesce(positives, F.lit(0)).alias("n_positive"),
-        F.coalesce(negatives, F.lit(0)).alias("n_negative"),
-        F.try_divide("won", positives.cast("double") * negatives).alias("auc"),
+        "coalesce(positives, 0) AS n_positive",
+        "coalesce(negatives, 0) AS n_negative",
+        "try_divide(won, double(positives) * negatives) AS auc",
     )
+
+
+def _join_up(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add up consecutive parts of a ranking, and the pairs that each part's positives win against lower parts."""
+    running = parts.withColumn("so_far", F.sum("negatives").over(Window.partitionBy(*keys).orderBy(order)))
+    won = "sum(won + positives * double(so_far - negatives))"
+    return _aggregate(running, keys, positives="sum(positives)", negatives="sum(negatives)", won=won)

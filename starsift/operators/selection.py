@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.stats import chi_square_tail
@@ -22,40 +22,33 @@ def chi_square(histogram: DataFrame, class_sizes: dict, width: int) -> DataFrame
     except in a bucket that all comments hold, whose IDF and values are all 0. The comments that lack
     a bucket are never listed: their number is what remains of ``class_sizes``.
     """
-    n_rows = sum(class_sizes.values())
-    cells = {f"n_{index}": size for index, size in enumerate(class_sizes.values())}
-
-    def deviation(observed: list[Column]) -> Column:
-        """What one category adds to the statistic."""
-        share = F.try_divide(sum(observed, F.lit(0)), F.lit(n_rows))
-        terms = (F.try_divide((n - share * size) ** 2, share * size) for n, size in zip(observed, cells.values()))
-        return F.coalesce(sum(terms, F.lit(0.0)), F.lit(0.0))
-
-    per_label = [
-        F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)).alias(name)
-        for name, label in zip(cells, class_sizes)
-    ]
+    sizes = list(class_sizes.values())
+    n_rows = sum(sizes)
+
+    def deviation(observed: list[str]) -> str:
+        """SQL for what one category adds to the statistic, given its rows of each label."""
+        expected = (f"(({' + '.join(observed)}) * ({size} / {n_rows}))" for size in sizes)
+        return " + ".join(f"coalesce(try_divide(pow({n} - {e}, 2), {e}), 0)" for n, e in zip(observed, expected)) or "0"
+
+    per_label = {
+        f"n_{index}": F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0))
+        for index, label in enumerate(class_sizes)
+    }
     buckets = (
         histogram.where(F.col("bucket") != EVERY_ROW)
         .unionByName(all_buckets(histogram.sparkSession, width), allowMissingColumns=True)
         .repartition("bucket")
         .groupBy("bucket", "tf")
-        .agg(F.sum("n").alias("n"), *per_label)
+        .agg(F.sum("n").alias("n"), *(count.alias(name) for name, count in per_label.items()))
         .groupBy("bucket")
         .agg(
-            F.count("tf").alias("nonzero_values"),
-            F.sum("n").alias("doc_freq"),
-            F.sum(deviation([F.col(name) for name in cells])).alias("held"),
-            *(F.sum(name).alias(name) for name in cells),
+            F.expr(f"int(if(sum(n) < {n_rows}, count(tf) * {len(sizes) - 1}, 0)) AS dof"),
+            F.expr(f"sum({deviation(list(per_label))}) AS held"),
+            *(F.sum(name).alias(name) for name in per_label),
         )
     )
-    varies = (F.col("doc_freq") < n_rows) & F.lit(len(cells) > 1)
-    lacking = deviation([size - F.col(name) for name, size in cells.items()])
-    tests = buckets.select(
-        "bucket",
-        F.when(varies, F.col("held") + lacking).otherwise(0.0).alias("statistic"),
-        F.when(varies, F.col("nonzero_values") * (len(cells) - 1)).otherwise(0).cast("int").alias("dof"),
-    )
+    lacking = deviation([f"({size} - {name})" for name, size in zip(per_label, sizes)])
+    tests = buckets.selectExpr("bucket", f"double(if(dof > 0, held + {lacking}, 0)) AS statistic", "dof")
     tail = chi_square_tail(F.col("statistic"), F.col("dof"))
     return tests.withColumn("p_value", F.greatest(tail, F.lit(P_VALUE_FLOOR)))
 

@@ -27,6 +27,9 @@ PREDICTION_COLUMNS = ("doc_id", "revision", "product_id", "margin", "prediction"
 UNKNOWN_MONTH = "unknown"
 MONTHS_PER_JOB = 6
 
+# Jobs that compare models send out the weights of at most this many at a time.
+MODELS_PER_PASS = 16
+
 
 def with_idf_of(model: Model, comments: DataFrame) -> Model:
     """The model with the IDF weights of ``comments``. Its scores then no longer depend on the batch."""

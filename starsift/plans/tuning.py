@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import product
 
 import pyarrow.compute as pc
@@ -17,6 +18,7 @@ from starsift.operators import metrics, sampling
 from starsift.operators.counts import ClassCounts, bucket_totals, fit_idf
 from starsift.operators.features import DEFAULT_WIDTH, WIDE_WIDTH, hash_tokens, hashed, tf_column
 from starsift.operators.sampling import Split
+from starsift.plans.scoring import MODELS_PER_PASS
 from starsift.session import cached, concurrently, small_frame, staged
 from starsift.sources import files
 from starsift.sources.models import save_model
@@ -30,16 +32,16 @@ SVM_SETTINGS = (
 
 
 def judge(test: DataFrame, models: Sequence[Model], descriptions: Sequence[Sequence], schema: str) -> DataFrame:
-    """One row per model: its description, then ``n_test``, ``n_correct`` and ``accuracy``, from one pass."""
-    rows = _with_predictions(test, models, "label")
-    totals = rows.agg(
-        F.count("*").alias("n_test"),
-        F.array(*(metrics.n_correct(f"prediction_{index}") for index in range(len(models)))).alias("hits"),
-    )
-    results = totals.select("n_test", F.posexplode("hits").alias("candidate", "n_correct"))
+    """One row per model: its description, then ``n_test``, ``n_correct`` and ``accuracy``."""
+    passes = []
+    for start in range(0, len(models), MODELS_PER_PASS):
+        group = models[start : start + MODELS_PER_PASS]
+        hits = ", ".join(f"{start + index}, count_if(label = prediction_{index})" for index in range(len(group)))
+        totals = _with_predictions(test, group, "label").selectExpr("count(*) AS n_test", f"map({hits}) AS hits")
+        passes.append(totals.selectExpr("n_test", "explode(hits) AS (candidate, n_correct)"))
     numbered = ((index, *description) for index, description in enumerate(descriptions))
     candidates = small_frame(test.sparkSession, numbered, f"candidate INT, {schema}")
-    joined = candidates.join(results, "candidate").drop("candidate")
+    joined = candidates.join(reduce(DataFrame.union, passes), "candidate").drop("candidate")
     return joined.withColumn("accuracy", F.try_divide("n_correct", "n_test"))
 
 

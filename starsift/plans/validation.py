@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 from starsift.classifiers import Model, NaiveBayesModel
 from starsift.operators import metrics
 from starsift.operators.ranking import top_per_group
-from starsift.plans.scoring import margins_side_by_side, score
+from starsift.plans.scoring import MODELS_PER_PASS, margins_side_by_side, score
 from starsift.session import small_frame
 
-# The weights of at most this many models are held and sent out at a time.
-MODELS_PER_PASS = 16
-
 # The Naive Bayes outputs that comments can be ranked by, under the names they are reported with.
 RANKING_SCORES = {"raw": "score_1", "margin": "margin", "probability": "probability_1"}
 

@@ -34,15 +34,15 @@ class RevisionScorer(StreamingJob):
 
     def writer(self) -> DataStreamWriter:
         feed = self.source.stream(self.spark, FEED_SCHEMA)
-        # In a stream this is the batch's start, which Spark records and uses again in a replay.
-        batch_time = F.current_timestamp()
+        # In a stream the current time is the batch's start, which Spark records and uses again in a replay.
         revisions = (
             score(feed, self.model, ["doc_id", "revision", "margin", "prediction"])
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy("doc_id", "revision")
             .agg(
                 F.any_value("margin").alias("margin"),
                 F.any_value("prediction").alias("prediction"),
-                (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
             )
         )
         return revisions.where("is_new").drop("is_new").writeStream.outputMode("update").foreachBatch(self.append)
@@ -102,7 +102,7 @@ def _packed(predictions: DataFrame, name: str) -> DataFrame:
 
 def _differences(changes: DataFrame) -> DataFrame:
     """What each new prediction adds to its product, and what each replaced one takes from its own."""
-    signed = changes.select(F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "row"))
+    signed = changes.select(F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "row"))
     sign = F.col("sign")
     return signed.where(F.col("row").isNotNull()).select(
         "row.product_id",

@@ -96,8 +96,10 @@ def test_daily_accuracy(spark, run_interrupted, odd_data):
     assert_matches_sql(job.result(), validation_sql.STREAM_DAILY_ACCURACY, odd_data)
 
 
-def test_revision_scorer(spark, run_interrupted, odd_data):
-    job = run_interrupted(RevisionScorer, FEED, fixed_model(spark, odd_data, "nb_balanced"))
+@pytest.mark.parametrize("writes_before_stop", [1, None])
+def test_revision_scorer(spark, run_interrupted, odd_data, writes_before_stop):
+    model = fixed_model(spark, odd_data, "nb_balanced")
+    job = run_interrupted(RevisionScorer, FEED, model, writes_before_stop=writes_before_stop)
     assert_matches_sql(job.result(), scoring_sql.STREAM_NB_SCORE, odd_data)
 
 
