@@ -19,7 +19,7 @@ from starsift.operators.counts import EVERY_ROW, ClassCounts, bucket_totals, cou
 from starsift.operators.features import DEFAULT_WIDTH, hashed, with_linear_score
 from starsift.operators.labels import BINARY_LABELS
 from starsift.operators.selection import best_buckets, chi_square
-from starsift.session import cached, staged
+from starsift.session import staged
 
 # Each label's unnormalized log score, and the posterior of label 1.
 DETAIL_COLUMNS = frozenset({"score_0", "score_1", "probability_1"})
@@ -133,23 +133,21 @@ class NaiveBayes:
         The counts stay on the executors. Only the weights of ``classes_per_pass`` classes are collected
         and sent out at a time, and each test row carries its best class from one pass to the next.
         """
-        prediction = F.lit(None).cast(train.schema["label"].dataType)
-        rows = hashed(test, self.width, *keep)
-        rows = rows.withColumns({"leader": prediction, "lead": F.lit(float("-inf"))})
-        with cached(bucket_totals(train, [self.width], "label")) as totals:
-            sizes = totals.where(F.col("bucket") == EVERY_ROW).select("label", "doc_freq").collect()
-            sizes.sort(key=lambda size: (-size.doc_freq, size.label))
-            log_priors = self._log_shares(np.array([size.doc_freq for size in sizes]))
-            idf = ClassCounts.pooled(totals, self.width).idf()
-            for start in range(0, len(sizes), classes_per_pass):
-                block = slice(start, start + classes_per_pass)
-                labels = tuple(size.label for size in sizes[block])
-                counts = ClassCounts.from_arrow(totals.where(F.col("label").isin(*labels)).toArrow(), self.width)
-                term_freq = counts.term_freq[[counts.labels.index(label) for label in labels]]
-                model = NaiveBayesModel(
-                    labels, log_priors[block], self._log_shares(term_freq * idf), self.smoothing, idf
-                )
-                rows = _challenge_leader(staged(rows) if start else rows, model)
+        totals = staged(bucket_totals(train, [self.width], "label"))
+        idf = ClassCounts.pooled(totals, self.width).idf()
+        sizes = totals.where(F.col("bucket") == EVERY_ROW).select("label", "doc_freq").collect()
+        sizes.sort(key=lambda size: (-size.doc_freq, size.label))
+        log_priors = self._log_shares(np.array([size.doc_freq for size in sizes]))
+
+        nobody = F.lit(None).cast(train.schema["label"].dataType)
+        rows = hashed(test, self.width, *keep).withColumns({"leader": nobody, "lead": F.lit(float("-inf"))})
+        for start in range(0, len(sizes), classes_per_pass):
+            block = slice(start, start + classes_per_pass)
+            labels = tuple(size.label for size in sizes[block])
+            counts = ClassCounts.from_arrow(totals.where(F.col("label").isin(*labels)).toArrow(), self.width)
+            term_freq = counts.term_freq[[counts.labels.index(label) for label in labels]]
+            model = NaiveBayesModel(labels, log_priors[block], self._log_shares(term_freq * idf), self.smoothing, idf)
+            rows = _challenge_leader(staged(rows) if start else rows, model)
         return rows.select(*keep, F.col("leader").alias("prediction"))
 
     def _log_shares(self, sums: np.ndarray) -> np.ndarray:
@@ -159,10 +157,10 @@ class NaiveBayes:
 
 def count_and_select(examples: DataFrame, width: int, k: int) -> tuple[ClassCounts, tuple[int, ...]]:
     """The class counts and the ``k`` best buckets by chi-square, both from one pass."""
-    with cached(count_histogram(examples, width)) as histogram:
-        counts = ClassCounts.from_histogram(histogram, width)
-        sizes = dict(zip(counts.labels, counts.n_rows.tolist()))
-        return counts, best_buckets(chi_square(histogram, sizes, width), k)
+    histogram = staged(count_histogram(examples, width))
+    counts = ClassCounts.from_histogram(histogram, width)
+    sizes = dict(zip(counts.labels, counts.n_rows.tolist()))
+    return counts, best_buckets(chi_square(histogram, sizes, width), k)
 
 
 def _unknown() -> Column:

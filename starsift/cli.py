@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.classifiers import Classifier, ConvergedSvm, DecisionTree, LinearSvm, Model, NaiveBayes
@@ -49,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("starsift").setLevel(logging.INFO)
     try:
         args.run(build_session(f"starsift {args.command}"), args).show(args.show, truncate=80)
-    except (ValueError, MissingModelError) as error:
+    except (ValueError, MissingModelError, AnalysisException) as error:
         parser.exit(1, f"starsift: {error}\n")
 
 
@@ -87,19 +88,12 @@ def train(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.test_source or args.test_option:
         options = {**source.options, **dict(args.test_option)}
         test_source = dataclasses.replace(source, location=args.test_source or source.location, options=options)
-    outcome = training.train_collection(
-        spark,
-        source,
-        args.output,
-        _classifier(args),
-        test_source=test_source,
-        labelling=LABELLINGS[args.labels],
-        train_share=args.train_share,
-        balanced=args.balanced,
-        batch_idf=args.batch_idf,
-        auc_score="margin" if args.classifier != "tree" and args.labels != "stars" else None,
-    )
-    return outcome.metrics
+    classifier, labelling = _classifier(args), LABELLINGS[args.labels]
+    sides = training.read_sides(spark, source, test_source, labelling, args.train_share, args.balanced)
+    if args.indexed:
+        return training.train_indexed_tree(sides, args.output, classifier).metrics
+    auc_score = "margin" if args.classifier != "tree" and args.labels != "stars" else None
+    return training.train_and_test(classifier, sides, args.output, args.batch_idf, auc_score).metrics
 
 
 def update_model(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -164,7 +158,9 @@ def _classifier(args: Arguments) -> Classifier:
     settings = {name: getattr(args, name) for name in SETTINGS if getattr(args, name) is not None}
     if foreign := settings.keys() - {field.name for field in dataclasses.fields(kind)}:
         raise ValueError(f"{args.classifier} has no setting {', '.join(sorted(foreign))}")
-    return kind(**settings)
+    if args.indexed and (kind is not DecisionTree or args.batch_idf):
+        raise ValueError("--indexed goes with --classifier tree and without --batch-idf")
+    return dataclasses.replace(training.INDEXED_TREE, **settings) if args.indexed else kind(**settings)
 
 
 def _model(spark: SparkSession, args: Arguments) -> Model:
@@ -222,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--test-source", help="test on this collection instead of splitting")
     add("--test-option", help="a reader option that differs for the test collection", **repeated_option)
     add("--balanced", action="store_true", help="cut the larger training class to the size of the smaller")
+    add("--indexed", action="store_true", help="tree: index labels and features, and also write the rules")
     add("--batch-idf", action="store_true", help="weight the test comments with their own IDF")
     for name, (kind, description) in SETTINGS.items():
         add(f"--{name.replace('_', '-')}", type=kind, help=description)
@@ -243,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     add("name", choices=ready_made(), metavar="NAME", help="one of the jobs below")
     add("--data", required=True, help="folder with the tables")
     add("--output", help="folder to write the result to")
-    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
-    commands.choices["query"].epilog = "\n".join(f"{name}\n    {inspect.getdoc(job)}" for name, job in ready_made().items())
+    listing = commands.choices["query"]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name}\n    {inspect.getdoc(job)}" for name, job in ready_made().items())
     return parser

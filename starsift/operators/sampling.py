@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.draws import DEFAULT_SEED, chance, digest, draw
-from starsift.operators.labels import TOP_RATING
+from starsift.operators.labels import BINARY_LABELS, TOP_RATING
 
 DEFAULT_TRAIN_SHARE = 0.7
 
@@ -82,7 +82,9 @@ def balance(examples: DataFrame, key: str = "doc_id", seed: int = DEFAULT_SEED)
     """
     position = digest(key, seed)
     cells = _count_by_leading_digits(examples, position, "")
-    smaller, larger = sorted((0.0, 1.0), key=lambda label: sum(cells[label].values()))
+    if not cells.keys() <= set(BINARY_LABELS):
+        raise ValueError(f"Only the labels 0 and 1 can be balanced, not {list(cells)}")
+    smaller, larger = sorted(BINARY_LABELS, key=lambda label: sum(cells[label].values()))
     missing = sum(cells[smaller].values())
     if missing == 0:
         return examples.where(F.lit(False))

@@ -64,7 +64,8 @@ def telling_tokens(model: NaiveBayesModel | SvmModel, comments: DataFrame, k: in
         .groupBy("bucket")
         .agg(F.count("*").alias("n_tokens"), F.min_by("token", F.struct(-F.col("n"), "token")).alias("top_token"))
     )
-    return buckets.join(tokens, "bucket", "left").fillna(0, "n_tokens").select(*buckets.columns, "n_tokens", "top_token")
+    joined = buckets.join(tokens, "bucket", "left").fillna(0, "n_tokens")
+    return joined.select(*buckets.columns, "n_tokens", "top_token")
 
 
 def bucket_crowding(comments: DataFrame, widths: Sequence[int]) -> DataFrame:

@@ -15,7 +15,7 @@ from starsift.operators import indexing, labels, metrics, sampling
 from starsift.operators.features import hashed
 from starsift.operators.sampling import Split
 from starsift.plans.explain import tree_rules
-from starsift.plans.scoring import score
+from starsift.plans.scoring import score, verdict_columns
 from starsift.session import cached
 from starsift.sources import files
 from starsift.sources.comments import Source, read_comments
@@ -48,23 +48,34 @@ def train_collection(
     batch_idf: bool = False,
     auc_score: str | None = None,
 ) -> Outcome:
-    """Train on one side of a collection and test on the other, or on all of it and test on ``test_source``.
+    """The whole training job: ``read_sides``, then ``train_and_test``."""
+    sides = read_sides(spark, source, test_source, labelling, train_share, balanced)
+    return train_and_test(classifier, sides, output, batch_idf, auc_score)
+
+
+def read_sides(
+    spark: SparkSession,
+    source: Source,
+    test_source: Source | None = None,
+    labelling: Callable[[DataFrame], DataFrame] = labels.labelled,
+    train_share: float = sampling.DEFAULT_TRAIN_SHARE,
+    balanced: bool = False,
+) -> Split:
+    """The two sides of a split collection or, given a ``test_source``, the two whole collections.
 
     ``labelling`` picks the usable comments and labels them. ``balanced`` cuts the training rows, never
-    the test rows, to equal classes. The other arguments are those of ``train_and_test``.
+    the test rows, to equal classes.
     """
     examples = labelling(read_comments(spark, source))
     if test_source is None:
-        sides = sampling.split(examples, train_share)
+        train, test = sampling.split(examples, train_share)
     else:
-        sides = Split(examples, labelling(read_comments(spark, test_source)))
-    if balanced:
-        sides = Split(sampling.balance(sides.train), sides.test)
-    return train_and_test(classifier, sides, output, batch_idf=batch_idf, auc_score=auc_score)
+        train, test = examples, labelling(read_comments(spark, test_source))
+    return Split(sampling.balance(train) if balanced else train, test)
 
 
 def train_and_test(
-    classifier: Classifier, sides: Split, output: str, *, batch_idf: bool = False, auc_score: str | None = None
+    classifier: Classifier, sides: Split, output: str, batch_idf: bool = False, auc_score: str | None = None
 ) -> Outcome:
     """Fit, then replace ``model``, ``predictions`` and ``metrics`` below ``output``.
 
@@ -74,9 +85,11 @@ def train_and_test(
     spark = sides.train.sparkSession
     model = classifier.fit(sides.train)
     save_model(spark, model, files.join(output, "model"))
-    scores = dict.fromkeys(filter(None, ["margin" if model.has_margin else None, auc_score]))
+    columns = ["doc_id", "label", *verdict_columns(model)]
+    if auc_score and auc_score not in columns:
+        columns.append(auc_score)
     store = Table(spark, files.join(output, "predictions")).replace
-    predictions = score(sides.test, model, ["doc_id", "label", *scores, "prediction"], batch_idf, store)
+    predictions = score(sides.test, model, columns, batch_idf, store)
     return Outcome(model, predictions, _report(classifier, model, predictions, output, auc_score))
 
 

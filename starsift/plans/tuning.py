@@ -53,18 +53,17 @@ def cross_validate(examples: DataFrame, classifier: NaiveBayes = NaiveBayes(), n
     """
     if classifier.n_features is not None:
         raise ValueError("Cross-validation does not select features.")
-    rows = sampling.with_fold(examples, n_folds)
-    totals = bucket_totals(rows, [classifier.width], "fold", "label").toArrow()
-    models = [
-        classifier.from_counts(ClassCounts.from_arrow(totals.filter(pc.field("fold") != fold), classifier.width))
-        for fold in range(n_folds)
-    ]
-    own = F.coalesce(*(F.when(F.col("fold") == fold, F.col(f"prediction_{fold}")) for fold in range(n_folds)))
-    predictions = _with_predictions(rows, models, "fold", "label").withColumn("prediction", own)
-    results = metrics.summary(predictions, "fold")
+    width, folds = classifier.width, range(n_folds)
+    with cached(hashed(sampling.with_fold(examples, n_folds), width, "fold", "label")) as rows:
+        totals = bucket_totals(rows, [width], "fold", "label").toArrow()
+        counts = (ClassCounts.from_arrow(totals.filter(pc.field("fold") != fold), width) for fold in folds)
+        models = list(map(classifier.from_counts, counts))
+        own = F.coalesce(*(F.when(F.col("fold") == fold, F.col(f"prediction_{fold}")) for fold in folds))
+        predictions = _with_predictions(rows, models, "fold", "label").withColumn("prediction", own)
+        results = staged(metrics.summary(predictions, "fold"))
     sizes = ((fold, model.n_train) for fold, model in enumerate(models))
-    folds = small_frame(examples.sparkSession, sizes, "fold INT, n_train BIGINT")
-    return folds.join(results, "fold", "left").fillna(0, "n_test")
+    all_folds = small_frame(examples.sparkSession, sizes, "fold INT, n_train BIGINT")
+    return all_folds.join(results, "fold", "left").fillna(0, "n_test")
 
 
 def width_smoothing_grid(

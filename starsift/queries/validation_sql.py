@@ -1,6 +1,6 @@
 """The exact results of ``validation`` in DuckDB SQL."""
 
-from starsift.queries.sql_parts import auc, binary, every, saved_nb, scored_by, statement, term_counts, union_all
+from starsift.queries.sql_parts import auc, binary, every, scored_by, statement, term_counts, union_all
 
 _ALL = every("test_comments")
 _LABELLED = binary("test_comments")

@@ -60,7 +60,8 @@ def data(request) -> str:
 @pytest.fixture(scope="session")
 def five_comments(spark):
     """A training set small enough to work out by hand."""
-    return examples(spark, [("good good fast", 1), ("good phone", 1), ("fast phone", 1), ("bad slow", 0), ("bad phone", 0)])
+    labelled = [("good good fast", 1), ("good phone", 1), ("fast phone", 1), ("bad slow", 0), ("bad phone", 0)]
+    return examples(spark, labelled)
 
 
 @pytest.fixture(scope="session")

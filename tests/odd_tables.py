@@ -51,7 +51,10 @@ def write_tables(folder: Path, n_rows: int = 300, positive_share: float = 0.6) -
         label_type = pa.float64() if name in ("rated", "new") else pa.int32()
         write(f"{name}_comments", [("doc_id", pa.int64()), *_COMMON, ("classify", label_type)], rows)
 
-    keys = {(chance.choice([7, doc_id, doc_id // 2]), chance.choice([-1, 0, 1, 2, index])) for index, doc_id in enumerate(ids)}
+    keys = {
+        (chance.choice([7, doc_id, doc_id // 2]), chance.choice([-1, 0, 1, 2, index]))
+        for index, doc_id in enumerate(ids)
+    }
     feed = [[*key, *comment(index)[1]] for index, key in enumerate(sorted(keys))]
     feed += feed[::5]
     chance.shuffle(feed)
@@ -70,7 +73,8 @@ def write_tables(folder: Path, n_rows: int = 300, positive_share: float = 0.6) -
     for index, doc_id in enumerate(ids):
         positive, (_, _, words) = comment(index)
         text = None if words is None else "  ".join(filter(None, words))
-        documents.append([doc_id, text, chance.choice(["en" if positive else "de"] * 12 + [None, "EN", "", f"x{index}"])])
+        language = chance.choice(["en" if positive else "de"] * 12 + [None, "EN", "", f"x{index}"])
+        documents.append([doc_id, text, language])
         labels.append([doc_id, chance.choice([int(positive)] * 9 + [None, 2])])
     write("documents", [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string())], documents)
     write("labels", [("doc_id", pa.int64()), ("quality", pa.int32())], labels[: n_rows * 3 // 4])
@@ -100,7 +104,11 @@ def _write_models(folder: Path) -> None:
             "intercept": intercept,
             "coefficients": numbers.normal(size=width) * numbers.integers(2, size=width),
         }
-        for name, intercept, width in [("svm_plain", 0.123, 10_000), ("svm_tuned", 0.0, 10_000), ("svm_wide", -0.3, 100_000)]
+        for name, intercept, width in [
+            ("svm_plain", 0.123, 10_000),
+            ("svm_tuned", 0.0, 10_000),
+            ("svm_wide", -0.3, 100_000),
+        ]
     ]
     pq.write_table(pa.Table.from_pylist(nb_models), folder / "nb_models.parquet")
     pq.write_table(pa.Table.from_pylist(svm_models), folder / "svm_models.parquet")

@@ -21,7 +21,9 @@ def run(spark, tiny_data, tmp_path, capsys):
 
 def test_from_raw_export_to_predictions(spark, run, tiny_data, tmp_path):
     run("load-export --source {data}/comment_export.parquet --output {out}/loaded")
-    printed = run("train --source {out}/loaded/comments --label-field label --classifier svm --width 500 --output {out}/svm")
+    printed = run(
+        "train --source {out}/loaded/comments --label-field label --classifier svm --width 500 --output {out}/svm"
+    )
     assert "LinearSvm(width=500, max_iter=5, reg_param=0.1)" in printed and "auc" in printed
     assert "weighted_precision" in run("evaluate --source {data}/test_comments.parquet --model {out}/svm/model")
     run("score --source {data}/new_comments.parquet --model {out}/svm/model --output {out}/scored")
@@ -48,6 +50,11 @@ def test_ready_made_job_and_stream(spark, run, tiny_data, tmp_path):
             " --classifier tree --max-depth 2 --batch-idf --output {out}",
             "max_depth=2",
         ),
+        (
+            "train --source {data}/rated_comments.parquet --labels stars"
+            " --classifier tree --indexed --max-depth 1 --output {out}",
+            "max_bins=32",
+        ),
         (
             "backfill --source {data}/new_comments.parquet --model {data}/svm_models.parquet"
             " --model-name svm_plain --idf-from {data}/train_comments.parquet --output {out}",
@@ -68,6 +75,7 @@ def test_command(run, line, expected):
     ("line", "complaint"),
     [
         ("score --source {data}/new_comments.parquet --model {out}/none --output {out}", "no saved model"),
+        ("train --source {data}/rated_comments.parquet --labels stars --balanced --output {out}", "0 and 1"),
         ("train --source {data}/train_comments.parquet --max-depth 3 --output {out}", "nb has no setting max_depth"),
     ],
 )

@@ -63,7 +63,8 @@ def test_term_frequencies_match_brute_force(spark, word_lists):
         for doc_id, words in enumerate(word_lists)
         for token in brute_force.tokens(words)
     )
-    assert_same_rows(rows_of(features.term_frequencies(comments, 7, "doc_id")), [(*cell, n) for cell, n in cells.items()])
+    expected = [(*cell, n) for cell, n in cells.items()]
+    assert_same_rows(rows_of(features.term_frequencies(comments, 7, "doc_id")), expected)
 
 
 def test_idf_matches_mllib(spark, odd_data):
@@ -124,7 +125,8 @@ def test_chi_square_tail_matches_its_closed_form(spark):
         for dof in (1, 2, 3, 4, 9, 30, 501, 20_000)
         for z in (-9, -0.6, 0, 0.05, 1, 3, 4.5, 30)
     ]
-    tails = frame(spark, cases, "statistic DOUBLE, dof INT").select("*", chi_square_tail(F.col("statistic"), F.col("dof")))
+    tests = frame(spark, cases, "statistic DOUBLE, dof INT")
+    tails = tests.select("*", chi_square_tail(tests.statistic, tests.dof))
     for statistic, dof, tail in tails.collect():
         assert tail == pytest.approx(closed_form(statistic, dof), rel=1e-8, abs=0)
 

@@ -26,7 +26,8 @@ def test_summary_matches_mllib_with_a_class_that_is_never_predicted(spark):
     pairs = zip(numbers.integers(0, 4, 300).astype(float), numbers.integers(1, 5, 300).astype(float))
     predictions = frame(spark, pairs, "label DOUBLE, prediction DOUBLE")
     accuracy, precision = (
-        MulticlassClassificationEvaluator(metricName=name).evaluate(predictions) for name in ("accuracy", "weightedPrecision")
+        MulticlassClassificationEvaluator(metricName=name).evaluate(predictions)
+        for name in ("accuracy", "weightedPrecision")
     )
     assert_same_rows(rows_of(metrics.summary(predictions)), [(300, accuracy, precision)])
     assert_same_rows(rows_of(metrics.accuracy(predictions)), [(300, round(300 * accuracy), accuracy, 1 - accuracy)])

@@ -60,7 +60,8 @@ def test_many_named_classes_with_ties_to_the_commonest(spark, classes_per_pass):
     named = [("un", "fr"), ("one", "en"), ("two", "en"), ("uno", "es"), ("dos", "es"), ("eins", "de"), ("一", "中文")]
     test = examples(spark, [*named, (["", ""], "en")], label_type="STRING")
     train = examples(spark, named, label_type="STRING")
-    predictions = NaiveBayes(smoothing=0.01).classify_among_many(train, test, "label", classes_per_pass=classes_per_pass)
+    classifier = NaiveBayes(smoothing=0.01)
+    predictions = classifier.classify_among_many(train, test, "label", classes_per_pass=classes_per_pass)
     assert rows_of(predictions) == rows_of(test.select("label", "label"))
 
 

@@ -15,6 +15,7 @@ from starsift.queries import inputs, loading_sql, naive_bayes_sql, scoring_sql,
 from starsift.queries.inputs import EXPORT, FEED, NEW, RATED, TEST, TRAIN
 from starsift.session import SESSION_SETTINGS
 from starsift.sources.comments import FEED_SCHEMA, Source
+from starsift.sources.models import load_model
 from starsift.sources.tables import Table
 from starsift.streaming.ingest import ExportLoader
 from starsift.streaming.reports import DailyAccuracy, WordReport
@@ -68,14 +69,16 @@ def run_interrupted(spark, odd_data, tmp_path):
     return run
 
 
-def fixed_model(spark, data_dir: str, name: str, width: int = 10_000):
-    model = inputs.nb_model(spark, data_dir, name) if name.startswith("nb") else inputs.svm_model(spark, data_dir, name, width)
+def fixed_model(spark, data_dir: str, name: str):
+    model = load_model(spark, inputs.location(data_dir, f"{name.partition('_')[0]}_models"), name)
     return inputs.with_training_idf(spark, data_dir, model)
 
 
 def test_export_loader(run_interrupted, odd_data):
     job = run_interrupted(ExportLoader, EXPORT, writes_before_stop=1)
-    loaded = job.result().selectExpr("doc_id", "line_id", "label", "size(words) n_words", "concat_ws(' ', words) comment_text")
+    loaded = job.result().selectExpr(
+        "doc_id", "line_id", "label", "size(words) AS n_words", "concat_ws(' ', words) AS comment_text"
+    )
     assert_matches_sql(loaded, loading_sql.LOAD_EXPORT, odd_data)
     assert_matches_sql(job.quarantine.read(), loading_sql.EXPORT_REJECTS, odd_data)
 
@@ -105,7 +108,7 @@ def test_revision_scorer(spark, run_interrupted, odd_data, writes_before_stop):
 
 @pytest.mark.parametrize("writes_before_stop", [1, 2])
 def test_product_tracker(spark, run_interrupted, odd_data, writes_before_stop):
-    model = fixed_model(spark, odd_data, "svm_wide", 100_000)
+    model = fixed_model(spark, odd_data, "svm_wide")
     job = run_interrupted(ProductTracker, FEED, model, writes_before_stop=writes_before_stop)
     assert_matches_sql(job.result(), scoring_sql.STREAM_SVM_UPSERT, odd_data)
     newest = "SELECT doc_id, max(revision) AS revision FROM comment_feed GROUP BY doc_id"

@@ -40,7 +40,8 @@ def test_split_refuses_rows_without_an_id(spark):
 
 @pytest.mark.parametrize(("negatives", "positives"), [(30_000, 70_001), (9_000, 1), (50, 50), (0, 9), (0, 0)])
 def test_balance_keeps_exactly_the_smallest_digests(spark, negatives, positives):
-    by_digest = (sorted(ids, key=brute_force.digest) for ids in (range(negatives), range(negatives, negatives + positives)))
+    members = (range(negatives), range(negatives, negatives + positives))
+    by_digest = (sorted(ids, key=brute_force.digest) for ids in members)
     expected = {doc_id for ids in by_digest for doc_id in ids[: min(negatives, positives)]}
     assert ids_of(sampling.balance(classes(spark, negatives, positives))) == expected
 

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from starsift import session
 from starsift.classifiers import DecisionTree, LinearSvm, NaiveBayes
@@ -24,7 +23,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     table = Table(spark, tmp_path)
     table.replace(spark.range(3))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('stop')) AS id")
     for write in (table.replace, lambda rows: table.append(rows, "late")):
         with pytest.raises(PySparkException, match="stop"):
             write(failing)
@@ -83,7 +82,8 @@ def test_loading_fails_clearly(spark, tiny_data, tmp_path):
 
 def test_model_table_is_fetched_in_portions(spark, tiny_data):
     models = load_models(spark, inputs.location(tiny_data, inputs.SVM_MODELS), at_once=2)
-    assert {name: model.width for name, model in models} == {"svm_plain": 10_000, "svm_tuned": 10_000, "svm_wide": 100_000}
+    widths = {name: model.width for name, model in models}
+    assert widths == {"svm_plain": 10_000, "svm_tuned": 10_000, "svm_wide": 100_000}
 
 
 def test_json_source_with_its_own_field_names(spark, tmp_path):

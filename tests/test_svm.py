@@ -34,7 +34,8 @@ def test_five_iterations_beat_every_constant_model(spark, data):
 
 def test_converged_fit_is_close_to_an_independent_lower_bound(spark, data):
     train = Features.of(brute_force.labelled(data))
-    assert 0 <= checked_objective(svm.svm_converged_fit(spark, data), train) - brute_force.svm_lower_bound(train) <= 0.01
+    objective = checked_objective(svm.svm_converged_fit(spark, data), train)
+    assert 0 <= objective - brute_force.svm_lower_bound(train) <= 0.01
 
 
 def test_trace_describes_the_iterations_of_one_run(spark, odd_data):
@@ -88,7 +89,8 @@ def test_balanced_holdout(spark, shop_data):
     kept = Features.of([row for label in (0, 1) for row in [row for row in train if row["classify"] == label][:quota]])
 
     rows = sorted(svm.svm_balanced_holdout(spark, shop_data).collect())
-    assert [row[:3] for row in rows] == [(label, quota, sum(row["classify"] == label for row in test)) for label in (0, 1)]
+    tested = Counter(row["classify"] for row in test)
+    assert [row[:3] for row in rows] == [(label, quota, tested[label]) for label in (0, 1)]
     baseline = brute_force.naive_bayes_accuracy(kept, Features.of(test, idf=kept.idf))
     assert sum(row.n_correct for row in rows) / len(test) >= baseline - 0.05
 

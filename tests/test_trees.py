@@ -60,7 +60,8 @@ def test_holdout_equals_the_greedy_tree(spark, data):
     train, test = brute_force.holdout(data)
     rows = trees.tree_holdout(spark, data).collect()
     assert {row.doc_id: row.label for row in rows} == dict(zip(test.ids, test.labels))
-    assert np.mean([row.label == row.prediction for row in rows]) == pytest.approx(presence_tree_accuracy(train, test, 5))
+    accuracy = np.mean([row.label == row.prediction for row in rows])
+    assert accuracy == pytest.approx(presence_tree_accuracy(train, test, 5))
 
 
 def test_depth_sweep_equals_trees_grown_to_each_depth(spark, data):
@@ -92,7 +93,8 @@ def test_indexed_tree_writes_rules_and_keeps_unseen_values(spark, tmp_path):
 
 
 def test_more_bins_split_on_token_counts_among_three_labels(spark):
-    comments = examples(spark, [(["", ""], "none"), ("so", "some"), ("so so", "some"), ("so so so", "many")], label_type="STRING")
+    named = [(["", ""], "none"), ("so", "some"), ("so so", "some"), ("so so so", "many")]
+    comments = examples(spark, named, label_type="STRING")
     for max_bins, errors in [(2, 1), (32, 0)]:
         predictions = score(comments, DecisionTree(max_bins=max_bins).fit(comments), ["label", "prediction"])
         assert predictions.where("label <> prediction").count() == errors
@@ -126,11 +128,11 @@ def test_idf_scope_comparison(spark, odd_data):
     train, test = brute_force.holdout(odd_data)
     own_idf = Features.of(brute_force.split(brute_force.labelled(odd_data))[1])
     svm = LinearSvm().fit(inputs.holdout(spark, odd_data).train)
+    rules = trees.tree_rules(spark, odd_data).collect()
     expected = {}
     for scope, side in [("training", test), ("batch", own_idf)]:
         expected["nb", scope] = brute_force.naive_bayes_accuracy(train, side)
         expected["svm", scope] = np.mean((side.times(svm.coefficients) + svm.intercept > 0) == side.labels)
-        rules = trees.tree_rules(spark, odd_data).collect()
         expected["tree", scope] = np.mean(sum(meeting(r.rule_text, side) * r.prediction for r in rules) == side.labels)
     rows = trees.idf_scope_comparison(spark, odd_data).collect()
     assert {(row.classifier, row.idf_scope): row.accuracy for row in rows} == pytest.approx(expected)

@@ -15,7 +15,8 @@ def assert_close_to_the_true_top(report, true_counts: Counter) -> None:
     rows, total = sorted(report.collect(), key=lambda row: row.word_rank), true_counts.total()
     assert [row.word_rank for row in rows] == list(range(1, min(100, len(true_counts)) + 1))
     assert rows == sorted(rows, key=lambda row: (-row.n_estimate, row.word))
-    assert all(row.word in true_counts and abs(row.n_estimate - true_counts[row.word]) <= total / 10_000 for row in rows)
+    assert all(row.word in true_counts for row in rows)
+    assert all(abs(row.n_estimate - true_counts[row.word]) <= total / 10_000 for row in rows)
     omitted = [true_counts[word] for word in true_counts.keys() - {row.word for row in rows}]
     assert max(omitted, default=0) <= min(true_counts[row.word] for row in rows) + total / 5_000
 
@@ -54,7 +55,7 @@ def test_estimates_without_rows(spark, empty_data):
 
 
 def test_ranks_run_on_across_partitions_and_ties(spark):
-    counts = spark.range(5_000).select(F.col("id").cast("string").alias("word"), F.least(F.col("id") % 9, F.lit(2)).alias("n"))
+    counts = spark.range(5_000).selectExpr("string(id) AS word", "least(id % 9, 2) AS n")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = words.rank_words(counts).collect()
     assert [row.word_rank for row in sorted(ranked, key=lambda row: (-row.n, row.word))] == list(range(1, 5_001))
