@@ -15,6 +15,8 @@ from starsift.classifiers import Classifier, ConvergedSvm, DecisionTree, LinearS
 from starsift.operators import labels, metrics, quality, sampling, words
 from starsift.operators.features import DEFAULT_WIDTH
 from starsift.plans import exports, incremental, ingest, scoring, training
+from starsift.plans.backfill import MONTHS_PER_JOB, score_by_month
+from starsift.plans.upsert import CurrentPredictions
 from starsift.queries.catalog import ready_made
 from starsift.session import build_session
 from starsift.sources.comments import FEED_SCHEMA, Source, read_comments
@@ -114,7 +116,7 @@ def score(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def upsert(spark: SparkSession, args: Arguments) -> DataFrame:
     """Start a table of current predictions from a collection or, with --feed, merge a feed into it."""
-    table = scoring.CurrentPredictions(spark, args.output, _model(spark, args))
+    table = CurrentPredictions(spark, args.output, _model(spark, args))
     if args.feed:
         table.merge(read_comments(spark, _source(args), FEED_SCHEMA))
     else:
@@ -125,7 +127,7 @@ def upsert(spark: SparkSession, args: Arguments) -> DataFrame:
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score an archive into monthly folders, carrying on where an earlier run stopped."""
     archive = read_comments(spark, _source(args))
-    predictions = scoring.backfill(archive, _model(spark, args), args.output, args.months_per_job)
+    predictions = score_by_month(archive, _model(spark, args), args.output, args.months_per_job)
     return predictions.groupBy("posted_month").count().orderBy("posted_month")
 
 
@@ -230,7 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     command(evaluate, source, labelled, model)
     command(score, source, model, output)
     command(upsert, source, model, output)("--feed", action="store_true", help="the source is a feed of revisions")
-    command(backfill, source, model, output)("--months-per-job", type=int, default=scoring.MONTHS_PER_JOB)
+    command(backfill, source, model, output)("--months-per-job", type=int, default=MONTHS_PER_JOB)
 
     add = command(stream, source, model, output)
     add("job", choices=[*PLAIN_STREAMS, *SCORING_STREAMS])

@@ -1,31 +1,21 @@
-"""Scoring comments with saved models: in one go, by upsert, or month by month."""
+"""Scoring comments with saved models."""
 
 from __future__ import annotations
 
-import logging
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.classifiers import Model, NaiveBayesModel
 from starsift.classifiers.naive_bayes import DETAIL_COLUMNS
 from starsift.operators.counts import fit_idf, fit_idfs
 from starsift.operators.features import hash_tokens, hashed, tf_column, tokenize
-from starsift.operators.ranking import latest
 from starsift.session import cached, staged
 from starsift.sources.comments import Source, read_comments
 from starsift.sources.models import load_model
-from starsift.sources.tables import MergedTable, Table
-
-log = logging.getLogger(__name__)
-
-PREDICTION_SCHEMA = "doc_id BIGINT, revision INT, product_id BIGINT, margin DOUBLE, prediction DOUBLE"
-PREDICTION_COLUMNS = ("doc_id", "revision", "product_id", "margin", "prediction")
-UNKNOWN_MONTH = "unknown"
-MONTHS_PER_JOB = 6
+from starsift.sources.tables import Table
 
 # Jobs that compare models send out the weights of at most this many at a time.
 MODELS_PER_PASS = 16
@@ -100,77 +90,5 @@ def product_opinion(predictions: DataFrame) -> DataFrame:
     return totals.withColumn("positive_share", F.col("n_positive") / F.col("n_comments"))
 
 
-class CurrentPredictions:
-    """A table with the prediction for the highest revision of every comment.
-
-    Merging a feed scores and writes only that feed. The model must have IDF weights, so that a
-    prediction does not depend on the feed it came in.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, model: Model):
-        self.model = require_idf(model)
-        self.table = MergedTable(
-            spark,
-            location,
-            f"{PREDICTION_SCHEMA}, from_feed BOOLEAN",
-            merge=lambda rows: latest(rows, "doc_id", ["revision", "from_feed"]),
-        )
-
-    def start_from(self, comments: DataFrame) -> None:
-        """Replace the table with the predictions for a collection, whose rows count as revision 0."""
-        self.table.replace(self._score(comments.withColumn("revision", F.lit(0)), from_feed=False))
-
-    def merge(self, feed: DataFrame) -> None:
-        """Update rewritten comments and insert unknown ones. At equal revisions the feed wins.
-
-        Only revisions decide, so feeds can be merged in any order and any number of times.
-        """
-        self.table.upsert(self.table.merge(self._score(feed, from_feed=True)), batch=uuid.uuid4().hex)
-
-    def read(self) -> DataFrame:
-        return self.table.read().select(*PREDICTION_COLUMNS)
-
-    def _score(self, comments: DataFrame, from_feed: bool) -> DataFrame:
-        return score(comments, self.model, PREDICTION_COLUMNS).withColumn("from_feed", F.lit(from_feed))
-
-
-def backfill(comments: DataFrame, model: Model, output: str, months_per_job: int = MONTHS_PER_JOB) -> DataFrame:
-    """Score an archive into one folder per ``posted_month``, and return all predictions as stored.
-
-    Months are committed in groups of ``months_per_job``, which is the most work that a stop can cost.
-    A restart keeps the finished months and scores only the others.
-    """
-    dated = comments.withColumn("posted_month", _month(F.col("posted_at")))
-    predictions = score(dated, require_idf(model), ["doc_id", *verdict_columns(model), "posted_month"])
-    table = Table(comments.sparkSession, output, predictions.schema, partition_by="posted_month")
-    months = {row.posted_month for row in dated.select("posted_month").distinct().collect()}
-    pending = sorted(months - table.partitions())
-    for start in range(0, len(pending), months_per_job):
-        group = pending[start : start + months_per_job]
-        table.append(predictions.where(F.col("posted_month").isin(group)), batch=group[0])
-        log.info("Scored the months %s", ", ".join(group))
-    return table.read()
-
-
-def monthly_totals(predictions: DataFrame) -> DataFrame:
-    return predictions.groupBy("posted_month").agg(
-        F.count("*").alias("n_comments"),
-        F.count_if(F.col("prediction") == 1).alias("n_positive"),
-        F.avg("margin").alias("mean_margin"),
-    )
-
-
 def verdict_columns(model: Model) -> list[str]:
     return ["margin", "prediction"] if model.has_margin else ["prediction"]
-
-
-def require_idf(model: Model) -> Model:
-    if model.idf is None:
-        raise ValueError("This job scores in batches and needs a model with fixed IDF weights; see with_idf_of().")
-    return model
-
-
-def _month(posted_at: Column) -> Column:
-    day = posted_at.cast("date")
-    name = F.concat(F.lpad(F.year(day), 4, "0"), F.lit("-"), F.lpad(F.month(day), 2, "0"))
-    return F.coalesce(name, F.lit(UNKNOWN_MONTH))

@@ -84,6 +84,8 @@ def train_and_test(
     """
     spark = sides.train.sparkSession
     model = classifier.fit(sides.train)
+    if not model.n_train:
+        log.warning("There are no usable training rows, so the model at %s has learned nothing.", output)
     save_model(spark, model, files.join(output, "model"))
     columns = ["doc_id", "label", *verdict_columns(model)]
     if auc_score and auc_score not in columns:

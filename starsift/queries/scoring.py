@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators import metrics
 from starsift.operators.features import DEFAULT_WIDTH, WIDE_WIDTH
-from starsift.plans import scoring, validation
+from starsift.plans import backfill, scoring, upsert, validation
 from starsift.queries import inputs
 from starsift.queries.inputs import FEED, NB_MODELS, NEW, RATED, SVM_MODELS
 from starsift.session import work_folder
@@ -61,7 +61,7 @@ def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the new comments into a table, then merge the feed's rewrites and additions into it."""
     model = inputs.with_training_idf(spark, data_dir, inputs.nb_model(spark, data_dir, "nb_plain"))
-    table = scoring.CurrentPredictions(spark, work_folder(spark, "predictions"), model)
+    table = upsert.CurrentPredictions(spark, work_folder(spark, "predictions"), model)
     table.start_from(inputs.comments(spark, data_dir, NEW))
     table.merge(read_comments(spark, inputs.source(data_dir, FEED), FEED_SCHEMA))
     return table.read()
@@ -71,7 +71,7 @@ def score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the rated archive with ``svm_tuned`` into monthly folders, and sum up each month."""
     model = inputs.with_training_idf(spark, data_dir, inputs.svm_model(spark, data_dir, "svm_tuned"))
     archive = inputs.comments(spark, data_dir, RATED)
-    return scoring.monthly_totals(scoring.backfill(archive, model, work_folder(spark, "backfill")))
+    return backfill.monthly_totals(backfill.score_by_month(archive, model, work_folder(spark, "backfill")))
 
 
 def stream_nb_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,16 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A storage level's name. With NONE, jobs hash again instead of caching, for clusters short of local disk.
+CACHE_LEVEL_SETTING = "spark.starsift.cacheLevel"
 
-# Streams accept rows however late, so their state grows with the keys seen and belongs on disk.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Training runs many short queries of the same shape. These let them share generated code and start sooner.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams accept rows however late, so their state grows with the keys seen and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -77,10 +83,11 @@ def staged(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a block. Lost partitions are recomputed."""
-    if frame.storageLevel != StorageLevel.NONE:
+    level = getattr(StorageLevel, frame.sparkSession.conf.get(CACHE_LEVEL_SETTING, "MEMORY_AND_DISK_DESER"))
+    if level == StorageLevel.NONE or frame.storageLevel != StorageLevel.NONE:
         yield frame
         return
-    frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    frame.persist(level)
     try:
         yield frame
     finally:

@@ -14,9 +14,7 @@ from starsift.sources import files
 from starsift.sources.tables import Table
 
 # Whole-number labels widen to DOUBLE in the reader, so one schema serves ratings and 0/1 labels.
-COMMENT_SCHEMA = (
-    "doc_id BIGINT, product_id BIGINT, posted_at TIMESTAMP_NTZ, words ARRAY<STRING>, classify DOUBLE"
-)
+COMMENT_SCHEMA = "doc_id BIGINT, product_id BIGINT, posted_at TIMESTAMP_NTZ, words ARRAY<STRING>, classify DOUBLE"
 FEED_SCHEMA = "doc_id BIGINT, revision INT, product_id BIGINT, posted_at TIMESTAMP_NTZ, words ARRAY<STRING>"
 
 # Stored bytes per core: below the first a task is not worth starting, above the second a scan fills the cores.
@@ -43,13 +41,16 @@ class Source:
     id_field: str = "doc_id"
     label_field: str = "classify"
 
+    def __post_init__(self):
+        object.__setattr__(self, "location", self.location and str(self.location))
+
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """Read as a batch, with the stored schema if none is declared. Result tables can be read too."""
         location = self.location
-        if location and self.format == "parquet" and (folders := Table(spark, location).folders()):
-            if not folders[-1].endswith("-full"):
+        if location and self.format == "parquet" and (table := Table(spark, location)).folders():
+            if not table.is_compact():
                 raise ValueError(f"The table at {location} holds unmerged batches; compact it first.")
-            location = folders[-1]
+            (location,) = table.folders()
         return self._load(spark.read, location, schema)
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:

@@ -68,15 +68,19 @@ def save_model(
 
     ``extras`` are further one-element columns, for state that must change together with the model.
     """
-    values = {"kind": model.kind, "model_name": model.kind, "width": model.width}
-    values |= {field.name: getattr(model, field.name) for field in dataclasses.fields(model)}
-    if isinstance(model, NaiveBayesModel):
-        values["log_weights"] = list(model.log_weights)
-    if isinstance(model, TreeModel):
-        values["nodes"] = [{"node_id": number, **node._asdict()} for number, node in model.nodes.items()]
-    types = _COLUMN_TYPES | {"labels": None if values.get("labels") else _DOUBLES}
-    columns = {name: pa.array([value], types[name]) for name, value in values.items()}
-    return Table(spark, location).replace(spark.createDataFrame(pa.table(columns | dict(extras or {}))))
+    row = pa.table(_as_columns(model) | dict(extras or {}))
+    return Table(spark, location).replace(spark.createDataFrame(row))
+
+
+def pin_model(spark: SparkSession, model: Model, location: str) -> Model:
+    """Record the model of a job that scores in batches, and refuse any other when the job is resumed."""
+    if model.idf is None:
+        raise ValueError("This job scores in batches, so it needs a model with fixed IDF weights.")
+    if not Table(spark, location).folders():
+        save_model(spark, model, location)
+    elif _as_columns(load_model(spark, location)) != _as_columns(model):
+        raise ValueError(f"This job was started with another model or IDF. Resume it with the one at {location}.")
+    return model
 
 
 def model_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -97,7 +101,7 @@ def load_model(spark: SparkSession, location: str, name: str | None = None, widt
         raise MissingModelError(f"There is no model named {name!r} at {location}")
     if len(found) > 1:
         raise MissingModelError(f"{location} holds several models; name the one to load")
-    model = model_from_row(found[0])
+    model = _from_row(found[0])
     if width not in (None, model.width):
         raise WidthMismatchError(f"The model at {location} has width {model.width}, but the features have {width}.")
     return model
@@ -109,10 +113,38 @@ def load_models(spark: SparkSession, location: str, at_once: int = 16) -> Iterat
     names = sorted(row.model_name for row in rows.select("model_name").collect())
     for start in range(0, len(names), at_once):
         fetched = rows.where(F.col("model_name").isin(names[start : start + at_once])).toArrow()
-        yield from ((row["model_name"], model_from_row(row)) for row in fetched.to_pylist())
+        yield from ((row["model_name"], _from_row(row)) for row in fetched.to_pylist())
+
+
+def naive_bayes_parameters(stored: DataFrame) -> DataFrame:
+    """A stored Naive Bayes model as one row per label and bucket."""
+    classes = stored.select(F.inline(F.arrays_zip("labels", "n_rows", "log_priors", "log_weights")))
+    buckets = classes.select("*", F.posexplode("log_weights").alias("bucket", "log_weight"))
+    return buckets.select(
+        F.col("labels").alias("label"), "bucket", "n_rows", F.col("log_priors").alias("log_prior"), "log_weight"
+    )
 
 
-def model_from_row(row: Mapping) -> Model:
+def svm_parameters(stored: DataFrame) -> DataFrame:
+    """A stored SVM as one row per bucket, with the intercept in ``INTERCEPT_BUCKET``."""
+    weights = F.posexplode(F.array_prepend("coefficients", F.col("intercept"))).alias("place", "weight")
+    return stored.select(weights, "objective").select(
+        (F.col("place") + INTERCEPT_BUCKET).alias("bucket"), "weight", "objective"
+    )
+
+
+def _as_columns(model: Model) -> dict[str, pa.Array]:
+    values = {"kind": model.kind, "model_name": model.kind, "width": model.width}
+    values |= {field.name: getattr(model, field.name) for field in dataclasses.fields(model)}
+    if isinstance(model, NaiveBayesModel):
+        values["log_weights"] = list(model.log_weights)
+    if isinstance(model, TreeModel):
+        values["nodes"] = [{"node_id": number, **node._asdict()} for number, node in model.nodes.items()]
+    types = _COLUMN_TYPES | {"labels": None if values.get("labels") else _DOUBLES}
+    return {name: pa.array([value], types[name]) for name, value in values.items()}
+
+
+def _from_row(row: Mapping) -> Model:
     idf = None if row.get("idf") is None else np.array(row["idf"])
     if "coefficients" in row:
         settings = {field.name: row.get(field.name) for field in dataclasses.fields(SvmModel)}
@@ -139,20 +171,3 @@ def model_from_row(row: Mapping) -> Model:
         }
         return TreeModel(tuple(row["labels"]), nodes, idf)
     raise MissingModelError(f"These columns are not those of a model: {', '.join(row)}")
-
-
-def naive_bayes_parameters(stored: DataFrame) -> DataFrame:
-    """A stored Naive Bayes model as one row per label and bucket."""
-    classes = stored.select(F.inline(F.arrays_zip("labels", "n_rows", "log_priors", "log_weights")))
-    buckets = classes.select("*", F.posexplode("log_weights").alias("bucket", "log_weight"))
-    return buckets.select(
-        F.col("labels").alias("label"), "bucket", "n_rows", F.col("log_priors").alias("log_prior"), "log_weight"
-    )
-
-
-def svm_parameters(stored: DataFrame) -> DataFrame:
-    """A stored SVM as one row per bucket, with the intercept in ``INTERCEPT_BUCKET``."""
-    weights = F.posexplode(F.array_prepend("coefficients", F.col("intercept"))).alias("place", "weight")
-    return stored.select(weights, "objective").select(
-        (F.col("place") + INTERCEPT_BUCKET).alias("bucket"), "weight", "objective"
-    )

@@ -71,6 +71,10 @@ class Table:
                     break
         return current
 
+    def is_compact(self) -> bool:
+        """Whether the table is one ``full`` folder, without batches added since."""
+        return [folder.endswith("-full") for folder in self.folders()] == [True]
+
     def partitions(self) -> set[str]:
         """The values of the partition column, from the names of their folders."""
         names = (files.matching(self.spark, folder, f"{self.partition_by}=*") for folder in self.folders())
@@ -124,7 +128,7 @@ class MergedTable(Table):
         self.replace(self.read())
 
     def read(self) -> DataFrame:
-        return self.merge(super().read())
+        return super().read() if self.is_compact() else self.merge(super().read())
 
     def look_up(self, batch: DataFrame, key: str) -> DataFrame:
         """The merged rows for the keys of a batch. Row groups outside the range of those keys are skipped."""

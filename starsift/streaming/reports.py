@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.classifiers import Model
 from starsift.operators import labels, metrics, words
-from starsift.plans.scoring import require_idf, score
+from starsift.plans.scoring import score
 from starsift.sources.comments import COMMENT_SCHEMA, Source
+from starsift.sources.models import pin_model
 from starsift.sources.tables import Table
 from starsift.streaming.job import StreamingJob
 
@@ -43,7 +44,7 @@ class DailyAccuracy(StreamingJob):
 
     def __init__(self, spark: SparkSession, source: Source, output: str, model: Model):
         super().__init__(spark, source, output)
-        self.model = require_idf(model)
+        self.model = pin_model(spark, model, self.folder("model"))
         schema = "posted_day DATE, n_comments BIGINT, n_correct BIGINT, accuracy DOUBLE"
         self.days = Table(spark, self.folder("days"), schema)
 

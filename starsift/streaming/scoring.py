@@ -8,9 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.classifiers import Model
 from starsift.operators.ranking import latest
-from starsift.plans.scoring import PREDICTION_COLUMNS, PREDICTION_SCHEMA, require_idf, score
+from starsift.plans.scoring import score
+from starsift.plans.upsert import PREDICTION_COLUMNS, PREDICTION_SCHEMA
 from starsift.session import cached
 from starsift.sources.comments import FEED_SCHEMA, Source, spread
+from starsift.sources.models import pin_model
 from starsift.sources.tables import MergedTable, Table
 from starsift.streaming.job import StreamingJob
 
@@ -28,7 +30,7 @@ class RevisionScorer(StreamingJob):
 
     def __init__(self, spark: SparkSession, source: Source, output: str, model: Model):
         super().__init__(spark, source, output)
-        self.model = require_idf(model)
+        self.model = pin_model(spark, model, self.folder("model"))
         schema = "doc_id BIGINT, revision INT, margin DOUBLE, prediction DOUBLE"
         self.predictions = Table(spark, self.folder("predictions"), schema)
 
@@ -67,7 +69,7 @@ class ProductTracker(StreamingJob):
 
     def __init__(self, spark: SparkSession, source: Source, output: str, model: Model):
         super().__init__(spark, source, output)
-        self.model = require_idf(model)
+        self.model = pin_model(spark, model, self.folder("model"))
         self.predictions = MergedTable(spark, self.folder("predictions"), PREDICTION_SCHEMA, merge=_newest)
         schema = f"product_id BIGINT, n_comments BIGINT, n_positive BIGINT, margin_sum {_EXACT_SUM}"
         self.products = MergedTable(spark, self.folder("products"), schema, merge=_add_up)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starsift.plans import scoring
+from starsift.plans import backfill, scoring, upsert
 from starsift.queries import inputs, loading_sql, naive_bayes_sql, scoring_sql, validation_sql, words_sql
 from starsift.queries.inputs import EXPORT, FEED, NEW, RATED, TEST, TRAIN
 from starsift.session import SESSION_SETTINGS
@@ -117,19 +117,20 @@ def test_product_tracker(spark, run_interrupted, odd_data, writes_before_stop):
 
 def test_backfill_keeps_finished_months_and_redoes_unfinished_ones(spark, odd_data, tmp_path):
     archive, model = inputs.comments(spark, odd_data, RATED), fixed_model(spark, odd_data, "svm_tuned")
-    with stop_after_writes(2):
-        scoring.backfill(archive, model, tmp_path, months_per_job=2)
-    finished, unfinished = sorted(tmp_path.iterdir())
+    # The writes are the model and two groups of months.
+    with stop_after_writes(3):
+        backfill.score_by_month(archive, model, tmp_path, months_per_job=2)
+    finished, unfinished = sorted(tmp_path.glob("predictions/*"))
     (unfinished / "_SUCCESS").unlink()
 
-    predictions = scoring.backfill(archive, model, tmp_path, months_per_job=3)
-    assert_matches_sql(scoring.monthly_totals(predictions), scoring_sql.SCORE_BACKFILL, odd_data)
+    predictions = backfill.score_by_month(archive, model, tmp_path, months_per_job=3)
+    assert_matches_sql(backfill.monthly_totals(predictions), scoring_sql.SCORE_BACKFILL, odd_data)
     for month in finished.glob("posted_month=*"):
-        assert list(tmp_path.glob(f"*/{month.name}")) == [month]
+        assert list(tmp_path.glob(f"predictions/*/{month.name}")) == [month]
 
 
 def test_merging_a_feed_again_or_in_pieces_changes_nothing(spark, odd_data, tmp_path):
-    table = scoring.CurrentPredictions(spark, tmp_path, fixed_model(spark, odd_data, "nb_plain"))
+    table = upsert.CurrentPredictions(spark, tmp_path, fixed_model(spark, odd_data, "nb_plain"))
     table.start_from(inputs.comments(spark, odd_data, NEW))
     feed = inputs.source(odd_data, FEED).read(spark, FEED_SCHEMA)
     for pieces in (["revision > 1", "revision <= 1"], ["true"]):
@@ -145,7 +146,11 @@ def test_scoring_twice_leaves_each_comment_once(spark, odd_data, tmp_path):
     assert rows_of(Table(spark, tmp_path).read()) == first
 
 
-def test_batchwise_jobs_refuse_a_model_without_idf(spark, odd_data, tmp_path):
-    model = replace(fixed_model(spark, odd_data, "nb_plain"), idf=None)
+def test_a_job_resumes_only_with_the_model_and_idf_it_began_with(spark, odd_data, tmp_path):
+    model, feed = fixed_model(spark, odd_data, "nb_plain"), inputs.source(odd_data, FEED)
     with pytest.raises(ValueError, match="fixed IDF"):
-        RevisionScorer(spark, inputs.source(odd_data, FEED), tmp_path, model)
+        RevisionScorer(spark, feed, tmp_path, replace(model, idf=None))
+    RevisionScorer(spark, feed, tmp_path, model)
+    RevisionScorer(spark, feed, tmp_path, fixed_model(spark, odd_data, "nb_plain"))
+    with pytest.raises(ValueError, match="another model or IDF"):
+        RevisionScorer(spark, feed, tmp_path, replace(model, idf=model.idf + 1))

@@ -16,7 +16,7 @@ from starsift.queries import inputs
 from starsift.sources.comments import Source, read_comments
 from starsift.sources.models import MissingModelError, load_model, load_models, save_model
 from starsift.sources.tables import MergedTable, MissingTableError, Table
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -114,6 +114,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in name for name in session.staged(spark.range(3)).inputFiles())
 
 
+def test_a_cache_lasts_for_its_outermost_block_and_can_be_switched_off(spark):
+    rows = spark.range(7)
+    with session.cached(rows):
+        with session.cached(rows.select("id")):
+            pass
+        assert rows.storageLevel.useMemory
+    assert not rows.storageLevel.useMemory
+    with settings(spark, {session.CACHE_LEVEL_SETTING: "NONE"}), session.cached(rows):
+        assert not rows.storageLevel.useMemory
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=session.SHARED_FOLDER_SETTING):
