@@ -67,7 +67,8 @@ def hashed(comments: DataFrame, width: int, *keep: str) -> DataFrame:
     counts = tf_column(width)
     if counts in comments.columns:
         return comments.select(*keep, counts)
-    return hash_tokens(comments, width).select(*keep, once(F.col(counts)).alias(counts))
+    rows = hash_tokens(comments, width)
+    return rows.select(*keep, once(F.col(counts)).alias(counts)).withMetadata(counts, rows.schema[counts].metadata)
 
 
 def tf_column(width: int) -> str:

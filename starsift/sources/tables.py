@@ -56,9 +56,11 @@ class Table:
             self._write(rows, f"part-{batch}")
 
     def has_batch(self, batch: str) -> bool:
-        if not re.fullmatch(_BATCH_NAME, batch):
-            raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
-        return bool(files.matching(self.spark, self.location, f"????????-part-{batch}/_SUCCESS"))
+        return bool(self._batch_folders(batch))
+
+    def read_batch(self, batch: str, schema: StructType) -> DataFrame:
+        """One batch as it was added, with any columns that it has beyond the table's."""
+        return self.spark.read.schema(schema).parquet(*self._batch_folders(batch))
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current rows, oldest first."""
@@ -89,6 +91,12 @@ class Table:
             return reduce(DataFrame.unionByName, map(reader.parquet, folders))
         return reader.parquet(*folders)
 
+    def _batch_folders(self, batch: str) -> list[str]:
+        if not re.fullmatch(_BATCH_NAME, batch):
+            raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
+        markers = files.matching(self.spark, self.location, f"????????-part-{batch}/_SUCCESS")
+        return [files.join(self.location, marker.removesuffix("/_SUCCESS")) for marker in markers]
+
     def _folder_names(self) -> list[re.Match]:
         return list(filter(None, map(_FOLDER_NAME.fullmatch, files.matching(self.spark, self.location, "????????-*"))))
 

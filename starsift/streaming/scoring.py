@@ -78,15 +78,14 @@ class ProductTracker(StreamingJob):
         return self.source.stream(self.spark, FEED_SCHEMA).writeStream.foreachBatch(self.upsert)
 
     def upsert(self, feed: DataFrame, batch_id: int) -> None:
-        scored = score(spread(feed), self.model, PREDICTION_COLUMNS)
-        with cached(_newest(scored)) as arrived:
-            known = self.predictions.look_up(arrived, "doc_id")
-            paired = _packed(arrived, "new").join(_packed(known, "old"), "doc_id", "left")
-            newer = F.col("old").isNull() | (F.col("new.revision") > F.col("old.revision"))
-            with cached(paired.where(newer)) as changes:
-                # The sums go first: until the predictions are written, a replay finds the same changes.
-                self.products.upsert(_add_up(_differences(changes)), str(batch_id))
-                self.predictions.upsert(changes.select("new.*"), str(batch_id))
+        batch = str(batch_id)
+        with cached(score(spread(feed), self.model, PREDICTION_COLUMNS)) as scored:
+            known = self.predictions.look_up(scored, "doc_id").select("doc_id", F.struct("*").alias("replaced"))
+            paired = _newest(scored).join(known, "doc_id", "left")
+            changes = paired.where("replaced IS NULL OR revision > replaced.revision")
+            self.predictions.upsert(changes, batch)
+        # The sums follow from the changes as stored, so a replay after a stop at this point finds the same ones.
+        self.products.upsert(_add_up(_differences(self.predictions.read_batch(batch, changes.schema))), batch)
 
     def result(self) -> DataFrame:
         mean_margin = F.col("margin_sum").cast("double") / F.col("n_comments")
@@ -98,13 +97,10 @@ def _newest(predictions: DataFrame) -> DataFrame:
     return latest(predictions, "doc_id", ["revision"])
 
 
-def _packed(predictions: DataFrame, name: str) -> DataFrame:
-    return predictions.select("doc_id", F.struct(*PREDICTION_COLUMNS).alias(name))
-
-
 def _differences(changes: DataFrame) -> DataFrame:
     """What each new prediction adds to its product, and what each replaced one takes from its own."""
-    signed = changes.select(F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "row"))
+    by_sign = F.create_map(F.lit(1), F.struct(*PREDICTION_COLUMNS), F.lit(-1), "replaced")
+    signed = changes.select(F.explode(by_sign).alias("sign", "row"))
     sign = F.col("sign")
     return signed.where(F.col("row").isNotNull()).select(
         "row.product_id",
