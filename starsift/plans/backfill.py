@@ -36,7 +36,7 @@ def score_by_month(comments: DataFrame, model: Model, output: str, months_per_jo
     pending = sorted(months - table.partitions())
     for start in range(0, len(pending), months_per_job):
         group = pending[start : start + months_per_job]
-        table.append(score(dated.where(_posted_in(group)), model, columns), batch=group[0])
+        table.append(score(dated.where(_posted_in(group)), model, columns))
         log.info("Scored the months %s", ", ".join(group))
     return table.read()
 
@@ -55,10 +55,10 @@ def _month(posted_at: Column) -> Column:
 
 
 def _posted_in(months: Sequence[str]) -> Column:
-    """The rows of some sorted months. The time range adds nothing, except that sources can skip data by it."""
-    posted_at, known = F.col("posted_at"), [month for month in months if month != UNKNOWN_MONTH]
+    """The rows of some months. The time range adds nothing, except that sources can skip data by it."""
+    posted_at = F.col("posted_at")
     within = posted_at.isNull() if UNKNOWN_MONTH in months else F.lit(False)
-    if known:
-        first, last = (F.lit(month).cast("date") for month in (known[0], known[-1]))
-        within |= posted_at.between(first.cast("timestamp_ntz"), F.add_months(last, 1).cast("timestamp_ntz"))
+    if first_days := [F.lit(month).cast("date") for month in months if month != UNKNOWN_MONTH]:
+        start, end = F.array_min(F.array(*first_days)), F.add_months(F.array_max(F.array(*first_days)), 1)
+        within |= posted_at.between(start.cast("timestamp_ntz"), end.cast("timestamp_ntz"))
     return within & F.col("posted_month").isin(*months)

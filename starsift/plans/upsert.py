@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +37,7 @@ class CurrentPredictions:
 
         Only revisions decide, so feeds can be merged in any order and any number of times.
         """
-        self.table.upsert(_newest(self._score(feed, from_feed=True)), batch=uuid.uuid4().hex)
+        self.table.upsert(_newest(self._score(feed, from_feed=True)))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*PREDICTION_COLUMNS)

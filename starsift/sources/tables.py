@@ -3,7 +3,7 @@
 Every write goes to a new numbered folder and counts once Spark has marked it with ``_SUCCESS``::
 
     predictions/00000001-full/            the whole table
-    predictions/00000002-part-batch7/     rows added since, under the name of their batch
+    predictions/00000002-part-7/          rows added since, here by the batch named 7
 
 A stopped write is therefore invisible, a repeated batch is recognised, and nothing is ever deleted.
 Folders before the newest ``full`` one are no longer read. A table has one writer at a time.
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from starsift.sources import files
 
 _BATCH_NAME = r"[\w.-]+"
-_FOLDER_NAME = re.compile(rf"(?P<number>\d{{8}})-(?:(?P<full>full)|part-{_BATCH_NAME})")
+_FOLDER_NAME = re.compile(rf"(?P<number>\d{{8}})-(?:(?P<full>full)|part(?:-{_BATCH_NAME})?)")
 
 
 class MissingTableError(FileNotFoundError):
@@ -50,9 +50,11 @@ class Table:
         """Make ``rows`` the whole table, and return them as stored."""
         return self.spark.read.schema(rows.schema).parquet(self._write(rows, "full"))
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add ``rows``, unless a batch of this name has been added before."""
-        if not self.has_batch(batch):
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add ``rows``, unless they are a named ``batch`` that has been added before."""
+        if batch is None:
+            self._write(rows, "part")
+        elif not self.has_batch(batch):
             self._write(rows, f"part-{batch}")
 
     def has_batch(self, batch: str) -> bool:
@@ -126,7 +128,7 @@ class MergedTable(Table):
         self.merge = merge
         self.max_parts = max_parts
 
-    def upsert(self, rows: DataFrame, batch: str) -> None:
+    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         self.append(rows, batch)
         if len(self.folders()) > self.max_parts:
             self.compact()

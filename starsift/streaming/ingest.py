@@ -17,6 +17,8 @@ class ExportLoader(StreamingJob):
     """Upserts good lines into ``comments`` by ``doc_id``, and puts each bad line into ``quarantine`` once."""
 
     def __init__(self, spark: SparkSession, source: Source, output: str):
+        if source.format == "text":
+            raise ValueError("A streamed export must bring its own line_id; load plain text files as a batch.")
         super().__init__(spark, source, output)
         self.comments = MergedTable(spark, self.folder("comments"), export.LOADED_SCHEMA, merge=last_lines)
         self.quarantine = Table(spark, self.folder("quarantine"), export.REJECTED_SCHEMA)

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from starsift.session import SESSION_SETTINGS
 from tests.odd_tables import write_tables
 from tests.support import examples
 
@@ -17,7 +18,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map={key: value for key, value in SESSION_SETTINGS.items() if "stateStore" not in key})
         # Far from UTC, to show that no result depends on the session's time zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from starsift.plans import tuning, validation
 from starsift.queries import (
     features_sql,
     loading_sql,
@@ -31,6 +32,12 @@ def test_result(spark, data, name):
     assert not spark.sparkContext._jsc.getPersistentRDDs(), "the job left rows cached"
 
 
+@pytest.mark.parametrize(("module", "name"), [(tuning, "nb_width_smoothing_grid"), (validation, "saved_model_ranking")])
+def test_result_when_models_need_several_passes(spark, odd_data, monkeypatch, module, name):
+    monkeypatch.setattr(module, "MODELS_PER_PASS", 4)
+    assert_matches_sql(JOBS[name](spark, odd_data), SQL[name], odd_data)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starsift.classifiers import ConvergedSvm, NaiveBayes
 from starsift.plans import backfill, scoring, upsert
 from starsift.queries import inputs, loading_sql, naive_bayes_sql, scoring_sql, validation_sql, words_sql
 from starsift.queries.inputs import EXPORT, FEED, NEW, RATED, TEST, TRAIN
@@ -21,7 +22,7 @@ from starsift.streaming.ingest import ExportLoader
 from starsift.streaming.reports import DailyAccuracy, WordReport
 from starsift.streaming.scoring import ProductTracker, RevisionScorer
 from starsift.streaming.training import NaiveBayesTrainer
-from tests.support import assert_matches_sql, rows_of, settings
+from tests.support import assert_matches_sql, frame, rows_of, settings
 
 
 class Stopped(Exception):
@@ -129,6 +130,31 @@ def test_backfill_keeps_finished_months_and_redoes_unfinished_ones(spark, odd_da
         assert list(tmp_path.glob(f"predictions/*/{month.name}")) == [month]
 
 
+def test_backfill_loses_no_row_at_the_edges_of_the_calendar(spark, five_comments, tmp_path):
+    months = {
+        "0001-01-01 00:00:00": "0001-01",
+        "2024-02-29 23:59:59.999999": "2024-02",
+        "2024-03-01 00:00:00": "2024-03",
+        "+10000-01-01 00:00:00": "+10000-01",
+        None: "unknown",
+    }
+    archive = frame(spark, enumerate(months), "doc_id BIGINT, time STRING").selectExpr(
+        "doc_id", "cast(time AS TIMESTAMP_NTZ) AS posted_at", "array('good') AS words"
+    )
+    predictions = backfill.score_by_month(archive, NaiveBayes().fit(five_comments), tmp_path, months_per_job=3)
+    assert rows_of(predictions.select("doc_id", "posted_month")) == list(enumerate(months.values()))
+
+
+def test_training_survives_the_loss_of_its_cached_rows(spark, odd_data):
+    examples, classifier = inputs.examples(spark, odd_data), ConvergedSvm(max_iter=3)
+    objectives = []
+    for model in classifier.iterate(examples):
+        objectives.append(model.objective)
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+    assert objectives == pytest.approx([model.objective for model in classifier.iterate(examples)])
+
+
 def test_merging_a_feed_again_or_in_pieces_changes_nothing(spark, odd_data, tmp_path):
     table = upsert.CurrentPredictions(spark, tmp_path, fixed_model(spark, odd_data, "nb_plain"))
     table.start_from(inputs.comments(spark, odd_data, NEW))
