@@ -12,6 +12,7 @@ from starsift.operators.sampling import class_sizes
 
 def fit_label_index(examples: DataFrame) -> DataFrame:
     """Each ``label`` with its ``label_index``: from 0, most frequent first, ties by the smaller label."""
+    # The window runs over the class sizes, so it sees one row per label.
     place = F.row_number().over(Window.orderBy(F.desc("n"), "label"))
     return class_sizes(examples).select("label", (place - 1).alias("label_index"))
 

@@ -117,6 +117,14 @@ def roc_curve(scored: DataFrame, score: str, cutoffs_per_unit: int = 100) -> Dat
     )
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """For each ``band`` of ``probability_1``, from 0: the mean probability and the true share of label 1."""
+    banded = scored.withColumn("band", F.least((F.col("probability_1") * bands).cast("int"), F.lit(bands - 1)))
+    return _aggregate(
+        banded, ["band"], n="count(*)", mean_probability="avg(probability_1)", positive_share="avg(label)"
+    )
+
+
 def score_quantiles(scored: DataFrame, score: str, by: str, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """Each group's size ``n`` and its estimated score quantiles ``p10``, ``p50`` and so on."""
     levels = [percent / 100 for percent in percents]

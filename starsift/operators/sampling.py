@@ -47,6 +47,11 @@ def with_fold(frame: DataFrame, n_folds: int, key: str = "doc_id", seed: int = D
     return frame.withColumn("fold", draw(key, n_folds, seed).cast("int"))
 
 
+def with_slice(frame: DataFrame, n_slices: int, key: str = "doc_id", seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``slice``, from 0. It is drawn under the next seed, so it is independent of the split."""
+    return frame.withColumn("slice", draw(key, n_slices, seed + 1).cast("int"))
+
+
 def class_sizes(examples: DataFrame) -> DataFrame:
     return examples.groupBy("label").agg(F.count("*").alias("n"))
 

@@ -44,11 +44,7 @@ def write_examples(examples: DataFrame, output: str, width: int = DEFAULT_WIDTH,
             return Table(spark, output).replace(weighted)
         # Rows grow some 500 times, so they are dealt out by their dense size while they are still sparse.
         tasks = max(spark.sparkContext.defaultParallelism, rows.count() * width // _DENSE_VALUES_PER_TASK)
-        options = {
-            "parquet.block.row.count.limit": str(1 + _DENSE_VALUES_PER_ROW_GROUP // width),
-            "parquet.column.statistics.enabled#features.list.element": "false",
-            "parquet.size.statistics.enabled": "false",
-        }
+        options = {"parquet.block.row.count.limit": str(1 + _DENSE_VALUES_PER_ROW_GROUP // width)}
         arrays = features.densify(weighted.repartition(tasks, "doc_id"))
         return Table(spark, output, write_options=options).replace(arrays)
 

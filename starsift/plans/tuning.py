@@ -66,6 +66,15 @@ def cross_validate(examples: DataFrame, classifier: NaiveBayes = NaiveBayes(), n
     return all_folds.join(results, "fold", "left").fillna(0, "n_test")
 
 
+def learning_curve(sides: Split, width: int = DEFAULT_WIDTH, steps: int = 5) -> DataFrame:
+    """Naive Bayes on growing shares of the training rows. One pass counts slices, which then add up."""
+    totals = bucket_totals(sampling.with_slice(sides.train, steps), [width], "slice", "label").toArrow()
+    counts = (ClassCounts.from_arrow(totals.filter(pc.field("slice") <= last), width) for last in range(steps))
+    models = list(map(NaiveBayes(width).from_counts, counts))
+    descriptions = [(used / steps, model.n_train) for used, model in enumerate(models, 1)]
+    return judge(sides.test, models, descriptions, "training_share DOUBLE, n_train BIGINT")
+
+
 def width_smoothing_grid(
     sides: Split,
     widths: Sequence[int] = (DEFAULT_WIDTH, WIDE_WIDTH),

@@ -39,6 +39,7 @@ def rank_models(examples: DataFrame, models: Iterable[tuple[str, Model]]) -> Dat
         *(F.count_if(cell).alias(name) for name, cell in cells.items()),
         F.avg((predicted == actual).cast("double")).alias("accuracy"),
     )
+    # The window runs over the totals, so it sees one row per model.
     best_first = Window.orderBy((F.col("tp") + F.col("tn")).desc())
     named = names.join(results, "model", "left").drop("model").fillna(0, list(cells))
     return named.withColumn("model_rank", F.rank().over(best_first))

@@ -109,6 +109,11 @@ def nb_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.cross_validate(inputs.examples(spark, data_dir))
 
 
+def nb_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy with one fifth up to all of the training rows, to see whether more labels would help."""
+    return tuning.learning_curve(inputs.holdout(spark, data_dir))
+
+
 def nb_width_smoothing_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy at two hash widths and three smoothing values."""
     return tuning.width_smoothing_grid(inputs.holdout(spark, data_dir))

@@ -8,6 +8,7 @@ from starsift.queries.sql_parts import (
     COMMENT_TOKENS,
     DRAW,
     FIVE_STARS_OR_FEWER,
+    IN_TRAINING,
     MEASURES,
     PROSE_TOKENS,
     STARS,
@@ -113,6 +114,14 @@ NB_CROSS_VALIDATION = union_all(
     for fold in range(5)
 )
 
+NB_LEARNING_CURVE = union_all(
+    _tested(
+        split(f"{_LABELLED} AND (NOT {IN_TRAINING} OR ('0x' || md5('43:' || doc_id)[:8])::BIGINT % 5 < {fifths})"),
+        f"SELECT {fifths} / 5 AS training_share, (SELECT count(*) FROM train) AS n_train, {_HITS}",
+    )
+    for fifths in range(1, 6)
+)
+
 NB_WIDTH_SMOOTHING_GRID = union_all(
     _tested(_HOLDOUT, f"SELECT {width} AS width, {smoothing}::DOUBLE AS smoothing, {_HITS}", width, smoothing)
     for width in (10_000, 100_000)

@@ -37,6 +37,12 @@ def auc_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.auc_by_score(inputs.examples(spark, data_dir, TEST), model)
 
 
+def nb_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of positives at each tenth of the ``nb_plain`` posterior, to see how far it can be trusted."""
+    model = inputs.nb_model(spark, data_dir, "nb_plain")
+    return metrics.calibration(score(inputs.examples(spark, data_dir, TEST), model, ["label", "probability_1"]))
+
+
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved SVM's ROC area, estimated from quantile sketches instead of a full ranking."""
     models = load_models(spark, inputs.location(data_dir, SVM_MODELS))

@@ -28,6 +28,13 @@ AUC_BY_SCORE = statement(
     ),
 )
 
+NB_CALIBRATION = statement(
+    scored_by("nb_plain", _LABELLED),
+    """SELECT least(floor(probability_1 * 10), 9)::INT AS band, count(*) AS n,
+        avg(probability_1) AS mean_probability, avg(label) AS positive_share
+    FROM scored GROUP BY band""",
+)
+
 SVM_ROC_CURVE = statement(
     scored_by("svm_plain", _LABELLED),
     """totals AS (

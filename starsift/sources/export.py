@@ -40,6 +40,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The reason is the first that applies of ``blank``, ``not_object`` (not exactly one valid JSON
     object), ``bad_id`` (no 64-bit integer ``doc_id``) and ``bad_words`` (``words`` is no list).
+    Only lines with a reason keep their text, so that no comment is held twice.
     """
     line = F.col("json_line")
     fields = F.from_json(line, "doc_id BIGINT, words ARRAY<STRING>, classify VARIANT", _STRICT_JSON)
@@ -59,12 +60,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("fields.doc_id").isNull(), "bad_id")
         .when(F.col("fields.words").isNull() & has_words, "bad_words")
     )
-    return parsed.select(
-        *lines.columns,
+    return parsed.withColumn("reason", reason).select(
+        "line_id",
+        "reason",
+        F.when(F.col("reason").isNotNull(), line).alias("json_line"),
         "fields.doc_id",
         F.coalesce(F.array_compact("fields.words"), F.array()).alias("words"),
         _label(F.col("fields.classify")).alias("label"),
-        reason.alias("reason"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -40,6 +41,28 @@ def tokens(words) -> list[str]:
     return pieces
 
 
+def parse_line(line: str) -> tuple[str | None, int | None, int | None]:
+    """Why an export line is rejected, or else its id and its number of words."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    if not line.strip(" \t\n\x0b\f\r"):
+        return "blank", None, None
+    try:
+        value = json.loads(line, parse_constant=refuse)
+    except ValueError:
+        value = None
+    if not isinstance(value, dict):
+        return "not_object", None, None
+    doc_id, words = value.get("doc_id"), value.get("words")
+    if type(doc_id) is not int or not -(2**63) <= doc_id < 2**63:
+        return "bad_id", None, None
+    if not isinstance(words, list | None):
+        return "bad_words", None, None
+    return None, doc_id, sum(word is not None for word in words or [])
+
+
 def digest(doc_id) -> str:
     return hashlib.md5(f"42:{doc_id}".encode()).hexdigest()
 

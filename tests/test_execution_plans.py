@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from starsift.classifiers import DecisionTree, LinearSvm, NaiveBayes
 from starsift.operators import counts, labels, sampling
+from starsift.plans import exports, tuning
 from starsift.plans.scoring import score
+from starsift.plans.training import train_and_test
 from starsift.queries import inputs
 from starsift.queries.catalog import ready_made
 from starsift.sources.comments import spread
@@ -59,7 +61,7 @@ def test_export_lines_are_parsed_once_for_fields_and_once_for_validity(spark, ti
         "chisq_scores",
         "hash_collisions",
         "nb_star_metrics",
-        "nb_cross_validation",
+        "nb_learning_curve",
         "nb_width_smoothing_grid",
         "nb_telling_tokens",
     ],
@@ -70,6 +72,29 @@ def test_comments_are_tokenized_once_and_never_paired(spark, tiny_data, name):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
 
 
+MULTI_PASS_JOBS = {
+    "cross-validation": lambda rows, _: tuning.cross_validate(rows),
+    "classifier comparison": lambda rows, _: tuning.compare_classifiers(sampling.split(rows)),
+    "selector sweep": lambda rows, _: tuning.selector_size_sweep(sampling.split(rows)),
+    "examples": exports.write_examples,
+    "batch IDF": lambda rows, out: train_and_test(NaiveBayes(), sampling.split(rows), out, batch_idf=True).metrics,
+}
+
+
+@pytest.mark.parametrize("job", MULTI_PASS_JOBS)
+def test_jobs_of_several_passes_take_up_each_comments_words_once(spark, tiny_data, tmp_path, job):
+    uses = spark.sparkContext.accumulator(0)
+
+    @F.udf("ARRAY<STRING>")
+    def counted(words):
+        uses.add(1)
+        return words
+
+    examples = inputs.examples(spark, tiny_data)
+    MULTI_PASS_JOBS[job](examples.withColumn("words", counted("words")), tmp_path).collect()
+    assert uses.value == examples.count()
+
+
 def test_only_scans_that_leave_cores_idle_are_spread(spark, tmp_path):
     if spark.sparkContext.defaultParallelism < 4:
         pytest.skip("needs at least four cores")

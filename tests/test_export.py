@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import gzip
+import random
 
 from starsift.plans import ingest
 from starsift.sources import export
 from starsift.sources.comments import Source
 from starsift.sources.tables import Table
+from tests import brute_force
 from tests.support import frame, rows_of, settings
 
 # Deliberately corrupted lines, made up for the test.
@@ -83,6 +85,24 @@ def test_reasons(spark):
     assert {row.json_line: row.reason for row in parse(spark, expected)} == expected
 
 
+def test_randomly_damaged_lines_are_judged_like_a_strict_parser(spark):
+    intact = [
+        r'{"doc_id":71,"words":["好",null,"a\"b",""],"classify":{"$numberInt":"1"}}',
+        '{"reply":{"words":[1,{}],"classify":-9.5e1},"pinned":true, "classify":1.0,"words":[],"doc_id":-3}',
+    ]
+    insertions = ["", *'{}[]",:\\ \t\x0b\0-+.01en/#']
+    chance, lines = random.Random(0), []
+    for _ in range(30_000):
+        line = chance.choice(intact)
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randrange(len(line) + 1)
+            line = line[:at] + chance.choice(insertions) + line[at + chance.choice([0, 1, 9]) :]
+        lines.append(line)
+    for line, row in zip(lines, parse(spark, lines), strict=True):
+        found = (row.reason, None, None) if row.reason else (None, row.doc_id, len(row.words))
+        assert found == brute_force.parse_line(line), line
+
+
 def test_labels(spark):
     rows = parse(spark, [f'{{"classify":{text},"doc_id":1,"reply":{{"classify":9}}}}' for text in LABELS])
     assert dict(zip(LABELS, (row.label for row in rows))) == LABELS
