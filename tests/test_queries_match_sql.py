@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from starsift.plans import tuning, validation
@@ -25,55 +27,60 @@ SQL = {
     if hasattr(module, name.upper())
 }
 
+# The jobs that need special care when a label, or every row, is missing.
+WITH_ONE_LABEL = (
+    "balanced_examples",
+    "class_counts",
+    "chisq_scores",
+    "nb_holdout",
+    "nb_predict",
+    "nb_balanced_holdout",
+    "nb_selected_batch_score",
+    "auc_by_score",
+    "svm_roc_curve",
+)
+WITHOUT_ROWS = (
+    "load_export",
+    "validate_collections",
+    "word_ranking",
+    "train_test_split",
+    "idf_weights",
+    "hash_collisions",
+    "nb_holdout",
+    "nb_cross_validation",
+    "nb_star_metrics",
+    "selector_size_sweep",
+    "auc_by_score",
+    "saved_model_ranking",
+    "score_backfill",
+    "stream_nb_fit",
+)
+JOBS_BY_TABLES = {"shop_data": SQL, "odd_data": SQL, "one_label_data": WITH_ONE_LABEL, "empty_data": WITHOUT_ROWS}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> dict[tuple[str, str], Future]:
+    """The outcome of each selected case. They run side by side, because one alone leaves most cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), SQL[name], data_dir)
+
+    selected = (item.callspec.params for item in request.session.items if item.function is test_result)
+    cases = [(params["tables"], params["name"]) for params in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {(tables, name): pool.submit(compare, name, request.getfixturevalue(tables)) for tables, name in cases}
 
-@pytest.mark.parametrize("name", SQL)
-def test_result(spark, data, name):
-    assert_matches_sql(JOBS[name](spark, data), SQL[name], data)
-    assert not spark.sparkContext._jsc.getPersistentRDDs(), "the job left rows cached"
+
+@pytest.mark.parametrize(("tables", "name"), [(key, name) for key, names in JOBS_BY_TABLES.items() for name in names])
+def test_result(comparisons, tables, name):
+    comparisons[tables, name].result()
+
+
+def test_no_job_leaves_rows_cached(spark, comparisons):
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
 @pytest.mark.parametrize(("module", "name"), [(tuning, "nb_width_smoothing_grid"), (validation, "saved_model_ranking")])
 def test_result_when_models_need_several_passes(spark, odd_data, monkeypatch, module, name):
     monkeypatch.setattr(module, "MODELS_PER_PASS", 4)
     assert_matches_sql(JOBS[name](spark, odd_data), SQL[name], odd_data)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "balanced_examples",
-        "class_counts",
-        "chisq_scores",
-        "nb_holdout",
-        "nb_predict",
-        "nb_balanced_holdout",
-        "nb_selected_batch_score",
-        "auc_by_score",
-        "svm_roc_curve",
-    ],
-)
-def test_result_with_a_single_label(spark, one_label_data, name):
-    assert_matches_sql(JOBS[name](spark, one_label_data), SQL[name], one_label_data)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "load_export",
-        "validate_collections",
-        "word_ranking",
-        "train_test_split",
-        "idf_weights",
-        "hash_collisions",
-        "nb_holdout",
-        "nb_cross_validation",
-        "nb_star_metrics",
-        "selector_size_sweep",
-        "auc_by_score",
-        "saved_model_ranking",
-        "score_backfill",
-        "stream_nb_fit",
-    ],
-)
-def test_result_without_rows(spark, empty_data, name):
-    assert_matches_sql(JOBS[name](spark, empty_data), SQL[name], empty_data)
