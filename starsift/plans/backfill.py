@@ -27,7 +27,7 @@ def score_by_month(comments: DataFrame, model: Model, output: str, months_per_jo
     against one scan per group. A restart keeps the finished months and scores only the others.
     """
     spark = comments.sparkSession
-    model = pin_model(spark, model, files.join(output, "model"))
+    model = pin_model(spark, model, output)
     dated = comments.withColumn("posted_month", _month(F.col("posted_at")))
     columns = ["doc_id", *verdict_columns(model), "posted_month"]
     table = Table(spark, files.join(output, "predictions"), score(dated, model, columns).schema, "posted_month")

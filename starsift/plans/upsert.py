@@ -24,7 +24,7 @@ class CurrentPredictions:
     """
 
     def __init__(self, spark: SparkSession, output: str, model: Model):
-        self.model = pin_model(spark, model, files.join(output, "model"))
+        self.model = pin_model(spark, model, output)
         schema = f"{PREDICTION_SCHEMA}, from_feed BOOLEAN"
         self.table = MergedTable(spark, files.join(output, "predictions"), schema, merge=_newest)
 

@@ -19,6 +19,7 @@ from starsift.classifiers import Model, NaiveBayesModel, SvmModel, TreeModel
 from starsift.classifiers.tree import Node
 from starsift.operators.features import WidthMismatchError
 from starsift.operators.labels import BINARY_LABELS
+from starsift.sources import files
 from starsift.sources.tables import Table
 
 _DOUBLES, _COUNTS = pa.list_(pa.float64()), pa.list_(pa.int64())
@@ -55,6 +56,7 @@ _COLUMN_TYPES = {
 }
 
 INTERCEPT_BUCKET = -1
+PINNED_MODEL_FOLDER = "pinned_model"
 
 
 class MissingModelError(LookupError):
@@ -72,8 +74,9 @@ def save_model(
     return Table(spark, location).replace(spark.createDataFrame(row))
 
 
-def pin_model(spark: SparkSession, model: Model, location: str) -> Model:
-    """Record the model of a job that scores in batches, and refuse any other when the job is resumed."""
+def pin_model(spark: SparkSession, model: Model, output: str) -> Model:
+    """Record the model of a job that scores in batches below its output, and refuse any other on resuming."""
+    location = files.join(output, PINNED_MODEL_FOLDER)
     if model.idf is None:
         raise ValueError("This job scores in batches, so it needs a model with fixed IDF weights.")
     if not Table(spark, location).folders():

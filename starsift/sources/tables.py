@@ -6,7 +6,7 @@ Every write goes to a new numbered folder and counts once Spark has marked it wi
     predictions/00000002-part-7/          rows added since, here by the batch named 7
 
 A stopped write is therefore invisible, a repeated batch is recognised, and nothing is ever deleted.
-Folders before the newest ``full`` one are no longer read. A table has one writer at a time.
+Folders before the newest ``full`` one serve only to recognise replays. A table has one writer at a time.
 """
 
 from __future__ import annotations

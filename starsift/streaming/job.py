@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsift.sources import files
 from starsift.sources.comments import Source
+from starsift.sources.models import PINNED_MODEL_FOLDER
 
 
 class StreamingJob(ABC):
@@ -25,6 +26,7 @@ class StreamingJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"1 minute"``; without one, stop when caught up."""
+        self._require_checkpoint_of_results()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return self.writer().option("checkpointLocation", self.folder("checkpoint")).trigger(**trigger).start()
 
@@ -36,6 +38,14 @@ class StreamingJob(ABC):
     def folder(self, name: str) -> str:
         return files.join(self.output, name)
 
+    def _require_checkpoint_of_results(self) -> None:
+        """Without their checkpoint, batch numbers would start over and new batches be taken for replays."""
+        if files.matching(self.spark, self.output, "checkpoint/offsets/*"):
+            return
+        written = files.matching(self.spark, self.output, "*/*/_SUCCESS")
+        if any(not marker.startswith(PINNED_MODEL_FOLDER) for marker in written):
+            raise ValueError(f"{self.output} holds results but no checkpoint; start the job on a new folder.")
+
     @abstractmethod
     def writer(self) -> DataStreamWriter:
         """The stream and its sink."""

@@ -44,7 +44,7 @@ class DailyAccuracy(StreamingJob):
 
     def __init__(self, spark: SparkSession, source: Source, output: str, model: Model):
         super().__init__(spark, source, output)
-        self.model = pin_model(spark, model, self.folder("model"))
+        self.model = pin_model(spark, model, output)
         schema = "posted_day DATE, n_comments BIGINT, n_correct BIGINT, accuracy DOUBLE"
         self.days = Table(spark, self.folder("days"), schema)
 

@@ -30,7 +30,7 @@ class RevisionScorer(StreamingJob):
 
     def __init__(self, spark: SparkSession, source: Source, output: str, model: Model):
         super().__init__(spark, source, output)
-        self.model = pin_model(spark, model, self.folder("model"))
+        self.model = pin_model(spark, model, output)
         schema = "doc_id BIGINT, revision INT, margin DOUBLE, prediction DOUBLE"
         self.predictions = Table(spark, self.folder("predictions"), schema)
 
@@ -69,7 +69,7 @@ class ProductTracker(StreamingJob):
 
     def __init__(self, spark: SparkSession, source: Source, output: str, model: Model):
         super().__init__(spark, source, output)
-        self.model = pin_model(spark, model, self.folder("model"))
+        self.model = pin_model(spark, model, output)
         self.predictions = MergedTable(spark, self.folder("predictions"), PREDICTION_SCHEMA, merge=_newest)
         schema = f"product_id BIGINT, n_comments BIGINT, n_positive BIGINT, margin_sum {_EXACT_SUM}"
         self.products = MergedTable(spark, self.folder("products"), schema, merge=_add_up)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsift.classifiers import ConvergedSvm, NaiveBayes
-from starsift.plans import backfill, scoring, upsert
+from starsift.plans import backfill, incremental, scoring, upsert
 from starsift.queries import inputs, loading_sql, naive_bayes_sql, scoring_sql, validation_sql, words_sql
 from starsift.queries.inputs import EXPORT, FEED, NEW, RATED, TEST, TRAIN
 from starsift.session import SESSION_SETTINGS
@@ -95,6 +95,12 @@ def test_trainer(run_interrupted, odd_data):
     assert_matches_sql(job.result(), naive_bayes_sql.NB_FIT, odd_data)
 
 
+def test_results_without_their_checkpoint_are_not_added_to(spark, five_comments, odd_data, tmp_path):
+    incremental.merge_batch(five_comments, "0", tmp_path / "model")
+    with pytest.raises(ValueError, match="no checkpoint"):
+        NaiveBayesTrainer(spark, inputs.source(odd_data, TRAIN), tmp_path).start()
+
+
 def test_daily_accuracy(spark, run_interrupted, odd_data):
     job = run_interrupted(DailyAccuracy, TEST, fixed_model(spark, odd_data, "nb_plain"), writes_before_stop=1)
     assert_matches_sql(job.result(), validation_sql.STREAM_DAILY_ACCURACY, odd_data)
