@@ -78,6 +78,7 @@ def fit_svms(examples: DataFrame, settings: Sequence[LinearSvm]) -> list[SvmMode
 
 
 def has_both_labels(counts: ClassCounts) -> bool:
+    """Whether both 0 and 1 occur. Any other label is an error."""
     if not set(counts.labels) <= set(BINARY_LABELS):
         raise ValueError(f"The SVM needs the labels 0 and 1, not {counts.labels}")
     return counts.labels == BINARY_LABELS

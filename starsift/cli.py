@@ -19,8 +19,9 @@ from starsift.plans.backfill import MONTHS_PER_JOB, score_by_month
 from starsift.plans.upsert import CurrentPredictions
 from starsift.queries.catalog import ready_made
 from starsift.session import build_session
+from starsift.sources import mllib
 from starsift.sources.comments import FEED_SCHEMA, Source, read_comments
-from starsift.sources.models import MissingModelError, load_model, model_rows
+from starsift.sources.models import MissingModelError, load_model, model_rows, save_model
 from starsift.sources.tables import Table
 from starsift.streaming.ingest import ExportLoader
 from starsift.streaming.reports import DailyAccuracy, WordReport
@@ -104,6 +105,11 @@ def update_model(spark: SparkSession, args: Arguments) -> DataFrame:
     return model_rows(spark, args.output).select("labels", "n_rows", "batches")
 
 
+def import_model(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Convert a Naive Bayes model or linear SVM that was saved by MLlib."""
+    return save_model(spark, mllib.import_model(spark, args.mllib), args.output).select("kind", "width")
+
+
 def evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Measure a saved model on labelled comments."""
     return metrics.summary(scoring.score(_examples(spark, args), _model(spark, args), ["label", "prediction"]))
@@ -229,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--batch", required=True, help="name of the batch; each name is merged only once")
     add("--width", type=int, default=DEFAULT_WIDTH)
 
+    command(import_model, output)("--mllib", required=True, help="folder that MLlib saved the model in")
     command(evaluate, source, labelled, model)
     command(score, source, model, output)
     command(upsert, source, model, output)("--feed", action="store_true", help="the source is a feed of revisions")

@@ -11,6 +11,7 @@ SMALLEST_PROBABILITY = 1e-300
 
 
 def inverse_document_frequency(doc_freq: Column, n_rows: Column) -> Column:
+    """The smoothed IDF: 0 for a bucket that every row holds, and highest for one that none does."""
     return F.log((n_rows + 1) / (doc_freq + 1))
 
 

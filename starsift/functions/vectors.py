@@ -12,6 +12,7 @@ def indices(vector: Column | str) -> Column:
 
 
 def values(vector: Column | str) -> Column:
+    """The values that a sparse vector stores, in the order of its ``indices``."""
     return F.unwrap_udt(vector)["values"]
 
 

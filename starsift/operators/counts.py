@@ -67,6 +67,7 @@ def fit_idfs(comments: DataFrame, widths: Sequence[int]) -> dict[int, np.ndarray
 
 
 def fit_idf(comments: DataFrame, width: int) -> np.ndarray:
+    """The IDF weight of every bucket, from one pass over the comments."""
     return fit_idfs(comments, [width])[width]
 
 

@@ -72,6 +72,7 @@ def hashed(comments: DataFrame, width: int, *keep: str) -> DataFrame:
 
 
 def tf_column(width: int) -> str:
+    """The name of the column that holds token counts at a width."""
     return f"tf_{width}"
 
 
@@ -130,6 +131,7 @@ def densify(frame: DataFrame, vector: str = "features") -> DataFrame:
 
 
 def all_buckets(spark: SparkSession, width: int) -> DataFrame:
+    """One row per ``bucket``, for reports that list the unused ones too."""
     return spark.range(width, numPartitions=1).select(F.col("id").cast("int").alias("bucket"))
 
 

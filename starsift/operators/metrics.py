@@ -32,6 +32,7 @@ def accuracy(predictions: DataFrame, *by: str) -> DataFrame:
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
+    """``n``, the number of rows, for each pair of ``label`` and ``prediction`` that occurs."""
     return _aggregate(predictions, ["label", "prediction"], n="count(*)")
 
 

@@ -20,6 +20,8 @@ _DIGITS_PER_PASS = 3
 
 
 class Split(NamedTuple):
+    """Comments to train on, and other comments to test on."""
+
     train: DataFrame
     test: DataFrame
 
@@ -27,6 +29,7 @@ class Split(NamedTuple):
 def is_training_row(
     train_share: float = DEFAULT_TRAIN_SHARE, key: Column | str = "doc_id", seed: int = DEFAULT_SEED
 ) -> Column:
+    """Whether a row is on the training side. That depends on its key and on no other row."""
     if not 0 <= train_share <= 1:
         raise ValueError(f"train_share must lie between 0 and 1, not {train_share}")
     return draw(key, _SPLIT_OUTCOMES, seed) < round(train_share * _SPLIT_OUTCOMES)
@@ -44,6 +47,7 @@ def split(
 
 
 def with_fold(frame: DataFrame, n_folds: int, key: str = "doc_id", seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``fold``, from 0, for cross-validation."""
     return frame.withColumn("fold", draw(key, n_folds, seed).cast("int"))
 
 
@@ -53,6 +57,7 @@ def with_slice(frame: DataFrame, n_slices: int, key: str = "doc_id", seed: int =
 
 
 def class_sizes(examples: DataFrame) -> DataFrame:
+    """Each ``label`` with ``n``, its number of rows."""
     return examples.groupBy("label").agg(F.count("*").alias("n"))
 
 

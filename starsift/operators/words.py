@@ -43,6 +43,7 @@ def rank_words(counts: DataFrame) -> DataFrame:
 
 
 def top_words_per_group(counts: DataFrame, group: str, k: int) -> DataFrame:
+    """The ``k`` most frequent words of each group, with their ``word_rank`` in it."""
     return top_per_group(counts, group, _most_frequent_first(), k, "word_rank")
 
 

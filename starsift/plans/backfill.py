@@ -42,6 +42,7 @@ def score_by_month(comments: DataFrame, model: Model, output: str, months_per_jo
 
 
 def monthly_totals(predictions: DataFrame) -> DataFrame:
+    """Each month's comments, how many of them are predicted positive, and their mean margin."""
     return predictions.groupBy("posted_month").agg(
         F.count("*").alias("n_comments"),
         F.count_if(F.col("prediction") == 1).alias("n_positive"),

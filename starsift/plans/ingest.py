@@ -23,4 +23,5 @@ def load_export(spark: SparkSession, source: Source, output: str) -> DataFrame:
 
 
 def last_lines(comments: DataFrame) -> DataFrame:
+    """Each comment from the line that was written last, which carries any correction."""
     return latest(comments, "doc_id", ["line_id"])

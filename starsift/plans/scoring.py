@@ -91,4 +91,5 @@ def product_opinion(predictions: DataFrame) -> DataFrame:
 
 
 def verdict_columns(model: Model) -> list[str]:
+    """The outputs of a model that are stored with every prediction."""
     return ["margin", "prediction"] if model.has_margin else ["prediction"]

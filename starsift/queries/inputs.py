@@ -64,10 +64,12 @@ def document_holdout(spark: SparkSession, data_dir: str) -> sampling.Split:
 
 
 def nb_model(spark: SparkSession, data_dir: str, name: str) -> Model:
+    """A row of the Naive Bayes model table, checked to have the default width."""
     return load_model(spark, location(data_dir, NB_MODELS), name, DEFAULT_WIDTH)
 
 
 def svm_model(spark: SparkSession, data_dir: str, name: str, width: int = DEFAULT_WIDTH) -> Model:
+    """A row of the SVM model table, checked to have the given width."""
     return load_model(spark, location(data_dir, SVM_MODELS), name, width)
 
 

@@ -28,10 +28,12 @@ def union_all(statements) -> str:
 
 
 def every(table: str) -> str:
+    """All comments of a collection, with their stored label."""
     return f"SELECT *, doc_id AS id, classify::DOUBLE AS label FROM {table}"
 
 
 def binary(table: str) -> str:
+    """The comments labelled 0 or 1."""
     return f"{every(table)} WHERE classify IN (0, 1)"
 
 
@@ -41,6 +43,7 @@ FIVE_STARS_OR_FEWER = """SELECT *, doc_id AS id, (classify = 5)::DOUBLE AS label
 
 
 def balanced(rows: str) -> str:
+    """Equally many rows of each label: those with the smallest digests."""
     quota = f"SELECT least(count(*) FILTER (label = 0), count(*) FILTER (label = 1)) FROM ({rows})"
     return f"SELECT * FROM ({rows}) QUALIFY row_number() OVER (PARTITION BY label ORDER BY {DIGEST}) <= ({quota})"
 

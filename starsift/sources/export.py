@@ -71,10 +71,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def loadable(parsed: DataFrame) -> DataFrame:
+    """The comments of the good lines, in ``LOADED_SCHEMA``. An id may occur more than once."""
     return parsed.where(F.col("reason").isNull()).select("doc_id", "line_id", "words", "label")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The bad lines, in ``REJECTED_SCHEMA``."""
     return parsed.where(F.col("reason").isNotNull()).select("line_id", "reason", "json_line")
 
 

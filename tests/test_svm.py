@@ -101,6 +101,13 @@ def test_reloading_changes_no_margin(spark, data):
     assert all(row.margin == row.margin_before and row.prediction == (row.margin > 0) for row in rows)
 
 
+def test_reloaded_model_keeps_up_with_naive_bayes_on_later_comments(spark, shop_data):
+    train = Features.of(brute_force.labelled(shop_data))
+    later = Features.of(brute_force.labelled(shop_data, "test_comments"), idf=train.idf)
+    hits = svm.svm_train_save_score(spark, shop_data).where("label = prediction").count()
+    assert hits / len(later.ids) >= brute_force.naive_bayes_accuracy(train, later) - 0.05
+
+
 @pytest.mark.parametrize("classifier", [LinearSvm(), ConvergedSvm()])
 def test_single_and_foreign_labels(spark, classifier):
     for label in (0.0, 1.0):
