@@ -31,6 +31,7 @@ LEAKS_TYPE = "ARRAY<STRUCT<edits: INT, item_id: BIGINT, start: BIGINT, end: BIGI
 _SIZES = (24, 36, 72, 144, 288)
 MIN_ITEM_CHARS = _SIZES[0]
 
+_CHUNK_BYTES = 1 << 21
 _TRIALS = 400
 _MAX_WALKS = 200
 # Keys are made long enough for about this share of unrelated windows to be nominated by a walk.
@@ -41,11 +42,13 @@ _FALSE_NOMINATIONS = 1e-4
 class Tolerance:
     """A passage leaks an item if at most ``edit_share`` of the item's characters must be edited to get it.
 
-    At least ``recall`` of the passages at that very limit are found, more of the closer ones, and all verbatim ones.
+    Verbatim copies are always found, and those within ``assured_share`` at least with probability ``recall``.
+    Further out the chance falls. The search costs more the higher those two are.
     """
 
-    edit_share: float = 0.08
-    recall: float = 0.9
+    edit_share: float = 0.15
+    assured_share: float = 0.05
+    recall: float = 0.95
     seed: int = 42
 
     def max_edits(self, length: int) -> int:
@@ -68,7 +71,9 @@ def find_leaks(
     result = documents.withColumn("leaks", F.array().cast(LEAKS_TYPE))
     for number, items in enumerate(_item_blocks(benchmark, block_chars)):
         index = share(documents.sparkSession, ItemIndex(items, tolerance))
-        found = per_text(lambda texts, index=index: [index.value.search(texts)], f"leaks {LEAKS_TYPE}")["leaks"]
+        (found,) = per_text(
+            lambda texts, index=index: [index.value.search(texts)], f"leaks {LEAKS_TYPE}", max_bytes=_CHUNK_BYTES
+        ).values()
         # Writing between blocks keeps a task from holding more than one index.
         result = (settle(result) if number else result).withColumn("leaks", F.sort_array(F.concat("leaks", found)))
     return result
@@ -174,8 +179,8 @@ class _WindowIndex:
     def _edited_copy(
         self, item: np.ndarray, filler: np.ndarray, tolerance: Tolerance, random: np.random.Generator
     ) -> np.ndarray:
-        """The item with all the edits allowed, spread at random, at a random place among other characters."""
-        places = random.choice(len(item), tolerance.max_edits(len(item)), replace=False)
+        """The item with the assured share of edits, spread at random, at a random place among blanks."""
+        places = random.choice(len(item), int(len(item) * tolerance.assured_share), replace=False)
         # An edited character is deleted, replaced, or kept behind an inserted one.
         times = np.ones(len(item), int)
         times[places] = random.integers(3, size=len(places))

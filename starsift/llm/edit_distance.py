@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+_PIECE = 4
+
 
 def closest_passage(pattern: str, text: str, max_edits: int) -> tuple[int, int, int] | None:
     """Distance, start and end of the closest passage, if it is within ``max_edits``.
@@ -12,6 +14,9 @@ def closest_passage(pattern: str, text: str, max_edits: int) -> tuple[int, int,
     """
     if (start := text.find(pattern)) >= 0:
         return 0, start, start + len(pattern)
+    # An edit spoils at most one of the pattern's pieces.
+    if sum(pattern[at : at + _PIECE] not in text for at in range(0, len(pattern), _PIECE)) > max_edits:
+        return None
     distance, end = _closest_end(pattern, text)
     if distance > max_edits:
         return None

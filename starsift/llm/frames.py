@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -79,5 +79,12 @@ def per_text(
     return {name: computed[name] for name in fields.names}
 
 
+def unnest(nested: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """The fields of the struct ``row``, in which a caller's columns were kept from clashing, and then ``added``."""
+    fields = [name for name in nested.schema["row"].dataType.names if name.lower() not in added]
+    columns = {name: F.col("row")[name] for name in fields} | dict(added)
+    return nested.select(*(column.alias(name) for name, column in columns.items()))
+
+
 def union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -150,7 +150,7 @@ def _scaled_features(examples: DataFrame, orders: Sequence[int], buckets: np.nda
             bounds = np.searchsorted(rows, np.arange(len(chunk) + 1))
             kind, size = np.zeros(len(chunk), np.int8), np.full(len(chunk), len(buckets), np.int32)
             lists = [pa.ListArray.from_arrays(bounds, part) for part in (features.astype(np.int32), ratios[features])]
-            sparse = pa.StructArray.from_arrays([kind, size, *lists], type=vector_type)
+            sparse = pa.StructArray.from_arrays([kind, size, *lists], vector_type.names).cast(vector_type)
             yield pa.record_batch({"label": chunk["label"], "features": sparse})
 
     return examples.mapInArrow(vectors, StructType().add("label", "integer").add("features", VectorUDT()))
