@@ -1,8 +1,8 @@
 """A toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
 A feature says whether a text holds an n-gram, and its value is the log of how much likelier that n-gram is
-in toxic texts than in others. Logistic regression then learns how far to trust each ratio. Presence counts
-rather than frequency, so an insult is not diluted by a long text around it.
+in toxic texts than in others. Logistic regression then learns how far to trust each ratio. Only n-grams that
+depend on the label are features, so an insult is not diluted by a long text around it.
 """
 
 from __future__ import annotations
@@ -29,6 +29,10 @@ _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 # The counts of texts per label travel under this bucket.
 _ALL_TEXTS = _BUCKETS
+# A chi-square that hardly one of all buckets reaches by chance.
+_SIGNIFICANT = 35.0
+# Vectors much longer than this are scaled to unit length, so that one insult counts nearly as much as ten.
+_SOFT_LENGTH = 10.0
 
 
 @dataclass(frozen=True)
@@ -44,16 +48,17 @@ class ToxicityModel:
 
 def fit_toxicity(
     labelled: DataFrame,
-    orders: Sequence[int] = (3, 4, 5, 6),
-    max_features: int = 4096,
-    smoothing: float = 1.0,
-    penalty: float = 4.0,
-    max_iter: int = 60,
+    orders: Sequence[int] = (4, 5, 6, 7),
+    max_features: int = 20_000,
+    smoothing: float = 0.1,
+    penalty: float = 0.1,
+    max_iter: int = 50,
 ) -> ToxicityModel:
     """Train on every row's ``text`` and 0/1 ``label``. Counts and regression both run on the executors.
 
-    The ``max_features`` n-grams that depend most on the label are used. ``penalty`` is weighed against
-    the summed loss, half as L1 and half as L2, so it matters less as the examples grow in number.
+    Up to ``max_features`` n-grams are used: those whose chi-square is significant, or at least half the best.
+    Both labels weigh the same in the loss, however rare one is. The L2 ``penalty`` is weighed against the
+    summed loss, so it matters less as the examples grow in number.
 
     Rows with a null or any other label are left out, a null text is empty, and repeated rows count again.
     Without n-grams of both labels, the model gives every text the smoothed share of label 1, which is
@@ -69,32 +74,34 @@ def fit_toxicity(
         nothing = np.zeros(0, np.int32)
         return ToxicityModel(orders, nothing, nothing, nothing, math.log((n_toxic + 1) / (n_clean + 1)))
 
-    seen = F.col("clean") + F.col("toxic")
-    surprise = (F.col("toxic") - seen * (toxic_grams / (clean_grams + toxic_grams))) ** 2 / seen
-    telling = counts.where(F.col("bucket") != _ALL_TEXTS).orderBy(surprise.desc(), "bucket").take(max_features)
-    buckets, clean, toxic = np.array(sorted(telling)).T
-    # Smoothing in proportion to the labels' sizes pulls the ratio of a rare n-gram towards zero.
     odds = toxic_grams / clean_grams
+    chi_square = (F.col("toxic") - odds * F.col("clean")) ** 2 / (odds * (F.col("toxic") + F.col("clean")))
+    grams = counts.where(F.col("bucket") != _ALL_TEXTS).withColumn("chi_square", chi_square)
+    best = grams.orderBy(F.desc("chi_square"), "bucket").take(max_features)
+    needed = min(_SIGNIFICANT, best[0].chi_square / 2)
+    buckets, clean, toxic = np.array(sorted(gram[:3] for gram in best if gram.chi_square >= needed)).T
+    # Smoothing in proportion to the labels' sizes pulls the ratio of a rare n-gram towards zero.
     ratios = np.log((toxic + smoothing) / (clean * odds + smoothing))
 
+    n_texts = n_clean + n_toxic
+    weight = n_texts / 2 / F.when(F.col("label") == 1, n_toxic).otherwise(n_clean)
     regression = LogisticRegression(
-        regParam=penalty / (n_clean + n_toxic), elasticNetParam=0.5, maxIter=max_iter, standardization=False
+        regParam=penalty / n_texts, maxIter=max_iter, tol=1e-4, standardization=False, weightCol="weight"
     )
-    fitted = regression.fit(settle(_scaled_features(examples, orders, buckets, ratios)))
+    fitted = regression.fit(settle(_vectors(examples, orders, buckets, ratios)).withColumn("weight", weight))
     return ToxicityModel(orders, buckets, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that the whole ``text`` is toxic, in a map over the scan.
+    """Add ``score``: the probability that the whole ``text`` is toxic, were both labels equally common.
 
     Null and empty texts get the score of a text without telling n-grams. Equal texts get equal scores.
     Every row stays, repeated ones too, and a column named ``score`` is replaced.
     """
-    weights = model.ratios * model.coefficients
 
     def probabilities(texts: pa.Array) -> list[np.ndarray]:
-        rows, features = present_features(texts, model.orders, model.buckets)
-        margins = model.intercept + np.bincount(rows, weights[features], len(texts))
+        rows, features, values = scaled_features(texts, model.orders, model.buckets, model.ratios)
+        margins = model.intercept + np.bincount(rows, values * model.coefficients[features], len(texts))
         return [np.exp(-np.logaddexp(0, -margins))]
 
     return documents.withColumns(per_text(probabilities, "score DOUBLE"))
@@ -114,12 +121,16 @@ def present_buckets(
     return np.divmod(tally(np.concatenate(cells))[0], _BUCKETS)
 
 
-def present_features(texts: pa.Array, orders: Sequence[int], buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The same for the given ``buckets`` only, each named by its place among them."""
+def scaled_features(
+    texts: pa.Array, orders: Sequence[int], buckets: np.ndarray, ratios: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place among ``buckets`` and value of every feature that is not zero."""
     wanted = np.zeros(_BUCKETS, bool)
     wanted[buckets] = True
     rows, found = present_buckets(texts, orders, wanted)
-    return rows, np.searchsorted(buckets, found)
+    features = np.searchsorted(buckets, found)
+    lengths = np.sqrt(np.bincount(rows, ratios[features] ** 2) + _SOFT_LENGTH**2)
+    return rows, features, ratios[features] / lengths[rows]
 
 
 def _presence_counts(examples: DataFrame, orders: Sequence[int]) -> DataFrame:
@@ -140,16 +151,16 @@ def _presence_counts(examples: DataFrame, orders: Sequence[int]) -> DataFrame:
     return partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def _scaled_features(examples: DataFrame, orders: Sequence[int], buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
+def _vectors(examples: DataFrame, orders: Sequence[int], buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
     """Each example's label and sparse MLlib vector."""
     vector_type = to_arrow_type(VectorUDT())
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-            rows, features = present_features(chunk["text"], orders, buckets)
+            rows, features, values = scaled_features(chunk["text"], orders, buckets, ratios)
             bounds = np.searchsorted(rows, np.arange(len(chunk) + 1))
             kind, size = np.zeros(len(chunk), np.int8), np.full(len(chunk), len(buckets), np.int32)
-            lists = [pa.ListArray.from_arrays(bounds, part) for part in (features.astype(np.int32), ratios[features])]
+            lists = [pa.ListArray.from_arrays(bounds, part) for part in (features.astype(np.int32), values)]
             sparse = pa.StructArray.from_arrays([kind, size, *lists], vector_type.names).cast(vector_type)
             yield pa.record_batch({"label": chunk["label"], "features": sparse})
 
