@@ -4,9 +4,8 @@ A classifier's ``fit`` takes comments with a ``label`` and returns a model that
 A model's ``predict`` takes hashed comments and adds ``prediction``, in one pass without a shuffle.
 """
 
-from starsift.classifiers.converged_svm import ConvergedSvm
 from starsift.classifiers.naive_bayes import NaiveBayes, NaiveBayesModel
-from starsift.classifiers.svm import LinearSvm, SvmModel
+from starsift.classifiers.svm import ConvergedSvm, LinearSvm, SvmModel
 from starsift.classifiers.tree import DecisionTree, TreeModel
 
 Classifier = NaiveBayes | LinearSvm | ConvergedSvm | DecisionTree

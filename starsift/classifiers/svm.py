@@ -1,4 +1,4 @@
-"""The binary linear SVM, solved by MLlib's ``LinearSVC`` on sparse TF-IDF vectors.
+"""The binary linear SVM on sparse TF-IDF vectors.
 
 The objective is the mean hinge loss plus ``reg_param / 2`` times the sum of the squared weights of
 the standardized features. The intercept is not penalized.
@@ -7,17 +7,17 @@ the standardized features. The intercept is not penalized.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.counts import ClassCounts
-from starsift.operators.features import DEFAULT_WIDTH, hashed, with_linear_score, with_weighted
+from starsift.classifiers.svm_solver import SvmProblem
+from starsift.operators.features import DEFAULT_WIDTH, hashed, with_linear_score
 from starsift.operators.labels import BINARY_LABELS
 from starsift.session import cached, concurrently
 
@@ -54,65 +54,76 @@ class SvmModel:
 
 @dataclass(frozen=True)
 class LinearSvm:
-    """Training within a small budget of iterations, which is usually enough for a good classifier."""
+    """Training within a small budget of iterations, which is usually enough for a good classifier.
+
+    It ends sooner once the objective is proven to exceed its minimum by at most ``tolerance``. The model is
+    the best one met on the way, so it is never worse than a constant.
+    """
 
     width: int = DEFAULT_WIDTH
     max_iter: int = 5
     reg_param: float = 0.1
+    tolerance: ClassVar[float] = 0.01
+
+    def __post_init__(self):
+        if min(self.max_iter, self.reg_param, self.tolerance) <= 0:
+            raise ValueError("max_iter, reg_param and tolerance must be positive")
 
     def fit(self, examples: DataFrame) -> SvmModel:
-        return fit_svms(examples, [self])[0]
+        (model,) = deque(self.iterate(examples), maxlen=1)
+        log.info("%s: stopped after %d iterations (%s)", self, model.iterations, model.stop_reason)
+        return model
+
+    def iterate(self, examples: DataFrame) -> Iterator[SvmModel]:
+        """The model after each iteration, which is that of a fit with this budget. The last has a ``stop_reason``."""
+        with cached(hashed(examples, self.width, "label")) as rows:
+            problem = SvmProblem(rows, self.width, self.reg_param)
+            if not set(problem.counts.labels) <= set(BINARY_LABELS):
+                raise ValueError(f"The SVM needs the labels 0 and 1, not {problem.counts.labels}")
+            if problem.counts.labels != BINARY_LABELS:
+                yield self._model(problem, 0, "fewer than two labels")
+                return
+
+            # With a rare label, even the constant model would be within the usual tolerance.
+            tolerance = min(self.tolerance, problem.best.objective / 20)
+            for iteration, progressed in enumerate(problem.descend(tolerance), 1):
+                reasons = {
+                    "within tolerance of the optimum": problem.best.objective - problem.lower_bound <= tolerance,
+                    "no further descent": not progressed,
+                    "iteration limit": iteration == self.max_iter,
+                }
+                stop_reason = next((reason for reason, applies in reasons.items() if applies), None)
+                yield self._model(problem, iteration, stop_reason)
+                if stop_reason:
+                    return
+
+    def _model(self, problem: SvmProblem, iteration: int, stop_reason: str | None) -> SvmModel:
+        gap = problem.best.objective - problem.lower_bound
+        log.info("Iteration %d: objective %.6f, at most %.6f above the optimum", iteration, problem.best.objective, gap)
+        return SvmModel(
+            **problem.best._asdict(),
+            max_iter=self.max_iter,
+            reg_param=self.reg_param,
+            idf=problem.idf,
+            n_train=problem.n_rows,
+            optimality_gap=gap,
+            iterations=iteration,
+            stop_reason=stop_reason,
+        )
+
+
+@dataclass(frozen=True)
+class ConvergedSvm(LinearSvm):
+    """The same training, with a budget so large that the ``tolerance`` ends it."""
+
+    max_iter: int = 300
+    tolerance: float = 0.01
 
 
-def fit_svms(examples: DataFrame, settings: Sequence[LinearSvm]) -> list[SvmModel]:
-    """Fit several settings of one width side by side, on features that are hashed and cached once."""
+def fit_svms(examples: DataFrame, settings: Sequence[LinearSvm], at_once: int = 3) -> list[SvmModel]:
+    """Fit several settings of one width, ``at_once`` at a time, on features that are hashed and cached once."""
     widths = {setting.width for setting in settings}
     if len(widths) != 1:
         raise ValueError(f"The settings must share one width, not {sorted(widths)}")
     with cached(hashed(examples, *widths, "label")) as rows:
-        counts = ClassCounts.of(rows, *widths)
-        if not has_both_labels(counts):
-            return [constant_svm(counts, setting.max_iter, setting.reg_param) for setting in settings]
-        weighted = with_weighted(rows, counts.idf()).select("label", "features")
-        return concurrently(examples.sparkSession, lambda setting: _solve(weighted, counts, setting), settings)
-
-
-def has_both_labels(counts: ClassCounts) -> bool:
-    """Whether both 0 and 1 occur. Any other label is an error."""
-    if not set(counts.labels) <= set(BINARY_LABELS):
-        raise ValueError(f"The SVM needs the labels 0 and 1, not {counts.labels}")
-    return counts.labels == BINARY_LABELS
-
-
-def constant_svm(counts: ClassCounts, max_iter: int, reg_param: float) -> SvmModel:
-    """The best model for rows of a single label: an intercept that gives each of them no loss."""
-    return SvmModel(
-        coefficients=np.zeros(counts.width),
-        intercept=1.0 if 1 in counts.labels else -1.0,
-        max_iter=max_iter,
-        reg_param=reg_param,
-        idf=counts.idf(),
-        n_train=int(counts.n_rows.sum()),
-        objective=0.0,
-        optimality_gap=0.0,
-        iterations=0,
-        stop_reason="fewer than two labels",
-    )
-
-
-def _solve(examples: DataFrame, counts: ClassCounts, setting: LinearSvm) -> SvmModel:
-    solved = LinearSVC(maxIter=setting.max_iter, regParam=setting.reg_param).fit(examples)
-    history = solved.summary().objectiveHistory
-    iterations = len(history) - 1
-    log.info("%s: objective %.6f after %d iterations", setting, history[-1], iterations)
-    return SvmModel(
-        coefficients=solved.coefficients.toArray(),
-        intercept=solved.intercept,
-        max_iter=setting.max_iter,
-        reg_param=setting.reg_param,
-        idf=counts.idf(),
-        n_train=int(counts.n_rows.sum()),
-        objective=history[-1],
-        iterations=iterations,
-        stop_reason="iteration limit" if iterations >= setting.max_iter else "no further descent",
-    )
+        return concurrently(examples.sparkSession, lambda setting: setting.fit(rows), settings, at_once)

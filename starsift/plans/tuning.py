@@ -107,14 +107,15 @@ def svm_sweep(sides: Split, output: str, settings: Sequence[LinearSvm] = SVM_SET
     return judge(sides.test, models, descriptions, "max_iter INT, reg_param DOUBLE, n_train BIGINT")
 
 
-def svm_trace(sides: Split, classifier: ConvergedSvm = ConvergedSvm(max_iter=10)) -> DataFrame:
-    """The objective and test accuracy after each ``iteration`` of one run, to choose an iteration budget.
+def svm_trace(sides: Split, classifier: LinearSvm = ConvergedSvm()) -> DataFrame:
+    """The objective and test accuracy after each ``iteration`` until the solver stops, to choose a budget.
 
-    ``optimality_gap`` is the most that further iterations could still take off the objective.
+    Each row is what a fit with that many iterations gives. ``optimality_gap`` is the most that further
+    ones could still take off the objective, and the last row has the ``stop_reason``.
     """
     models = list(classifier.iterate(sides.train))
-    descriptions = [(model.iterations, model.objective, model.optimality_gap, model.n_train) for model in models]
-    schema = "iteration INT, objective DOUBLE, optimality_gap DOUBLE, n_train BIGINT"
+    descriptions = [(m.iterations, m.objective, m.optimality_gap, m.stop_reason, m.n_train) for m in models]
+    schema = "iteration INT, objective DOUBLE, optimality_gap DOUBLE, stop_reason STRING, n_train BIGINT"
     return judge(sides.test, models, descriptions, schema)
 
 

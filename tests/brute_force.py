@@ -6,7 +6,7 @@ import hashlib
 import json
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -75,6 +75,16 @@ def labelled(data_dir: str, table: str = "train_comments") -> list[dict]:
     return [row for row in read(data_dir, table) if row["classify"] in (0, 1)]
 
 
+def labelled_documents(data_dir: str) -> list[dict]:
+    """The documents with a quality of 0 or 1, in the shape of comments."""
+    quality = {row["doc_id"]: row["quality"] for row in read(data_dir, "labels")}
+    return [
+        row | {"words": re.findall(r"\S+", row["text"] or "", re.ASCII), "classify": quality[row["doc_id"]]}
+        for row in read(data_dir, "documents")
+        if quality.get(row["doc_id"]) in (0, 1)
+    ]
+
+
 def split(rows: list[dict]) -> tuple[list[dict], list[dict]]:
     sides = [], []
     for row in rows:
@@ -147,6 +157,36 @@ def presence_tree_accuracy(train: Features, test: Features, depth: int) -> float
     return hits(np.ones(len(train.ids), bool), np.ones(len(test.ids), bool), depth) / len(test.ids)
 
 
+def median_thresholds(train: Features) -> np.ndarray:
+    """Each bucket's training value that halves the rows most evenly; of two, the larger."""
+    thresholds, n = np.zeros(len(train.idf)), len(train.ids)
+    for bucket in np.flatnonzero(np.bincount(train.bucket) > n / 3):
+        column = train.column(bucket)
+        thresholds[bucket] = min(set(column), key=lambda value: (abs(2 * (column <= value).sum() - n), -value))
+    return thresholds
+
+
+def threshold_tree(train: Features, thresholds: np.ndarray, depth: int = 5) -> dict[int, tuple]:
+    """By node number, parents first: bucket or None, gain, rows and positives."""
+    above = replace(train, value=1.0 * (train.value > thresholds[train.bucket]))
+
+    def impurity(size, positives):
+        return 2 * positives * (size - positives) / np.maximum(size, 1)
+
+    def grow(number: int, inside: np.ndarray) -> dict[int, tuple]:
+        n, p = int(inside.sum()), int(train.labels[inside].sum())
+        right, right_p = above.sum_rows(inside), above.sum_rows(inside * train.labels)
+        gains = (impurity(n, p) - impurity(right, right_p) - impurity(n - right, p - right_p)) / n
+        bucket = gains.round(9).argmax()
+        if number >> depth or gains[bucket].round(9) <= 0:
+            return {number: (None, 0, n, p)}
+        goes_right = above.column(bucket) > 0
+        children = grow(2 * number, inside & ~goes_right) | grow(2 * number + 1, inside & goes_right)
+        return {number: (bucket, gains[bucket], n, p)} | children
+
+    return grow(1, np.ones(len(train.ids), bool))
+
+
 def svm_objective(train: Features, weights: np.ndarray, intercept: float, reg_param: float = 0.1) -> float:
     hinge = np.maximum(0, 1 - (2 * train.labels - 1) * (train.times(weights) + intercept))
     return hinge.mean() + reg_param / 2 * (weights**2 * train.variance()).sum()

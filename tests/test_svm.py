@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import numpy as np
@@ -32,6 +33,14 @@ def test_five_iterations_beat_every_constant_model(spark, data):
     assert checked_objective(svm.svm_fit(spark, data), train) < best_constant
 
 
+@pytest.mark.parametrize(("scale", "every"), [("sf0.1", 10), ("sf0.1", 57), ("sf0.01", 3), ("sf0.001", 57)])
+def test_five_iterations_beat_the_constant_model_on_lopsided_labels(spark, scale, every):
+    rows = brute_force.labelled(os.path.join(os.environ["TEST_DATA_DIR"], scale))
+    negatives = [(row["words"], 0) for row in rows if row["classify"] == 0][::every]
+    kept = negatives + [(row["words"], 1) for row in rows if row["classify"] == 1]
+    assert LinearSvm().fit(examples(spark, kept)).objective < 0.9 * 2 * len(negatives) / len(kept)
+
+
 def test_converged_fit_is_close_to_an_independent_lower_bound(spark, data):
     train = Features.of(brute_force.labelled(data))
     objective = checked_objective(svm.svm_converged_fit(spark, data), train)
@@ -41,14 +50,16 @@ def test_converged_fit_is_close_to_an_independent_lower_bound(spark, data):
 def test_trace_describes_the_iterations_of_one_run(spark, odd_data):
     train, test = brute_force.holdout(odd_data)
     trace = sorted(svm.svm_training_trace(spark, odd_data).collect())
-    assert [row.iteration for row in trace] == list(range(1, 11))
+    assert [row.iteration for row in trace] == list(range(1, len(trace) + 1))
+    assert [row.stop_reason for row in trace] == [None] * (len(trace) - 1) + ["within tolerance of the optimum"]
+    assert all(later.objective <= row.objective for row, later in zip(trace, trace[1:]))
     optimum = brute_force.svm_lower_bound(train)
     assert all(row.objective - row.optimality_gap <= optimum <= row.objective for row in trace)
 
-    model = ConvergedSvm(max_iter=3).fit(inputs.holdout(spark, odd_data).train)
-    assert (model.iterations, model.stop_reason) == (3, "iteration limit")
-    assert trace[2].objective == pytest.approx(brute_force.svm_objective(train, model.coefficients, model.intercept))
-    assert trace[2].n_correct == ((test.times(model.coefficients) + model.intercept > 0) == test.labels).sum()
+    model = LinearSvm().fit(inputs.holdout(spark, odd_data).train)
+    assert (model.iterations, model.stop_reason) == (5, "iteration limit")
+    assert trace[4].objective == pytest.approx(brute_force.svm_objective(train, model.coefficients, model.intercept))
+    assert trace[4].n_correct == ((test.times(model.coefficients) + model.intercept > 0) == test.labels).sum()
 
 
 def test_holdout_margins_are_those_of_the_saved_weights(spark, odd_data, tmp_path):
@@ -71,8 +82,14 @@ def test_holdout_and_sweep_keep_up_with_naive_bayes(spark, shop_data):
     assert svm.svm_holdout(spark, shop_data).where("label = prediction").count() == sweep[5, 0.1].n_correct
 
 
-def test_known_result_on_long_documents(spark, shop_data):
-    assert svm.svm_holdout_documents(spark, shop_data).first()[:2] == (127, 118 / 127)
+@pytest.mark.parametrize(("scale", "least_accuracy"), [("sf0.01", 0.91), ("sf0.1", 0.92)])
+def test_result_on_long_documents(spark, scale, least_accuracy):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    model = LinearSvm().fit(inputs.document_holdout(spark, data_dir).train)
+    test = Features.of(brute_force.split(brute_force.labelled_documents(data_dir))[1], idf=model.idf)
+    accuracy = np.mean((test.times(model.coefficients) + model.intercept > 0) == test.labels)
+    assert svm.svm_holdout_documents(spark, data_dir).first()[:2] == (len(test.ids), accuracy)
+    assert accuracy >= least_accuracy
 
 
 def test_sweep_saves_every_setting(spark, odd_data, tmp_path):
