@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.features import explode_tokens
 from starsift.operators.ranking import rank_all, top, top_per_group
-from starsift.session import small_frame, staged
+from starsift.session import small_frame
 
 DEFAULT_REPORT_SIZE = 100
 
-# A frequent-items sketch of this size miscounts a word by under 1/37,000 of all occurrences.
-_SKETCH_WORDS = 98_304
+# Summaries of this size undercount a word by less than 1/50,000 of all occurrences.
+_SUMMARY_WORDS = 50_000
 # Sketches are merged in this many groups first, so that no task receives one from every other.
 _SKETCH_MERGERS = 256
 # 2^15 HyperLogLog registers give a standard error of about 0.6%.
@@ -53,26 +55,34 @@ def with_share(report: DataFrame, counts: DataFrame, group: str) -> DataFrame:
     return report.join(totals, group).withColumn("share", F.col("n") / F.col("total")).drop("total")
 
 
-def estimate_top_words(comments: DataFrame, k: int = DEFAULT_REPORT_SIZE) -> DataFrame:
-    """The ``k`` most frequent words from fixed-size sketches, without shuffling the vocabulary.
+def estimate_top_words(
+    comments: DataFrame, k: int = DEFAULT_REPORT_SIZE, summary_words: int = _SUMMARY_WORDS
+) -> DataFrame:
+    """The ``k`` most frequent words, from one summary of fixed size per task instead of the whole vocabulary.
 
-    A sketch names only words that stand out from its error. If fewer than ``k`` do, all others are
-    rare enough to stand in for each other, and any of them fill the report with a count of 1.
+    A summary is that of Misra and Gries (1982): when it overflows, all words lose the credit of the first one
+    that has to go. Beside its credit, each word has the occurrences seen while it stayed, which are its estimate.
     """
-    words = explode_words(comments)
-    # The last merge has a constant key because, without one, Spark fails on partitions with no sketch.
-    estimates = staged(
-        words.groupBy(_merger())
-        .agg(F.expr(f"approx_top_k_accumulate(word, {_SKETCH_WORDS})").alias("sketch"))
-        .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {_SKETCH_WORDS})").alias("sketch"))
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(k)})")))
-        .toDF("word", "n")
-    )
-    if estimates.count() < k:
-        stand_ins = words.distinct().orderBy("word").limit(k).withColumn("n", F.lit(1))
-        estimates = estimates.unionByName(stand_ins).groupBy("word").agg(F.max("n").alias("n"))
-    return top_words(estimates, k).withColumnRenamed("n", "n_estimate")
+    size = max(k, summary_words)
+
+    def merged(parts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("credit", "sum"), ("n", "sum")])
+        ranked = sums.sort_by([("credit_sum", "descending"), ("n_sum", "descending")])
+        kept, toll = ranked[:size], ranked["credit_sum"][size] if len(ranked) > size else 0
+        return pa.table({"word": kept["word"], "credit": pc.subtract(kept["credit_sum"], toll), "n": kept["n_sum"]})
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            word, n = batch["words"].flatten().drop_null().value_counts().flatten()
+            parts.append(pa.table({"word": word, "credit": n, "n": n}))
+            if sum(map(len, parts)) > 4 * size:
+                parts = [merged(parts)]
+        if parts:
+            yield from merged(parts).drop_columns("credit").to_batches()
+
+    summaries = comments.select("words").mapInArrow(summarize, "word STRING, n BIGINT")
+    return top_words(summaries.groupBy("word").agg(F.sum("n").alias("n")), k).withColumnRenamed("n", "n_estimate")
 
 
 def estimate_vocabulary(collections: Mapping[str, DataFrame]) -> DataFrame:

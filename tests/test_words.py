@@ -37,6 +37,14 @@ def test_estimated_top_words_when_the_sketch_overflows(spark, frequent_words):
         assert_close_to_the_true_top(words.estimate_top_words(comments), true_counts)
 
 
+def test_a_long_tail_is_reported_by_real_counts_from_bounded_summaries(spark):
+    comments = spark.range(20_000, numPartitions=2).selectExpr(
+        "array_repeat('word' || id, if(id % 200 = 199, 5, 1)) AS words"
+    )
+    report = words.estimate_top_words(comments, summary_words=500)
+    assert {row[:2] for row in report.collect()} == {(f"word{i}", 5) for i in range(199, 20_000, 200)}
+
+
 def test_estimated_vocabulary_size(spark, data):
     tokens = {
         table: [token for row in brute_force.read(data, table) for token in brute_force.tokens(row["words"])]
