@@ -8,20 +8,21 @@ split, and only those splits are collected.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.evaluation import constant_array, once
 from starsift.functions.vectors import value_at
-from starsift.operators.counts import ClassCounts
+from starsift.operators.counts import EVERY_ROW, ClassCounts, count_histogram
 from starsift.operators.features import DEFAULT_WIDTH, entries, hashed, require_tf, tf_column
-from starsift.session import cached
+from starsift.session import cached, staged
 
 ROOT = 1
 
@@ -40,6 +41,11 @@ class Node(NamedTuple):
     def is_mixed(self) -> bool:
         return sum(n > 0 for n in self.class_counts) > 1
 
+    def weighted_gini(self) -> float:
+        """The Gini impurity times the number of rows."""
+        n = sum(self.class_counts)
+        return n - sum(count * count for count in self.class_counts) / n
+
     def condition(self, right: bool) -> str:
         if self.categorical:
             return f"b{self.bucket} {'not in' if right else 'in'} {{0}}"
@@ -48,7 +54,10 @@ class Node(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:
-    """Nodes by number. A row goes to the first child where its feature is at most the threshold."""
+    """Nodes by number. A row goes to the first child where its feature is at most the threshold.
+
+    ``thresholds`` holds the one that each bucket offered, if they were taken from the data.
+    """
 
     kind: ClassVar[str] = "tree"
     has_margin: ClassVar[bool] = False
@@ -56,6 +65,7 @@ class TreeModel:
     labels: tuple
     nodes: Mapping[int, Node]
     idf: np.ndarray
+    thresholds: np.ndarray | None = None
 
     @property
     def width(self) -> int:
@@ -84,7 +94,7 @@ class TreeModel:
             for number, node in self.nodes.items()
             if _depth(number) <= depth
         }
-        return TreeModel(self.labels, nodes, self.idf)
+        return replace(self, nodes=nodes)
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Add ``_place``, the position in ``nodes`` of the leaf where each row ends."""
@@ -107,63 +117,118 @@ class TreeModel:
         prediction = constant_array(map(self.majority, self.nodes), label_type)[F.col("_place")]
         return self.route(rows).select(*rows.columns, leaf.alias("leaf"), prediction.alias("prediction"))
 
+    def predict_in_detail(self, rows: DataFrame) -> DataFrame:
+        """``predict``, the leaf's training rows labelled 0 and 1 as ``score_0`` and ``score_1``, and their share."""
+        place = F.array_position(constant_array(self.nodes, "INT"), F.col("leaf")).cast("int") - 1
+        counts = [dict(zip(self.labels, node.class_counts)) for node in self.nodes.values()]
+        scores = {f"score_{label}": constant_array((n.get(label, 0) for n in counts), "BIGINT") for label in (0, 1)}
+        scored = self.predict(rows).withColumns({name: by_node[place] for name, by_node in scores.items()})
+        return scored.withColumn("probability_1", F.try_divide("score_1", F.col("score_0") + F.col("score_1")))
+
     def _token_limit(self, node: Node) -> float | None:
-        """A node's threshold as a number of tokens."""
+        """The most tokens whose feature is still within a node's threshold."""
         if node.bucket is None:
             return None
-        return node.threshold / self.idf[node.bucket] if self.idf[node.bucket] > 0 else sys.float_info.max
+        if (idf := self.idf[node.bucket]) == 0:
+            return sys.float_info.max
+        # A threshold may be a feature value itself, and the division may round to just below its count.
+        nearest = math.floor(node.threshold / idf + 0.5)
+        return nearest if nearest * idf <= node.threshold else nearest - 1
 
 
 @dataclass(frozen=True)
 class DecisionTree:
-    """A bucket's bins are its token counts 0, 1, ... and ``max_bins - 1`` or more; two bins test presence."""
+    """A bucket's bins are its token counts 0, 1, ... and ``max_bins - 1`` or more; two bins test presence.
+
+    With ``thresholds="median"``, its two bins meet at the count that halves the training rows most evenly.
+    That suits long texts, nearly all of which hold the common words.
+    """
 
     width: int = DEFAULT_WIDTH
     max_depth: int = 5
     max_bins: int = 2
+    thresholds: str = "counts"
 
     def __post_init__(self):
         if not 0 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must lie between 0 and {MAX_DEPTH}, not {self.max_depth}")
         if self.max_bins < 2:
             raise ValueError(f"max_bins must be at least 2, not {self.max_bins}")
+        if self.thresholds != "counts" and (self.thresholds, self.max_bins) != ("median", 2):
+            raise ValueError("thresholds must be 'counts' or, with two bins, 'median'")
 
     def fit(self, examples: DataFrame, categorical: Collection[int] = ()) -> TreeModel:
         """Grow the tree. ``categorical`` buckets split category 0 from all others, unseen ones included."""
         with cached(hashed(examples, self.width, "label")) as rows:
-            counts = ClassCounts.of(rows, self.width)
-            tree = TreeModel(counts.labels, {ROOT: Node(tuple(counts.n_rows.tolist()))}, counts.idf())
+            counts, medians = self._count(rows)
+            idf = counts.idf()
+            root = Node(tuple(counts.n_rows.tolist()))
+            tree = TreeModel(counts.labels, {ROOT: root}, idf, None if medians is None else medians * idf)
             for depth in range(self.max_depth):
                 growing = [_depth(number) == depth and node.is_mixed() for number, node in tree.nodes.items()]
                 if not any(growing):
                     break
                 nodes = dict(tree.nodes)
-                for leaf, split in _best_splits(self._candidate_splits(rows, tree, growing), tree).items():
+                for leaf, split in _best_splits(self._candidate_splits(rows, tree, growing, medians), tree).items():
                     nodes |= _apply_split(tree, leaf, split, split.bucket in categorical)
-                tree = TreeModel(tree.labels, dict(sorted(nodes.items())), tree.idf)
+                tree = replace(tree, nodes=dict(sorted(nodes.items())))
         return tree
 
-    def _candidate_splits(self, rows: DataFrame, tree: TreeModel, growing: list[bool]) -> DataFrame:
+    def _count(self, rows: DataFrame) -> tuple[ClassCounts, np.ndarray | None]:
+        if self.thresholds == "counts":
+            return ClassCounts.of(rows, self.width), None
+        histogram = staged(count_histogram(rows, self.width))
+        counts = ClassCounts.from_histogram(histogram, self.width)
+        return counts, _median_counts(histogram, int(counts.n_rows.sum()), self.width)
+
+    def _candidate_splits(
+        self, rows: DataFrame, tree: TreeModel, growing: list[bool], medians: np.ndarray | None
+    ) -> DataFrame:
         """Per growing leaf, ``bucket`` and ``min_tf``: ``right``, the rows of each label with that many tokens."""
         active = tree.route(rows).where(constant_array(growing, "BOOLEAN")[F.col("_place")])
         held = entries(active, tf_column(self.width), "tf", "_place", "label")
-        reached = "1" if self.max_bins == 2 else f"explode(sequence(1, least(int(tf), {self.max_bins - 1})))"
+        if medians is not None:
+            min_tf = constant_array((medians + 1).tolist(), "INT")[F.col("bucket")]
+        elif self.max_bins > 2:
+            min_tf = F.expr(f"explode(sequence(1, least(int(tf), {self.max_bins - 1})))")
+        else:
+            min_tf = F.lit(1)
+        # A bucket that every row holds has an IDF of 0, so its feature is constant whatever its counts.
+        varying = ~F.col("bucket").isin(np.flatnonzero(tree.idf == 0).tolist())
         return (
-            held.withColumn("min_tf", F.expr(reached))
+            held.withColumn("min_tf", min_tf)
+            .where(varying & (F.col("tf") >= F.col("min_tf")))
             .groupBy("_place", "bucket", "min_tf")
             .agg(F.array(*(F.count_if(F.col("label") == label) for label in tree.labels)).alias("right"))
         )
 
 
+def _median_counts(histogram: DataFrame, n_rows: int, width: int) -> np.ndarray:
+    """Each bucket's token count, 0 included, that halves the rows most evenly; of two, the larger."""
+    held = histogram.where(F.col("bucket") != EVERY_ROW).groupBy("bucket", "tf").agg(F.sum("n").alias("n"))
+    descending = Window.partitionBy("bucket").orderBy(F.desc("tf"))
+    # Cutting just below a count sends the rows with at least that many tokens to the right.
+    cuts = held.select(
+        "bucket",
+        F.lead("tf", 1, 0).over(descending).alias("limit"),
+        F.abs(2 * F.sum("n").over(descending) - n_rows).alias("imbalance"),
+    )
+    best = cuts.groupBy("bucket").agg(F.expr("min_by(limit, (imbalance, -limit)) AS limit")).toArrow()
+    medians = np.zeros(width, np.int64)
+    medians[best["bucket"].to_numpy()] = best["limit"].to_numpy()
+    return medians
+
+
 def _best_splits(candidates: DataFrame, tree: TreeModel) -> dict[int, Row]:
-    """By node number, the candidate with the purest children; ties go to the smaller bucket."""
+    """By node number, the candidate with the largest gain at nine decimals; ties go to the smaller bucket."""
     totals = constant_array((node.class_counts for node in tree.nodes.values()), "ARRAY<BIGINT>")
-    right = [f"right[{index}]" for index in range(len(tree.labels))]
-    left = [f"(totals[{index}] - {n})" for index, n in enumerate(right)]
-    best = F.expr(f"min(struct({_weighted_gini(left)} + {_weighted_gini(right)}, bucket, min_tf, right))")
+    parent, right = ([f"{name}[{index}]" for index in range(len(tree.labels))] for name in ("totals", "right"))
+    left = [f"({total} - {n})" for total, n in zip(parent, right)]
+    gain = f"({_weighted_gini(parent)} - {_weighted_gini(left)} - {_weighted_gini(right)}) / ({' + '.join(parent)})"
+    best = F.expr(f"min(struct(-rint(1e9 * {gain}) AS loss, bucket, min_tf, right))")
     found = candidates.withColumn("totals", totals[F.col("_place")]).groupBy("_place").agg(best)
     numbers = list(tree.nodes)
-    return {numbers[place]: split for place, split in found.collect()}
+    return {numbers[place]: split for place, split in found.collect() if split.loss < 0}
 
 
 def _depth(number: int) -> int:
@@ -177,11 +242,11 @@ def _weighted_gini(class_counts: list[str]) -> str:
 
 
 def _apply_split(tree: TreeModel, leaf: int, split: Row, categorical: bool) -> dict[int, Node]:
-    """The nodes that a split changes and adds; none if it does not lower the impurity."""
+    """The nodes that a split changes and adds."""
     parent, right = tree.nodes[leaf].class_counts, tuple(split.right)
     left = tuple(total - n for total, n in zip(parent, right))
-    # The impurity falls exactly if the children differ in their label shares. Integers decide that safely.
-    if all(a * sum(right) == b * sum(left) for a, b in zip(left, right)):
-        return {}
-    threshold = float(tree.idf[split.bucket]) * ((1 if categorical else split.min_tf) - 0.5)
+    if tree.thresholds is None:
+        threshold = float(tree.idf[split.bucket]) * ((1 if categorical else split.min_tf) - 0.5)
+    else:
+        threshold = float(tree.thresholds[split.bucket])
     return {leaf: Node(parent, split.bucket, threshold, categorical), 2 * leaf: Node(left), 2 * leaf + 1: Node(right)}

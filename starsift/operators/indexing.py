@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.evaluation import constant_array
 from starsift.functions.stats import inverse_document_frequency
 from starsift.operators.features import all_buckets, term_frequencies
 from starsift.operators.sampling import class_sizes
 
+# Labels are looked up in a literal of at most this many, because a join would pile up on the commonest.
+MAX_LABELS = 10_000
+
 
 def fit_label_index(examples: DataFrame) -> DataFrame:
     """Each ``label`` with its ``label_index``: from 0, most frequent first, ties by the smaller label."""
@@ -19,15 +23,14 @@ def fit_label_index(examples: DataFrame) -> DataFrame:
 
 def index_labels(examples: DataFrame, label_index: DataFrame) -> DataFrame:
     """Add ``label_index``. Labels that the index lacks share the first unused number."""
-    unused = label_index.agg(F.count("*").cast("int")).scalar()
-    indexed = examples.join(label_index, "label", "left")
-    return indexed.select(*examples.columns, F.coalesce("label_index", unused).alias("label_index"))
+    labels = _labels_in_order(label_index)
+    place = F.nullif(F.array_position(labels, F.col("label")), F.lit(0)).cast("int")
+    return examples.withColumn("label_index", F.coalesce(place - 1, F.size(labels)))
 
 
 def decode_labels(rows: DataFrame, label_index: DataFrame, index: str, output: str) -> DataFrame:
     """Add the label that the column ``index`` stands for."""
-    names = label_index.select(F.col("label_index").alias(index), F.col("label").alias(output))
-    return rows.join(names, index, "left").select(*rows.columns, output)
+    return rows.withColumn(output, F.get(_labels_in_order(label_index), F.col(index).cast("int")))
 
 
 def fit_feature_index(examples: DataFrame, width: int) -> DataFrame:
@@ -68,3 +71,10 @@ def index_features(comments: DataFrame, feature_index: DataFrame, width: int, *k
     # The index has exactly `width` rows, and MAX_WIDTH bounds that.
     joined = term_frequencies(comments, width, *keep).join(F.broadcast(feature_index), "bucket")
     return joined.select(*keep, "bucket", "categorical", indexed.alias("indexed_value"))
+
+
+def _labels_in_order(label_index: DataFrame) -> Column:
+    labels = [row.label for row in label_index.orderBy("label_index").take(MAX_LABELS + 1)]
+    if len(labels) > MAX_LABELS:
+        raise ValueError(f"More than {MAX_LABELS} labels cannot be indexed.")
+    return constant_array(labels, label_index.schema["label"].dataType.simpleString())

@@ -10,7 +10,7 @@ from starsift.operators import features, sampling, words
 from starsift.operators.counts import fit_idf
 from starsift.operators.features import DEFAULT_WIDTH
 from starsift.session import cached
-from starsift.sources.comments import COMMENT_SCHEMA, Source
+from starsift.sources.comments import WORDS_SCHEMA, Source
 from starsift.sources.tables import Table
 
 # Zeros compress so well that a row group of the usual size would expand to gigabytes in a reader.
@@ -22,7 +22,7 @@ def write_word_report(
     spark: SparkSession, source: Source, output: str, k: int = words.DEFAULT_REPORT_SIZE
 ) -> DataFrame:
     """Write the ``k`` most frequent words of a collection."""
-    counts = words.count_words(source.read(spark, COMMENT_SCHEMA))
+    counts = words.count_words(source.read(spark, WORDS_SCHEMA))
     return Table(spark, output).replace(words.top_words(counts, k))
 
 

@@ -16,9 +16,9 @@ from starsift.operators.features import hashed
 from starsift.operators.sampling import Split
 from starsift.plans.explain import tree_rules
 from starsift.plans.scoring import score, verdict_columns
-from starsift.session import cached
+from starsift.session import cached, staged
 from starsift.sources import files
-from starsift.sources.comments import Source, read_comments
+from starsift.sources.comments import LABEL, Source, read_comments
 from starsift.sources.models import save_model
 from starsift.sources.tables import Table
 
@@ -66,11 +66,11 @@ def read_sides(
     ``labelling`` picks the usable comments and labels them. ``balanced`` cuts the training rows, never
     the test rows, to equal classes.
     """
-    examples = labelling(read_comments(spark, source))
+    examples = labelling(read_comments(spark, source, needs=LABEL))
     if test_source is None:
         train, test = sampling.split(examples, train_share)
     else:
-        train, test = examples, labelling(read_comments(spark, test_source))
+        train, test = examples, labelling(read_comments(spark, test_source, needs=LABEL))
     return Split(sampling.balance(train) if balanced else train, test)
 
 
@@ -106,7 +106,7 @@ def train_indexed_tree(sides: Split, output: str, tree: DecisionTree = INDEXED_T
     Besides the usual tables this writes ``label_index`` and the tree's ``rules``.
     """
     spark = sides.train.sparkSession
-    label_index = Table(spark, files.join(output, "label_index")).replace(indexing.fit_label_index(sides.train))
+    label_index = staged(indexing.fit_label_index(sides.train))
     indexed = indexing.index_labels(sides.train, label_index).withColumn("label", F.col("label_index"))
     with cached(hashed(indexed, tree.width, "label")) as rows:
         categorical = indexing.fit_feature_index(rows, tree.width).where("categorical").select("bucket")
@@ -114,6 +114,7 @@ def train_indexed_tree(sides: Split, output: str, tree: DecisionTree = INDEXED_T
     originals = dict(label_index.select("label_index", "label").collect())
     model = replace(model, labels=tuple(originals[index] for index in model.labels))
     save_model(spark, model, files.join(output, "model"))
+    Table(spark, files.join(output, "label_index")).replace(label_index)
 
     test = indexing.index_labels(sides.test, label_index)
     store = Table(spark, files.join(output, "predictions")).replace

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.classifiers import Model
 from starsift.operators.ranking import latest
 from starsift.plans.scoring import score
+from starsift.session import cached
 from starsift.sources import files
 from starsift.sources.models import pin_model
 from starsift.sources.tables import MergedTable
@@ -15,12 +16,14 @@ from starsift.sources.tables import MergedTable
 PREDICTION_SCHEMA = "doc_id BIGINT, revision INT, product_id BIGINT, margin DOUBLE, prediction DOUBLE"
 PREDICTION_COLUMNS = ("doc_id", "revision", "product_id", "margin", "prediction")
 
+_REVISIONS_PER_BLOCK = 4096
+
 
 class CurrentPredictions:
     """The prediction for the highest revision of every comment, in ``predictions`` below ``output``.
 
     Merging a feed scores and writes only that feed. The model and its IDF are pinned beside the table,
-    so a prediction does not depend on the feed it came in.
+    so a prediction does not depend on the feed it came in. Ids may be integers or text.
     """
 
     def __init__(self, spark: SparkSession, output: str, model: Model):
@@ -46,5 +49,50 @@ class CurrentPredictions:
         return score(comments, self.model, PREDICTION_COLUMNS).withColumn("from_feed", F.lit(from_feed))
 
 
+class PredictionHistory(CurrentPredictions):
+    """Also keeps the prediction for every revision in ``history``, so that a late one finds its place."""
+
+    def __init__(self, spark: SparkSession, output: str, model: Model):
+        super().__init__(spark, output, model)
+        schema = "doc_id BIGINT, revision INT, prediction DOUBLE, from_feed BOOLEAN"
+        self.history = MergedTable(spark, files.join(output, "history"), schema, merge=_one_per_revision)
+
+    def start_from(self, comments: DataFrame) -> None:
+        super().start_from(comments)
+        self.history.replace(self.table.read().select("doc_id", "revision", "prediction", "from_feed"))
+
+    def merge(self, feed: DataFrame) -> None:
+        with cached(self._score(feed, from_feed=True)) as scored:
+            self.table.upsert(_newest(scored))
+            self.history.upsert(_one_per_revision(scored))
+
+    def runs(self) -> DataFrame:
+        """One row per comment and run of revisions with the same prediction. The last run ``is_current``."""
+        revisions = self.history.read().withColumn("first_revision", F.col("revision"))
+        # Runs are joined within blocks first, so a comment with very many revisions is not sorted by one task.
+        block = F.floor(F.col("first_revision") / _REVISIONS_PER_BLOCK)
+        runs = _joined_runs(_joined_runs(revisions.withColumnRenamed("revision", "last_revision"), block), F.lit(0))
+        newest = F.max("last_revision").over(Window.partitionBy("doc_id"))
+        return runs.withColumn("is_current", F.col("last_revision") == newest)
+
+
+def _one_per_revision(predictions: DataFrame) -> DataFrame:
+    winner = F.max_by("prediction", "from_feed").alias("prediction")
+    return predictions.groupBy("doc_id", "revision").agg(winner, F.max("from_feed").alias("from_feed"))
+
+
+def _joined_runs(runs: DataFrame, block: Column) -> DataFrame:
+    """Join a comment's neighbouring runs of equal predictions within each block."""
+    in_order = Window.partitionBy("doc_id", "block").orderBy("first_revision")
+    return (
+        runs.withColumn("block", block)
+        .withColumn("changed", F.col("prediction") != F.lag("prediction").over(in_order))
+        .withColumn("run", F.count_if("changed").over(in_order))
+        .groupBy("doc_id", "block", "run", "prediction")
+        .agg(F.min("first_revision").alias("first_revision"), F.max("last_revision").alias("last_revision"))
+        .select("doc_id", "first_revision", "last_revision", "prediction")
+    )
+
+
 def _newest(predictions: DataFrame) -> DataFrame:
     return latest(predictions, "doc_id", ["revision", "from_feed"])

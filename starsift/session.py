@@ -23,6 +23,8 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A storage level's name. With NONE, jobs hash again instead of caching, for clusters short of local disk.
 CACHE_LEVEL_SETTING = "spark.starsift.cacheLevel"
+# The number of tasks over which to deal comments before hashing, for inputs with fewer splits than there are cores.
+SCAN_PARTITIONS_SETTING = "spark.starsift.scanPartitions"
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType
 
+from starsift.operators.quality import UnusableCollectionError
+from starsift.session import SCAN_PARTITIONS_SETTING
 from starsift.sources import files
 from starsift.sources.tables import Table
 
-# Whole-number labels widen to DOUBLE in the reader, so one schema serves ratings and 0/1 labels.
-COMMENT_SCHEMA = "doc_id BIGINT, product_id BIGINT, posted_at TIMESTAMP_NTZ, words ARRAY<STRING>, classify DOUBLE"
-FEED_SCHEMA = "doc_id BIGINT, revision INT, product_id BIGINT, posted_at TIMESTAMP_NTZ, words ARRAY<STRING>"
+WORDS_SCHEMA = "words ARRAY<STRING>"
+# Labels of any numeric type are cast to DOUBLE, so one schema serves ratings and 0/1 labels.
+COMMENT_SCHEMA = f"doc_id BIGINT, product_id BIGINT, posted_at TIMESTAMP_NTZ, {WORDS_SCHEMA}, classify DOUBLE"
+FEED_SCHEMA = f"doc_id BIGINT, revision INT, product_id BIGINT, posted_at TIMESTAMP_NTZ, {WORDS_SCHEMA}"
 
-# Stored bytes per core: below the first a task is not worth starting, above the second a scan fills the cores.
-_MIN_TASK_BYTES = 128 << 10
-_FULL_TASK_BYTES = 128 << 20
-# Spark cuts no file split smaller than this by default.
-_MIN_SPLIT_BYTES = 4 << 20
-_TASKS_PER_CORE_AND_BATCH = 4
+# A source may lack these, unless a job says that it needs them. They are then null.
+OPTIONAL_COLUMNS = frozenset({"product_id", "posted_at", "classify"})
+LABEL = ("classify",)
+
+_SELF_DESCRIBING_FORMATS = ("parquet", "orc", "avro")
+_BATCH_BYTES_PER_CORE = 512 << 20
 
 
 @dataclass(frozen=True)
 class Source:
     """Where a collection lies. ``options`` go to the Spark reader and override session defaults.
 
-    ``id_field`` and ``label_field`` name the stored fields to use as ``doc_id`` and ``classify``. An id
-    of another name is read as text. Connectors that are addressed by options need no location::
+    ``id_field`` and ``label_field`` name the stored fields to use as ``doc_id`` and ``classify``. Ids may be
+    integers or text; where the source does not tell, an id of another name is read as text. Connectors that
+    are addressed by options need no location::
 
         Source(format="mongodb", options={"database": "shop", "collection": "comments"}, id_field="_id")
     """
@@ -44,55 +49,105 @@ class Source:
     def __post_init__(self):
         object.__setattr__(self, "location", self.location and str(self.location))
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """Read as a batch, with the stored schema if none is declared. Result tables can be read too."""
-        location = self.location
-        if location and self.format == "parquet" and (table := Table(spark, location)).folders():
-            if not table.is_compact():
-                raise ValueError(f"The table at {location} holds unmerged batches; compact it first.")
-            (location,) = table.folders()
-        return self._load(spark.read, location, schema)
-
-    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, schema: str | None = None, needs: Collection[str] = ()) -> DataFrame:
+        """Read as a batch, with the stored schema if none is declared. Result tables can be read too.
+
+        A declared column that the source lacks is an error, unless it is optional and not among ``needs``.
+        """
+        if schema is None:
+            return self._renamed(spark.read.load(self._folder(spark), self.format, **self.options))
+        rows = self._load(spark, spark.read, self._folder(spark), schema, needs)
+        if self.format not in (*_SELF_DESCRIBING_FORMATS, "text") and not rows.isEmpty():
+            # Without a stored schema, a column is missing if no row has it. The search ends at the first that does.
+            for name in _needed(schema, needs):
+                if rows.where(F.col(name).isNotNull()).isEmpty():
+                    raise self._missing(name)
+        return rows
+
+    def stream(self, spark: SparkSession, schema: str, needs: Collection[str] = ()) -> DataFrame:
         """Read as a stream. A backlog of files is taken in bounded batches, unless the options say otherwise."""
+        if self._folder(spark) != self.location:
+            raise ValueError(
+                f"{self.location} is a result table, whose later writes a stream would miss or count twice. "
+                f"To stream its present rows, name {self._folder(spark)}."
+            )
         reader, location = spark.readStream, self.location
         if location and "maxfilespertrigger" not in map(str.lower, self.options):
-            batch_bytes = _TASKS_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism * _FULL_TASK_BYTES
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+            reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         if location and files.is_file(spark, location):
             # File streams take a folder or a pattern, so a lone file is given as a pattern.
             folder, slash, name = location.rpartition("/")
             location = f"{folder}{slash}{{{name}}}"
-        return self._load(reader, location, schema)
+        return self._load(spark, reader, location, schema, needs)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, location: str | None, schema: str | None) -> DataFrame:
-        declared = schema and StructType([self._as_stored(column) for column in StructType.fromDDL(schema)])
-        stored = reader.load(location, format=self.format, schema=declared, **self.options)
+    def _folder(self, spark: SparkSession) -> str | None:
+        """The location or, for a result table, the folder of its current rows."""
+        if self.location and self.format == "parquet" and (table := Table(spark, self.location)).folders():
+            if not table.is_compact():
+                raise ValueError(f"The table at {self.location} holds unmerged batches; compact it first.")
+            return table.folders()[0]
+        return self.location
+
+    def _load(
+        self,
+        spark: SparkSession,
+        reader: DataFrameReader | DataStreamReader,
+        location: str | None,
+        schema: str,
+        needs: Collection[str],
+    ) -> DataFrame:
+        stored = self._stored_types(spark, location)
+        for name in _needed(schema, needs) if stored else ():
+            if self._field(name).lower() not in stored:
+                raise self._missing(name)
+
+        fields, casts = [], {}
+        for column in StructType.fromDDL(schema):
+            kind = stored.get(self._field(column.name).lower())
+            if isinstance(kind, NumericType) and isinstance(column.dataType, NumericType):
+                casts[column.name] = F.col(column.name).cast(column.dataType)
+            elif column.name == "doc_id" and (isinstance(kind, StringType) or self.id_field != "doc_id"):
+                kind = StringType()
+            else:
+                kind = column.dataType
+            fields.append(StructField(self._field(column.name), kind))
+        rows = reader.load(location, format=self.format, schema=StructType(fields), **self.options)
+        return self._renamed(rows).withColumns(casts)
+
+    def _stored_types(self, spark: SparkSession, location: str | None) -> dict[str, DataType]:
+        """By name in lower case. Empty if the format has no schema of its own or no file has arrived yet."""
+        if self.format not in _SELF_DESCRIBING_FORMATS:
+            return {}
+        try:
+            columns = spark.read.load(location, self.format, **self.options).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return {}
+        return {column.name.lower(): column.dataType for column in columns}
+
+    def _field(self, column: str) -> str:
+        return {"doc_id": self.id_field, "classify": self.label_field}.get(column, column)
+
+    def _renamed(self, stored: DataFrame) -> DataFrame:
         return stored.withColumnsRenamed({self.id_field: "doc_id", self.label_field: "classify"})
 
-    def _as_stored(self, column: StructField) -> StructField:
-        if column.name == "doc_id" and self.id_field != "doc_id":
-            return StructField(self.id_field, StringType())
-        return StructField(self.label_field, column.dataType) if column.name == "classify" else column
+    def _missing(self, column: str) -> UnusableCollectionError:
+        return UnusableCollectionError(f"Column '{self._field(column)}' of {self.location or self.format} is missing.")
 
 
-def read_comments(spark: SparkSession, source: Source, schema: str = COMMENT_SCHEMA) -> DataFrame:
+def read_comments(
+    spark: SparkSession, source: Source, schema: str = COMMENT_SCHEMA, needs: Collection[str] = ()
+) -> DataFrame:
     """Read a collection for tokenizing and hashing, which cost several times as much as the scan."""
-    return spread(source.read(spark, schema))
+    return spread(source.read(spark, schema, needs))
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that would leave most cores idle, such as one file with one row group.
+    """Deal the rows over ``spark.starsift.scanPartitions`` tasks. Without that setting, nothing is shuffled."""
+    tasks = scan.sparkSession.conf.get(SCAN_PARTITIONS_SETTING, None)
+    return scan.repartition(int(tasks)) if tasks else scan
 
-    Large inputs, and inputs of unknown size, are never shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    if tasks < 4 or size > cores * _FULL_TASK_BYTES:
-        return scan
-    if 2 * size > tasks * _MIN_SPLIT_BYTES:
-        splits_with_rows = scan.select(F.spark_partition_id()).distinct().count()
-        if 2 * splits_with_rows > tasks:
-            return scan
-    return scan.repartition(tasks)
+
+def _needed(schema: str, needs: Collection[str]) -> list[str]:
+    return [name for name in StructType.fromDDL(schema).names if name in needs or name not in OPTIONAL_COLUMNS]

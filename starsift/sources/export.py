@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.evaluation import once
 from starsift.functions.text import WHITESPACE
-from starsift.operators.ranking import rank_all
+from starsift.session import small_frame
 from starsift.sources.comments import Source, spread
 
 LINE_SCHEMA = "line_id BIGINT, json_line STRING"
@@ -25,14 +27,14 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Read ``line_id`` and ``json_line``. Text files are numbered from 1 in path, then line order."""
     if source.format != "text":
         return spread(source.read(spark, LINE_SCHEMA))
-    lines = source.read(spark, "json_line STRING").select(
-        "json_line",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("place_in_task"),
-    )
-    order = [F.col("file_path"), F.col("file_block_start"), F.col("place_in_task")]
-    return rank_all(lines, order, "line_id").select("line_id", "json_line")
+    return _numbered(source.read(spark, "json_line STRING"))
+
+
+def stream_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """Read ``line_id`` and ``json_line`` as a stream."""
+    if source.format == "text":
+        raise ValueError("A streamed export must bring its own line_id; load plain text files as a batch.")
+    return spread(source.stream(spark, LINE_SCHEMA))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -80,6 +82,25 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("line_id", "reason", "json_line")
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Count the lines of each file split, and add each line's place in its split to the lines before it.
+
+    One row per split is collected and broadcast, which is less than Spark holds to plan the scan.
+    """
+    split = ["_metadata.file_path", "_metadata.file_block_start", "_metadata.file_block_length"]
+    placed = lines.select("json_line", F.struct(*split).alias("split"), F.monotonically_increasing_id().alias("place"))
+    sizes = sorted(placed.groupBy("split").agg(F.xxhash64("split"), F.min("place"), F.count("*")).collect())
+    starts = accumulate((size for *_, size in sizes), initial=1)
+    schema = "key BIGINT, first_place BIGINT, size BIGINT, start BIGINT"
+    offsets = small_frame(lines.sparkSession, ((*row[1:], start) for row, start in zip(sizes, starts)), schema)
+
+    within = F.col("place") - F.col("first_place")
+    moved = F.raise_error("The export's files or splits changed while it was read. Load it again.")
+    line_id = F.when(within.between(0, F.col("size") - 1), F.col("start") + within).otherwise(moved)
+    joined = placed.join(F.broadcast(offsets), F.xxhash64("split") == F.col("key"), "left")
+    return joined.select(line_id.alias("line_id"), "json_line")
+
+
 def _label(value: Column) -> Column:
     """A finite number given plainly, as a decimal string or as a wrapped one; otherwise null."""
     wrapped = F.coalesce(*(F.try_variant_get(value, f"$['{key}']", "variant") for key in NUMBER_WRAPPERS))

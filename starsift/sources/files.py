@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,18 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    system, path = _resolve(spark, location)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    system, path = _resolve(spark, location)
+    with closing(system.create(path)) as stream:
+        stream.write(text.encode())
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that does not exist yet, and have it removed when the application ends."""
     system, path = _resolve(spark, folder)

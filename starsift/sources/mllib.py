@@ -1,15 +1,25 @@
-"""Taking over classifiers that other programs trained on ``HashingTF`` features and saved with MLlib."""
+"""Exchanging classifiers over ``HashingTF`` features with programs that use plain MLlib."""
 
 from __future__ import annotations
 
+import json
+import time
+
 from pyspark.errors import AnalysisException
-from pyspark.ml import classification
-from pyspark.sql import SparkSession
+from pyspark.ml import PipelineModel, classification
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, SQLTransformer, Tokenizer
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.sql import Row, SparkSession
 
-from starsift.classifiers import NaiveBayesModel, SvmModel
+from starsift.classifiers import Model, NaiveBayesModel, SvmModel
 from starsift.sources import files
 from starsift.sources.models import MissingModelError
+from starsift.sources.tables import Table
+
+FEATURES_FOLDER = "features"
 
+_LOADERS = {"nb": classification.NaiveBayesModel, "svm": classification.LinearSVCModel}
+_PACKAGE = "org.apache.spark.ml.classification"
 # HashingTF put tokens in other buckets before this major version of Spark.
 _FIRST_COMPATIBLE_VERSION = 3
 
@@ -28,6 +38,50 @@ def import_model(spark: SparkSession, location: str) -> NaiveBayesModel | SvmMod
     return convert(str(location))
 
 
+def export_model(spark: SparkSession, model: Model, location: str) -> str:
+    """Replace the export at ``location``, and return its folder, which is in MLlib's saved-model format.
+
+    ``NaiveBayesModel.load`` or ``LinearSVCModel.load`` reads the folder, and predicts a label's position in
+    ascending order. ``PipelineModel.load`` reads its subfolder ``features``, which turns ``words`` into that
+    model's input, with its width and IDF weights.
+    """
+    if model.kind not in _LOADERS or model.idf is None:
+        raise ValueError("Only a Naive Bayes model or linear SVM with fixed IDF weights can be exported.")
+    if isinstance(model, NaiveBayesModel):
+        params = {"smoothing": float(model.smoothing), "modelType": "multinomial"}
+        theta = DenseMatrix(*model.log_weights.shape, model.log_weights.ravel(), isTransposed=True)
+        data = Row(pi=DenseVector(model.log_priors), theta=theta, sigma=DenseMatrix(0, 0, []))
+    else:
+        params = {"maxIter": model.max_iter, "regParam": float(model.reg_param)}
+        data = Row(coefficients=DenseVector(model.coefficients), intercept=float(model.intercept))
+    metadata = {
+        "class": f"{_PACKAGE}.{_LOADERS[model.kind].__name__}",
+        "timestamp": int(1000 * time.time()),
+        "sparkVersion": spark.version,
+        "uid": f"starsift_{model.kind}",
+        "paramMap": params,
+        "defaultParamMap": {},
+    }
+    stages = [
+        SQLTransformer(statement="SELECT *, concat_ws(' ', words) AS comment_text FROM __THIS__"),
+        Tokenizer(inputCol="comment_text", outputCol="tokens"),
+        HashingTF(numFeatures=model.width, inputCol="tokens", outputCol="term_counts"),
+        ElementwiseProduct(scalingVec=DenseVector(model.idf), inputCol="term_counts", outputCol="features"),
+    ]
+
+    def write(folder: str) -> None:
+        files.write_text(spark, files.join(folder, "metadata", "part-00000"), json.dumps(metadata))
+        spark.createDataFrame([data]).coalesce(1).write.parquet(files.join(folder, "data"))
+        PipelineModel(stages).save(files.join(folder, FEATURES_FOLDER))
+
+    return Table(spark, location).replace_with(write)
+
+
+def load_exported(folder: str, kind: str) -> PipelineModel:
+    """An exported model and its features as one stock pipeline, just as any other program would load them."""
+    return PipelineModel([*PipelineModel.load(files.join(folder, FEATURES_FOLDER)).stages, _LOADERS[kind].load(folder)])
+
+
 def _naive_bayes(location: str) -> NaiveBayesModel:
     saved = classification.NaiveBayesModel.load(location)
     if saved.getModelType() != "multinomial" or saved.isSet("thresholds"):
@@ -42,7 +96,4 @@ def _svm(location: str) -> SvmModel:
     return SvmModel(saved.coefficients.toArray(), intercept, saved.getMaxIter(), saved.getRegParam())
 
 
-_CONVERTERS = {
-    "org.apache.spark.ml.classification.NaiveBayesModel": _naive_bayes,
-    "org.apache.spark.ml.classification.LinearSVCModel": _svm,
-}
+_CONVERTERS = {f"{_PACKAGE}.NaiveBayesModel": _naive_bayes, f"{_PACKAGE}.LinearSVCModel": _svm}

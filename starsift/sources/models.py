@@ -53,6 +53,7 @@ _COLUMN_TYPES = {
     "iterations": pa.int32(),
     "stop_reason": pa.string(),
     "nodes": pa.list_(_NODE),
+    "thresholds": _DOUBLES,
 }
 
 INTERCEPT_BUCKET = -1
@@ -64,14 +65,21 @@ class MissingModelError(LookupError):
 
 
 def save_model(
-    spark: SparkSession, model: Model, location: str, extras: Mapping[str, pa.Array] | None = None
+    spark: SparkSession,
+    model: Model,
+    location: str,
+    extras: Mapping[str, pa.Array] | None = None,
+    may_forget: bool = False,
 ) -> DataFrame:
     """Replace the model at ``location`` and return its row as stored. A stopped save leaves the old one.
 
-    ``extras`` are further one-element columns, for state that must change together with the model.
+    ``extras`` are further one-element columns, for state that must change together with the model. A model
+    that has learned nothing does not replace one that has, unless ``may_forget``.
     """
-    row = pa.table(_as_columns(model) | dict(extras or {}))
-    return Table(spark, location).replace(spark.createDataFrame(row))
+    table = Table(spark, location)
+    if not (_has_learned(model) or may_forget) and table.folders() and _has_learned(load_model(spark, location)):
+        raise ValueError(f"There are no usable training rows, so the model at {location} stays as it is.")
+    return table.replace(spark.createDataFrame(pa.table(_as_columns(model) | dict(extras or {}))))
 
 
 def pin_model(spark: SparkSession, model: Model, output: str) -> Model:
@@ -136,6 +144,10 @@ def svm_parameters(stored: DataFrame) -> DataFrame:
     )
 
 
+def _has_learned(model: Model) -> bool:
+    return model.n_train != 0 if isinstance(model, SvmModel) else bool(model.labels)
+
+
 def _as_columns(model: Model) -> dict[str, pa.Array]:
     values = {"kind": model.kind, "model_name": model.kind, "width": model.width}
     values |= {field.name: getattr(model, field.name) for field in dataclasses.fields(model)}
@@ -148,7 +160,7 @@ def _as_columns(model: Model) -> dict[str, pa.Array]:
 
 
 def _from_row(row: Mapping) -> Model:
-    idf = None if row.get("idf") is None else np.array(row["idf"])
+    idf, thresholds = (None if row.get(name) is None else np.array(row[name]) for name in ("idf", "thresholds"))
     if "coefficients" in row:
         settings = {field.name: row.get(field.name) for field in dataclasses.fields(SvmModel)}
         return SvmModel(**settings | {"coefficients": np.array(row["coefficients"]), "idf": idf})
@@ -172,5 +184,5 @@ def _from_row(row: Mapping) -> Model:
             node["node_id"]: Node(tuple(node["class_counts"]), node["bucket"], node["threshold"], node["categorical"])
             for node in row["nodes"]
         }
-        return TreeModel(tuple(row["labels"]), nodes, idf)
+        return TreeModel(tuple(row["labels"]), nodes, idf, thresholds)
     raise MissingModelError(f"These columns are not those of a model: {', '.join(row)}")

@@ -4,33 +4,51 @@ Every write goes to a new numbered folder and counts once Spark has marked it wi
 
     predictions/00000001-full/            the whole table
     predictions/00000002-part-7/          rows added since, here by the batch named 7
+    predictions/_CURRENT                  JSON: the newest ``full`` folder, and the ``recent`` ones
 
 A stopped write is therefore invisible, a repeated batch is recognised, and nothing is ever deleted.
-Folders before the newest ``full`` one serve only to recognise replays. A table has one writer at a time.
+``_CURRENT`` shows other readers the way and spares writers a listing of all folders. If it is lost, the
+listing takes its place. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
+import logging
 import re
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from functools import reduce
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.sources import files
 
+log = logging.getLogger(__name__)
+
+POINTER_FILE = "_CURRENT"
+
+_RECENT_WRITES = 16
 _BATCH_NAME = r"[\w.-]+"
-_FOLDER_NAME = re.compile(rf"(?P<number>\d{{8}})-(?:(?P<full>full)|part(?:-{_BATCH_NAME})?)")
+_FOLDER_NAME = re.compile(rf"\d{{8}}-(full|part(-{_BATCH_NAME})?)")
 
 
 class MissingTableError(FileNotFoundError):
     """Nothing has been written at a location."""
 
 
+class _Pointer(NamedTuple):
+    """The newest complete ``full`` folder, and the last few folders, of which the newest may be unfinished."""
+
+    full: str | None
+    recent: list[str]
+
+
 class Table:
-    """A result table. Declaring ``schema`` lets it be read, as empty, before the first write."""
+    """A result table. A ``schema`` names its columns, and lets it be read, as empty, before the first write."""
 
     def __init__(
         self,
@@ -50,8 +68,17 @@ class Table:
         """Make ``rows`` the whole table, and return them as stored."""
         return self.spark.read.schema(rows.schema).parquet(self._write(rows, "full"))
 
+    def replace_with(self, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill a new ``full`` folder with files of any kind, and return that folder."""
+
+        def write_and_mark(folder: str) -> None:
+            write(folder)
+            files.write_text(self.spark, files.join(folder, "_SUCCESS"), "")
+
+        return self._commit(write_and_mark, "full")
+
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add ``rows``, unless they are a named ``batch`` that has been added before."""
+        """Add ``rows``, unless they are a named ``batch`` that is among the last few writes."""
         if batch is None:
             self._write(rows, "part")
         elif not self.has_batch(batch):
@@ -61,19 +88,14 @@ class Table:
         return bool(self._batch_folders(batch))
 
     def read_batch(self, batch: str, schema: StructType) -> DataFrame:
-        """One batch as it was added, with any columns that it has beyond the table's."""
+        """A recent batch as it was added, with any columns that it has beyond the table's."""
         return self.spark.read.schema(schema).parquet(*self._batch_folders(batch))
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current rows, oldest first."""
-        current = []
-        for name in reversed(self._folder_names()):
-            folder = files.join(self.location, name[0])
-            if files.is_file(self.spark, files.join(folder, "_SUCCESS")):
-                current.insert(0, folder)
-                if name["full"]:
-                    break
-        return current
+        full, recent = self._pointer()
+        names = recent if full in recent or len(recent) < _RECENT_WRITES else self._listing()
+        return [files.join(self.location, name) for name in names if name >= (full or "") and self._is_complete(name)]
 
     def is_compact(self) -> bool:
         """Whether the table is one ``full`` folder, without batches added since."""
@@ -88,24 +110,55 @@ class Table:
         folders = self.folders()
         if not folders and self.schema is None:
             raise MissingTableError(f"No table has been written at {self.location}")
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        if self.partition_by and folders:
+        if not folders:
+            return self.spark.read.schema(self.schema).parquet()
+        if self.partition_by:
+            reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
             return reduce(DataFrame.unionByName, map(reader.parquet, folders))
-        return reader.parquet(*folders)
+        # Types are taken from the files, because ids may be integers or text.
+        stored = self.spark.read.parquet(*folders)
+        declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        return stored.select(*declared.names) if declared else stored
 
     def _batch_folders(self, batch: str) -> list[str]:
         if not re.fullmatch(_BATCH_NAME, batch):
             raise ValueError(f"A batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
-        markers = files.matching(self.spark, self.location, f"????????-part-{batch}/_SUCCESS")
-        return [files.join(self.location, marker.removesuffix("/_SUCCESS")) for marker in markers]
+        named = (name for name in self._pointer().recent if _suffix(name) == f"part-{batch}")
+        return [files.join(self.location, name) for name in named if self._is_complete(name)]
+
+    def _is_complete(self, name: str) -> bool:
+        return files.is_file(self.spark, files.join(self.location, name, "_SUCCESS"))
+
+    def _listing(self) -> list[str]:
+        return list(filter(_FOLDER_NAME.fullmatch, files.matching(self.spark, self.location, "????????-*")))
+
+    def _pointer(self) -> _Pointer:
+        location, noted = files.join(self.location, POINTER_FILE), None
+        if files.is_file(self.spark, location):
+            # A stop may have left the file half written.
+            with suppress(json.JSONDecodeError, Py4JJavaError):
+                noted = _Pointer(**json.loads(files.read_text(self.spark, location)))
+        full, names = noted or (None, self._listing())
+        newer = (name for name in reversed(names) if name > (full or "") and _suffix(name) == "full")
+        return _Pointer(next(filter(self._is_complete, newer), full), names[-_RECENT_WRITES:])
 
-    def _folder_names(self) -> list[re.Match]:
-        return list(filter(None, map(_FOLDER_NAME.fullmatch, files.matching(self.spark, self.location, "????????-*"))))
+    def _note(self, pointer: _Pointer) -> None:
+        files.write_text(self.spark, files.join(self.location, POINTER_FILE), json.dumps(pointer._asdict()))
 
     def _write(self, rows: DataFrame, suffix: str) -> str:
-        number = 1 + max((int(name["number"]) for name in self._folder_names()), default=0)
-        folder = files.join(self.location, f"{number:08d}-{suffix}")
-        rows.write.options(**self.write_options).parquet(folder, partitionBy=self.partition_by)
+        writer = rows.write.options(**self.write_options)
+        return self._commit(lambda folder: writer.parquet(folder, partitionBy=self.partition_by), suffix)
+
+    def _commit(self, write: Callable[[str], None], suffix: str) -> str:
+        full, recent = self._pointer()
+        name = f"{1 + max(map(_number, recent), default=0):08d}-{suffix}"
+        finished = recent if recent and self._is_complete(recent[-1]) else recent[:-1]
+        recent, folder = [*finished, name][-_RECENT_WRITES:], files.join(self.location, name)
+        self._note(_Pointer(full, recent))
+        write(folder)
+        if suffix == "full":
+            self._note(_Pointer(name, recent))
+            log.info("The current contents of %s are in %s", self.location, folder)
         return folder
 
 
@@ -113,7 +166,8 @@ class MergedTable(Table):
     """A table with one row per key, into which batches are merged at the cost of the batch alone.
 
     ``merge`` reduces rows to one per key, for instance the latest or the sum, and must not depend on
-    their order. It is applied on reading, and stored whenever ``max_parts`` batches have piled up.
+    their order. It is applied on reading. The merged rows are stored once more than ``max_parts`` batches have
+    piled up and the number of writes has doubled, so that all compactions together stay linear in the batches.
     """
 
     def __init__(
@@ -130,7 +184,9 @@ class MergedTable(Table):
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         self.append(rows, batch)
-        if len(self.folders()) > self.max_parts:
+        full, recent = self._pointer()
+        merged = _number(full) if full else 0
+        if _number(recent[-1]) - merged > max(self.max_parts, merged):
             self.compact()
 
     def compact(self) -> None:
@@ -140,10 +196,10 @@ class MergedTable(Table):
     def read(self) -> DataFrame:
         return super().read() if self.is_compact() else self.merge(super().read())
 
-    def look_up(self, batch: DataFrame, key: str) -> DataFrame:
-        """The merged rows for the keys of a batch. Row groups outside the range of those keys are skipped."""
-        rows = super().read()
-        if not self.folders():
-            return rows.limit(0)
-        lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-        return self.merge(rows.where(F.col(key).between(lowest, highest)).join(batch.select(key), key, "left_semi"))
+
+def _number(name: str) -> int:
+    return int(name.partition("-")[0])
+
+
+def _suffix(name: str) -> str:
+    return name.partition("-")[2]

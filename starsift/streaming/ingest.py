@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starsift.plans.ingest import last_lines
 from starsift.session import cached
 from starsift.sources import export
-from starsift.sources.comments import Source, spread
+from starsift.sources.comments import Source
 from starsift.sources.tables import MergedTable, Table
 from starsift.streaming.job import StreamingJob
 
@@ -17,17 +17,15 @@ class ExportLoader(StreamingJob):
     """Upserts good lines into ``comments`` by ``doc_id``, and puts each bad line into ``quarantine`` once."""
 
     def __init__(self, spark: SparkSession, source: Source, output: str):
-        if source.format == "text":
-            raise ValueError("A streamed export must bring its own line_id; load plain text files as a batch.")
         super().__init__(spark, source, output)
         self.comments = MergedTable(spark, self.folder("comments"), export.LOADED_SCHEMA, merge=last_lines)
         self.quarantine = Table(spark, self.folder("quarantine"), export.REJECTED_SCHEMA)
 
     def writer(self) -> DataStreamWriter:
-        return self.source.stream(self.spark, export.LINE_SCHEMA).writeStream.foreachBatch(self.load_batch)
+        return export.stream_lines(self.spark, self.source).writeStream.foreachBatch(self.load_batch)
 
     def load_batch(self, lines: DataFrame, batch_id: int) -> None:
-        with cached(export.parse_lines(spread(lines))) as parsed:
+        with cached(export.parse_lines(lines)) as parsed:
             self.quarantine.append(export.rejected(parsed), str(batch_id))
             self.comments.upsert(export.loadable(parsed), str(batch_id))
 

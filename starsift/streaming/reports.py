@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starsift.classifiers import Model
 from starsift.operators import labels, metrics, words
 from starsift.plans.scoring import score
-from starsift.sources.comments import COMMENT_SCHEMA, Source
+from starsift.sources.comments import COMMENT_SCHEMA, WORDS_SCHEMA, Source
 from starsift.sources.models import pin_model
 from starsift.sources.tables import Table
 from starsift.streaming.job import StreamingJob
@@ -28,7 +28,7 @@ class WordReport(StreamingJob):
         self.report = Table(spark, self.folder("report"), "word STRING, n BIGINT, word_rank INT")
 
     def writer(self) -> DataStreamWriter:
-        counts = words.count_words(self.source.stream(self.spark, COMMENT_SCHEMA))
+        counts = words.count_words(self.source.stream(self.spark, WORDS_SCHEMA))
         return counts.writeStream.outputMode("update").foreachBatch(self.refresh)
 
     def refresh(self, changed_counts: DataFrame, batch_id: int) -> None:
@@ -49,7 +49,7 @@ class DailyAccuracy(StreamingJob):
         self.days = Table(spark, self.folder("days"), schema)
 
     def writer(self) -> DataStreamWriter:
-        examples = labels.labelled(self.source.stream(self.spark, COMMENT_SCHEMA))
+        examples = labels.labelled(self.source.stream(self.spark, COMMENT_SCHEMA, needs=["classify", "posted_at"]))
         dated = examples.where(F.col("posted_at").isNotNull()).withColumn("posted_day", F.to_date("posted_at"))
         days = metrics.accuracy(score(dated, self.model, ["posted_day", "label", "prediction"]), "posted_day")
         days = days.select("posted_day", F.col("n_test").alias("n_comments"), "n_correct", "accuracy")

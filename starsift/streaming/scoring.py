@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsift.classifiers import Model
 from starsift.operators.ranking import latest
 from starsift.plans.scoring import score
-from starsift.plans.upsert import PREDICTION_COLUMNS, PREDICTION_SCHEMA
-from starsift.session import cached
-from starsift.sources.comments import FEED_SCHEMA, Source, spread
+from starsift.plans.upsert import PREDICTION_COLUMNS, PREDICTION_SCHEMA, PredictionHistory
+from starsift.sources.comments import FEED_SCHEMA, Source, read_comments, spread
 from starsift.sources.models import pin_model
 from starsift.sources.tables import MergedTable, Table
+from starsift.streaming.changes import latest_changes
 from starsift.streaming.job import StreamingJob
 
 # Margins are summed as decimals, so that taking one back out leaves no floating-point residue.
@@ -64,7 +64,7 @@ class ProductTracker(StreamingJob):
     """Keeps each comment's latest prediction in ``predictions``, and each product's sums in ``products``.
 
     A batch adds what it brings to the sums and takes back what it replaces, also where a rewrite moves
-    a comment to another product. The sums are never recomputed from all predictions.
+    a comment to another product. The replaced predictions come from keyed state, so a batch reads no earlier one.
     """
 
     def __init__(self, spark: SparkSession, source: Source, output: str, model: Model):
@@ -75,15 +75,17 @@ class ProductTracker(StreamingJob):
         self.products = MergedTable(spark, self.folder("products"), schema, merge=_add_up)
 
     def writer(self) -> DataStreamWriter:
-        return self.source.stream(self.spark, FEED_SCHEMA).writeStream.foreachBatch(self.upsert)
+        feed = spread(self.source.stream(self.spark, FEED_SCHEMA, needs=["product_id"]))
+        scored = score(feed, self.model, PREDICTION_COLUMNS)
+        changes = latest_changes(scored, "doc_id", "revision").select("row.*", "replaced")
+        return changes.writeStream.outputMode("update").foreachBatch(self.upsert)
 
-    def upsert(self, feed: DataFrame, batch_id: int) -> None:
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
         batch = str(batch_id)
-        with cached(score(spread(feed), self.model, PREDICTION_COLUMNS)) as scored:
-            known = self.predictions.look_up(scored, "doc_id").select("doc_id", F.struct("*").alias("replaced"))
-            paired = _newest(scored).join(known, "doc_id", "left")
-            changes = paired.where("replaced IS NULL OR revision > replaced.revision")
-            self.predictions.upsert(changes, batch)
+        if self.predictions.has_batch(batch):
+            # A replayed batch must still be computed, or its revisions would be missing from the state.
+            changes.count()
+        self.predictions.upsert(changes, batch)
         # The sums follow from the changes as stored, so a replay after a stop at this point finds the same ones.
         self.products.upsert(_add_up(_differences(self.predictions.read_batch(batch, changes.schema))), batch)
 
@@ -93,6 +95,35 @@ class ProductTracker(StreamingJob):
         return products.select("product_id", "n_comments", "n_positive", mean_margin.alias("mean_margin"))
 
 
+class HistoryTracker(StreamingJob):
+    """Keeps each comment's latest prediction in ``predictions``, and how it changed in ``history``.
+
+    The comments of ``collection`` count as revision 0, and are scored when the job first starts.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source: Source, output: str, model: Model, collection: Source | None = None
+    ):
+        super().__init__(spark, source, output)
+        self.tables = PredictionHistory(spark, output, model)
+        self.collection = collection
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        if self.collection and not self.tables.history.folders():
+            self.tables.start_from(read_comments(self.spark, self.collection))
+        return super().start(interval)
+
+    def writer(self) -> DataStreamWriter:
+        feed = spread(self.source.stream(self.spark, FEED_SCHEMA))
+        return feed.writeStream.foreachBatch(lambda batch, _: self.tables.merge(batch))
+
+    def result(self) -> DataFrame:
+        return self.tables.runs().withColumnRenamed("doc_id", self.source.id_field)
+
+    def _require_checkpoint_of_results(self) -> None:
+        """Merging a delivery again changes nothing, so this job can do without its checkpoint."""
+
+
 def _newest(predictions: DataFrame) -> DataFrame:
     return latest(predictions, "doc_id", ["revision"])
 

@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.classifiers import DecisionTree, LinearSvm, NaiveBayes
-from starsift.operators import counts, labels, sampling
+from starsift.operators import counts, indexing, labels, sampling
 from starsift.plans import exports, tuning
 from starsift.plans.scoring import score
 from starsift.plans.training import train_and_test
 from starsift.queries import inputs
 from starsift.queries.catalog import ready_made
-from starsift.sources.comments import spread
-from tests.support import physical_plan
+from starsift.session import SCAN_PARTITIONS_SETTING
+from starsift.sources import export
+from starsift.sources.comments import Source
+from tests.support import physical_plan, settings
 
 JOBS = ready_made()
 
@@ -95,10 +97,21 @@ def test_jobs_of_several_passes_take_up_each_comments_words_once(spark, tiny_dat
     assert uses.value == examples.count()
 
 
-def test_only_scans_that_leave_cores_idle_are_spread(spark, tmp_path):
-    if spark.sparkContext.defaultParallelism < 4:
-        pytest.skip("needs at least four cores")
-    spark.range(400_000, numPartitions=1).withColumn("noise", F.rand(1)).write.parquet(str(tmp_path / "one"))
-    assert "Exchange" in physical_plan(spread(spark.read.parquet(str(tmp_path / "one"))))
-    assert "Exchange" not in physical_plan(spread(spark.range(10**12)))
-    assert "Exchange" not in physical_plan(spread(spark.range(10)))
+def test_comments_are_spread_only_on_request_and_after_pruning(spark, shop_data):
+    assert "Exchange" not in physical_plan(inputs.examples(spark, shop_data))
+    with settings(spark, {SCAN_PARTITIONS_SETTING: "5"}):
+        plan = physical_plan(inputs.examples(spark, shop_data).select("words", "label"))
+    assert "RoundRobinPartitioning(5)" in plan and "PushedFilters: [In(classify" in plan and "product_id" not in plan
+
+
+def test_labels_are_indexed_and_decoded_without_a_join(spark, tiny_data):
+    examples = inputs.examples(spark, tiny_data)
+    index = indexing.fit_label_index(examples)
+    decoded = indexing.decode_labels(indexing.index_labels(examples, index), index, "label_index", "decoded")
+    assert not re.search("Exchange|Join", physical_plan(decoded))
+
+
+def test_text_lines_are_numbered_without_moving_them(spark, tmp_path):
+    (tmp_path / "export.jsonl").write_text("{}\n{}")
+    plan = physical_plan(export.read_lines(spark, Source(tmp_path, "text")))
+    assert "FileScan text" in plan and not re.search(r"\bExchange|Sort", plan)

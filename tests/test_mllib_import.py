@@ -6,12 +6,14 @@ import pytest
 from pyspark.ml import Pipeline, classification
 from pyspark.ml.feature import IDF, HashingTF, Tokenizer
 
+from starsift.classifiers import LinearSvm, NaiveBayes
 from starsift.cli import main
 from starsift.functions.text import comment_text
 from starsift.plans.scoring import score
 from starsift.queries import inputs
-from starsift.sources.mllib import import_model
+from starsift.sources.mllib import export_model, import_model, load_exported
 from starsift.sources.models import MissingModelError, load_model
+from starsift.sources.tables import Table
 from tests.support import rows_of
 
 
@@ -50,3 +52,17 @@ def test_unusable_models_are_refused(spark, tmp_path, model_class, version, comp
     (tmp_path / "metadata").write_text(json.dumps(metadata))
     with pytest.raises(ValueError, match=complaint):
         import_model(spark, tmp_path)
+
+
+@pytest.mark.parametrize("classifier", [NaiveBayes(64, smoothing=0.5), LinearSvm(64, max_iter=2, reg_param=0.3)])
+def test_an_export_replaces_the_last_and_keeps_weights_and_settings(spark, five_comments, tmp_path, classifier):
+    model = classifier.fit(five_comments)
+    export_model(spark, NaiveBayes(8).fit(five_comments), tmp_path)
+    folder = export_model(spark, model, tmp_path)
+    assert Table(spark, tmp_path).folders() == [folder]
+
+    reloaded, stages = import_model(spark, folder), load_exported(folder, model.kind).stages
+    assert stages[2].getNumFeatures() == 64 and list(stages[3].getScalingVec()) == list(model.idf)
+    assert list(reloaded.coefficients) == list(model.coefficients)
+    for name in ("intercept", "smoothing", "max_iter", "reg_param"):
+        assert getattr(reloaded, name, None) == getattr(model, name, None)

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import json
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,10 +12,12 @@ from starsift import session
 from starsift.classifiers import DecisionTree, LinearSvm, NaiveBayes
 from starsift.operators import quality
 from starsift.operators.features import WidthMismatchError
+from starsift.operators.labels import labelled
 from starsift.operators.ranking import latest
-from starsift.plans.scoring import score, verdict_columns
+from starsift.plans.scoring import score, score_collection, verdict_columns
+from starsift.plans.training import train_collection
 from starsift.queries import inputs
-from starsift.sources.comments import Source, read_comments
+from starsift.sources.comments import WORDS_SCHEMA, Source, read_comments
 from starsift.sources.models import MissingModelError, load_model, load_models, save_model
 from starsift.sources.tables import MergedTable, MissingTableError, Table
 from tests.support import frame, rows_of, settings
@@ -35,6 +39,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_pointer_leads_other_readers_to_the_current_rows_and_may_be_lost(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    for size in (3, 2):
+        table.replace(spark.range(size))
+    current = tmp_path / json.loads((tmp_path / "_CURRENT").read_text())["full"]
+    assert spark.read.parquet(str(current)).count() == 2
+    # This damage is made up for the test.
+    (tmp_path / "_CURRENT").write_text('{"fu')
+    table.append(spark.range(4))
+    assert table.read().count() == 6
+
+
 def test_unwritten_table_is_empty_only_with_a_schema(spark, tmp_path):
     assert Table(spark, tmp_path / "new", "id BIGINT").read().count() == 0
     with pytest.raises(MissingTableError):
@@ -50,8 +66,6 @@ def test_merged_table_compacts_without_changing_rows(spark, tmp_path):
         table.upsert(frame(spark, rows, schema), str(batch))
     assert [Path(folder).name for folder in table.folders()] == ["00000004-full", "00000005-part-3"]
     assert rows_of(table.read()) == [(1, 5), (2, 2), (3, 1)]
-    assert rows_of(table.look_up(frame(spark, [(3,), (4,)], "key INT"), "key")) == [(3, 1)]
-    assert rows_of(table.look_up(frame(spark, [], "key INT"), "key")) == []
 
     with pytest.raises(ValueError, match="compact"):
         Source(str(tmp_path)).read(spark)
@@ -107,6 +121,45 @@ def test_unusable_collections_are_refused(spark, schema, complaint):
         quality.profile(frame(spark, [], schema), "shop", [0, 1])
 
 
+def write_comments(spark, folder, labels, label_type: str = "INT", file_format: str = "parquet") -> Source:
+    rows = [(doc_id, ["good" if label else "bad"], label) for doc_id, label in enumerate(labels)]
+    comments = frame(spark, rows, f"doc_id INT, words ARRAY<STRING>, classify {label_type}")
+    comments.write.save(str(folder), file_format)
+    return Source(folder, file_format)
+
+
+@pytest.mark.parametrize("label_type", ["TINYINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL(3, 1)"])
+def test_labels_of_any_numeric_type_train(spark, tmp_path, label_type):
+    comments = read_comments(spark, write_comments(spark, tmp_path / "comments", [0, 1, 1], label_type))
+    assert NaiveBayes(8).fit(labelled(comments)).n_rows == (1, 2)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_missing_column_stops_the_job(spark, tiny_data, tmp_path, file_format):
+    source = write_comments(spark, tmp_path / "comments", [0, 1], file_format=file_format)
+    with pytest.raises(quality.UnusableCollectionError, match="'stars' of .* is missing"):
+        train_collection(spark, replace(source, label_field="stars"), tmp_path / "out", NaiveBayes())
+    source.read(spark).drop("words").write.save(str(tmp_path / "wordless"), file_format)
+    wordless, models = Source(tmp_path / "wordless", file_format), inputs.location(tiny_data, inputs.NB_MODELS)
+    with pytest.raises(quality.UnusableCollectionError, match="'words' of .* is missing"):
+        score_collection(spark, wordless, models, tmp_path / "out", "nb_plain")
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("classifier", [NaiveBayes(8), LinearSvm(8), DecisionTree(8)])
+def test_an_empty_fit_leaves_the_saved_model_in_place(spark, five_comments, tmp_path, classifier):
+    save_model(spark, NaiveBayes(8).fit(five_comments), tmp_path / "model")
+    with pytest.raises(ValueError, match="no usable training rows"):
+        train_collection(spark, write_comments(spark, tmp_path / "comments", [None, 7]), tmp_path, classifier)
+    assert load_model(spark, tmp_path / "model").n_train == 5
+
+
+def test_a_stream_refuses_a_result_table_and_names_its_folder(spark, five_comments, tmp_path):
+    Table(spark, tmp_path).replace(five_comments)
+    with pytest.raises(ValueError, match="result table.*00000001-full"):
+        Source(tmp_path).stream(spark, WORDS_SCHEMA)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     configured = SimpleNamespace(conf={session.SHARED_FOLDER_SETTING: "hdfs://shared/work"}, sparkContext=None)
     assert session.shared_folder(configured) == "hdfs://shared/work"
