@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import ClassVar
 
 import numpy as np
@@ -15,15 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.stats import logistic
+from starsift.functions.vectors import array_sum
 from starsift.operators.counts import EVERY_ROW, ClassCounts, bucket_totals, count_histogram
 from starsift.operators.features import DEFAULT_WIDTH, hashed, with_linear_score
 from starsift.operators.labels import BINARY_LABELS
+from starsift.operators.ranking import rank_all
 from starsift.operators.selection import best_buckets, chi_square
-from starsift.session import staged
+from starsift.session import cached, staged
 
 # Each label's unnormalized log score, and the posterior of label 1.
 DETAIL_COLUMNS = frozenset({"score_0", "score_1", "probability_1"})
 
+# Smaller probabilities are given as 0, because they are about to lose their precision.
+_LEAST_PROBABILITY = 1e-300
+
 
 @dataclass(frozen=True, eq=False)
 class NaiveBayesModel:
@@ -57,6 +63,12 @@ class NaiveBayesModel:
         first, second = self.log_weights
         return second - first
 
+    @property
+    def intercept(self) -> float:
+        """For two labels: the second label's lead before any feature."""
+        first, second = self.log_priors
+        return float(second - first)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the label with the highest log score. Ties go to the first label.
 
@@ -66,8 +78,7 @@ class NaiveBayesModel:
         if self.labels != BINARY_LABELS:
             scored = self.with_best_class(rows).drop("best_score")
             return scored.withColumn("margin", _unknown()) if self.has_margin else scored
-        prior_odds = self.log_priors[1] - self.log_priors[0]
-        scored = with_linear_score(rows, self.idf * self.coefficients, prior_odds, "margin")
+        scored = with_linear_score(rows, self.idf * self.coefficients, self.intercept, "margin")
         return scored.withColumn("prediction", (F.col("margin") > 0).cast("double"))
 
     def predict_in_detail(self, rows: DataFrame) -> DataFrame:
@@ -79,12 +90,27 @@ class NaiveBayesModel:
 
     def with_best_class(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and its log score, ``best_score``, for any number of labels."""
-        scored, names = rows, {label: f"_score_{index}" for index, label in enumerate(self.labels)}
+        return self._with_all_scores(rows).select(*rows.columns, "best_score", "prediction")
+
+    def class_probabilities(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """One row per comment and ``label``: its log ``score``, its ``probability`` and the ``prediction``."""
+        # Scores are taken relative to the best, or those of a long comment would all vanish.
+        odds = F.transform("_scores", lambda score: F.exp(score - F.col("best_score")))
+        by_label = self._with_all_scores(rows).withColumn("_total", array_sum(odds))
+        by_label = by_label.select("*", F.posexplode("_scores").alias("_class", "score"))
+        share = F.exp(F.col("score") - F.col("best_score")) / F.col("_total")
+        probability = F.when(share >= _LEAST_PROBABILITY, share).otherwise(0.0).alias("probability")
+        label = F.array(*map(F.lit, self.labels))[F.col("_class")].alias("label")
+        return by_label.select(*keep, label, "score", probability, "prediction")
+
+    def _with_all_scores(self, rows: DataFrame) -> DataFrame:
+        names = {label: f"_score_{index}" for index, label in enumerate(self.labels)}
         for label, name in names.items():
-            scored = self._with_score(scored, label, name)
-        best = F.array_max(F.array(_unknown(), *names.values()))
-        winners = [F.when(F.col(name) == best, F.lit(label)) for label, name in names.items()] or [_unknown()]
-        return scored.select(*rows.columns, best.alias("best_score"), F.coalesce(*winners).alias("prediction"))
+            rows = self._with_score(rows, label, name)
+        rows = rows.withColumn("_scores", F.array(*names.values()).cast("array<double>"))
+        winners = [F.when(F.col(name) == F.col("best_score"), F.lit(label)) for label, name in names.items()]
+        prediction = F.coalesce(*winners) if winners else _unknown()
+        return rows.withColumn("best_score", F.array_max("_scores")).withColumn("prediction", prediction)
 
     def _with_score(self, rows: DataFrame, label, output: str) -> DataFrame:
         index = self.labels.index(label)
@@ -130,25 +156,35 @@ class NaiveBayes:
     ) -> DataFrame:
         """Train and predict where the data decide how many classes there are. Ties go to the commonest.
 
-        The counts stay on the executors. Only the weights of ``classes_per_pass`` classes are collected
-        and sent out at a time, and each test row carries its best class from one pass to the next.
+        Labels and counts stay on the executors. Only those of ``classes_per_pass`` classes are collected and
+        sent out at a time. Each pass stores just the best class per ``doc_id``, and one aggregate picks among them.
         """
         totals = staged(bucket_totals(train, [self.width], "label"))
-        idf = ClassCounts.pooled(totals, self.width).idf()
-        sizes = totals.where(F.col("bucket") == EVERY_ROW).select("label", "doc_freq").collect()
-        sizes.sort(key=lambda size: (-size.doc_freq, size.label))
-        log_priors = self._log_shares(np.array([size.doc_freq for size in sizes]))
-
-        nobody = F.lit(None).cast(train.schema["label"].dataType)
-        rows = hashed(test, self.width, *keep).withColumns({"leader": nobody, "lead": F.lit(float("-inf"))})
-        for start in range(0, len(sizes), classes_per_pass):
-            block = slice(start, start + classes_per_pass)
-            labels = tuple(size.label for size in sizes[block])
-            counts = ClassCounts.from_arrow(totals.where(F.col("label").isin(*labels)).toArrow(), self.width)
-            term_freq = counts.term_freq[[counts.labels.index(label) for label in labels]]
-            model = NaiveBayesModel(labels, log_priors[block], self._log_shares(term_freq * idf), self.smoothing, idf)
-            rows = _challenge_leader(staged(rows) if start else rows, model)
-        return rows.select(*keep, F.col("leader").alias("prediction"))
+        pooled = ClassCounts.pooled(totals, self.width)
+        sizes = totals.where(F.col("bucket") == EVERY_ROW).select("label", F.col("doc_freq").alias("size"))
+        classes = rank_all(sizes, [F.desc("size"), F.col("label")], "rank")
+        n_classes, leaders = classes.count(), []
+        smoothed_rows = pooled.n_rows.sum() + n_classes * self.smoothing
+        if not n_classes:
+            return test.select(*keep, F.lit(None).cast(train.schema["label"].dataType).alias("prediction"))
+
+        keys = list(dict.fromkeys(["doc_id", *keep]))
+        with cached(hashed(test, self.width, *keys)) as rows:
+            for first in range(1, n_classes + 1, classes_per_pass):
+                block = classes.where(F.col("rank").between(first, first + classes_per_pass - 1))
+                counts = ClassCounts.from_arrow(totals.join(block, "label", "semi").toArrow(), self.width)
+                order = np.argsort(-counts.n_rows, kind="stable")
+                model = NaiveBayesModel(
+                    labels=tuple(counts.labels[index] for index in order),
+                    log_priors=np.log((counts.n_rows[order] + self.smoothing) / smoothed_rows),
+                    log_weights=self._log_shares(counts.term_freq[order] * pooled.idf()),
+                    smoothing=self.smoothing,
+                    idf=pooled.idf(),
+                )
+                lead = F.struct("best_score", F.lit(-first).alias("precedence")).alias("lead")
+                leaders.append(staged(model.with_best_class(rows).select(*keys, "prediction", lead)))
+        best = reduce(DataFrame.union, leaders).groupBy(*keys).agg(F.max_by("prediction", "lead").alias("prediction"))
+        return best.select(*keep, "prediction")
 
     def _log_shares(self, sums: np.ndarray) -> np.ndarray:
         smoothed = sums + self.smoothing
@@ -165,10 +201,3 @@ def count_and_select(examples: DataFrame, width: int, k: int) -> tuple[ClassCoun
 
 def _unknown() -> Column:
     return F.lit(None).cast("double")
-
-
-def _challenge_leader(rows: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """Replace each row's best class so far where one of the model's classes scores higher."""
-    leader = F.when(F.col("best_score") > F.col("lead"), F.col("prediction")).otherwise(F.col("leader"))
-    challenged = model.with_best_class(rows).withColumns({"leader": leader, "lead": F.greatest("best_score", "lead")})
-    return challenged.select(*rows.columns)

@@ -14,19 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.classifiers import Classifier, ConvergedSvm, DecisionTree, LinearSvm, Model, NaiveBayes
 from starsift.operators import labels, metrics, quality, sampling, words
 from starsift.operators.features import DEFAULT_WIDTH
-from starsift.plans import exports, incremental, ingest, scoring, training
+from starsift.plans import exports, incremental, ingest, promotion, scoring, training
 from starsift.plans.backfill import MONTHS_PER_JOB, score_by_month
+from starsift.plans.explain import deciding_tokens
 from starsift.plans.upsert import CurrentPredictions
 from starsift.queries.catalog import ready_made
-from starsift.session import build_session
+from starsift.session import build_session, small_frame
 from starsift.sources import mllib
-from starsift.sources.comments import FEED_SCHEMA, Source, read_comments
+from starsift.sources.comments import FEED_SCHEMA, LABEL, Source, read_comments
 from starsift.sources.models import MissingModelError, load_model, model_rows, save_model
 from starsift.sources.tables import Table
 from starsift.streaming.ingest import ExportLoader
 from starsift.streaming.reports import DailyAccuracy, WordReport
-from starsift.streaming.scoring import ProductTracker, RevisionScorer
-from starsift.streaming.training import NaiveBayesTrainer
+from starsift.streaming.scoring import HistoryTracker, ProductTracker, RevisionScorer
+from starsift.streaming.training import ExportTrainer, NaiveBayesTrainer
 
 Arguments = argparse.Namespace
 
@@ -40,10 +41,21 @@ SETTINGS = {
     "tolerance": (float, "converged-svm: allowed distance from the optimal objective"),
     "max_depth": (int, "tree: most levels"),
     "max_bins": (int, "tree: bins per bucket"),
+    "thresholds": (str, "tree: 'counts', or 'median' to cut each bucket where it halves the rows"),
 }
 LABELLINGS = {"binary": labels.labelled, "stars": labels.labelled_by_stars, "top-rating": labels.labelled_by_top_rating}
-PLAIN_STREAMS = {"load-export": ExportLoader, "word-report": WordReport, "train-nb": NaiveBayesTrainer}
-SCORING_STREAMS = {"score": RevisionScorer, "track-products": ProductTracker, "daily-accuracy": DailyAccuracy}
+PLAIN_STREAMS = {
+    "load-export": ExportLoader,
+    "word-report": WordReport,
+    "train-nb": NaiveBayesTrainer,
+    "train-export": ExportTrainer,
+}
+SCORING_STREAMS = {
+    "score": RevisionScorer,
+    "track-products": ProductTracker,
+    "history": HistoryTracker,
+    "daily-accuracy": DailyAccuracy,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -95,7 +107,7 @@ def train(spark: SparkSession, args: Arguments) -> DataFrame:
     sides = training.read_sides(spark, source, test_source, labelling, args.train_share, args.balanced)
     if args.indexed:
         return training.train_indexed_tree(sides, args.output, classifier).metrics
-    auc_score = "margin" if args.classifier != "tree" and args.labels != "stars" else None
+    auc_score = None if args.labels == "stars" else "probability_1" if args.classifier == "tree" else "margin"
     return training.train_and_test(classifier, sides, args.output, args.batch_idf, auc_score).metrics
 
 
@@ -110,6 +122,28 @@ def import_model(spark: SparkSession, args: Arguments) -> DataFrame:
     return save_model(spark, mllib.import_model(spark, args.mllib), args.output).select("kind", "width")
 
 
+def export_model(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a Naive Bayes model or linear SVM as a folder that plain MLlib loads."""
+    folder = mllib.export_model(spark, _model(spark, args), args.output)
+    return small_frame(spark, [(folder,)], "folder STRING")
+
+
+def retrain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Retrain Naive Bayes, put it in service if it validates better, and score new comments with the winner."""
+    train = _source(args)
+    validation, new = (dataclasses.replace(train, location=where) for where in (args.test_source, args.new_source))
+    return promotion.retrain_and_score(spark, train, validation, new, args.service, args.output)
+
+
+def explain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write every comment's prediction with the tokens that speak most for it."""
+    comments, model = read_comments(spark, _source(args)), _model(spark, args)
+    if not model.has_margin:
+        raise ValueError("Only the predictions of Naive Bayes and the SVM, for labels 0 and 1, can be explained.")
+    weighted = scoring.with_idf_of(model, comments) if model.idf is None else model
+    return Table(spark, args.output).replace(deciding_tokens(weighted, comments, args.top))
+
+
 def evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Measure a saved model on labelled comments."""
     return metrics.summary(scoring.score(_examples(spark, args), _model(spark, args), ["label", "prediction"]))
@@ -132,14 +166,19 @@ def upsert(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score an archive into monthly folders, carrying on where an earlier run stopped."""
-    archive = read_comments(spark, _source(args))
+    archive = read_comments(spark, _source(args), needs=["posted_at"])
     predictions = score_by_month(archive, _model(spark, args), args.output, args.months_per_job)
     return predictions.groupBy("posted_month").count().orderBy("posted_month")
 
 
 def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a streaming job until it has caught up or, with --interval, until it is stopped."""
-    if args.job in PLAIN_STREAMS:
+    if args.collection:
+        if args.job != "history":
+            raise ValueError("--collection goes with the history job")
+        collection = Source(args.collection, args.format, id_field=args.id_field)
+        job = HistoryTracker(spark, _source(args), args.output, _model(spark, args), collection)
+    elif args.job in PLAIN_STREAMS:
         job = PLAIN_STREAMS[args.job](spark, _source(args), args.output)
     else:
         job = SCORING_STREAMS[args.job](spark, _source(args), args.output, _model(spark, args))
@@ -158,7 +197,7 @@ def _source(args: Arguments) -> Source:
 
 
 def _examples(spark: SparkSession, args: Arguments) -> DataFrame:
-    return LABELLINGS[args.labels](read_comments(spark, _source(args)))
+    return LABELLINGS[args.labels](read_comments(spark, _source(args), needs=LABEL))
 
 
 def _classifier(args: Arguments) -> Classifier:
@@ -235,7 +274,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--batch", required=True, help="name of the batch; each name is merged only once")
     add("--width", type=int, default=DEFAULT_WIDTH)
 
+    add = command(retrain, source, output)
+    add("--test-source", required=True, help="labelled collection on which the two models are compared")
+    add("--new-source", required=True, help="collection to score")
+    add("--service", required=True, help="location of the saved model in service")
+
     command(import_model, output)("--mllib", required=True, help="folder that MLlib saved the model in")
+    command(export_model, model, output)
+    command(explain, source, model, output)("--top", type=int, default=3, help="tokens per comment")
     command(evaluate, source, labelled, model)
     command(score, source, model, output)
     command(upsert, source, model, output)("--feed", action="store_true", help="the source is a feed of revisions")
@@ -244,6 +290,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command(stream, source, model, output)
     add("job", choices=[*PLAIN_STREAMS, *SCORING_STREAMS])
     add("--interval", help="time between batches, such as '1 minute'")
+    add("--collection", help="history: comments that count as revision 0")
 
     add = command(query)
     add("name", choices=ready_made(), metavar="NAME", help="one of the jobs below")

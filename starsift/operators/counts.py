@@ -87,7 +87,10 @@ class ClassCounts:
 
     @classmethod
     def of(cls, examples: DataFrame, width: int) -> ClassCounts:
-        return cls.from_arrow(bucket_totals(examples, [width], "label").toArrow(), width)
+        # Only too many labels can reach this limit, and ``from_arrow`` then refuses what was collected.
+        most_cells = MAX_MODEL_CELLS // width * (width + 1)
+        totals = bucket_totals(examples.where(F.col("label").isNotNull()), [width], "label")
+        return cls.from_arrow(totals.limit(most_cells + 1).toArrow(), width)
 
     @classmethod
     def from_histogram(cls, histogram: DataFrame, width: int) -> ClassCounts:
@@ -131,3 +134,10 @@ class ClassCounts:
             total.doc_freq[classes] += part.doc_freq
             total.term_freq[classes] += part.term_freq
         return total
+
+    def __sub__(self, other: ClassCounts) -> ClassCounts:
+        """The counts as if the other rows had never been added. A label without rows is gone."""
+        rest = self + ClassCounts(other.labels, -other.n_rows, -other.doc_freq, -other.term_freq)
+        left = np.flatnonzero(rest.n_rows)
+        labels = tuple(rest.labels[index] for index in left)
+        return ClassCounts(labels, rest.n_rows[left], rest.doc_freq[left], rest.term_freq[left])

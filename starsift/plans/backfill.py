@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ def score_by_month(comments: DataFrame, model: Model, output: str, months_per_jo
 
     Months are committed in groups of ``months_per_job``: the most work that a stop can cost, weighed
     against one scan per group. A restart keeps the finished months and scores only the others.
+    Undated comments lie all over an archive, so they join the first group instead of costing a scan of their own.
     """
     spark = comments.sparkSession
     model = pin_model(spark, model, output)
@@ -33,9 +35,7 @@ def score_by_month(comments: DataFrame, model: Model, output: str, months_per_jo
     table = Table(spark, files.join(output, "predictions"), score(dated, model, columns).schema, "posted_month")
 
     months = {row.posted_month for row in dated.select("posted_month").distinct().collect()}
-    pending = sorted(months - table.partitions())
-    for start in range(0, len(pending), months_per_job):
-        group = pending[start : start + months_per_job]
+    for group in _groups(months - table.partitions(), months_per_job):
         table.append(score(dated.where(_posted_in(group)), model, columns))
         log.info("Scored the months %s", ", ".join(group))
     return table.read()
@@ -50,6 +50,12 @@ def monthly_totals(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _groups(months: set[str], size: int) -> list[list[str]]:
+    dated = sorted(months - {UNKNOWN_MONTH})
+    first = [*dated[:size], *(months & {UNKNOWN_MONTH})]
+    return [first, *map(list, batched(dated[size:], size))] if first else []
+
+
 def _month(posted_at: Column) -> Column:
     first_day = F.trunc(posted_at.cast("date"), "month").cast("string")
     return F.coalesce(F.left(first_day, F.length(first_day) - len("-01")), F.lit(UNKNOWN_MONTH))

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.classifiers import NaiveBayesModel, SvmModel, TreeModel
 from starsift.operators.counts import idf_table
-from starsift.operators.features import all_buckets, vocabulary
+from starsift.operators.features import all_buckets, explode_tokens, hash_tokens, vocabulary, with_linear_score
+from starsift.operators.metrics import SCORE_DECIMALS
 from starsift.operators.ranking import top
 from starsift.session import small_frame
 
@@ -48,6 +49,40 @@ def tree_rules(tree: TreeModel, predictions: DataFrame) -> DataFrame:
     return joined.select("rule_text", "n_train", "n_test", "prediction", "n_errors")
 
 
+def tree_importance(spark: SparkSession, tree: TreeModel) -> DataFrame:
+    """Each bucket's learned ``threshold``, its ``n_splits``, and its share of the impurity that all splits remove."""
+    n_splits, gains = np.zeros(tree.width, int), np.zeros(tree.width)
+    for number, node in tree.nodes.items():
+        if node.bucket is not None:
+            children = (tree.nodes[2 * number], tree.nodes[2 * number + 1])
+            n_splits[node.bucket] += 1
+            gains[node.bucket] += node.weighted_gini() - sum(child.weighted_gini() for child in children)
+    thresholds = [None] * tree.width if tree.thresholds is None else tree.thresholds
+    rows = zip(range(tree.width), thresholds, n_splits, gains / (gains.sum() or 1))
+    return small_frame(spark, rows, "bucket INT, threshold DOUBLE, n_splits INT, importance DOUBLE")
+
+
+def deciding_tokens(model: NaiveBayesModel | SvmModel, comments: DataFrame, k: int = 3) -> DataFrame:
+    """Each comment's ``margin`` and ``prediction``, with the ``k`` tokens that speak most for that prediction.
+
+    A token's ``contribution`` is what all its occurrences add to the margin. Comments without tokens give no row.
+    """
+    # One shuffle by comment serves the counting and both windows.
+    counts = explode_tokens(comments, "doc_id").repartition("doc_id").groupBy("doc_id", "token").count()
+    single = hash_tokens(counts.withColumn("tokens", F.array("token")), model.width)
+    weighted = with_linear_score(single, model.idf * model.coefficients, 0, "weight")
+    comment = Window.partitionBy("doc_id")
+    against = (1 - 2 * F.col("prediction")) * F.round("contribution", SCORE_DECIMALS)
+    return (
+        weighted.select("doc_id", "token", (F.col("count") * F.col("weight")).alias("contribution"))
+        .withColumn("margin", model.intercept + F.sum("contribution").over(comment))
+        .withColumn("prediction", (F.col("margin") > 0).cast("double"))
+        .withColumn("token_rank", F.row_number().over(comment.orderBy(against, "token")))
+        .where(F.col("token_rank") <= k)
+        .select("doc_id", "token_rank", "token", "contribution", "margin", "prediction")
+    )
+
+
 def telling_tokens(model: NaiveBayesModel | SvmModel, comments: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` buckets that speak most for label 0 and for label 1, and the tokens of ``comments`` in them.
 

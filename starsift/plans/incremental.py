@@ -15,11 +15,20 @@ from starsift.sources.tables import Table
 _COUNT_MATRIX = pa.list_(pa.list_(pa.int64()))
 
 
-def merge_batch(examples: DataFrame, batch: str, location: str, classifier: NaiveBayes = NaiveBayes()) -> bool:
+def merge_batch(
+    examples: DataFrame,
+    batch: str,
+    location: str,
+    classifier: NaiveBayes = NaiveBayes(),
+    retracted: DataFrame | None = None,
+    in_order: bool = False,
+) -> bool:
     """Add labelled comments to the model at ``location``, or start one. Returns whether anything changed.
 
     The result, IDF included, equals one fit on all batches. The model's bucket counts and the names of
     its batches are saved in the same row as its weights, so a batch is merged once or not at all.
+    ``retracted`` are comments of earlier batches to take back. Batches that come ``in_order``, as a stream's
+    do, can only repeat the last one, so only its name is kept.
     """
     if classifier.n_features is not None:
         raise ValueError("A model with selected features cannot be updated.")
@@ -31,12 +40,14 @@ def merge_batch(examples: DataFrame, batch: str, location: str, classifier: Naiv
         return False
 
     counts += ClassCounts.of(examples, classifier.width)
+    if retracted is not None:
+        counts -= ClassCounts.of(retracted, classifier.width)
     state = {
         "doc_freq": pa.array([list(counts.doc_freq)], _COUNT_MATRIX),
         "term_freq": pa.array([list(counts.term_freq)], _COUNT_MATRIX),
-        "batches": pa.array([[*batches, batch]]),
+        "batches": pa.array([[batch] if in_order else [*batches, batch]]),
     }
-    save_model(spark, classifier.from_counts(counts), location, extras=state)
+    save_model(spark, classifier.from_counts(counts), location, extras=state, may_forget=True)
     return True
 
 

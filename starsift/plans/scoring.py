@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.classifiers import Model, NaiveBayesModel
+from starsift.classifiers import Model
 from starsift.classifiers.naive_bayes import DETAIL_COLUMNS
 from starsift.operators.counts import fit_idf, fit_idfs
 from starsift.operators.features import hash_tokens, hashed, tf_column, tokenize
@@ -40,7 +40,7 @@ def score(
     before the cache is released: by ``store``, or else to the shared folder.
     """
     rows = hashed(comments, model.width, *(name for name in columns if name in comments.columns))
-    predict = type(model).predict if DETAIL_COLUMNS.isdisjoint(columns) else NaiveBayesModel.predict_in_detail
+    predict = type(model).predict if DETAIL_COLUMNS.isdisjoint(columns) else type(model).predict_in_detail
     if model.idf is not None and not batch_idf:
         scored = predict(model, rows).select(*columns)
         return store(scored) if store else scored
@@ -48,15 +48,20 @@ def score(
         return (store or staged)(predict(with_idf_of(model, rows), rows).select(*columns))
 
 
-def margins_side_by_side(comments: DataFrame, models: dict[str, Model], *keep: str) -> DataFrame:
-    """One margin column per model, named by its key. Comments are tokenized once and hashed once per width."""
+def margins_side_by_side(
+    comments: DataFrame, models: dict[str, Model], report: Callable[[DataFrame], DataFrame], *keep: str
+) -> DataFrame:
+    """A ``report`` on one margin column per model, named by its key. Only the report is stored.
+
+    Comments are tokenized once and hashed once per width.
+    """
     widths = sorted({model.width for model in models.values()})
     with cached(hash_tokens(comments, *widths).select(*keep, *map(tf_column, widths))) as rows:
         batch_idf = fit_idfs(rows, widths) if any(model.idf is None for model in models.values()) else {}
         for name, model in models.items():
             model = replace(model, idf=batch_idf[model.width]) if model.idf is None else model
             rows = model.predict(rows).select(*rows.columns, F.col("margin").alias(name))
-        return staged(rows.select(*keep, *models))
+        return staged(report(rows.select(*keep, *models)))
 
 
 def score_collection(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from itertools import islice
 
@@ -32,30 +32,26 @@ def auc_by_score(examples: DataFrame, model: NaiveBayesModel) -> DataFrame:
 
 def rank_models(examples: DataFrame, models: Iterable[tuple[str, Model]]) -> DataFrame:
     """Each named model's confusion counts, accuracy and ``model_rank``. Equally good models share a rank."""
-    names, margins = _margins_by_model(examples, models)
     predicted, actual = F.col("margin") > 0, F.col("label") == 1
     cells = {"tp": predicted & actual, "fp": predicted & ~actual, "tn": ~predicted & ~actual, "fn": ~predicted & actual}
-    results = margins.groupBy("model").agg(
-        *(F.count_if(cell).alias(name) for name, cell in cells.items()),
-        F.avg((predicted == actual).cast("double")).alias("accuracy"),
-    )
+    counts = [F.count_if(cell).alias(name) for name, cell in cells.items()]
+    accuracy = F.avg((predicted == actual).cast("double")).alias("accuracy")
+    results = _report_by_model(examples, models, lambda margins: margins.groupBy("model").agg(*counts, accuracy))
     # The window runs over the totals, so it sees one row per model.
     best_first = Window.orderBy((F.col("tp") + F.col("tn")).desc())
-    named = names.join(results, "model", "left").drop("model").fillna(0, list(cells))
-    return named.withColumn("model_rank", F.rank().over(best_first))
+    return results.fillna(0, list(cells)).withColumn("model_rank", F.rank().over(best_first))
 
 
 def estimate_aucs(examples: DataFrame, models: Iterable[tuple[str, Model]]) -> DataFrame:
     """Each named model's ROC area, estimated without ranking its scores."""
-    names, margins = _margins_by_model(examples, models)
-    areas = metrics.estimate_area_under_roc(margins, "margin", "model")
-    return names.join(areas, "model", "left").drop("model").fillna(0, ["n_positive", "n_negative"])
+    areas = _report_by_model(examples, models, lambda rows: metrics.estimate_area_under_roc(rows, "margin", "model"))
+    return areas.fillna(0, ["n_positive", "n_negative"])
 
 
 def disagreements(comments: DataFrame, models: dict[str, Model]) -> DataFrame:
     """The comments on which the models do not all agree, with a margin column for each model."""
-    margins = margins_side_by_side(comments, models, "doc_id")
-    return margins.where((F.greatest(*models) > 0) & (F.least(*models) <= 0))
+    divided = (F.greatest(*models) > 0) & (F.least(*models) <= 0)
+    return margins_side_by_side(comments, models, lambda margins: margins.where(divided), "doc_id")
 
 
 def worst_errors(examples: DataFrame, model: Model, k: int = 100) -> DataFrame:
@@ -67,15 +63,20 @@ def worst_errors(examples: DataFrame, model: Model, k: int = 100) -> DataFrame:
     return top_per_group(gaps, "label", order, k, "error_rank")
 
 
-def _margins_by_model(examples: DataFrame, models: Iterable[tuple[str, Model]]) -> tuple[DataFrame, DataFrame]:
-    """Each ``model`` with its kind and name, and one row of ``label`` and ``margin`` per comment and model."""
+def _report_by_model(
+    examples: DataFrame, models: Iterable[tuple[str, Model]], report: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each model's kind and name, and its row of a ``report`` on rows of ``model``, ``label`` and ``margin``."""
+
+    def of_columns(margins: DataFrame) -> DataFrame:
+        return report(margins.unpivot("label", None, "model", "margin"))
+
     keyed = ((f"model_{index}", name, model) for index, (name, model) in enumerate(models))
     names, passes = [], []
     while group := list(islice(keyed, MODELS_PER_PASS)):
         names += [(key, model.kind, name) for key, name, model in group]
-        margins = margins_side_by_side(examples, {key: model for key, _, model in group}, "label")
-        passes.append(margins.unpivot("label", None, "model", "margin"))
+        passes.append(margins_side_by_side(examples, {key: model for key, _, model in group}, of_columns, "label"))
     if not passes:
         raise ValueError("There are no models to judge.")
-    schema = "model STRING, kind STRING, model_name STRING"
-    return small_frame(examples.sparkSession, names, schema), reduce(DataFrame.unionByName, passes)
+    named = small_frame(examples.sparkSession, names, "model STRING, kind STRING, model_name STRING")
+    return named.join(reduce(DataFrame.unionByName, passes), "model", "left").drop("model")

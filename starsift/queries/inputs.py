@@ -9,7 +9,7 @@ from starsift.operators import labels, sampling
 from starsift.operators.features import DEFAULT_WIDTH, tokenize_prose
 from starsift.plans.scoring import with_idf_of
 from starsift.sources import files
-from starsift.sources.comments import COMMENT_SCHEMA, Source, read_comments
+from starsift.sources.comments import COMMENT_SCHEMA, LABEL, Source, read_comments
 from starsift.sources.models import load_model
 
 RATED = "rated_comments"
@@ -42,7 +42,7 @@ def comments(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def examples(spark: SparkSession, data_dir: str, table: str = TRAIN) -> DataFrame:
     """The comments of a collection that are labelled 0 or 1."""
-    return labels.labelled(comments(spark, data_dir, table))
+    return labels.labelled(read_comments(spark, source(data_dir, table), needs=LABEL))
 
 
 def holdout(spark: SparkSession, data_dir: str) -> sampling.Split:
@@ -56,11 +56,16 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_comments(spark, source(data_dir, "documents"), schema)
 
 
-def document_holdout(spark: SparkSession, data_dir: str) -> sampling.Split:
-    """The 70/30 split of the documents that have a quality of 0 or 1 in the separate label table."""
+def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of the documents that have a quality of 0 or 1 in the separate label table."""
     quality = source(data_dir, "labels").read(spark, "doc_id BIGINT, quality INT")
     labelled = labels.labelled(quality.withColumnRenamed("quality", "classify"))
-    return sampling.split(tokenize_prose(documents(spark, data_dir).join(labelled, "doc_id")))
+    return tokenize_prose(documents(spark, data_dir).join(labelled, "doc_id"))
+
+
+def document_holdout(spark: SparkSession, data_dir: str) -> sampling.Split:
+    """The 70/30 split of the labelled documents."""
+    return sampling.split(labelled_documents(spark, data_dir))
 
 
 def nb_model(spark: SparkSession, data_dir: str, name: str) -> Model:

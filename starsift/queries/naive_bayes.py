@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from starsift.classifiers import NaiveBayes, NaiveBayesModel
 from starsift.functions.text import comment_text
 from starsift.operators import labels, metrics, sampling
-from starsift.operators.features import tokenize_prose
+from starsift.operators.features import hashed, tokenize_prose
 from starsift.operators.selection import DEFAULT_SELECTED
 from starsift.plans import incremental, training, tuning
 from starsift.plans.scoring import score
 from starsift.queries import inputs
-from starsift.queries.inputs import NEW, RATED, TEST, TRAIN
+from starsift.queries.inputs import EXPORT, NEW, RATED, TEST, TRAIN
 from starsift.session import small_frame, work_folder
 from starsift.sources import models
-from starsift.streaming.training import NaiveBayesTrainer
+from starsift.streaming.training import ExportTrainer, NaiveBayesTrainer
 
 WITH_SELECTION = NaiveBayes(n_features=DEFAULT_SELECTED)
 MEASURES = ("n_train", "n_test", "accuracy", "weighted_precision")
@@ -79,6 +79,11 @@ def stream_nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return NaiveBayesTrainer(spark, inputs.source(data_dir, TRAIN), work_folder(spark, "nb")).catch_up()
 
 
+def stream_export_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the raw export as a stream, taking back corrected comments, and read the final model back."""
+    return ExportTrainer(spark, inputs.source(data_dir, EXPORT), work_folder(spark, "nb")).catch_up()
+
+
 def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class scores, posterior and prediction of every held-out comment."""
     sides = inputs.holdout(spark, data_dir)
@@ -104,6 +109,17 @@ def nb_star_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.join(metrics.per_class(predictions), "label", "left").drop("label").fillna(0)
 
 
+def nb_star_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the star ratings, save the model, and give every new comment its probability of each rating."""
+    location, rated = work_folder(spark, "nb"), labels.labelled_by_stars(inputs.comments(spark, data_dir, RATED))
+    models.save_model(spark, NaiveBayes().fit(rated), location)
+    reloaded = models.load_model(spark, location)
+    rows = hashed(inputs.comments(spark, data_dir, NEW), reloaded.width, "doc_id")
+    return reloaded.class_probabilities(rows, "doc_id").selectExpr(
+        "doc_id", "int(label) AS rating", "score", "probability", "int(prediction) AS predicted_rating"
+    )
+
+
 def nb_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validation, which tests every labelled comment once."""
     return tuning.cross_validate(inputs.examples(spark, data_dir))

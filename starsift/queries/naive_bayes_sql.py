@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from starsift.queries.loading_sql import LOAD_EXPORT
 from starsift.queries.sql_parts import (
     CHI_SQUARE,
     COMMENT_TEXT,
@@ -84,6 +85,21 @@ NB_FIT = _parameters(_LABELLED)
 
 STREAM_NB_FIT = NB_FIT
 
+STREAM_EXPORT_TRAIN = _parameters(
+    f"SELECT doc_id AS id, [comment_text] AS words, label FROM ({LOAD_EXPORT}) WHERE label IN (0, 1)"
+)
+
+NB_STAR_PROBABILITIES = _tested(
+    f"train AS ({STARS}), test AS ({every('new_comments')})",
+    """SELECT doc_id, rating, score,
+        CASE WHEN odds / sum(odds) OVER comment < 1e-300 THEN 0 ELSE odds / sum(odds) OVER comment END AS probability,
+        first(rating ORDER BY score DESC, rating) OVER comment AS predicted_rating
+    FROM (
+        SELECT id AS doc_id, label::INT AS rating, score, exp(score - max(score) OVER (PARTITION BY id)) AS odds
+        FROM class_scores)
+    WINDOW comment AS (PARTITION BY doc_id)""",
+)
+
 NB_MODEL_UPDATE = _parameters(
     union_all(
         f"SELECT '{table}' || doc_id AS id, words, label FROM ({binary(table)})"

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from starsift.operators import metrics
 from starsift.operators.features import DEFAULT_WIDTH, WIDE_WIDTH
-from starsift.plans import backfill, scoring, upsert, validation
+from starsift.plans import backfill, explain, promotion, scoring, upsert, validation
 from starsift.queries import inputs
-from starsift.queries.inputs import FEED, NB_MODELS, NEW, RATED, SVM_MODELS
-from starsift.session import work_folder
+from starsift.queries.inputs import FEED, NB_MODELS, NEW, RATED, SVM_MODELS, TEST, TRAIN
+from starsift.session import staged, work_folder
 from starsift.sources.comments import FEED_SCHEMA, read_comments
+from starsift.sources.models import save_model
 from starsift.streaming.scoring import ProductTracker, RevisionScorer
 
 
@@ -29,6 +30,21 @@ def svm_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_collection(spark, source, models, output, "svm_wide", WIDE_WIDTH)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every new comment with ``nb_balanced``, and name the three tokens that speak most for its class."""
+    comments = inputs.comments(spark, data_dir, NEW)
+    model = scoring.with_idf_of(inputs.nb_model(spark, data_dir, "nb_balanced"), comments)
+    return explain.deciding_tokens(model, comments)
+
+
+def retrain_promote_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain Naive Bayes, replace ``nb_balanced`` if it validates better, and score new comments with the winner."""
+    service = work_folder(spark, "service")
+    save_model(spark, inputs.nb_model(spark, data_dir, "nb_balanced"), service)
+    sources = (inputs.source(data_dir, table) for table in (TRAIN, TEST, NEW))
+    return promotion.retrain_and_score(spark, *sources, service, work_folder(spark, "predictions"))
+
+
 def model_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new comments that the two batch scorers classify differently, which are worth a human look."""
     models = {
@@ -48,7 +64,8 @@ def idf_scope_flips(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each product's new comments that ``nb_balanced`` finds positive."""
     comments, model = inputs.comments(spark, data_dir, NEW), inputs.nb_model(spark, data_dir, "nb_balanced")
-    return scoring.product_opinion(scoring.score(comments, model, ["product_id", "prediction"]))
+    columns = ["product_id", "prediction"]
+    return scoring.score(comments, model, columns, store=lambda scored: staged(scoring.product_opinion(scored)))
 
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

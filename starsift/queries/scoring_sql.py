@@ -1,6 +1,16 @@
 """The exact results of ``scoring`` in DuckDB SQL."""
 
-from starsift.queries.sql_parts import COMMENT_TOKENS, every, scored_by, statement
+from starsift.queries.sql_parts import (
+    COMMENT_TOKENS,
+    binary,
+    every,
+    fitted_nb,
+    nb_scores,
+    saved_nb,
+    scored_by,
+    statement,
+    tfidf,
+)
 
 _NEW = every("new_comments")
 _NB_BALANCED = scored_by("nb_balanced", _NEW)
@@ -17,6 +27,39 @@ NB_BATCH_SCORE = statement(_NB_BALANCED, f"SELECT doc_id, {_TOKEN_TEXT}, predict
 
 SVM_BATCH_SCORE = statement(_SVM_WIDE, f"SELECT doc_id, {_TOKEN_TEXT}, margin, prediction FROM scored")
 
+EXPLAIN_PREDICTIONS = statement(
+    _NB_BALANCED,
+    """leads AS (SELECT bucket, sum((2 * label - 1) * log_weight) AS lead FROM weights GROUP BY bucket),
+    contributions AS (
+        SELECT id, token, count(*) * idf * lead AS contribution
+        FROM test_tokens JOIN test_buckets USING (token) JOIN test_idf USING (bucket) JOIN leads USING (bucket)
+        GROUP BY id, token, idf, lead)""",
+    """SELECT doc_id,
+        row_number() OVER (PARTITION BY id ORDER BY (1 - 2 * prediction) * round(contribution, 6), token)::INT
+            AS token_rank,
+        token, contribution, margin, prediction
+    FROM contributions JOIN scored USING (id) QUALIFY token_rank <= 3""",
+)
+
+_CONTESTANTS = {"current": saved_nb("nb_balanced"), "retrained": fitted_nb()}
+
+RETRAIN_PROMOTE_SCORE = statement(
+    f"""train AS ({binary('train_comments')}),
+    test AS (
+        SELECT 'test' || doc_id AS id, doc_id, words, label FROM ({binary('test_comments')})
+        UNION ALL SELECT 'new' || doc_id, doc_id, words, NULL FROM new_comments)""",
+    tfidf("train"),
+    tfidf("test", idf_of="train"),
+    *(f"by_{name} AS ({statement(model, nb_scores(), 'FROM scored')})" for name, model in _CONTESTANTS.items()),
+    """contest AS (
+        SELECT (SELECT count(*) FROM by_current WHERE label = prediction) AS current_correct,
+            (SELECT count(*) FROM by_retrained WHERE label = prediction) AS retrained_correct,
+            (SELECT count(DISTINCT label) FROM train) AS n_labels)""",
+    """SELECT doc_id, current_correct, retrained_correct, winner, margin, prediction
+    FROM contest, (SELECT *, 'current' AS winner FROM by_current UNION ALL SELECT *, 'retrained' FROM by_retrained)
+    WHERE label IS NULL AND (winner = 'retrained') = (retrained_correct > current_correct AND n_labels = 2)""",
+)
+
 MODEL_DISAGREEMENTS = statement(
     f"nb AS ({statement(_NB_BALANCED, 'SELECT doc_id, margin AS nb_margin FROM scored')})",
     f"svm AS ({statement(_SVM_WIDE, 'SELECT doc_id, margin AS svm_margin FROM scored')})",

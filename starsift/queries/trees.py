@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.classifiers import DecisionTree
+from starsift.operators import metrics
 from starsift.plans import explain, training, tuning
 from starsift.plans.scoring import score
 from starsift.queries import inputs
 from starsift.queries.inputs import NEW, TRAIN
-from starsift.session import work_folder
+from starsift.session import staged, work_folder
 from starsift.sources.models import load_model, save_model
 
+MEDIAN_TREE = DecisionTree(thresholds="median")
+
 
 def tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a two-bin tree on 70% of the labelled comments, store its accuracy and list the test predictions."""
@@ -43,6 +46,21 @@ def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.tree_nodes(spark, DecisionTree().fit(inputs.examples(spark, data_dir)))
 
 
+def tree_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out comment's class counts and probability under the tree, beside the tree's ROC area."""
+    sides = inputs.holdout(spark, data_dir)
+    columns = ["doc_id", "label", "score_0", "score_1", "probability_1", "prediction"]
+    scored = score(sides.test, MEDIAN_TREE.fit(sides.train), columns, store=staged)
+    # Scaled up, so that leaves which differ beyond the sixth decimal do not count as tied.
+    area = metrics.area_under_roc(scored.withColumn("share", F.col("probability_1") * 1e9), "share")
+    return scored.withColumn("auc", area.select("auc").scalar())
+
+
+def tree_learned_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow a tree on long documents with thresholds from the data, and give each bucket's threshold and importance."""
+    return explain.tree_importance(spark, MEDIAN_TREE.fit(inputs.labelled_documents(spark, data_dir)))
+
+
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree as one readable rule per leaf, with the rule's errors on held-out comments."""
     sides = inputs.holdout(spark, data_dir)

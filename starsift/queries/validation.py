@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import labels, metrics
 from starsift.operators.features import WIDE_WIDTH
-from starsift.plans import explain, validation
+from starsift.plans import explain, portable, validation
 from starsift.plans.scoring import score
 from starsift.queries import inputs
 from starsift.queries.inputs import NB_MODELS, SVM_MODELS, TEST, TRAIN
@@ -61,6 +61,14 @@ def saved_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.rank_models(inputs.examples(spark, data_dir, TEST), chain.from_iterable(tables))
 
 
+def portable_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all saved models for plain MLlib, with the training IDF, and score from the exported folders."""
+    tables = (load_models(spark, inputs.location(data_dir, table)) for table in (NB_MODELS, SVM_MODELS))
+    training = inputs.comments(spark, data_dir, TRAIN)
+    exported = portable.export_all(chain.from_iterable(tables), training, work_folder(spark, "mllib"))
+    return portable.score_exported(inputs.comments(spark, data_dir, TEST), exported)
+
+
 def nb_worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most confident mistakes of ``nb_plain`` per label, which often point to wrong labels."""
     model = inputs.nb_model(spark, data_dir, "nb_plain")

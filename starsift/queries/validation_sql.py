@@ -98,3 +98,15 @@ STREAM_DAILY_ACCURACY = statement(
         count(*) FILTER (prediction = label) AS n_correct, n_correct / n_comments AS accuracy
     FROM scored GROUP BY posted_day""",
 )
+
+_RAW_SCORES = {"nb": "score_0, score_1", "svm": "-margin AS score_0, margin AS score_1"}
+
+PORTABLE_MODEL_EXPORT = union_all(
+    statement(
+        scored_by(name, _ALL, width, training_idf=True),
+        f"SELECT '{kind}' AS kind, '{name}' AS model_name, doc_id, {scores}, prediction FROM scored",
+    )
+    for kind, scores in _RAW_SCORES.items()
+    for name, width in _MODEL_WIDTHS.items()
+    if name.startswith(kind)
+)

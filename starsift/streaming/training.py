@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.classifiers import NaiveBayes
 from starsift.operators import labels
 from starsift.plans.incremental import merge_batch
-from starsift.sources.comments import COMMENT_SCHEMA, Source, spread
+from starsift.session import cached
+from starsift.sources import export
+from starsift.sources.comments import COMMENT_SCHEMA, LABEL, Source, spread
 from starsift.sources.models import model_rows, naive_bayes_parameters
+from starsift.sources.tables import Table
+from starsift.streaming.changes import latest_changes
 from starsift.streaming.job import StreamingJob
 
 
@@ -24,11 +29,38 @@ class NaiveBayesTrainer(StreamingJob):
         self.classifier = classifier
 
     def writer(self) -> DataStreamWriter:
-        return self.source.stream(self.spark, COMMENT_SCHEMA).writeStream.foreachBatch(self.learn)
+        return self.source.stream(self.spark, COMMENT_SCHEMA, LABEL).writeStream.foreachBatch(self.learn)
 
     def learn(self, comments: DataFrame, batch_id: int) -> None:
         examples = labels.labelled(spread(comments))
-        merge_batch(examples, str(batch_id), self.folder("model"), self.classifier)
+        merge_batch(examples, str(batch_id), self.folder("model"), self.classifier, in_order=True)
 
     def result(self) -> DataFrame:
         return naive_bayes_parameters(model_rows(self.spark, self.folder("model")))
+
+
+class ExportTrainer(NaiveBayesTrainer):
+    """Trains straight from raw export lines, and puts each bad line into ``quarantine`` once.
+
+    Only a comment's last good line counts. Keyed state holds that line, so that what was learned from it can
+    be taken back when a later one corrects it.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, output: str, classifier: NaiveBayes = NaiveBayes()):
+        super().__init__(spark, source, output, classifier)
+        self.quarantine = Table(spark, self.folder("quarantine"), export.REJECTED_SCHEMA)
+
+    def writer(self) -> DataStreamWriter:
+        parsed = export.parse_lines(export.stream_lines(self.spark, self.source))
+        changes = latest_changes(export.loadable(parsed), "doc_id", "line_id")
+        both = changes.unionByName(export.rejected(parsed), allowMissingColumns=True)
+        return both.writeStream.outputMode("update").foreachBatch(self.correct)
+
+    def correct(self, changes_and_rejects: DataFrame, batch_id: int) -> None:
+        with cached(changes_and_rejects) as batch:
+            # Even a replayed batch must be computed, or its lines would be missing from the state.
+            batch.count()
+            self.quarantine.append(export.rejected(batch), str(batch_id))
+            usable = F.col("label").isin(*labels.BINARY_LABELS)
+            added, retracted = (batch.select(f"{side}.*").where(usable) for side in ("row", "replaced"))
+            merge_batch(added, str(batch_id), self.folder("model"), self.classifier, retracted, in_order=True)

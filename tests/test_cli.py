@@ -65,6 +65,16 @@ def test_ready_made_job_and_stream(spark, run, tiny_data, tmp_path):
             " --model-name nb_plain --idf-from {data}/train_comments.parquet --output {out}",
             "revision",
         ),
+        (
+            "explain --source {data}/new_comments.parquet --model {data}/svm_models.parquet"
+            " --model-name svm_plain --output {out}",
+            "contribution",
+        ),
+        (
+            "export-model --model {data}/svm_models.parquet --model-name svm_plain"
+            " --idf-from {data}/train_comments.parquet --output {out}",
+            "folder",
+        ),
     ],
 )
 def test_command(run, line, expected):

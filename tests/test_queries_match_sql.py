@@ -38,6 +38,7 @@ WITH_ONE_LABEL = (
     "nb_selected_batch_score",
     "auc_by_score",
     "svm_roc_curve",
+    "retrain_promote_score",
 )
 WITHOUT_ROWS = (
     "load_export",
@@ -54,6 +55,10 @@ WITHOUT_ROWS = (
     "saved_model_ranking",
     "score_backfill",
     "stream_nb_fit",
+    "stream_export_train",
+    "stream_svm_upsert",
+    "nb_star_probabilities",
+    "retrain_promote_score",
 )
 JOBS_BY_TABLES = {"shop_data": SQL, "odd_data": SQL, "one_label_data": WITH_ONE_LABEL, "empty_data": WITHOUT_ROWS}
 

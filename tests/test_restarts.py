@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import contextmanager
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsift.classifiers import ConvergedSvm, NaiveBayes
-from starsift.plans import backfill, incremental, scoring, upsert
+from starsift.plans import backfill, incremental, promotion, scoring, upsert
 from starsift.queries import inputs, loading_sql, naive_bayes_sql, scoring_sql, validation_sql, words_sql
 from starsift.queries.inputs import EXPORT, FEED, NEW, RATED, TEST, TRAIN
 from starsift.session import SESSION_SETTINGS
+from starsift.sources import files
 from starsift.sources.comments import FEED_SCHEMA, Source
-from starsift.sources.models import load_model
+from starsift.sources.models import load_model, save_model
 from starsift.sources.tables import Table
 from starsift.streaming.ingest import ExportLoader
 from starsift.streaming.reports import DailyAccuracy, WordReport
-from starsift.streaming.scoring import ProductTracker, RevisionScorer
-from starsift.streaming.training import NaiveBayesTrainer
+from starsift.streaming.scoring import HistoryTracker, ProductTracker, RevisionScorer
+from starsift.streaming.training import ExportTrainer, NaiveBayesTrainer
 from tests.support import assert_matches_sql, frame, rows_of, settings
 
 
@@ -95,6 +98,69 @@ def test_trainer(run_interrupted, odd_data):
     assert_matches_sql(job.result(), naive_bayes_sql.NB_FIT, odd_data)
 
 
+def test_export_trainer(run_interrupted, odd_data):
+    job = run_interrupted(ExportTrainer, EXPORT, writes_before_stop=2)
+    assert_matches_sql(job.result(), naive_bayes_sql.STREAM_EXPORT_TRAIN, odd_data)
+    assert_matches_sql(job.quarantine.read(), loading_sql.EXPORT_REJECTS, odd_data)
+
+
+def deliver(inbox, batches: list[list[dict]], **fields) -> Source:
+    """A folder from which a stream takes each list of rows as one batch."""
+    inbox.mkdir()
+    for number, rows in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist(rows), inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (number + 1, number + 1))
+    return Source(inbox, options={"maxFilesPerTrigger": "1"}, **fields)
+
+
+def test_a_line_without_a_label_takes_back_what_its_comment_taught(spark, tmp_path):
+    lines = ['{"doc_id":1,"words":["good"],"classify":1}', '{"doc_id":1,"words":["good"]}']
+    source = deliver(tmp_path / "inbox", [[{"line_id": n, "json_line": line}] for n, line in enumerate(lines)])
+    assert ExportTrainer(spark, source, tmp_path / "out", NaiveBayes(8)).catch_up().count() == 0
+
+
+def revision(key, number: int, word: str) -> dict:
+    return {"_id": key, "revision": number, "product_id": 1, "words": [word]}
+
+
+def test_feed_jobs_take_text_ids_and_late_revisions_split_a_run(spark, five_comments, tmp_path):
+    model, out = NaiveBayes().fit(five_comments), tmp_path / "out"
+    early = [revision("a", 1, "good"), revision("a", 9000, "good"), revision("a", 5000, "good")]
+    late = [revision("a", 4, "bad"), revision("a", 1, "good"), revision("b", 0, "bad")]
+    feed = deliver(tmp_path / "feed", [early, late], id_field="_id")
+    collection = deliver(tmp_path / "new", [[revision(key, 0, "good") for key in "abc"]], id_field="_id")
+
+    job = HistoryTracker(spark, feed, out / "history", model, collection)
+    with stop_after_writes(3):
+        job.catch_up()
+    history = [("a", 0, 1, 1, False), ("a", 4, 4, 0, False), ("a", 5000, 9000, 1, True)]
+    assert rows_of(job.catch_up()) == [*history, ("b", 0, 0, 0, True), ("c", 0, 0, 1, True)]
+    assert rows_of(job.tables.read().select("doc_id", "prediction")) == [("a", 1), ("b", 0), ("c", 1)]
+    assert RevisionScorer(spark, feed, out / "scores", model).catch_up().where("doc_id = 'a'").count() == 4
+    assert ProductTracker(spark, feed, out / "products", model).catch_up().first()[:3] == (1, 2, 1)
+
+
+def test_a_product_batch_reads_and_lists_nothing_of_its_history(spark, five_comments, tmp_path, monkeypatch):
+    batches = [[revision(n, 1, "good"), revision(n // 2, n + 2, "bad")] for n in range(36)]
+    feed, model = deliver(tmp_path / "feed", batches, id_field="_id"), NaiveBayes(64).fit(five_comments)
+    job, busy_batches = ProductTracker(spark, feed, tmp_path / "out", model), set()
+
+    def noted(function):
+        def call(*arguments):
+            busy_batches.add(len(list(tmp_path.glob("out/checkpoint/commits/[0-9]*"))))
+            return function(*arguments)
+
+        return call
+
+    monkeypatch.setattr(Table, "read", noted(Table.read))
+    monkeypatch.setattr(files, "matching", noted(files.matching))
+    with settings(spark, {"spark.sql.streaming.internal.stateStore.partitions": "1"}):
+        job.start().awaitTermination()
+    # The first batch looks for earlier tables, and the 33rd compacts them.
+    assert busy_batches == {0, 32}
+    assert job.result().first()[:3] == (1, 36, 18)
+
+
 def test_results_without_their_checkpoint_are_not_added_to(spark, five_comments, odd_data, tmp_path):
     incremental.merge_batch(five_comments, "0", tmp_path / "model")
     with pytest.raises(ValueError, match="no checkpoint"):
@@ -127,7 +193,7 @@ def test_backfill_keeps_finished_months_and_redoes_unfinished_ones(spark, odd_da
     # The writes are the model and two groups of months.
     with stop_after_writes(3):
         backfill.score_by_month(archive, model, tmp_path, months_per_job=2)
-    finished, unfinished = sorted(tmp_path.glob("predictions/*"))
+    finished, unfinished = sorted(tmp_path.glob("predictions/*-part"))
     (unfinished / "_SUCCESS").unlink()
 
     predictions = backfill.score_by_month(archive, model, tmp_path, months_per_job=3)
@@ -151,6 +217,26 @@ def test_backfill_loses_no_row_at_the_edges_of_the_calendar(spark, five_comments
     assert rows_of(predictions.select("doc_id", "posted_month")) == list(enumerate(months.values()))
 
 
+def test_undated_comments_get_no_job_of_their_own(spark, tiny_data, five_comments, tmp_path):
+    archive = inputs.comments(spark, tiny_data, RATED)
+    predictions = backfill.score_by_month(archive, NaiveBayes().fit(five_comments), tmp_path)
+    assert predictions.select("posted_month").distinct().count() == 13
+    assert len(list(tmp_path.glob("predictions/*-part"))) == 2
+
+
+def test_only_a_better_model_is_put_in_service(spark, tiny_data, five_comments, tmp_path):
+    train, validation, new = (inputs.source(tiny_data, table) for table in (TRAIN, TEST, NEW))
+    service, output = tmp_path / "service", tmp_path / "predictions"
+    save_model(spark, NaiveBayes().fit(five_comments), service)
+    with pytest.raises(ValueError, match="'words' of .* is missing"):
+        promotion.retrain_and_score(spark, train, validation, inputs.source(tiny_data, "labels"), service, output)
+    assert load_model(spark, service).n_train == 5
+    for winner in ("retrained", "current"):
+        promotion.retrain_and_score(spark, train, validation, new, service, output)
+        assert rows_of(Table(spark, output).read().groupBy("winner").count()) == [(winner, new.read(spark).count())]
+        assert load_model(spark, service).n_train > 5
+
+
 def test_training_survives_the_loss_of_its_cached_rows(spark, odd_data):
     examples, classifier = inputs.examples(spark, odd_data), ConvergedSvm(max_iter=3)
     objectives = []

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.classifiers import DecisionTree, LinearSvm
 from starsift.operators.sampling import Split
@@ -119,9 +121,56 @@ def test_reloaded_tree_sends_new_comments_to_their_leaf(spark, odd_data):
     assert_same_rows(rows_of(trees.tree_train_save_score(spark, odd_data)), expected)
 
 
-def test_long_documents_are_told_apart_better_than_by_guessing(spark, shop_data):
+def test_long_documents_get_the_greedy_tree(spark, shop_data):
     result = trees.tree_holdout_documents(spark, shop_data).first()
     assert result.n_test == 127 and result.accuracy > 107 / 127
+    train_rows, test_rows = brute_force.split(brute_force.labelled_documents(shop_data))
+    train = Features.of(train_rows)
+    assert result.accuracy == pytest.approx(presence_tree_accuracy(train, Features.of(test_rows, idf=train.idf), 5))
+
+
+def test_a_word_that_every_comment_holds_is_never_split_on(spark, shop_data):
+    few = examples(spark, [("x x good", 1), ("x x good", 1), ("x x fine", 1), ("x bad", 0), ("x poor", 0)])
+    stops = F.expr("array_repeat('。', 1 + int(label = 1 AND doc_id % 10 > 0))")
+    many = inputs.examples(spark, shop_data).withColumn("words", F.concat(F.coalesce("words", F.array()), stops))
+    for comments, least_accuracy in [(few, 1), (many, 0.78)]:
+        tree = DecisionTree(max_bins=32).fit(comments)
+        routed = score(comments, tree, ["leaf", "label", "prediction"]).collect()
+        counted = {(leaf, label): n for leaf in tree.leaves() for label, n in enumerate(tree.nodes[leaf].class_counts)}
+        assert Counter(row[:2] for row in routed) == Counter(counted)
+        assert np.mean([row.label == row.prediction for row in routed]) >= least_accuracy
+
+
+def test_learned_thresholds_and_importances(spark, data):
+    train = Features.of(brute_force.labelled_documents(data))
+    thresholds = brute_force.median_thresholds(train)
+    nodes = brute_force.threshold_tree(train, thresholds).values()
+    buckets, gains = zip(*((bucket, gain * n) for bucket, gain, n, _ in nodes if gain))
+    columns = [thresholds, np.bincount(buckets, minlength=10_000), np.bincount(buckets, gains, 10_000) / sum(gains)]
+    expected = zip(range(10_000), *(column.tolist() for column in columns))
+    assert_same_rows(rows_of(trees.tree_learned_thresholds(spark, data)), expected)
+
+
+def test_probabilities_are_the_class_shares_of_the_leaves(spark, data):
+    train, test = brute_force.holdout(data)
+    thresholds, leaves = brute_force.median_thresholds(train), np.ones(len(test.ids), int)
+    nodes = brute_force.threshold_tree(train, thresholds)
+    for number, (bucket, *_) in nodes.items():
+        if bucket is not None:
+            leaves = np.where(leaves == number, 2 * number + (test.column(bucket) > thresholds[bucket]), leaves)
+    sizes = [nodes[leaf][2:] for leaf in leaves]
+    auc = brute_force.auc(test.labels, [1e6 * p / n for n, p in sizes])
+    expected = [
+        (doc_id, label, n - p, p, p / n, float(2 * p > n), auc)
+        for doc_id, label, (n, p) in zip(test.ids, test.labels, sizes)
+    ]
+    assert_same_rows(rows_of(trees.tree_probabilities(spark, data)), expected)
+
+
+def test_probabilities_and_thresholds_with_one_label_or_none(spark, one_label_data, empty_data):
+    assert {row[-3:] for row in trees.tree_probabilities(spark, one_label_data).collect()} == {(1.0, 1.0, None)}
+    assert trees.tree_probabilities(spark, empty_data).count() == 0
+    assert {row[1:] for row in trees.tree_learned_thresholds(spark, empty_data).collect()} == {(0, 0, 0)}
 
 
 def test_idf_scope_comparison(spark, odd_data):
