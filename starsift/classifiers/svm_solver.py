@@ -26,7 +26,7 @@ from starsift.operators.counts import EVERY_ROW, ClassCounts, held_buckets
 from starsift.operators.features import with_linear_score
 
 _REMEMBERED_STEPS = 10
-_STEP_LENGTHS = [0.4**trial for trial in range(20)]
+_TRIALS_PER_STEP = 20
 _SUFFICIENT_DECREASE = 1e-4
 _SHARPENING = 0.3
 
@@ -199,9 +199,14 @@ def _direction(gradient: np.ndarray, steps: Sequence[tuple[np.ndarray, np.ndarra
 
 def _line_search(problem: SvmProblem, start: _Point, direction: np.ndarray) -> _Point | None:
     """The first of ever shorter steps that lowers the smoothed objective enough. It is mostly the first."""
-    promised = _SUFFICIENT_DECREASE * (start.gradient @ direction)
-    for length in _STEP_LENGTHS:
+    if (slope := start.gradient @ direction) >= 0:
+        return None
+    # The objective is never negative, which bounds how far off the lowest point of a parabola can lie.
+    length = min(1, 2 * start.smoothed_objective / -slope)
+    for _ in range(_TRIALS_PER_STEP):
         point = problem.evaluate(start.position + length * direction, start.smoothing)
-        if point.smoothed_objective <= start.smoothed_objective + length * promised:
+        promised, change = length * slope, point.smoothed_objective - start.smoothed_objective
+        if change <= _SUFFICIENT_DECREASE * promised:
             return point
+        length *= np.clip(promised / (2 * (promised - change)), 0.1, 0.5)
     return None

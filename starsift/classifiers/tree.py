@@ -15,14 +15,14 @@ from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.evaluation import constant_array, once
 from starsift.functions.vectors import value_at
 from starsift.operators.counts import EVERY_ROW, ClassCounts, count_histogram
 from starsift.operators.features import DEFAULT_WIDTH, entries, hashed, require_tf, tf_column
-from starsift.session import cached, staged
+from starsift.session import cached, small_frame, staged
 
 ROOT = 1
 
@@ -168,8 +168,12 @@ class DecisionTree:
                 growing = [_depth(number) == depth and node.is_mixed() for number, node in tree.nodes.items()]
                 if not any(growing):
                     break
+                if depth == 0 and medians is None and self.max_bins == 2:
+                    candidates = _presence_splits(rows.sparkSession, counts)
+                else:
+                    candidates = self._candidate_splits(rows, tree, growing, medians)
                 nodes = dict(tree.nodes)
-                for leaf, split in _best_splits(self._candidate_splits(rows, tree, growing, medians), tree).items():
+                for leaf, split in _best_splits(candidates, tree).items():
                     nodes |= _apply_split(tree, leaf, split, split.bucket in categorical)
                 tree = replace(tree, nodes=dict(sorted(nodes.items())))
         return tree
@@ -203,6 +207,12 @@ class DecisionTree:
         )
 
 
+def _presence_splits(spark: SparkSession, counts: ClassCounts) -> DataFrame:
+    """The root's candidates by presence, which the document frequencies give without another pass."""
+    splits = ((0, bucket, 1, held) for bucket, held in enumerate(counts.doc_freq.T.tolist()) if any(held))
+    return small_frame(spark, splits, "_place INT, bucket INT, min_tf INT, right ARRAY<BIGINT>")
+
+
 def _median_counts(histogram: DataFrame, n_rows: int, width: int) -> np.ndarray:
     """Each bucket's token count, 0 included, that halves the rows most evenly; of two, the larger."""
     held = histogram.where(F.col("bucket") != EVERY_ROW).groupBy("bucket", "tf").agg(F.sum("n").alias("n"))
