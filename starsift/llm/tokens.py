@@ -24,7 +24,8 @@ _CHUNK_BYTES = 1 << 22
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's 12 o'clock,\tisn't  it?\r\nOui,\x0bc'est\x0cça. "
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_PROBE = " It's 12 o'clock,\tisn't  it?\r\nOui,\x0bc'est\x0cça. OK, Yes. "
 
 
 def tokenize_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
@@ -35,7 +36,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_
     submitting machine.
 
     A null or empty text is the end id alone. Rows with a null or repeated ``doc_id`` are cut like any other,
-    and other columns are ignored.
+    other columns are ignored, and an empty frame gives no pieces.
     """
     encoder = share(documents.sparkSession, Encoder(Path(tokenizer_file).read_text("utf-8")))
 
@@ -54,14 +55,21 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of a bounded number of words, if its ids do not depend on spacing."""
+    """A tokenizer that remembers the ids of a bounded number of words.
+
+    That is possible if its ids do not depend on spacing. If they do not depend on case or a closing full stop
+    or comma either, those spellings share one entry. A probe text tells which holds.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._encode_texts([_SPACING_PROBE])[0] == b"".join(self._encode_words(_SPACING_PROBE.split()))
         self.remembered: dict[str, bytes] = {}
+        probe = _PROBE + " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        expected, words = self._encode_texts([probe])[0], pa.array(probe.split())
+        self.by_word = b"".join(self._recall(words).to_pylist()) == expected
+        self.by_stem = b"".join(self._recall_by_stem(words).to_pylist()) == expected
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and their bounds."""
@@ -69,24 +77,33 @@ class Encoder:
         if self.by_word:
             split = pc.ascii_split_whitespace(texts)
             words = split.flatten().dictionary_encode()
-            known = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+            known = (self._recall_by_stem if self.by_stem else self._recall)(words.dictionary)
             data, word_bounds = flat_bytes(known.take(words.indices))
             bounds = word_bounds[split.offsets.to_numpy()]
         else:
             data, bounds = flat_bytes(pa.array(self._encode_texts(texts.to_pylist()), pa.large_binary()))
         return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
 
-    def _recall(self, words: np.ndarray) -> list[bytes]:
+    def _recall_by_stem(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words, ".,")), words)
+        shortened = pc.less(pc.binary_length(stems), pc.binary_length(words))
+        marks = pc.if_else(shortened, pc.utf8_slice_codeunits(words, -1), "")
+        parts = (part.dictionary_encode() for part in (stems, marks))
+        return pc.binary_join_element_wise(*(self._recall(part.dictionary).take(part.indices) for part in parts), b"")
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
         if len(self.remembered) > _REMEMBERED_WORDS:
             # Frequent words were met early, so the older ones are the ones to keep.
             self.remembered = dict(islice(self.remembered.items(), _REMEMBERED_WORDS * 3 // 4))
+        words = distinct.to_numpy(zero_copy_only=False)
         encoded = list(map(self.remembered.get, words))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
         for place, ids in zip(missing, self._encode_words(words[missing].tolist())):
             encoded[place] = ids
             if len(words[place]) <= _LONGEST_REMEMBERED:
                 self.remembered[words[place]] = ids
-        return encoded
+        return pa.array(encoded, pa.binary())
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         for first in range(0, len(words), _WORDS_PER_CALL):
