@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from starsift.functions.draws import DEFAULT_SEED, chance
 from starsift.llm.texts import CHUNK_BYTES, CHUNK_ROWS, chunks
 from starsift.session import staged
 
@@ -38,6 +39,12 @@ def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """At most ``size`` rows, picked by a hash of ``key``. They are thinned before they meet in one task."""
+    luck = chance(key, seed)
+    return rows.where(luck * rows.count() < 2 * size).orderBy(luck).limit(size)
+
+
 def share(spark: SparkSession, bounded: object) -> Broadcast:
     """Broadcast an object together with its class. Each Python worker loads it once and keeps it."""
 

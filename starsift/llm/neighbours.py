@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import bounds_of, ranges, tally
-from starsift.llm.frames import settle, union
+from starsift.llm.frames import bounded_sample, settle, union
 from starsift.operators.ranking import top_per_group
 
 CODE_BITS = 64
@@ -71,7 +71,7 @@ def fit_codebook(
 
     Neighbours are closer in the whole table than in a sample of it, so the radius errs on the wide side.
     """
-    sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_rows).toArrow()
+    sample = bounded_sample(vectors, "vec_id", sample_rows, seed).toArrow()
     if not len(sample):
         return Codebook(np.zeros(0), np.zeros((0, CODE_BITS)), CODE_BITS)
     unit, random = _unit(_matrix(sample)), np.random.default_rng(seed)
@@ -182,6 +182,7 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, candidates: Candidat
 
 def _deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
     """Put each row in one part of its own side, and send it to meet every part of the other side."""
+    # The aliases keep the two sides apart when the queries are rows of the same table.
     return rows.select(
         F.col("vec_id").alias("vec_id"),
         F.col("embedding").alias("embedding"),

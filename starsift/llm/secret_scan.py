@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.evaluation import constant_array
+from starsift.llm.frames import bounded_sample
 
 # The rules, in the order in which spans with the same start are listed.
 RULES = {
@@ -53,7 +54,7 @@ def corpus_samples(documents: DataFrame, max_documents: int = 1000) -> DataFrame
     Ordinary identifiers are runs of words from at most ``max_documents`` texts, picked by hash, in the usual
     naming styles. Random strings are hashes of those runs in the usual key encodings.
     """
-    picked = documents.select("text").dropna().orderBy(F.xxhash64("text")).limit(max_documents)
+    picked = bounded_sample(documents.select("text"), "text", max_documents).dropna()
     words = picked.select(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{2,20}"), 0).alias("words"))
     step = F.greatest(F.lit(_WORDS_PER_SAMPLE), F.ceil(F.size("words") / _SAMPLES_PER_DOCUMENT).cast("int"))
     runs = F.transform(F.sequence(F.lit(1), F.size("words"), step), lambda at: F.slice("words", at, _WORDS_PER_SAMPLE))
@@ -62,7 +63,7 @@ def corpus_samples(documents: DataFrame, max_documents: int = 1000) -> DataFrame
     snake = F.array_join("run", "_")
     pascal = F.array_join(F.transform("run", lambda word: F.initcap(word)), "")
     number = F.pmod(F.hash(snake), F.lit(2100)).cast("string")
-    styles = [snake, F.upper(snake), pascal, F.array_join("run", "-"), F.array_join("run", "/"), F.array_join("run", "")]
+    styles = [snake, F.upper(snake), pascal, *(F.array_join("run", glue) for glue in ("-", "/", ""))]
     day = F.date_from_unix_date(F.pmod(F.hash(snake), F.lit(25_000))).cast("string")
     styles += [F.concat(pascal, number), F.concat_ws("-", day, snake), F.concat_ws("_", snake, F.crc32(snake))]
     digest = F.sha2(snake, 256)
@@ -100,8 +101,8 @@ def find_secrets(documents: DataFrame, model: SecretModel, min_chars: int = 16,
     ``random`` if its log-likelihood ratio reaches ``min_ratio`` and no rule's match covers it. Finds are
     sorted by start, and ties by the order of ``KINDS``.
 
-    Null and empty texts get an empty list. Every row stays, repeated ones too, and a column named ``secrets``
-    is replaced.
+    Null and empty texts get an empty list. Every row stays, repeated ones and null ids too, so an empty frame
+    stays empty. A column named ``secrets`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     tests = {
@@ -139,7 +140,7 @@ def _spans(text: Column, kind: str, pattern: str, test: Callable[[Column], Colum
 
     def locate(matches: Column) -> Column:
         def span(match: Column, end: Column) -> Column:
-            fields = {"start": end - F.length(match), "order": F.lit(KINDS.index(kind)), "end": end, "kind": F.lit(kind)}
+            fields = dict(start=end - F.length(match), order=F.lit(KINDS.index(kind)), end=end, kind=F.lit(kind))
             placed = F.struct(*(value.alias(name) for name, value in fields.items()))
             return F.when(test(match), placed) if test else placed
 
