@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import merge_labels
-from starsift.llm.frames import settle
+from starsift.llm.frames import lookup, settle
 
 LINKS_PER_TASK = 1_000_000
 
@@ -42,7 +42,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         edges = settle(dealt.mapInArrow(contract, "node BIGINT, root BIGINT").distinct())
         if _only_stars(edges):
             return edges.unionByName(edges.select(F.col("root").alias("node"), "root").distinct())
-        parents = edges.groupBy("node").agg(F.min("root")).toDF("root", "parent")
+        parents = lookup(edges.groupBy("node").agg(F.min("root")).toDF("root", "parent"))
         edges = edges.join(parents, "root", "left").select("node", F.coalesce("parent", "root").alias("root"))
 
 

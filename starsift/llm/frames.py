@@ -24,19 +24,28 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared folder and free its shuffle files, so that long jobs do not pile them up."""
+    """Write ``frame`` to the shared folder and free its shuffle files, so that long jobs do not pile them up.
+
+    A session with a setting of its own for freeing them keeps it.
+    """
     conf = frame.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
+    if conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        return staged(frame)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         return staged(frame)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        conf.unset(_SHUFFLE_CLEANUP)
 
 
-def broadcast_if_few(narrow: DataFrame) -> DataFrame:
-    """Count a frame of fixed-width rows and have it broadcast if they are few. Otherwise its join shuffles."""
-    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+def lookup(narrow: DataFrame) -> DataFrame:
+    """Settle a frame of fixed-width rows for a join whose other side may have a hot key.
+
+    Few rows are broadcast. Many are shuffled anew, which lets Spark split the hot key's partition, as it
+    cannot when an aggregate feeds the join directly.
+    """
+    rows = settle(narrow)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import merge_labels, owners, ranges, run_bounds
-from starsift.llm.frames import settle
+from starsift.llm.frames import lookup, settle
+from starsift.llm.texts import chunks
 
+_BATCH_BYTES = 1 << 22
 # Given the payloads of a batch, a function that tells which pairs of its rows are similar.
 Similarity = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
@@ -47,7 +49,7 @@ def link_within_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
     rest = met.where(F.col("payload").isNotNull())
     stray_share = F.avg(F.col("stray").cast("double"))
     needs = rest.groupBy("group").agg(F.ceil(stray_share * F.max("blocks")).alias("stray_blocks"))
-    rest = rest.join(needs.where(F.col("stray_blocks") > 0), "group")
+    rest = rest.join(lookup(needs.where(F.col("stray_blocks") > 0)), "group")
     stray_block = F.pmod(F.xxhash64("group", "node"), F.col("stray_blocks"))
     as_stray = F.transform(F.sequence(F.lit(1), blocks - 1), lambda other: stray_block * blocks + other)
     as_member = F.transform(_below(F.col("stray_blocks")), lambda other: other * blocks + block)
@@ -114,8 +116,8 @@ def _by_tile(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in batches:
-            batch = pa.concat_batches([*held, batch])
+        for part in (batch[rows] for batch in batches for rows in chunks(batch["payload"], _BATCH_BYTES, len(batch))):
+            batch = pa.concat_batches([*held, part])
             last_tile = int(_tile_bounds(batch)[-2])
             if last_tile:
                 yield work(batch[:last_tile])

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import bounds_of, mix, ranges, run_bounds, tally, window_hashes
 from starsift.llm.components import connected_components
-from starsift.llm.frames import broadcast_if_few, per_text, settle, text_key
+from starsift.llm.frames import lookup, per_text, settle, text_key
 from starsift.llm.linking import link_within_groups
 from starsift.llm.texts import flat_bytes, split_words
 
@@ -121,9 +121,9 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     """One row of each group, with all its columns: that with the smallest id, and of repeated rows only one."""
     groups = _grouped(documents, minhash, BlockSizes())
     beaten = (F.col("doc_id") != F.col("component_id")) | (F.col("text_key") != F.col("component_key"))
-    losers = settle(groups.where(beaten).select("doc_id", "text_key").distinct())
+    losers = lookup(groups.where(beaten).select("doc_id", "text_key").distinct())
     rows = documents.select("doc_id", text_key().alias("text_key"), F.struct("*").alias("row"))
-    return rows.join(broadcast_if_few(losers), losers.columns, "anti").dropDuplicates(losers.columns).select("row.*")
+    return rows.join(losers, losers.columns, "anti").dropDuplicates(losers.columns).select("row.*")
 
 
 def hamming_families(nodes: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
@@ -141,8 +141,8 @@ def hamming_families(nodes: DataFrame, minhash: MinHash, block_rows: int) -> Dat
     signatures = nodes.select("node", "signature")
     keys = signatures.mapInArrow(spread_keys, "group BIGINT, node BIGINT")
     # Most keys belong to one node. Signatures are attached only after those are gone.
-    shared = settle(keys.groupBy("group").count().where(F.col("count") > 1))
-    members = settle(keys.join(broadcast_if_few(shared), "group")).join(signatures.toDF("node", "payload"), "node")
+    shared = lookup(keys.groupBy("group").count().where(F.col("count") > 1))
+    members = settle(keys.join(shared, "group")).join(signatures.toDF("node", "payload"), "node")
     links = link_within_groups(members.withColumn("blocks", F.ceil(F.col("count") / block_rows)), close)
     return connected_components(links)
 
@@ -167,10 +167,12 @@ def _grouped(documents: DataFrame, minhash: MinHash, blocks: BlockSizes) -> Data
     relatives = settle(families.join(nodes.drop("digest", "signature"), "node").withColumnRenamed("root", "group"))
     components = connected_components(_confirmed_links(texts, relatives, minhash, blocks))
 
-    rooted = nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    leaders = rooted.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("leader"))
-    led = rows.where(linkable).join(rooted.join(leaders, "root").select("digest", "leader"), "digest")
-    everyone = led.unionByName(rows.where(~linkable).withColumn("leader", F.struct("doc_id", "text_key")))
+    linked = settle(components.join(relatives, "node"))
+    own = F.struct("doc_id", "text_key")
+    leaders = linked.join(lookup(linked.groupBy("root").agg(F.min(own).alias("leader"))), "root")
+    by_set = nodes.join(leaders.select("node", "leader"), "node", "left")
+    led = rows.where(linkable).join(by_set.select("digest", F.coalesce("leader", own).alias("leader")), "digest")
+    everyone = led.unionByName(rows.where(~linkable).withColumn("leader", own))
     leader = [F.col("leader.doc_id").alias("component_id"), F.col("leader.text_key").alias("component_key")]
     return everyone.select("doc_id", "text_key", "n_shingles", *leader)
 
@@ -182,8 +184,8 @@ def _confirmed_links(texts: DataFrame, relatives: DataFrame, minhash: MinHash, b
         return [[hashes.tobytes() for hashes in minhash.shingle_sets(some)]]
 
     needed = F.ceil(F.greatest(F.count("*") / blocks.sets, F.sum("n_shingles") / blocks.shingles))
-    sized = settle(relatives.join(relatives.groupBy("group").agg(needed.alias("blocks")), "group"))
-    members = texts.join(broadcast_if_few(sized), ["doc_id", "text_key"]).dropDuplicates(["node"])
+    sized = lookup(relatives.join(lookup(relatives.groupBy("group").agg(needed.alias("blocks"))), "group"))
+    members = texts.join(sized, ["doc_id", "text_key"]).dropDuplicates(["node"])
     threshold = Fraction(minhash.threshold).limit_denominator(10_000)
     return link_within_groups(
         members.withColumns(per_text(shingles, "payload BINARY")), lambda payloads: _jaccard_test(payloads, threshold)

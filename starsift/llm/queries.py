@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.decontamination import find_leaks
-from starsift.llm.frames import broadcast_if_few, settle
+from starsift.llm.frames import lookup
 from starsift.llm.language import fit_languages, identify_language
 from starsift.llm.licenses import scan_licenses
 from starsift.llm.near_duplicates import near_duplicate_groups
@@ -50,8 +50,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     known = read_table(spark, data_dir, "labels").where(~held_out() & F.col("toxic").isin(0, 1))
-    labels = settle(known.groupBy("doc_id").agg(F.max("toxic").alias("label")))
-    scored = score_toxicity(documents, fit_toxicity(documents.join(broadcast_if_few(labels), "doc_id")))
+    labels = lookup(known.groupBy("doc_id").agg(F.max("toxic").alias("label")))
+    scored = score_toxicity(documents, fit_toxicity(documents.join(labels, "doc_id")))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 

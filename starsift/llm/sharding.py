@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import bounds_of, mix, owners_at
-from starsift.llm.frames import settle, unnest
+from starsift.llm.frames import lookup, settle, unnest
 from starsift.operators.ranking import rank_all
 
 MAX_RING_POINTS = 1 << 21
@@ -80,16 +80,17 @@ def assign_shards(
     if slack < 0:
         raise ValueError("slack cannot be negative.")
     ring = Ring(shards, virtual_nodes)
-    keyed = settle(rows.select(F.xxhash64(key).alias("position"), F.struct("*").alias("row")))
-    shared = keyed.groupBy("position").count().where(F.col("count") > 1)
-    waves = settle(keyed.join(shared, "position", "left").select(F.isnull("count").alias("alone"), "position", "row"))
-    ranked = rank_all(waves, [F.col("alone"), F.col("position"), F.col("row.doc_id")], "rank")
+    place = F.monotonically_increasing_id().alias("place")
+    keyed = settle(rows.select(F.xxhash64(key).alias("position"), place, F.struct("*").alias("row")))
+    shared = lookup(keyed.groupBy("position").count().where(F.col("count") > 1))
+    waves = keyed.join(shared, "position", "left").select(F.isnull("count").alias("alone"), "position", "place", "row")
+    ranked = rank_all(waves, [F.col("alone"), F.col("position"), F.col("row.doc_id"), F.col("place")], "rank")
 
     @F.arrow_udf("BIGINT")
     def arc(positions: pa.Array) -> pa.Array:
         return pa.array(ring.arcs(positions.to_numpy()))
 
-    counts = sorted(waves.groupBy("alone", arc("position")).count().collect())
+    counts = sorted(ranked.groupBy("alone", arc("position")).count().collect())
     plan = ring.place([[row[1:] for row in counts if row.alone == alone] for alone in (False, True)], slack)
     runs = rows.sparkSession.sparkContext.broadcast(plan)
 

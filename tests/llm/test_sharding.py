@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.llm import frames
 from starsift.llm.sharding import Ring, assign_shards
 from tests.llm.corpus import BLANK_TEXTS, assert_keeps_own_columns, by_id, documents
 
@@ -30,7 +31,9 @@ def test_overflow_goes_on_clockwise():
         Ring(0, 1)
 
 
-def test_a_hot_key_and_odd_rows_leave_counts_at_most_one_apart(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, frames.BROADCAST_ROWS])
+def test_a_hot_key_and_odd_rows_leave_counts_at_most_one_apart(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     texts = ["hot"] * 400 + [f"text {n // 2}" for n in range(200)] + [f"lone {n}" for n in range(500)]
     rows = [*enumerate([*texts, *BLANK_TEXTS, "long " * 200_000]), (None, None), (1, "hot")]
     sharded = assign_shards(documents(spark, rows), "text", shards=7)
