@@ -1,11 +1,15 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py TABLES OUTPUT``.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all
-that its predecessor kept. All but the last return the columns that they were given.
+that its predecessor kept, over whole texts of any length. All but the last return the columns that they were given,
+extra ones included, and an empty table passes through as empty. Ties and repeated rows are settled by the
+second stage; the others treat each row by itself.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +17,10 @@ from starsift.llm.decontamination import drop_contaminated
 from starsift.llm.frames import settle
 from starsift.llm.language import fit_languages, identify_language
 from starsift.llm.near_duplicates import drop_near_duplicates
-from starsift.llm.packing import pack
+from starsift.llm.packing import assemble, pack
 from starsift.llm.queries import SEQUENCE_LENGTH, held_out, read_table, training_pieces
 from starsift.llm.secret_scan import corpus_samples, fit_secret_model, redact_secrets
+from starsift.session import build_session
 
 # About three times the cosine that a text in an unknown script reaches by chance.
 MIN_LANGUAGE_SCORE = 0.07
@@ -51,7 +56,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a sequence. Null texts are empty.
 
-    ``starsift.llm.packing.assemble`` joins the pieces into whole sequences.
+    ``assemble`` joins the pieces into whole sequences.
     """
     return pack(training_pieces(docs).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
 
@@ -71,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and write it as packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble(run(build_session("corpus pipeline"), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

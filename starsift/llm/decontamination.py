@@ -66,7 +66,8 @@ def find_leaks(
 
     Null and empty documents have no leaks, and long ones are searched whole. Items with a null text or under
     ``MIN_ITEM_CHARS`` characters would match by chance and are skipped; a null ``item_id`` is reported as null,
-    and repeated items count once. Every document row stays, and a column named ``leaks`` is replaced.
+    and repeated items count once. An empty benchmark gives no leaks. Every document row stays, repeated ones and
+    null ids too, so an empty frame stays empty. A column named ``leaks`` is replaced.
     """
     result = documents.withColumn("leaks", F.array().cast(LEAKS_TYPE))
     for number, items in enumerate(_item_blocks(benchmark, block_chars)):

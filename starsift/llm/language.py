@@ -4,7 +4,7 @@ Every letter has a random vector of +1 and -1. A trigram's vector is the product
 each rotated by its place. A text's profile is the sum of its trigram vectors, a language's prototype is the
 sum of its texts' profiles, and a text takes the language whose prototype is nearest by cosine.
 
-Training is one pass that shuffles a vector per task and language. Prediction is a map over the scan.
+Training is one pass that shuffles a vector per batch and language. Prediction is a map over the scan.
 """
 
 from __future__ import annotations
@@ -81,7 +81,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the whole ``text`` is read, however long. A text that is null or has no letter gets ``und`` and 0,
     as does every text under a model without languages. Ties go to the first language in alphabetical
-    order. Every row stays, repeated ones too, and columns of the two names are replaced.
+    order. Every row stays, repeated ones and null ids too, so an empty frame stays empty. Columns of the two
+    names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model.prototypes)
     names = np.array([UNDETERMINED, *model.languages], object)

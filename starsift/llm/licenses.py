@@ -45,8 +45,9 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] | None = N
     words. Matches are sorted by place and never overlap: the best aligned one wins, and of tied ones the
     better covered, then the first template.
 
-    Null and empty texts get an empty list. Every row stays, repeated ones too, and a column named ``licenses``
-    is replaced. Templates too short to fingerprint, or over ``MAX_TEMPLATE_CHARS`` together, raise a ValueError.
+    Null and empty texts get an empty list. Every row stays, repeated ones and null ids too, so an empty frame
+    stays empty. A column named ``licenses`` is replaced. Templates too short to fingerprint, or over
+    ``MAX_TEMPLATE_CHARS`` together, raise a ValueError.
     """
     index = share(documents.sparkSession, TemplateIndex(standard_templates() if templates is None else templates, band))
     return documents.withColumns(per_text(lambda texts: [index.value.search(texts)], f"licenses {LICENSES_TYPE}"))

@@ -36,7 +36,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, levels: int = 3) -> D
     and windows are judged on the input. Repeats within one document, or between rows of the same id, stay.
 
     A null text has no words. A row with a null ``doc_id`` loses nothing and takes nothing from others. Every
-    row stays, repeated ones too, and columns of the four names are replaced.
+    row stays, repeated ones too, so an empty frame stays empty. Columns of the four names are replaced.
     """
     if min(window, levels) < 1:
         raise ValueError("window and levels must be positive.")

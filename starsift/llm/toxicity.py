@@ -96,7 +96,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``: the probability that the whole ``text`` is toxic, were both labels equally common.
 
     Null and empty texts get the score of a text without telling n-grams. Equal texts get equal scores.
-    Every row stays, repeated ones too, and a column named ``score`` is replaced.
+    Every row stays, repeated ones and null ids too, so an empty frame stays empty. A column named ``score``
+    is replaced.
     """
 
     def probabilities(texts: pa.Array) -> list[np.ndarray]:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import subprocess
 import sys
+import zlib
 from pathlib import Path
 
 import pytest
@@ -12,10 +14,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starsift.llm import queries, queries_sql
+from starsift.llm.__main__ import main
 from starsift.llm.frames import settle
 from starsift.session import concurrently
 from tests.llm.corpus import BLANK_TEXTS, by_id, prose, with_clashes, write_tables
-from tests.support import assert_matches_sql, connect
+from tests.support import assert_matches_sql, connect, rows_of
 
 JOBS = {
     queries.toxicity_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
@@ -71,6 +74,21 @@ def test_leaks_and_licences_are_those_that_plain_search_finds(spark, shop_data):
     assert licensed and sorted(found.select("doc_id").collect()) == sorted(licensed)
 
 
+def test_secret_report_lists_learned_finds_but_digests_only_the_rules(spark, tmp_path):
+    # Both credentials are made up for the test.
+    rows = [(1, "é token=abcdef q7Zp2LxV9mKd4RtYb3Wn"), (2, None), *((n, prose(n, 30)) for n in range(3, 60))]
+    report = queries.secret_spans(spark, write_tables(tmp_path, documents=rows)).where("doc_id < 3")
+    digests = [hashlib.sha256(spans).hexdigest() for spans in (b"assign:2:14", b"")]
+    assert rows_of(report) == [(1, 1, 0, 0, digests[0], "assign:2:14,random:15:35"), (2, 0, 0, 0, digests[1], "")]
+
+
+def test_the_command_line_writes_the_shard_manifest(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path, documents=[(1, "né"), (2, None)])
+    main(["document_shards", "--data", folder, "--output", str(tmp_path / "out")])
+    manifest = spark.read.parquet(capsys.readouterr().out.strip()).drop("shard")
+    assert rows_of(manifest) == [(1, 4, zlib.crc32("né".encode()), "rows", 0, None), (2, 1, 0, "rows", 0, None)]
+
+
 def test_every_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     item, long = prose("item", 30), prose("long", 40_000)
     clean = [(n, prose(n, 80, lang), lang, None, None) for n, lang in enumerate(["north", "south"] * 10)]
