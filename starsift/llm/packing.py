@@ -1,7 +1,7 @@
 """Packing pieces of documents into training sequences by bounded-space best fit (Csirik and Johnson, 2001).
 
 Pieces are dealt evenly into streams, however their ids are skewed. Each stream runs through a packer of its
-own, longest piece first, and the packer's memory is bounded by its open sequences.
+own, longest piece first, and the packer's memory is bounded by its open sequences. Packers see only lengths.
 """
 
 from __future__ import annotations
@@ -13,9 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starsift.llm.frames import settle
+from starsift.llm.frames import lookup, settle, unnest
 
 
 class BestFit:
@@ -58,7 +57,8 @@ def pack(pieces: DataFrame, capacity: int = 4096, open_bins: int = 4096, stream_
 
     Every row is placed once, repeated ones too, and equally long ones go in the order in which they were
     read. A row whose length is null or 0 takes no room and gets nulls; a negative length or one over
-    ``capacity`` is an error. Other columns are carried along, and those of the two names are replaced.
+    ``capacity`` is an error. An empty frame stays empty. Other columns are carried along, and those of the two
+    names are replaced.
     """
     if min(capacity, open_bins, stream_pieces) < 1:
         raise ValueError("capacity, open_bins and stream_pieces must be positive.")
@@ -66,27 +66,24 @@ def pack(pieces: DataFrame, capacity: int = 4096, open_bins: int = 4096, stream_
     def place_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = packer = None
         for batch in batches:
-            places = np.full((len(batch), 2), -1)
+            seats = np.empty((2, len(batch)), np.int64)
             for row, (stream, length) in enumerate(zip(batch["stream"].to_pylist(), batch["length"].to_pylist())):
                 if stream != current:
                     current, packer = stream, BestFit(capacity, open_bins)
-                if length:
-                    number, offset = packer.place(length)
-                    places[row] = stream << 32 | number, offset
-            columns = [pa.array(column, mask=column < 0) for column in places.T]
-            yield pa.record_batch([batch["row"], *columns], ["row", "sequence_id", "offset"])
-
-    carried = pieces.drop("sequence_id", "offset")
-    rows = settle(carried.select("length", F.monotonically_increasing_id().alias("place"), F.struct("*").alias("row")))
+                number, offset = packer.place(length)
+                seats[:, row] = stream << 32 | number, offset
+            yield pa.record_batch([batch["place"], *seats], ["place", "sequence_id", "offset"])
+
+    rows = settle(pieces.select("length", F.monotonically_increasing_id().alias("place"), F.struct("*").alias("row")))
     n_streams = rows.count() // stream_pieces + 1
-    schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return (
-        rows.withColumn("stream", F.pmod(F.xxhash64("place"), F.lit(n_streams)))
+    seated = lookup(
+        rows.where(F.col("length") != 0)
+        .select("place", "length", F.pmod(F.xxhash64("place"), F.lit(n_streams)).alias("stream"))
         .repartition("stream")
         .sortWithinPartitions("stream", F.desc("length"), "place")
-        .mapInArrow(place_all, schema)
-        .select("row.*", "sequence_id", "offset")
+        .mapInArrow(place_all, "place BIGINT, sequence_id BIGINT, offset BIGINT")
     )
+    return unnest(rows.join(seated, "place", "left"), {name: F.col(name) for name in ("sequence_id", "offset")})
 
 
 def assemble(packed: DataFrame) -> DataFrame:
