@@ -20,22 +20,25 @@ from starsift.session import staged
 # At most some 50 MB, for rows of a few numbers each.
 BROADCAST_ROWS = 500_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SETTLING = {
+    # Jobs of many steps would otherwise pile up shuffle files until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of texts are held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def settle(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared folder and free its shuffle files, so that long jobs do not pile them up.
-
-    A session with a setting of its own for freeing them keeps it.
-    """
+    """Write ``frame`` to the shared folder, under frugal settings where the session has none of its own."""
     conf = frame.sparkSession.conf
-    if conf.get(_SHUFFLE_CLEANUP, None) is not None:
-        return staged(frame)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    unset = [key for key in _WHILE_SETTLING if conf.get(key, None) is None]
+    for key in unset:
+        conf.set(key, _WHILE_SETTLING[key])
     try:
         return staged(frame)
     finally:
-        conf.unset(_SHUFFLE_CLEANUP)
+        for key in unset:
+            conf.unset(key)
 
 
 def lookup(narrow: DataFrame) -> DataFrame:
