@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions.evaluation import once
 from starsift.functions.text import WHITESPACE
 from starsift.session import small_frame
-from starsift.sources.comments import Source, spread
+from starsift.sources.comments import WORDS_SCHEMA, Source, spread
 
 LINE_SCHEMA = "line_id BIGINT, json_line STRING"
 LOADED_SCHEMA = "doc_id BIGINT, line_id BIGINT, words ARRAY<STRING>, label DOUBLE"
@@ -20,6 +20,10 @@ REJECTED_SCHEMA = "line_id BIGINT, reason STRING, json_line STRING"
 NUMBER_WRAPPERS = ("$numberInt", "$numberLong", "$numberDouble")
 
 _DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+# A list element that is a number, or an object that may hold one.
+_LISTED_NUMBER = r"[\[,]\s*[-\d{]"
+# All that lies between the previous match and the next number outside a string, and then that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -42,7 +46,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The reason is the first that applies of ``blank``, ``not_object`` (not exactly one valid JSON
     object), ``bad_id`` (no 64-bit integer ``doc_id``) and ``bad_words`` (``words`` is no list).
-    Only lines with a reason keep their text, so that no comment is held twice.
+    Only lines with a reason keep their text, so that no comment is held twice. Null words are dropped, and
+    other words that are no strings become their compact JSON text, with numbers spelled as in the line.
     """
     line = F.col("json_line")
     fields = F.from_json(line, "doc_id BIGINT, words ARRAY<STRING>, classify VARIANT", _STRICT_JSON)
@@ -62,12 +67,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("fields.doc_id").isNull(), "bad_id")
         .when(F.col("fields.words").isNull() & has_words, "bad_words")
     )
-    return parsed.withColumn("reason", reason).select(
+    words = F.when(line.rlike(_LISTED_NUMBER), _words_as_written(line, seal)).otherwise(F.col("fields.words"))
+    return parsed.withColumns({"reason": reason, "words": words}).select(
         "line_id",
         "reason",
         F.when(F.col("reason").isNotNull(), line).alias("json_line"),
         "fields.doc_id",
-        F.coalesce(F.array_compact("fields.words"), F.array()).alias("words"),
+        F.coalesce(F.array_compact("words"), F.array()).alias("words"),
         _label(F.col("fields.classify")).alias("label"),
     )
 
@@ -101,6 +107,13 @@ def _numbered(lines: DataFrame) -> DataFrame:
     return joined.select(line_id.alias("line_id"), "json_line")
 
 
+def _words_as_written(line: Column, seal: Column) -> Column:
+    """Spark's parser would respell 0.0001 as 1.0E-4, so numbers pass through it as strings that bear the seal."""
+    sealed = F.regexp_replace(line, F.lit(_UP_TO_NUMBER), F.format_string('$1"%s:$2"', seal))
+    words = F.from_json(sealed, WORDS_SCHEMA, _STRICT_JSON)["words"]
+    return F.transform(words, lambda word: F.regexp_replace(word, F.format_string('"?%s:([^"]+)"?', seal), F.lit("$1")))
+
+
 def _label(value: Column) -> Column:
     """A finite number given plainly, as a decimal string or as a wrapped one; otherwise null."""
     wrapped = F.coalesce(*(F.try_variant_get(value, f"$['{key}']", "variant") for key in NUMBER_WRAPPERS))

@@ -119,6 +119,18 @@ def test_words(spark):
     assert [(row.words, row.reason) for row in parse(spark, cases)] == [(words, None) for words in cases.values()]
 
 
+def test_numbers_among_the_words_keep_their_spelling(spark):
+    values = ["12345678.5", "0.0001", "1e999", "-0", "1.50", "-2.5E+3", "9" * 30, '{"k":[1e2,"3",true],"4":0.10}']
+    cases = {
+        f'{{"classify":1e0,"words":[{", ".join(values)}],"doc_id":-1}}': values,
+        r'{"doc_id":1,"words":["a\",1e2","\\",1e2,null,"[1e2"],"classify":1}': ['a",1e2', "\\", "1e2", "[1e2"],
+        '{"doc_id":1,"words":[{"k":1e2}],"classify":"1"}': ['{"k":1e2}'],
+        '{"doc_id":1,"classify":1,"words":[' + r'"好",' * 50_000 + "1e2]}": ["好"] * 50_000 + ["1e2"],
+    }
+    found = [(row.words, row.label, row.reason) for row in parse(spark, cases)]
+    assert found == [(words, 1.0, None) for words in cases.values()]
+
+
 def test_text_files_load_in_order_and_a_second_run_changes_nothing(spark, tmp_path):
     folder = tmp_path / "export"
     folder.mkdir()
