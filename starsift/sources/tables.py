@@ -30,6 +30,7 @@ from starsift.sources import files
 log = logging.getLogger(__name__)
 
 POINTER_FILE = "_CURRENT"
+MAX_PARTS = 32
 
 _RECENT_WRITES = 16
 _BATCH_NAME = r"[\w.-]+"
@@ -84,6 +85,20 @@ class Table:
         elif not self.has_batch(batch):
             self._write(rows, f"part-{batch}")
 
+    def compact(self) -> None:
+        """Store the current rows as one ``full`` folder, which any Parquet reader can use."""
+        self.replace(self.read())
+
+    def compact_if_due(self, max_parts: int = MAX_PARTS) -> None:
+        """Compact once more than ``max_parts`` batches have piled up and the number of writes has doubled.
+
+        All compactions together therefore stay linear in the batches.
+        """
+        full, recent = self._pointer()
+        compacted = _number(full) if full else 0
+        if recent and _number(recent[-1]) - compacted > max(max_parts, compacted):
+            self.compact()
+
     def has_batch(self, batch: str) -> bool:
         return bool(self._batch_folders(batch))
 
@@ -166,8 +181,7 @@ class MergedTable(Table):
     """A table with one row per key, into which batches are merged at the cost of the batch alone.
 
     ``merge`` reduces rows to one per key, for instance the latest or the sum, and must not depend on
-    their order. It is applied on reading. The merged rows are stored once more than ``max_parts`` batches have
-    piled up and the number of writes has doubled, so that all compactions together stay linear in the batches.
+    their order. It is applied on reading, and the merged rows are stored whenever a compaction is due.
     """
 
     def __init__(
@@ -176,7 +190,7 @@ class MergedTable(Table):
         location: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
-        max_parts: int = 32,
+        max_parts: int = MAX_PARTS,
     ):
         super().__init__(spark, location, schema)
         self.merge = merge
@@ -184,14 +198,7 @@ class MergedTable(Table):
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         self.append(rows, batch)
-        full, recent = self._pointer()
-        merged = _number(full) if full else 0
-        if _number(recent[-1]) - merged > max(self.max_parts, merged):
-            self.compact()
-
-    def compact(self) -> None:
-        """Store the merged rows as one ``full`` folder, which any Parquet reader can use."""
-        self.replace(self.read())
+        self.compact_if_due(self.max_parts)
 
     def read(self) -> DataFrame:
         return super().read() if self.is_compact() else self.merge(super().read())

@@ -28,6 +28,7 @@ class ExportLoader(StreamingJob):
         with cached(export.parse_lines(lines)) as parsed:
             self.quarantine.append(export.rejected(parsed), str(batch_id))
             self.comments.upsert(export.loadable(parsed), str(batch_id))
+        self.quarantine.compact_if_due()
 
     def result(self) -> DataFrame:
         return self.comments.read()

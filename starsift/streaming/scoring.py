@@ -55,6 +55,7 @@ class RevisionScorer(StreamingJob):
             new_revisions.count()
         else:
             self.predictions.append(new_revisions, str(batch_id))
+        self.predictions.compact_if_due()
 
     def result(self) -> DataFrame:
         return self.predictions.read()

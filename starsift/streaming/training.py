@@ -64,3 +64,4 @@ class ExportTrainer(NaiveBayesTrainer):
             usable = F.col("label").isin(*labels.BINARY_LABELS)
             added, retracted = (batch.select(f"{side}.*").where(usable) for side in ("row", "replaced"))
             merge_batch(added, str(batch_id), self.folder("model"), self.classifier, retracted, in_order=True)
+        self.quarantine.compact_if_due()

@@ -59,6 +59,17 @@ def test_unwritten_table_is_empty_only_with_a_schema(spark, tmp_path):
         Table(spark, tmp_path).append(spark.range(1), "../elsewhere")
 
 
+def test_appended_table_compacts_ever_more_rarely_and_still_knows_a_replay(spark, tmp_path):
+    table = Table(spark, tmp_path, "id BIGINT")
+    table.compact_if_due(max_parts=2)
+    for batch in sorted([*range(9)] * 2):
+        table.append(spark.range(batch, batch + 2, numPartitions=1), str(batch))
+        table.compact_if_due(max_parts=2)
+    assert sorted(folder.name for folder in tmp_path.glob("*-full")) == ["00000004-full", "00000010-full"]
+    assert len(table.folders()) == 2
+    assert sorted(row.id for row in table.read().collect()) == sorted([*range(9), *range(1, 10)])
+
+
 def test_merged_table_compacts_without_changing_rows(spark, tmp_path):
     schema = "key INT, version INT"
     table = MergedTable(spark, tmp_path, schema, lambda rows: latest(rows, "key", ["version"]), max_parts=2)
