@@ -34,6 +34,8 @@ _SHARPENING = 0.3
 _BINS_TO_ONE = 48
 _BINS_PER_SIDE = 6 * _BINS_TO_ONE
 _EDGES = np.sinh(np.arange(-_BINS_PER_SIDE, _BINS_PER_SIDE + 1) / _BINS_TO_ONE) / math.sinh(1)
+# What a pass adds up. The last is needed by bucket, and the others by margin bin.
+_TERMS = dict(share="1", margin="margin", pull="pull", pull_squared="pull * pull", pulled_tf="pull * tf")
 
 
 class Solution(NamedTuple):
@@ -89,7 +91,7 @@ class SvmProblem:
         """Take one step after the other, improving ``best``. Tells after each whether it made progress."""
         start = np.zeros(self.width + 1)
         start[-1] = np.diff(self.counts.n_rows)[0] / self.counts.n_rows.max()
-        point = self.evaluate(start, smoothing=1.0)
+        point = self._point(start, 1.0, self._constant_means(start[-1], 1.0))
         steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
         while True:
             # The gap has a part that more steps would close, and a part that only a sharper loss can.
@@ -103,9 +105,16 @@ class SvmProblem:
             yield better is not None
 
     def evaluate(self, position: np.ndarray, smoothing: float) -> _Point:
-        weights, coefficients = position[:-1], position[:-1] * self.scale
-        intercept, penalty = position[-1] - coefficients @ self.mean, self.reg_param / 2 * weights @ weights
-        by_bucket, by_bin = self._means(coefficients, intercept, smoothing)
+        return self._point(position, smoothing, self._means(*self._unscaled(position), smoothing))
+
+    def _unscaled(self, position: np.ndarray) -> tuple[np.ndarray, float]:
+        coefficients = position[:-1] * self.scale
+        return coefficients, position[-1] - coefficients @ self.mean
+
+    def _point(self, position: np.ndarray, smoothing: float, means: np.ndarray) -> _Point:
+        weights, (coefficients, intercept) = position[:-1], self._unscaled(position)
+        penalty = self.reg_param / 2 * weights @ weights
+        by_bucket, by_bin = (dict(zip(_TERMS, part)) for part in np.split(means, [self.width], axis=2))
         pull, pulled = by_bin["pull"].sum(axis=1), by_bucket["pulled_tf"] * self.idf
         self._raise_lower_bound(pull, pulled)
         objective, factor, shift = _best_rescaling(by_bin["share"], by_bin["margin"], penalty)
@@ -125,7 +134,7 @@ class SvmProblem:
             gradient=np.append(gradient, -net_pull),
         )
 
-    def _means(self, coefficients: np.ndarray, intercept: float, smoothing: float) -> list[dict[str, np.ndarray]]:
+    def _means(self, coefficients: np.ndarray, intercept: float, smoothing: float) -> np.ndarray:
         """The pass over the rows: sums by label and bucket, and by label and margin bin, over the number of rows.
 
         A row's ``pull`` is the slope of the smoothed loss, which rises from 0 to 1 while its hinge loss
@@ -138,17 +147,31 @@ class SvmProblem:
             .withColumn("pull", F.least(F.expr("greatest(1 - (2 * label - 1) * margin, 0)") / smoothing, F.lit(1.0)))
             .withColumn("bin", F.expr(f"least(greatest({step}, 0), {len(_EDGES)})"))
         )
-        terms = dict(share="1", margin="margin", pull="pull", pull_squared="pull * pull", pulled_tf="pull * tf")
         sums = (
             held_buckets(scored, [self.width], "label", "margin", "pull", "bin")
             .where(f"pull > 0 OR bucket = {EVERY_ROW}")
             .groupBy("label", F.expr(f"if(bucket = {EVERY_ROW}, {self.width} + bin, bucket) AS cell"))
-            .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
+            .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in _TERMS.items()))
             .toArrow()
         )
-        means = np.zeros((len(terms), 2, self.width + len(_EDGES) + 1))
-        means[:, sums["label"].to_numpy().astype(int), sums["cell"].to_numpy()] = [sums[t].to_numpy() for t in terms]
-        return [dict(zip(terms, part)) for part in np.split(means / self.n_rows, [self.width], axis=2)]
+        totals = self._no_totals()
+        totals[:, sums["label"].to_numpy().astype(int), sums["cell"].to_numpy()] = [sums[t].to_numpy() for t in _TERMS]
+        return totals / self.n_rows
+
+    def _constant_means(self, margin: float, smoothing: float) -> np.ndarray:
+        """What a pass would find if all rows had one margin. The class counts tell that without reading them."""
+        totals = self._no_totals()
+        by_term = dict(zip(_TERMS, totals))
+        pull = np.clip(np.array([1 + margin, 1 - margin]) / smoothing, 0, 1)
+        cell = self.width + np.searchsorted(_EDGES, margin, side="right")
+        for name, value in dict(share=1, margin=margin, pull=pull, pull_squared=pull * pull).items():
+            by_term[name][:, cell] = value * self.counts.n_rows
+        by_term["pulled_tf"][:, : self.width] = pull[:, None] * self.counts.term_freq
+        return totals / self.n_rows
+
+    def _no_totals(self) -> np.ndarray:
+        """Zeros by term, label and cell. The cells are the buckets and then the margin bins."""
+        return np.zeros((len(_TERMS), 2, self.width + len(_EDGES) + 1))
 
     def _raise_lower_bound(self, pull: np.ndarray, pulled: np.ndarray) -> None:
         """Blend a pass's dual solution into the best so far, in the proportion that gives the highest bound."""

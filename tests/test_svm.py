@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from starsift.classifiers import ConvergedSvm, LinearSvm
+from starsift.classifiers.svm_solver import SvmProblem
+from starsift.operators.features import hashed
 from starsift.plans import training, tuning
 from starsift.plans.scoring import score
 from starsift.queries import inputs, svm
@@ -41,6 +43,15 @@ def test_five_iterations_beat_the_constant_model_on_lopsided_labels(spark, scale
     assert LinearSvm().fit(examples(spark, kept)).objective < 0.9 * 2 * len(negatives) / len(kept)
 
 
+@pytest.mark.parametrize("margin", [-0.9, 0.0, 0.4])
+def test_class_counts_give_what_a_pass_finds_for_a_constant_model(five_comments, margin):
+    problem = SvmProblem(hashed(five_comments, 16, "label"), 16, reg_param=0.1)
+    position = np.append(np.zeros(16), margin)
+    from_counts = problem._point(position, 1.0, problem._constant_means(margin, 1.0))
+    for derived, measured in zip(from_counts, problem.evaluate(position, 1.0), strict=True):
+        assert derived == pytest.approx(measured)
+
+
 def test_converged_fit_is_close_to_an_independent_lower_bound(spark, data):
     train = Features.of(brute_force.labelled(data))
     objective = checked_objective(svm.svm_converged_fit(spark, data), train)
