@@ -41,20 +41,25 @@ def settle(frame: DataFrame) -> DataFrame:
             conf.unset(key)
 
 
-def lookup(narrow: DataFrame) -> DataFrame:
+def lookup(narrow: DataFrame, entries: Column | None = None) -> DataFrame:
     """Settle a frame of fixed-width rows for a join whose other side may have a hot key.
 
     Few rows are broadcast. Many are shuffled anew, which lets Spark split the hot key's partition, as it
-    cannot when an aggregate feeds the join directly.
+    cannot when an aggregate feeds the join directly. A row that holds a list counts as its number of ``entries``.
     """
     rows = settle(narrow)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    size = rows.count() if entries is None else rows.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_ROWS else rows
+
+
+def thinned(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """About ``size`` rows, picked by a hash of ``key``, or all if there are no more. Nothing is shuffled."""
+    return rows.where(chance(key, seed) * rows.count() < size)
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """At most ``size`` rows, picked by a hash of ``key``. They are thinned before they meet in one task."""
-    luck = chance(key, seed)
-    return rows.where(luck * rows.count() < 2 * size).orderBy(luck).limit(size)
+    return thinned(rows, key, 2 * size, seed).orderBy(chance(key, seed)).limit(size)
 
 
 def share(spark: SparkSession, bounded: object) -> Broadcast:
