@@ -5,7 +5,7 @@ items, spaced so that every copy of an item holds a whole window. CGK walks turn
 looked up among the keys of the items' own windows. Walks are added until randomly edited copies of the items
 are found at the target recall. A shared key only nominates a passage; its exact edit distance decides.
 
-The index is broadcast in blocks of bounded size, and the documents are never shuffled.
+The index is broadcast in blocks of bounded size. Each block is one scan, of which only the finds are kept.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import InvertedIndex, bounds_of, owners_at, ranges, run_bounds, tally
 from starsift.llm.cgk import ALPHABET, KEYS_PER_WALK, Walk, cut_windows
 from starsift.llm.edit_distance import closest_passage
-from starsift.llm.frames import per_text, settle, share
+from starsift.llm.frames import lookup, per_text, settle, share, union, unnest
 from starsift.llm.texts import BLANK, Folded, fold
 
 LEAKS_TYPE = "ARRAY<STRUCT<edits: INT, item_id: BIGINT, start: BIGINT, end: BIGINT>>"
@@ -69,15 +69,20 @@ def find_leaks(
     and repeated items count once. An empty benchmark gives no leaks. Every document row stays, repeated ones and
     null ids too, so an empty frame stays empty. A column named ``leaks`` is replaced.
     """
-    result = documents.withColumn("leaks", F.array().cast(LEAKS_TYPE))
+    rows = documents.select("text", F.unhex(F.sha2("text", 256)).alias("digest"), F.struct("*").alias("row"))
+    leaks = nothing = F.array().cast(LEAKS_TYPE)
+    finds = []
     for number, items in enumerate(_item_blocks(benchmark, block_chars)):
-        index = share(documents.sparkSession, ItemIndex(items, tolerance))
-        (found,) = per_text(
-            lambda texts, index=index: [index.value.search(texts)], f"leaks {LEAKS_TYPE}", max_bytes=_CHUNK_BYTES
-        ).values()
-        # Writing between blocks keeps a task from holding more than one index.
-        result = (settle(result) if number else result).withColumn("leaks", F.sort_array(F.concat("leaks", found)))
-    return result
+        if number:
+            # Settling the finds of the block before keeps a task from holding more than one index.
+            leaking = rows.select("digest", leaks.alias("leaks")).where(F.size("leaks") > 0)
+            finds.append(settle(leaking.distinct()))
+        leaks = _leaks_of(ItemIndex(items, tolerance), documents.sparkSession)
+    if finds:
+        by_text = union(finds).groupBy("digest").agg(F.flatten(F.collect_list("leaks")).alias("earlier"))
+        rows = rows.join(lookup(by_text, F.size("earlier")), "digest", "left")
+        leaks = F.concat(leaks, F.coalesce("earlier", nothing))
+    return unnest(rows, {"leaks": F.sort_array(leaks)})
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -192,6 +197,11 @@ class _WindowIndex:
         return np.pad(copy, (self.stride + random.integers(self.stride), self.stride), constant_values=BLANK)
 
 
+def _leaks_of(index: ItemIndex, spark: SparkSession) -> Column:
+    shared = share(spark, index)
+    return per_text(lambda texts: [shared.value.search(texts)], f"leaks {LEAKS_TYPE}", max_bytes=_CHUNK_BYTES)["leaks"]
+
+
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") >= MIN_ITEM_CHARS)
     block, chars = [], 0

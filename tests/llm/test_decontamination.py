@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starsift.llm import frames
 from starsift.llm.cgk import Walk
 from starsift.llm.decontamination import ItemIndex, Tolerance, drop_contaminated, find_leaks
 from starsift.llm.edit_distance import closest_passage
@@ -96,6 +97,19 @@ def test_leaks_have_spans_and_clean_documents_none(spark, block_chars):
     assert list(leaks.values()) == [[]] * len(clean)
 
 
+def test_blocks_of_a_large_benchmark_write_their_finds_but_no_text(spark, monkeypatch):
+    written, staged = [], frames.staged
+    monkeypatch.setattr(frames, "staged", lambda rows: written.append(rows.schema.simpleString()) or staged(rows))
+    items = ITEMS[2:5]
+    text = f" {prose(1, 100)} ".join(item for _, item in items)
+    rows = documents(spark, [(1, text), (1, text), (None, text), (2, prose(2, 50)), (3, None)])
+    found = find_leaks(rows, benchmark(spark, items), block_chars=1)
+    assert sorted(row[0] for row in found.select("leaks.item_id").collect()) == [[], [], *[[2, 3, 4]] * 3]
+    assert_keeps_own_columns(found, "leaks")
+    _benchmark, *finds = written
+    assert finds and not any("string" in schema for schema in finds)
+
+
 def test_dropping_keeps_odd_rows_and_columns(spark):
     rows = documents(spark, [(1, "clean"), (1, "clean"), (None, None), (None, ITEMS[3][1]), (1, ITEMS[3][1])])
     kept = drop_contaminated(rows, benchmark(spark, [(None, ITEMS[3][1])]))
