@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.decontamination import find_leaks
-from starsift.llm.frames import lookup
+from starsift.llm.frames import lookup, thinned
 from starsift.llm.language import fit_languages, identify_language
 from starsift.llm.licenses import scan_licenses
 from starsift.llm.near_duplicates import near_duplicate_groups
@@ -26,6 +26,7 @@ from starsift.llm.toxicity import fit_toxicity, score_toxicity
 from starsift.sources import files
 
 TOXIC_FROM = 0.7
+TRAINING_LABELS = 400_000
 QUERY_EVERY = 50
 NEIGHBOURS = 5
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -43,14 +44,20 @@ def held_out() -> Column:
     return F.equal_null(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3, F.lit(1))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_labels(labels: DataFrame, max_labels: int) -> DataFrame:
+    """``doc_id`` and ``label`` to learn from. A document with several labels counts as toxic if any says so."""
+    known = thinned(labels.where(~held_out() & F.col("toxic").isin(0, 1)), "doc_id", max_labels)
+    return known.groupBy("doc_id").agg(F.max("toxic").alias("label"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, max_labels: int = TRAINING_LABELS) -> DataFrame:
     """Score every document for toxicity, after learning from the labels that are not held out.
 
-    A document with several labels counts as toxic if any says so.
+    Training takes up to about ``max_labels`` of them, picked by a hash of the id. The default is few enough
+    to broadcast, so no text is shuffled however large the corpus.
     """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    known = read_table(spark, data_dir, "labels").where(~held_out() & F.col("toxic").isin(0, 1))
-    labels = lookup(known.groupBy("doc_id").agg(F.max("toxic").alias("label")))
+    labels = lookup(training_labels(read_table(spark, data_dir, "labels"), max_labels))
     scored = score_toxicity(documents, fit_toxicity(documents.join(labels, "doc_id")))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))

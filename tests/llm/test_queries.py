@@ -18,7 +18,7 @@ from starsift.llm.__main__ import main
 from starsift.llm.frames import settle
 from starsift.session import concurrently
 from tests.llm.corpus import BLANK_TEXTS, by_id, prose, with_clashes, write_tables
-from tests.support import assert_matches_sql, connect, rows_of
+from tests.support import assert_matches_sql, connect, frame, rows_of
 
 JOBS = {
     queries.toxicity_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
@@ -64,6 +64,15 @@ def test_held_out_toxicity_is_right(spark):
     assert flagged[1] >= 0.8 and flagged[0] <= 0.01
 
 
+def test_training_labels_are_bounded_and_never_held_out(spark):
+    rows = [(n, toxic) for n in range(3000) for toxic in (0, n % 2, None)]
+    labels = frame(spark, rows, "doc_id BIGINT, toxic INT")
+    usable = {n: n % 2 for n in range(3000) if zlib.crc32(str(n).encode()) % 3 != 1}
+    assert by_id(queries.training_labels(labels, 6000), "label") == usable
+    some = by_id(queries.training_labels(labels, 1000), "label")
+    assert 400 < len(some) < 600 and some.items() <= usable.items()
+
+
 def test_leaks_and_licences_are_those_that_plain_search_finds(spark, shop_data):
     sql = connect(shop_data).sql
     leaked = sql("SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)").fetchall()
