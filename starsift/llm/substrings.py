@@ -7,18 +7,23 @@ level, until the windows have their full length or no passage is left.
 To extend a window it is enough to test one half-length window inside it, as long as all its copies test the same.
 They test the one with the smallest hash, which neighbours mostly share. So the lower levels shuffle a small
 part of their windows and lose nothing. The last level compares every remaining window by a 128-bit hash.
+
+Each level hashes and shuffles its windows once. Copies that lie in the same batch of texts are judged on the spot,
+and only the earliest document's go on to meet the others. A passage that every document holds thus travels once
+per batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import mix, owners_at, ranges, run_bounds, sliding_argmin, window_hashes
+from starsift.llm.arrays import bounds_of, mix, owners, owners_at, ranges, run_bounds, sliding_argmin, window_hashes
 from starsift.llm.frames import per_text, settle, text_key, unnest
 from starsift.llm.texts import chunks, split_words
 
@@ -26,6 +31,7 @@ from starsift.llm.texts import chunks, split_words
 _PASSAGE = ["doc_id", "text_key", "start"]
 _PASSAGE_SCHEMA = "doc_id BIGINT, text_key BIGINT, start INT"
 _RESULT_SCHEMA = "n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>, kept_text STRING"
+_BATCH_BYTES = 1 << 22
 
 
 def remove_repeats(documents: DataFrame, window: int = 50, levels: int = 3) -> DataFrame:
@@ -51,51 +57,106 @@ def remove_repeats(documents: DataFrame, window: int = 50, levels: int = 3) -> D
 
 def repeated_windows(documents: DataFrame, window: int, levels: int) -> DataFrame:
     """``doc_id``, ``text_key`` and the ``runs`` (first word, count) of windows that an earlier document holds."""
-    lengths = [-(-window // 2**halvings) for halvings in reversed(range(levels))]
+    lengths = sorted({-(-window // 2**halvings) for halvings in range(levels)})
     identified = documents.where(F.col("doc_id").isNotNull())
     passages = identified.select(F.col("doc_id").cast("long"), text_key(), F.lit(0), "text").toDF(*_PASSAGE, "text")
     for length, doubled in zip(lengths, lengths[1:]):
-        tested = _tested_windows(passages, length, doubled)
-        extended = settle(_runs(tested.join(_repeated(tested, ["hash"]), "hash"), _PASSAGE))
+        extended = settle(_runs(Level(length, doubled).repeats(passages), _PASSAGE))
         passages = settle(_narrowed(passages.join(extended, _PASSAGE), doubled, window))
         if passages.isEmpty():
             break
 
-    windows = _tested_windows(passages, window, window)
-    later = windows.join(_repeated(windows, ["hash", "check"]), ["hash", "check"]).where("doc_id > earliest")
+    later = Level(window, window).repeats(passages)
     return settle(_runs(later.withColumn("first", F.col("start") + F.col("first")), ["doc_id", "text_key"]))
 
 
-def _tested_windows(passages: DataFrame, length: int, doubled: int) -> DataFrame:
-    """Hashes of windows of ``length`` words, each with the run of ``doubled`` windows that it is tested for."""
+@dataclass(frozen=True)
+class Level:
+    """Tests windows of ``length`` words on behalf of those of ``doubled`` words. At the last level, both are equal.
 
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
-            words = split_words(chunk["text"])
-            word_hashes = words.hashes()
-            hashes = window_hashes(word_hashes, length)
-            starts = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - doubled + 1, 0))
-            tested = sliding_argmin(hashes >> 32, doubled - length + 1)[starts]
-            runs = run_bounds(tested)
-            firsts, tested = starts[runs[:-1]], tested[runs[:-1]]
-            rows = owners_at(words.bounds, firsts)
-            columns = {name: chunk[name].take(rows) for name in _PASSAGE} | {
-                "first": (firsts - words.bounds[rows]).astype(np.int32),
-                "count": np.diff(runs).astype(np.int32),
-                "hash": hashes[tested].view(np.int64),
-            }
-            if length == doubled:
-                columns["check"] = window_hashes(mix(word_hashes), length)[tested].view(np.int64)
-            yield pa.record_batch(columns)
-
-    schema = f"{_PASSAGE_SCHEMA}, first INT, count INT, hash BIGINT" + ", check BIGINT" * (length == doubled)
-    return passages.mapInArrow(hash_windows, schema)
-
-
-def _repeated(windows: DataFrame, key: list[str]) -> DataFrame:
-    """The keys that several documents hold, with the ``earliest``. A common one shrinks before the shuffle."""
-    holders = windows.groupBy(*key).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    return settle(holders.where("earliest < latest").drop("latest"))
+    There, a window repeats if an earlier document holds it. Below, any other document will do, because
+    a passage's first copy has to reach the last level too.
+    """
+
+    length: int
+    doubled: int
+
+    @property
+    def is_last(self) -> bool:
+        return self.length == self.doubled
+
+    @property
+    def key(self) -> list[str]:
+        return ["hash", "check"] if self.is_last else ["hash"]
+
+    def repeats(self, passages: DataFrame) -> DataFrame:
+        """The runs (``first``, ``count``) of each passage's long windows whose tested window repeats."""
+
+        def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in chunks(batch["text"], _BATCH_BYTES, len(batch)):
+                    yield self.to_shuffle(batch[rows])
+
+        hashes = ", ".join(f"{name} BIGINT" for name in self.key)
+        schema = f"{_PASSAGE_SCHEMA}, first INT, count INT, {hashes}, repeats BOOLEAN"
+        copies = Window.partitionBy(self.key)
+        compared = F.col("doc_id") if self.is_last else F.max("doc_id").over(copies)
+        repeats = F.col("repeats") | (F.min("doc_id").over(copies) < compared)
+        return passages.mapInArrow(hash_windows, schema).withColumn("repeats", repeats).where("repeats")
+
+    def to_shuffle(self, passages: pa.RecordBatch) -> pa.RecordBatch:
+        """Each tested window from the earliest of these documents that holds it, and its other copies as runs."""
+        names = np.column_stack([passages[name].to_numpy() for name in _PASSAGE])
+        passages = passages.take(np.unique(names, axis=0, return_index=True)[1])
+        windows = pa.concat_batches([self._tested(passages[rows]) for rows in chunks(passages["text"])])
+
+        ids = windows["doc_id"].to_numpy()
+        earliest, latest = _extremes(ids, [windows[name].to_numpy() for name in self.key])
+        windows = windows.append_column("repeats", pa.array(earliest < (ids if self.is_last else latest)))
+        return pa.concat_batches([windows.filter(ids == earliest), _joined(windows.filter(ids > earliest))])
+
+    def _tested(self, passages: pa.RecordBatch) -> pa.RecordBatch:
+        """Hashes of the tested windows, each with the run of long windows that it is tested for."""
+        words = split_words(passages["text"])
+        word_hashes = words.hashes()
+        hashes = window_hashes(word_hashes, self.length)
+        starts = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - self.doubled + 1, 0))
+        tested = sliding_argmin(hashes >> 32, self.doubled - self.length + 1)[starts]
+        runs = run_bounds(tested)
+        firsts, tested = starts[runs[:-1]], tested[runs[:-1]]
+        rows = owners_at(words.bounds, firsts)
+        columns = {name: passages[name].take(rows) for name in _PASSAGE} | {
+            "first": (firsts - words.bounds[rows]).astype(np.int32),
+            "count": np.diff(runs).astype(np.int32),
+            "hash": hashes[tested].view(np.int64),
+        }
+        if self.is_last:
+            columns["check"] = window_hashes(mix(word_hashes), self.length)[tested].view(np.int64)
+        return pa.record_batch(columns)
+
+
+def _extremes(ids: np.ndarray, key: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the least and the greatest id among the rows with its key.
+
+    Sorting by the key's first part is enough: a collision there only leaves more rows to the shuffle.
+    """
+    order = np.argsort(key[0])
+    bounds = run_bounds(*(part[order] for part in key))
+    groups, ordered = np.empty(len(ids), np.intp), ids[order]
+    groups[order] = owners(bounds)
+    return np.minimum.reduceat(ordered, bounds[:-1])[groups], np.maximum.reduceat(ordered, bounds[:-1])[groups]
+
+
+def _joined(judged: pa.RecordBatch) -> pa.RecordBatch:
+    """Adjoining runs as one. They need not meet their copies, so a hash of their place scatters them."""
+    first, passed = judged["first"].to_numpy(), bounds_of(judged["count"].to_numpy())
+    bounds = run_bounds(first - passed[:-1], *(judged[name].to_numpy() for name in _PASSAGE))
+    runs = judged.take(bounds[:-1])
+    place = np.zeros(len(runs), np.uint64)
+    for name in (*_PASSAGE, "first"):
+        place = mix(place ^ mix(runs[name].to_numpy()))
+    changed = {"count": np.diff(passed[bounds]).astype(np.int32), "hash": place.view(np.int64)}
+    return pa.record_batch(dict(zip(runs.column_names, runs.columns)) | changed, runs.schema)
 
 
 def _runs(windows: DataFrame, owner: list[str]) -> DataFrame:

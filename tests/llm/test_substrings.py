@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from starsift.llm.substrings import remove_repeats
+from starsift.llm.substrings import Level, remove_repeats
 from tests.llm.corpus import BLANK_TEXTS, assert_keeps_own_columns, documents, prose, words
 from tests.support import in_order, rows_of
 
@@ -24,8 +26,8 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     return in_order(result)
 
 
-def trimmed(spark, rows, **settings) -> list[tuple]:
-    result = remove_repeats(documents(spark, rows), **settings)
+def trimmed(spark, rows, partitions: int = 2, **settings) -> list[tuple]:
+    result = remove_repeats(documents(spark, rows, partitions), **settings)
     return rows_of(result.select("doc_id", "n_words", "n_removed", "kept_text"))
 
 
@@ -45,6 +47,21 @@ def test_texts_of_two_words_repeat_in_every_way(spark, window, levels):
     assert trimmed(spark, rows, window=window, levels=levels) == brute_force(rows, window)
 
 
+def test_copies_are_found_within_and_between_batches(spark):
+    draw, passages = random.Random(3), [prose(n, 55) for n in range(12)]
+    rows = [(n, f"{prose(-n, n % 5)} {draw.choice(passages)} {passages[0]}") for n in draw.sample(range(99), 40)]
+    assert trimmed(spark, rows, partitions=7) == brute_force(rows, 50)
+
+
+@pytest.mark.parametrize("level", [Level(13, 25), Level(50, 50)])
+@pytest.mark.parametrize("ids", [range(300), [7] * 300])
+def test_a_passage_that_every_row_holds_leaves_its_batch_once(level, ids):
+    texts = [f"{prose(n, 20)} {prose('common', 80)}" for n in ids]
+    passages = pa.record_batch({"doc_id": list(ids), "text_key": list(ids), "start": [0] * 300, "text": texts})
+    hashes = level.to_shuffle(passages)["hash"].to_numpy()
+    assert len(np.unique(hashes)) == len(hashes) > 0
+
+
 def test_without_candidates_nothing_is_removed_and_columns_stay(spark):
     result = remove_repeats(documents(spark, [(1, prose(1, 80)), (2, prose(2, 80))]))
     assert [(row.removed, row.kept_text == row.text) for row in result.collect()] == [([], True)] * 2
