@@ -100,8 +100,8 @@ class Level:
         hashes = ", ".join(f"{name} BIGINT" for name in self.key)
         schema = f"{_PASSAGE_SCHEMA}, first INT, count INT, {hashes}, repeats BOOLEAN"
         copies = Window.partitionBy(self.key)
-        compared = F.col("doc_id") if self.is_last else F.max("doc_id").over(copies)
-        repeats = F.col("repeats") | (F.min("doc_id").over(copies) < compared)
+        later, known = (F.col(name) if self.is_last else F.max(name).over(copies) for name in ("doc_id", "repeats"))
+        repeats = known | (F.min("doc_id").over(copies) < later)
         return passages.mapInArrow(hash_windows, schema).withColumn("repeats", repeats).where("repeats")
 
     def to_shuffle(self, passages: pa.RecordBatch) -> pa.RecordBatch:

@@ -53,6 +53,14 @@ def test_copies_are_found_within_and_between_batches(spark):
     assert trimmed(spark, rows, partitions=7) == brute_force(rows, 50)
 
 
+def test_a_document_that_lies_in_two_batches_still_counts_as_the_earlier(spark):
+    passage = words("split", 60)
+    together = [(1, " ".join(passage[:45])), (2, " ".join(passage))]
+    apart = [(1, " ".join(passage))]
+    result = remove_repeats(documents(spark, together, 1).union(documents(spark, apart, 2)))
+    assert rows_of(result.select("doc_id", "n_removed")) == [(1, 0), (1, 0), (2, 60)]
+
+
 @pytest.mark.parametrize("level", [Level(13, 25), Level(50, 50)])
 @pytest.mark.parametrize("ids", [range(300), [7] * 300])
 def test_a_passage_that_every_row_holds_leaves_its_batch_once(level, ids):
