@@ -9,13 +9,13 @@ They test the one with the smallest hash, which neighbours mostly share. So the
 part of their windows and lose nothing. The last level compares every remaining window by a 128-bit hash.
 
 Each level hashes and shuffles its windows once. Copies that lie in the same batch of texts are judged on the spot,
-and only the earliest document's go on to meet the others. A passage that every document holds thus travels once
-per batch.
+and only the earliest document's go on to meet the others. A passage that every document holds, or that a text
+says over and over, thus travels once per batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,7 @@ from starsift.llm.texts import chunks, split_words
 # A passage is named by its document and the number of its first word there.
 _PASSAGE = ["doc_id", "text_key", "start"]
 _PASSAGE_SCHEMA = "doc_id BIGINT, text_key BIGINT, start INT"
+_RUN = ["first", "count"]
 _RESULT_SCHEMA = "n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>, kept_text STRING"
 _BATCH_BYTES = 1 << 22
 
@@ -95,25 +96,37 @@ class Level:
         def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in chunks(batch["text"], _BATCH_BYTES, len(batch)):
-                    yield self.to_shuffle(batch[rows])
+                    yield from self.to_shuffle(batch[rows]).to_batches()
 
         hashes = ", ".join(f"{name} BIGINT" for name in self.key)
         schema = f"{_PASSAGE_SCHEMA}, first INT, count INT, {hashes}, repeats BOOLEAN"
+        windows = passages.mapInArrow(hash_windows, f"{schema}, first_list ARRAY<INT>, count_list ARRAY<INT>")
         copies = Window.partitionBy(self.key)
         later, known = (F.col(name) if self.is_last else F.max(name).over(copies) for name in ("doc_id", "repeats"))
         repeats = known | (F.min("doc_id").over(copies) < later)
-        return passages.mapInArrow(hash_windows, schema).withColumn("repeats", repeats).where("repeats")
+        runs = F.arrays_zip(*(F.coalesce(f"{name}_list", F.array(name)) for name in _RUN))
+        return windows.withColumn("repeats", repeats).where("repeats").select(*_PASSAGE, F.inline(runs).alias(*_RUN))
 
-    def to_shuffle(self, passages: pa.RecordBatch) -> pa.RecordBatch:
-        """Each tested window from the earliest of these documents that holds it, and its other copies as runs."""
+    def to_shuffle(self, passages: pa.RecordBatch) -> pa.Table:
+        """Each tested window from the earliest of these documents that holds it, and its other copies as runs.
+
+        A window that a passage has in several places is one row, with lists of them.
+        """
         names = np.column_stack([passages[name].to_numpy() for name in _PASSAGE])
         passages = passages.take(np.unique(names, axis=0, return_index=True)[1])
-        windows = pa.concat_batches([self._tested(passages[rows]) for rows in chunks(passages["text"])])
+        windows = pa.table(pa.concat_batches([self._tested(passages[rows]) for rows in chunks(passages["text"])]))
+
+        ids, over_copies = windows["doc_id"].to_numpy(), _by_key([windows[name].to_numpy() for name in self.key])
+        earliest = over_copies(np.minimum, ids)
+        later = ids if self.is_last else over_copies(np.maximum, ids)
+        windows = windows.append_column("repeats", pa.array(earliest < later))
 
-        ids = windows["doc_id"].to_numpy()
-        earliest, latest = _extremes(ids, [windows[name].to_numpy() for name in self.key])
-        windows = windows.append_column("repeats", pa.array(earliest < (ids if self.is_last else latest)))
-        return pa.concat_batches([windows.filter(ids == earliest), _joined(windows.filter(ids > earliest))])
+        leading = ids == earliest
+        echoed = leading & (over_copies(np.add, leading.astype(int)) > 1)
+        echoes = windows.filter(echoed).group_by([*_PASSAGE, *self.key, "repeats"], use_threads=False)
+        lists = echoes.aggregate([(name, "list") for name in _RUN])
+        parts = [windows.filter(leading & ~echoed), _joined(windows.filter(~leading)), lists]
+        return pa.concat_tables(parts, promote_options="default")
 
     def _tested(self, passages: pa.RecordBatch) -> pa.RecordBatch:
         """Hashes of the tested windows, each with the run of long windows that it is tested for."""
@@ -135,19 +148,19 @@ class Level:
         return pa.record_batch(columns)
 
 
-def _extremes(ids: np.ndarray, key: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the least and the greatest id among the rows with its key.
+def _by_key(key: list[np.ndarray]) -> Callable[[np.ufunc, np.ndarray], np.ndarray]:
+    """A function that gives each row the least, greatest or summed value among the rows with its key.
 
     Sorting by the key's first part is enough: a collision there only leaves more rows to the shuffle.
     """
     order = np.argsort(key[0])
     bounds = run_bounds(*(part[order] for part in key))
-    groups, ordered = np.empty(len(ids), np.intp), ids[order]
+    groups = np.empty(len(order), np.intp)
     groups[order] = owners(bounds)
-    return np.minimum.reduceat(ordered, bounds[:-1])[groups], np.maximum.reduceat(ordered, bounds[:-1])[groups]
+    return lambda combine, values: combine.reduceat(values[order], bounds[:-1])[groups]
 
 
-def _joined(judged: pa.RecordBatch) -> pa.RecordBatch:
+def _joined(judged: pa.Table) -> pa.Table:
     """Adjoining runs as one. They need not meet their copies, so a hash of their place scatters them."""
     first, passed = judged["first"].to_numpy(), bounds_of(judged["count"].to_numpy())
     bounds = run_bounds(first - passed[:-1], *(judged[name].to_numpy() for name in _PASSAGE))
@@ -156,11 +169,11 @@ def _joined(judged: pa.RecordBatch) -> pa.RecordBatch:
     for name in (*_PASSAGE, "first"):
         place = mix(place ^ mix(runs[name].to_numpy()))
     changed = {"count": np.diff(passed[bounds]).astype(np.int32), "hash": place.view(np.int64)}
-    return pa.record_batch(dict(zip(runs.column_names, runs.columns)) | changed, runs.schema)
+    return pa.table(dict(zip(runs.column_names, runs.columns)) | changed, runs.schema)
 
 
 def _runs(windows: DataFrame, owner: list[str]) -> DataFrame:
-    return windows.groupBy(*owner).agg(F.collect_set(F.struct("first", "count")).alias("runs"))
+    return windows.groupBy(*owner).agg(F.collect_set(F.struct(_RUN)).alias("runs"))
 
 
 def _merged(runs: pa.ListScalar, reach: int) -> tuple[np.ndarray, np.ndarray]:

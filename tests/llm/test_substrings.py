@@ -48,7 +48,7 @@ def test_texts_of_two_words_repeat_in_every_way(spark, window, levels):
 
 
 def test_copies_are_found_within_and_between_batches(spark):
-    draw, passages = random.Random(3), [prose(n, 55) for n in range(12)]
+    draw, passages = random.Random(3), [*(prose(n, 55) for n in range(12)), "tra la " * 40, "la tra " * 25]
     rows = [(n, f"{prose(-n, n % 5)} {draw.choice(passages)} {passages[0]}") for n in draw.sample(range(99), 40)]
     assert trimmed(spark, rows, partitions=7) == brute_force(rows, 50)
 
@@ -64,7 +64,7 @@ def test_a_document_that_lies_in_two_batches_still_counts_as_the_earlier(spark):
 @pytest.mark.parametrize("level", [Level(13, 25), Level(50, 50)])
 @pytest.mark.parametrize("ids", [range(300), [7] * 300])
 def test_a_passage_that_every_row_holds_leaves_its_batch_once(level, ids):
-    texts = [f"{prose(n, 20)} {prose('common', 80)}" for n in ids]
+    texts = [f"{prose(n, 20)} {prose('common', 80)} {'tra la ' * 90}" for n in ids]
     passages = pa.record_batch({"doc_id": list(ids), "text_key": list(ids), "start": [0] * 300, "text": texts})
     hashes = level.to_shuffle(passages)["hash"].to_numpy()
     assert len(np.unique(hashes)) == len(hashes) > 0
