@@ -1,16 +1,15 @@
 """Finding benchmark items that leaked into documents, verbatim or with edits.
 
-Items are grouped by size. For each size, documents are cut into overlapping windows about as wide as those
-items, spaced so that every copy of an item holds a whole window. CGK walks turn each window into keys, which are
-looked up among the keys of the items' own windows. Walks are added until randomly edited copies of the items
-are found at the target recall. A shared key only nominates a passage; its exact edit distance decides.
+Each item is cut into more pieces than a leak may have edits. An edit spoils at most one piece and shifts the later
+ones by at most one place, so every leak holds a known number of whole pieces close to where the item has them.
+All such places are nominated, which misses no leak, and the exact edit distance of the passage there decides.
 
 The index is broadcast in blocks of bounded size. Each block is one scan, of which only the finds are kept.
 """
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,37 +18,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import InvertedIndex, bounds_of, owners_at, ranges, run_bounds, tally
-from starsift.llm.cgk import ALPHABET, KEYS_PER_WALK, Walk, cut_windows
+from starsift.llm.arrays import bounds_of, owners_at, ranges
 from starsift.llm.edit_distance import closest_passage
 from starsift.llm.frames import lookup, per_text, settle, share, union, unnest
-from starsift.llm.texts import BLANK, Folded, fold
+from starsift.llm.texts import Folded, fold, gram_hashes
 
 LEAKS_TYPE = "ARRAY<STRUCT<edits: INT, item_id: BIGINT, start: BIGINT, end: BIGINT>>"
 
-# Items of at least each of these sizes are sought with windows two thirds as wide, a third apart.
-_SIZES = (24, 36, 72, 144, 288)
-MIN_ITEM_CHARS = _SIZES[0]
+MIN_ITEM_CHARS = 24
 
 _CHUNK_BYTES = 1 << 21
-_TRIALS = 400
-_MAX_WALKS = 200
-# Keys are made long enough for about this share of unrelated windows to be nominated by a walk.
-_FALSE_NOMINATIONS = 1e-4
+# These two trade lookups against needless comparisons. No leak is missed at any value.
+_LONGEST_PIECE = 8
+_TELLING_CHARS = 30
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """A passage leaks an item if at most ``edit_share`` of the item's characters must be edited to get it.
 
-    Verbatim copies are always found, and those within ``assured_share`` at least with probability ``recall``.
-    Further out the chance falls. The search costs more the higher those two are.
+    Every such passage is found, wherever its edits lie. The search costs more the higher the share is.
     """
 
     edit_share: float = 0.15
-    assured_share: float = 0.05
-    recall: float = 0.95
-    seed: int = 42
+
+    def __post_init__(self):
+        if not 0 <= self.edit_share < 1:
+            raise ValueError(f"edit_share must be at least 0 and below 1, not {self.edit_share}.")
 
     def max_edits(self, length: int) -> int:
         return int(length * self.edit_share)
@@ -92,24 +87,23 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tol
 
 
 class ItemIndex:
-    """A block of benchmark items, with a window index for each size among them."""
+    """A block of benchmark items, with an index for each width of their pieces."""
 
     def __init__(self, items: list[tuple[int | None, str]], tolerance: Tolerance):
         folded = fold(pa.array([text for _, text in items], pa.string()))
         self.ids = [item_id for item_id, _ in items]
         self.texts = [folded.text(*span).strip() for span in zip(folded.bounds, folded.bounds[1:])]
         self.tolerance = tolerance
-        size_of = owners_at(np.array(_SIZES), np.array([len(text) for text in self.texts]))
-        self.by_size = [
-            _WindowIndex(size, {item: self.texts[item] for item in members}, tolerance)
-            for rank, size in enumerate(_SIZES)
-            if len(members := np.flatnonzero(size_of == rank))
-        ]
+        by_width = defaultdict(dict)
+        for item, text in enumerate(self.texts):
+            if len(text) >= MIN_ITEM_CHARS:
+                by_width[_piece_width(len(text), tolerance.max_edits(len(text)))][item] = text
+        self.indexes = [_PieceIndex(width, texts, tolerance) for width, texts in by_width.items()]
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         folded = fold(texts)
         leaks = [[] for _ in range(len(texts))]
-        for index in self.by_size:
+        for index in self.indexes:
             for row, item, start, end in self._passages(folded, index):
                 text = self.texts[item]
                 if found := closest_passage(text, folded.text(start, end), self.tolerance.max_edits(len(text))):
@@ -117,84 +111,74 @@ class ItemIndex:
                     leaks[row].append((edits, self.ids[item], *folded.original_span(row, first, last)))
         return leaks
 
-    def _passages(self, folded: Folded, index: _WindowIndex) -> Iterator[tuple[int, int, int, int]]:
-        """Row, item and range of every stretch that could hold an item around its nominated windows."""
-        items, windows = index.nominate(folded.codes, folded.bounds)
-        rows = owners_at(folded.bounds, windows)
-        runs = run_bounds(items, rows)
-        for first, end in zip(runs, runs[1:]):
-            row, item, starts = rows[first], items[first], windows[first:end]
+    def _passages(self, folded: Folded, index: _PieceIndex) -> Iterator[tuple[int, int, int, int]]:
+        """Row, item and range of every stretch that could hold an item around its nominated starts."""
+        for item, starts in index.nominate(folded.codes):
             length = len(self.texts[item])
-            reach = length + 2 * self.tolerance.max_edits(length)
-            for near in np.split(starts, np.flatnonzero(np.diff(starts) > 2 * reach - index.width) + 1):
-                start = max(near[0] + index.width - reach, folded.bounds[row] + 1)
-                yield row, item, start, min(near[-1] + reach, folded.bounds[row + 1] - 1)
-
-
-class _WindowIndex:
-    """The keys of every window of the items of one size, under as many walks as the target recall takes."""
-
-    def __init__(self, size: int, texts: dict[int, str], tolerance: Tolerance):
-        self.stride = size // 3
-        self.width = size - self.stride + 1
-        items = [np.frombuffer(text.encode("utf-32-le"), np.uint32) for text in texts.values()]
-        codes, numbers = np.concatenate(items), np.array(list(texts))
-        windows, window_items = self._windows_of(items, numbers, stride=1)
-
-        random = np.random.default_rng([tolerance.seed, size])
-        originals = random.integers(len(items), size=_TRIALS)
-        copies = [self._edited_copy(items[item], codes, tolerance, random) for item in originals]
-        trial_windows, window_trials = self._windows_of(copies, np.arange(_TRIALS), self.stride)
-        # The measured recall has to clear the target by two standard errors.
-        needed = min(tolerance.recall + 2 * math.sqrt(tolerance.recall * (1 - tolerance.recall) / _TRIALS), 1)
-
-        chance_match = min(((np.bincount(codes % ALPHABET) / len(codes)) ** 2).sum(), 0.25)
-        sampled = math.ceil(math.log(_FALSE_NOMINATIONS / (KEYS_PER_WALK * len(window_items)), chance_match))
-        self.walks, entries, found = [], [], np.zeros(_TRIALS, bool)
-        while not self.walks or found.mean() < needed:
-            if len(self.walks) == _MAX_WALKS:
-                raise ValueError(f"{tolerance} is out of reach for items of about {size} characters.")
-            self.walks.append(walk := Walk(self.width, sampled, random))
-            entries.append(tally((window_items[:, None] << 32 | walk.keys(windows)).ravel())[0])
-            probes = numbers[originals[window_trials], None] << 32 | walk.keys(trial_windows)
-            shared = entries[-1].take(np.searchsorted(entries[-1], probes), mode="clip") == probes
-            found[window_trials[shared.any(axis=1)]] = True
-        self.measured_recall = found.mean()
-        items_and_keys = np.concatenate(entries)
-        self.items = (items_and_keys >> 32).astype(np.int32)
-        self.keys = InvertedIndex(items_and_keys.astype(np.uint32))
-
-    def nominate(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of an item and the start of a window that share a key, sorted."""
-        starts = self._window_starts(bounds, self.stride)
-        windows, pairs = cut_windows(codes, starts, self.width), []
-        for walk in self.walks:
-            probes, entries = self.keys.find(walk.keys(windows).ravel())
-            pairs.append(tally(self.items[entries].astype(np.int64) << 32 | starts[probes // KEYS_PER_WALK])[0])
-        return np.divmod(tally(np.concatenate(pairs))[0], 1 << 32)
-
-    def _window_starts(self, bounds: np.ndarray, stride: int) -> np.ndarray:
-        counts = np.maximum((np.diff(bounds) - self.width) // stride + 1, 0)
-        return np.repeat(bounds[:-1], counts) + stride * ranges(np.zeros_like(counts), counts)
-
-    def _windows_of(self, texts: list[np.ndarray], names: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
-        bounds = bounds_of([len(text) for text in texts])
-        starts = self._window_starts(bounds, stride)
-        return cut_windows(np.concatenate(texts), starts, self.width), names[owners_at(bounds, starts)]
-
-    def _edited_copy(
-        self, item: np.ndarray, filler: np.ndarray, tolerance: Tolerance, random: np.random.Generator
+            edits = self.tolerance.max_edits(length)
+            for near in np.split(starts, np.flatnonzero(np.diff(starts) > length + 2 * edits) + 1):
+                low, high = max(near[0] - edits, 0), min(near[-1] + length + edits, len(folded.codes))
+                first, last = owners_at(folded.bounds, np.array([low, high - 1]))
+                for row in range(first, last + 1):
+                    start, end = max(low, folded.bounds[row] + 1), min(high, folded.bounds[row + 1] - 1)
+                    if end - start >= length - edits:
+                        yield row, item, start, end
+
+
+class _PieceIndex:
+    """The hashes of the consecutive pieces, all of one width, into which some items are cut."""
+
+    def __init__(self, width: int, texts: dict[int, str], tolerance: Tolerance):
+        self.width = width
+        self.items = list(texts)
+        self.bounds = bounds_of([len(text) // width for text in texts.values()])
+        self.edits = [tolerance.max_edits(len(text)) for text in texts.values()]
+        self.unspoiled = np.diff(self.bounds) - self.edits
+        pieces = "".join(text[: len(text) // width * width] for text in texts.values())
+        self.hashes = gram_hashes(np.frombuffer(pieces.encode("utf-32-le"), np.uint32), width)[::width].copy()
+        prefix_bits = min(len(self.hashes).bit_length() + 6, 24)
+        self.shift = 32 - prefix_bits
+        self.has_prefix = np.zeros(1 << prefix_bits, bool)
+        self.has_prefix[self.hashes >> self.shift] = True
+
+    def nominate(self, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Items with ascending places in ``codes``. Each leak starts within its item's allowed edits of one."""
+        grams = gram_hashes(codes, self.width)
+        likely = np.flatnonzero(self.has_prefix.take(grams >> self.shift))
+        ordered = np.sort(grams.take(likely).astype(np.uint64) << 32 | likely.view(np.uint64))
+        grams, places = (ordered >> 32).astype(np.uint32), ordered.astype(np.int32)
+        firsts = np.searchsorted(grams, self.hashes)
+        counts = np.searchsorted(grams, self.hashes, side="right") - firsts
+        present = np.diff(bounds_of(counts > 0)[self.bounds])
+        for member in np.flatnonzero(present >= self.unspoiled):
+            own = slice(self.bounds[member], self.bounds[member + 1])
+            starts = self._agreed_starts(member, places, firsts[own], counts[own], len(codes))
+            if len(starts):
+                yield self.items[member], starts
+
+    def _agreed_starts(
+        self, member: int, places: np.ndarray, firsts: np.ndarray, counts: np.ndarray, n_codes: int
     ) -> np.ndarray:
-        """The item with the assured share of edits, spread at random, at a random place among blanks."""
-        places = random.choice(len(item), int(len(item) * tolerance.assured_share), replace=False)
-        # An edited character is deleted, replaced, or kept behind an inserted one.
-        times = np.ones(len(item), int)
-        times[places] = random.integers(3, size=len(places))
-        copy = np.repeat(item, times)
-        new = bounds_of(times)[places[times[places] > 0]]
-        drawn = random.choice(filler, len(new))
-        copy[new] = drawn + (drawn == copy[new])
-        return np.pad(copy, (self.stride + random.integers(self.stride), self.stride), constant_values=BLANK)
+        """Every find of a piece votes for a start of its item. These are the lowest of enough close votes."""
+        needed, edits = self.unspoiled[member], self.edits[member]
+        offsets = self.width * np.arange(len(counts), dtype=np.int32)
+        if counts.sum() <= n_codes:
+            votes = np.sort(places.take(ranges(firsts, counts)) - np.repeat(offsets, counts))
+            lowest = votes[: len(votes) - needed + 1]
+            return lowest[votes[needed - 1 :] - lowest <= edits]
+        # A repetitive item gets many votes per place of a repetitive text. Counting them by place bounds the memory.
+        votes = np.zeros(offsets[-1] + n_codes + edits, np.int32)
+        for first, count, offset in zip(firsts, counts, offsets):
+            votes[places[first : first + count] + (offsets[-1] - offset)] += 1
+        voted, before = np.flatnonzero(votes), bounds_of(votes)
+        return voted[before[voted + edits + 1] - before[voted] >= needed] - offsets[-1]
+
+
+def _piece_width(length: int, edits: int) -> int:
+    """The widest pieces of which ``edits`` edits leave enough whole to tell a copy from chance."""
+    enough = min(_TELLING_CHARS, length / 3)
+    widths = range(1, _LONGEST_PIECE + 1)
+    return max((width for width in widths if (length // width - edits) * width >= enough), default=1)
 
 
 def _leaks_of(index: ItemIndex, spark: SparkSession) -> Column:

@@ -66,13 +66,42 @@ def test_keys_are_equal_exactly_where_the_sampled_embeddings_are():
         assert len(set(zip(samples, keys))) == len(set(samples)) == len(set(keys))
 
 
-def test_edited_copies_are_found_at_the_target_recall():
+@pytest.mark.parametrize("share", [0.05, 0.08, 0.1, Tolerance().edit_share])
+def test_all_edited_copies_are_found_up_to_the_limit(share):
     tolerance, draw = Tolerance(), random.Random(1)
-    planted = [(item, corrupted(text, int(len(text) * tolerance.assured_share), draw)) for item, text in ITEMS * 60]
+    planted = [(item, corrupted(text, int(len(text) * share), draw)) for item, text in ITEMS * 60]
     texts = [f"{prose(n, n % 17)} {copy} {prose(-n, n % 5)}" for n, (_, copy) in enumerate(planted)]
     found = ItemIndex(ITEMS, tolerance).search(pa.array(texts))
-    hits = [[leak[1] for leak in leaks] == [item] for leaks, (item, _) in zip(found, planted)]
-    assert np.mean(hits) >= tolerance.recall
+    assert [[leak[1] for leak in leaks] for leaks in found] == [[item] for item, _ in planted]
+
+
+@pytest.mark.parametrize("item, text", ITEMS, ids=range(len(ITEMS)))
+def test_evenly_spread_edits_leak_at_the_limit_and_not_beyond(item, text):
+    limit, copies = Tolerance().max_edits(len(text)), []
+    for edits in (limit, limit + 1):
+        # The typing errors are made up for the test.
+        places = set(np.linspace(0, len(text), edits + 2, dtype=int)[1:-1])
+        copies.append("".join("x" if place in places else char for place, char in enumerate(text)))
+    found = ItemIndex(ITEMS, Tolerance()).search(pa.array(copies))
+    assert found == [[(limit, item, 0, len(text))], []]
+
+
+@pytest.mark.parametrize("share", [0, 0.15, 0.4])
+@pytest.mark.parametrize("letters", ["aaaaaaab", "ab", "abcdefgh"])
+def test_the_search_agrees_with_the_full_table(letters, share):
+    tolerance, draw = Tolerance(share), random.Random(2)
+
+    def noise(least, most):
+        return "".join(draw.choices(letters, k=draw.randint(least, most)))
+
+    items = [(item, noise(24, 70)) for item in range(6)]
+    copies = [corrupted(text, tolerance.max_edits(len(text)) + more, draw) for _, text in items for more in (0, 0, 1)]
+    whole = items[0][1]
+    texts = [*copies, *(noise(0, 30) + copy + noise(0, 30) for copy in copies), whole[:15], whole[15:], "", "a" * 200]
+    for text, leaks in zip(texts, ItemIndex(items, tolerance).search(pa.array(texts))):
+        least = {item: min(distances(pattern, text, True)) for item, pattern in items}
+        expected = {item: least[item] for item, pattern in items if least[item] <= tolerance.max_edits(len(pattern))}
+        assert {item: edits for edits, item, *_ in sorted(leaks, reverse=True)} == expected
 
 
 def test_verbatim_copies_are_found_at_every_offset():
