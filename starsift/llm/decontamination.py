@@ -9,6 +9,8 @@ The index is broadcast in blocks of bounded size. Each block is one scan, of whi
 
 from __future__ import annotations
 
+import logging
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,9 +25,13 @@ from starsift.llm.edit_distance import closest_passage
 from starsift.llm.frames import lookup, per_text, settle, share, union, unnest
 from starsift.llm.texts import Folded, fold, gram_hashes
 
+log = logging.getLogger(__name__)
+
 LEAKS_TYPE = "ARRAY<STRUCT<edits: INT, item_id: BIGINT, start: BIGINT, end: BIGINT>>"
 
-MIN_ITEM_CHARS = 24
+# An item that reaches neither, such as "yes" or "of the", stands in countless texts that never saw the benchmark.
+DISTINCTIVE_WORDS = 3
+DISTINCTIVE_CHARS = 12
 
 _CHUNK_BYTES = 1 << 21
 # These two trade lookups against needless comparisons. No leak is missed at any value.
@@ -59,20 +65,26 @@ def find_leaks(
     Leaks are sorted by edits, then item and place. Copies of one item that nearly touch are reported as one.
     The corpus is read once per ``block_chars`` characters of benchmark.
 
-    Null and empty documents have no leaks, and long ones are searched whole. Items with a null text or under
-    ``MIN_ITEM_CHARS`` characters would match by chance and are skipped; a null ``item_id`` is reported as null,
+    Short items are searched like long ones. Only those that ``is_generic`` names are skipped, and a warning says
+    how many. Items with a null or empty text have nothing to leak.
+
+    Null and empty documents have no leaks, and long ones are searched whole. A null ``item_id`` is reported as null,
     and repeated items count once. An empty benchmark gives no leaks. Every document row stays, repeated ones and
     null ids too, so an empty frame stays empty. A column named ``leaks`` is replaced.
     """
     rows = documents.select("text", F.unhex(F.sha2("text", 256)).alias("digest"), F.struct("*").alias("row"))
     leaks = nothing = F.array().cast(LEAKS_TYPE)
-    finds = []
+    finds, skipped = [], 0
     for number, items in enumerate(_item_blocks(benchmark, block_chars)):
         if number:
             # Settling the finds of the block before keeps a task from holding more than one index.
             leaking = rows.select("digest", leaks.alias("leaks")).where(F.size("leaks") > 0)
             finds.append(settle(leaking.distinct()))
-        leaks = _leaks_of(ItemIndex(items, tolerance), documents.sparkSession)
+        index = ItemIndex(items, tolerance)
+        skipped += index.skipped
+        leaks = _leaks_of(index, documents.sparkSession)
+    if skipped:
+        log.warning("Benchmark items skipped as too generic to show a leak: %d", skipped)
     if finds:
         by_text = union(finds).groupBy("digest").agg(F.flatten(F.collect_list("leaks")).alias("earlier"))
         rows = rows.join(lookup(by_text, F.size("earlier")), "digest", "left")
@@ -86,6 +98,17 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tol
     return searched.where(F.size("leaks") == 0).select("row.*")
 
 
+def is_generic(folded_text: str) -> bool:
+    """Whether a folded item has fewer than ``DISTINCTIVE_WORDS`` words and than ``DISTINCTIVE_CHARS`` characters.
+
+    A wide character, as in Chinese, Japanese and Korean, counts as a word.
+    """
+    if len(folded_text) >= DISTINCTIVE_CHARS:
+        return False
+    spaced = "".join(f" {char} " if unicodedata.east_asian_width(char) == "W" else char for char in folded_text)
+    return len(spaced.split()) < DISTINCTIVE_WORDS
+
+
 class ItemIndex:
     """A block of benchmark items, with an index for each width of their pieces."""
 
@@ -96,9 +119,10 @@ class ItemIndex:
         self.tolerance = tolerance
         by_width = defaultdict(dict)
         for item, text in enumerate(self.texts):
-            if len(text) >= MIN_ITEM_CHARS:
+            if not is_generic(text):
                 by_width[_piece_width(len(text), tolerance.max_edits(len(text)))][item] = text
         self.indexes = [_PieceIndex(width, texts, tolerance) for width, texts in by_width.items()]
+        self.skipped = len(items) - sum(map(len, by_width.values()))
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         folded = fold(texts)
@@ -187,7 +211,7 @@ def _leaks_of(index: ItemIndex, spark: SparkSession) -> Column:
 
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") >= MIN_ITEM_CHARS)
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0)
     block, chars = [], 0
     for item_id, text in settle(items.distinct()).toLocalIterator():
         if block and chars + len(text) > block_chars:

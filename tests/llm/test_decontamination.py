@@ -126,6 +126,25 @@ def test_leaks_have_spans_and_clean_documents_none(spark, block_chars):
     assert list(leaks.values()) == [[]] * len(clean)
 
 
+@pytest.mark.parametrize("block_chars", [500_000, 90])
+def test_short_items_are_found_and_generic_ones_counted(spark, caplog, block_chars):
+    # The questions and the typing error are made up for the test.
+    short = ["请问世界上最高的山峰位于哪两个国家之间呢", "Who wrote Hamlet?", "Name  -----  the  -----  moon", "守株待兔"]
+    generic = ["yes", "of the", "你好", "?" * 40]
+    texts = [f"题目{short[0]}答案", "So, WHO wrote hamlet", "name the moon", "他在守株待兔吗", "who wrote hamlot"]
+    rows = documents(spark, enumerate([*texts, "yes, 你好, who wrote of the moon?"]))
+    items = benchmark(spark, list(enumerate([*short, *generic, "", None])))
+    assert by_id(find_leaks(rows, items, block_chars=block_chars), "leaks") == {
+        0: [(0, 0, 2, 22)],
+        1: [(0, 1, 4, 20)],
+        2: [(0, 2, 0, 13)],
+        3: [(0, 3, 2, 6)],
+        4: [(1, 1, 0, 16)],
+        5: [],
+    }
+    assert "Benchmark items skipped as too generic to show a leak: 4" in caplog.messages
+
+
 def test_blocks_of_a_large_benchmark_write_their_finds_but_no_text(spark, monkeypatch):
     written, staged = [], frames.staged
     monkeypatch.setattr(frames, "staged", lambda rows: written.append(rows.schema.simpleString()) or staged(rows))
