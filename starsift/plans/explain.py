@@ -11,11 +11,23 @@ from pyspark.sql import functions as F
 
 from starsift.classifiers import NaiveBayesModel, SvmModel, TreeModel
 from starsift.operators.counts import idf_table
-from starsift.operators.features import all_buckets, explode_tokens, hash_tokens, vocabulary, with_linear_score
+from starsift.operators.features import (
+    all_buckets,
+    explode_tokens,
+    hash_tokens,
+    tokenize,
+    vocabulary,
+    with_linear_score,
+)
 from starsift.operators.metrics import SCORE_DECIMALS
 from starsift.operators.ranking import top
 from starsift.session import small_frame
 
+# A task that counts and ranks tokens gets about this many bytes of token rows, and holds them several times over.
+TOKEN_BYTES_PER_TASK = 32 << 20
+# What a token's row takes beside its text.
+_TOKEN_ROW_BYTES = 64
+
 
 def tree_nodes(spark: SparkSession, tree: TreeModel) -> DataFrame:
     """One row per node of a tree over labels 0 and 1, with its split and the training rows that reach it."""
@@ -66,9 +78,11 @@ def deciding_tokens(model: NaiveBayesModel | SvmModel, comments: DataFrame, k: i
     """Each comment's ``margin`` and ``prediction``, with the ``k`` tokens that speak most for that prediction.
 
     A token's ``contribution`` is what all its occurrences add to the margin. Comments without tokens give no row.
+    A first pass measures the tokens, so that a larger collection makes more tasks and not larger ones.
     """
-    # One shuffle by comment serves the counting and both windows.
-    counts = explode_tokens(comments, "doc_id").repartition("doc_id").groupBy("doc_id", "token").count()
+    # One shuffle of whole comments serves the counting and both windows.
+    dealt = comments.repartition(_tasks_for_tokens(comments), "doc_id")
+    counts = explode_tokens(dealt, "doc_id").groupBy("doc_id", "token").count()
     single = hash_tokens(counts.withColumn("tokens", F.array("token")), model.width)
     weighted = with_linear_score(single, model.idf * model.coefficients, 0, "weight")
     comment = Window.partitionBy("doc_id")
@@ -83,6 +97,13 @@ def deciding_tokens(model: NaiveBayesModel | SvmModel, comments: DataFrame, k: i
     )
 
 
+def _tasks_for_tokens(comments: DataFrame) -> int:
+    """Enough tasks to fill the cores and to give each about ``TOKEN_BYTES_PER_TASK`` at most."""
+    row_bytes = F.array_size("tokens").cast("long") * _TOKEN_ROW_BYTES + F.octet_length(F.concat_ws("", "tokens"))
+    total = tokenize(comments).agg(F.sum(row_bytes)).first()[0] or 0
+    return max(comments.sparkSession.sparkContext.defaultParallelism, total // TOKEN_BYTES_PER_TASK + 1)
+
+
 def telling_tokens(model: NaiveBayesModel | SvmModel, comments: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` buckets that speak most for label 0 and for label 1, and the tokens of ``comments`` in them.
 
